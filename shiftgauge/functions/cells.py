@@ -2,6 +2,8 @@
 
 Spark's own casts will not do: they take `4.4d` and `Infinity` for numbers, refuse `180.0` as an
 integer, and even `try_cast` fails the job on an absurd exponent.
+
+Each function takes the name of a text column or struct field.
 """
 
 from pyspark.sql import Column
@@ -16,42 +18,63 @@ _NUMBER = rf"^{_DIGITS}(?:{_EXPONENT})?+\z"
 _MISSING = r"(?i)^(?:na|n/a|nan|null)?\z"
 
 # Magnitudes below the first are zero in every KPI type; those above the second fit none.
-_NEGLIGIBLE, _OVERSIZED = 1e-3, 1e11
+_NEGLIGIBLE, _OVERSIZED = "1e-3", "1e11"
 
 
-def is_missing(cell: Column) -> Column:
+def is_missing(cell: str) -> Column:
     """True for null, for blank text, and for NA, N/A, NaN or null in any case."""
-    return cell.isNull() | F.trim(cell).rlike(_MISSING)
+    return F.expr(_missing(cell))
 
 
-def is_number(cell: Column) -> Column:
+def is_number(cell: str) -> Column:
     """True if the trimmed cell is ASCII digits with an optional sign, point and exponent."""
-    return F.trim(cell).rlike(_NUMBER)
+    return F.expr(_matches(cell, _NUMBER))
+
+
+def is_bad(cell: str, value: str) -> Column:
+    """True if the cell holds something, yet its `cell_value` in the column `value` is null."""
+    return F.expr(f"{value} IS NULL AND NOT {_missing(cell)}")
 
 
-def cell_value(cell: Column, data_type: DataType) -> Column:
+def cell_value(cell: str, data_type: DataType) -> Column:
     """The cell as a 32-bit integer or a decimal; null unless it is a number that fits.
 
     Integers are cut toward zero and decimals are rounded with halves away from zero. Both work on
     the digits as written, never on a binary approximation.
     """
-    text = F.trim(cell)
+    text = f"trim({cell})"
     if isinstance(data_type, IntegerType):
-        whole = _by_notation(text, F.substring_index(text, ".", 1), _shifted_whole_part(text))
-        return F.concat(whole, F.lit(".0")).try_cast("decimal(10,0)").try_cast(data_type)
-    return _by_notation(text, text, text).try_cast(data_type)
+        whole = _by_notation(cell, f"substring_index({text}, '.', 1)", _shifted_whole_part(text))
+        return F.expr(f"try_cast(try_cast({whole} || '.0' AS decimal(10,0)) AS int)")
+    return F.expr(f"try_cast({_by_notation(cell, text, text)} AS {data_type.simpleString()})")
+
+
+def _matches(cell: str, pattern: str) -> str:
+    return f"trim({cell}) RLIKE r'{pattern}'"
 
 
-def _by_notation(text: Column, if_plain: Column, if_exponent: Column) -> Column:
-    """Picks the text to cast, keeping extreme exponents away from the decimal parser."""
-    magnitude = F.abs(text.try_cast("double"))
-    tamed = F.when(magnitude < _NEGLIGIBLE, "0").when(magnitude < _OVERSIZED, if_exponent)
-    return F.when(text.rlike(_PLAIN), if_plain).when(text.rlike(_NUMBER), tamed)
+def _missing(cell: str) -> str:
+    return f"({cell} IS NULL OR {_matches(cell, _MISSING)})"
+
+
+def _by_notation(cell: str, if_plain: str, if_exponent: str) -> str:
+    """Picks the text to cast, keeping extreme exponents away from the decimal parser.
+
+    The rare branch is a lambda on purpose. Written inline for ten cells, it makes Spark generate
+    one method too long for the JVM to compile, and parsing gets several times slower.
+    """
+    tamed = f"""transform(
+        array(abs(try_cast({cell} AS double))),
+        size -> if(size < {_NEGLIGIBLE}, '0', if(size < {_OVERSIZED}, {if_exponent}, NULL))
+    )[0]"""
+    return f"""CASE
+        WHEN {_matches(cell, _PLAIN)} THEN {if_plain}
+        WHEN {_matches(cell, _NUMBER)} THEN {tamed}
+    END"""
 
 
-def _shifted_whole_part(text: Column) -> Column:
+def _shifted_whole_part(text: str) -> str:
     """The digits left of the point once the exponent has moved it: `1.807e2` gives `180`."""
-    digits = F.regexp_replace(text, r"\.|[eE].*", "")
-    exponent = F.regexp_extract(text, r"[eE](.*)", 1).try_cast("int")
-    point = F.regexp_instr(text, F.lit("[.eE]")) - 1 + exponent
-    return F.rpad(digits, F.greatest(point, F.lit(0)), "0")
+    digits = rf"regexp_replace({text}, r'\.|[eE].*', '')"
+    exponent = f"try_cast(regexp_extract({text}, '[eE](.*)') AS int)"
+    return f"rpad({digits}, greatest(regexp_instr({text}, '[.eE]') - 1 + {exponent}, 0), '0')"

@@ -2,18 +2,18 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, conditions)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
+def any_null(columns: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
 def first_label(conditions: Mapping[str, Column]) -> Column:

@@ -5,26 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftgauge.kpis import HEADLINE_KPIS, Kpi
-
-
-def kpi_sum(kpi: Kpi) -> Column:
-    """The exact sum of a fact KPI.
-
-    A sum gains ten digits, too few for a trillion values of `decimal(3,2)`. Widening to eight
-    digits leaves room for them, and Spark still adds the values as plain 64-bit integers.
-    """
-    column = F.col(kpi.name)
-    return F.sum(column if kpi.is_integer else column.cast("decimal(8,2)"))
-
-
-def exact_ratio(total: Column, count: Column) -> Column:
-    """`total / count` to 19 decimals, or null for a count of 0.
-
-    For fewer than 10^14 values, rounding this or comparing it with a target gives the same answer
-    as the exact fraction would.
-    """
-    return F.try_divide(total.cast("decimal(21,2)"), count)
+from shiftgauge.kpis import HEADLINE_KPIS, ITEMS, Kpi
 
 
 def exact_mean(kpi: Kpi) -> Column:
@@ -32,39 +13,61 @@ def exact_mean(kpi: Kpi) -> Column:
 
     Spark's `avg` rounds to six decimals first, which moves some large groups across a half.
     """
-    return exact_ratio(kpi_sum(kpi), F.count(kpi.name))
+    return F.expr(_mean(kpi))
+
+
+def team_measure(kpi: Kpi) -> Column:
+    """The KPI rolled up over facts, with the name and type that it has in the team-day table."""
+    measure = _sum(kpi) if kpi.summed else _mean(kpi)
+    return F.expr(f"CAST({measure} AS {kpi.team_type.simpleString()}) AS {kpi.team_name}")
 
 
 def kpi_means(kpis: Sequence[Kpi] = HEADLINE_KPIS) -> list[Column]:
     """Unrounded means under the KPIs' team names."""
-    return [exact_mean(kpi).cast("double").alias(kpi.team_name) for kpi in kpis]
+    return [F.expr(f"double({_mean(kpi)}) AS {kpi.team_name}") for kpi in kpis]
 
 
 def headline_subtotals() -> list[Column]:
     """Sums and counts over facts that `headline_totals` can add up at any coarser grain."""
-    return [
-        F.count("*").alias("fact_rows"),
-        F.sum("items_handled").alias("total_items"),
-        *[kpi_sum(kpi).alias(f"{kpi.name}_sum") for kpi in HEADLINE_KPIS],
-        *[F.count(kpi.name).alias(f"{kpi.name}_count") for kpi in HEADLINE_KPIS],
+    subtotals = [
+        "count(*) AS fact_rows",
+        f"{_sum(ITEMS)} AS total_items",
+        *[f"{_sum(kpi)} AS {kpi.name}_sum" for kpi in HEADLINE_KPIS],
+        *[f"count({kpi.name}) AS {kpi.name}_count" for kpi in HEADLINE_KPIS],
     ]
+    return list(map(F.expr, subtotals))
 
 
 def headline_totals() -> list[Column]:
     """Facts, items and the headline means per fact, from rows of `headline_subtotals`."""
-    means = [
-        exact_ratio(F.sum(f"{kpi.name}_sum"), F.sum(f"{kpi.name}_count"))
-        .cast("double")
-        .alias(kpi.team_name)
-        for kpi in HEADLINE_KPIS
-    ]
-    return [
-        F.zeroifnull(F.sum("fact_rows")).alias("fact_rows"),
-        F.sum("total_items").alias("total_items"),
-        *means,
-    ]
+    totals = ["sum(fact_rows) AS fact_rows", "sum(total_items) AS total_items"]
+    for kpi in HEADLINE_KPIS:
+        mean = _ratio(f"sum({kpi.name}_sum)", f"sum({kpi.name}_count)")
+        totals.append(f"double({mean}) AS {kpi.team_name}")
+    return list(map(F.expr, totals))
 
 
 def reaches(value: Column, limit: Column, higher_is_better: Column) -> Column:
     """Whether the value equals or beats the limit; null if any of the three is."""
     return F.when(higher_is_better, value >= limit).when(~higher_is_better, value <= limit)
+
+
+def _sum(kpi: Kpi) -> str:
+    """A sum gains ten digits, too few for a trillion values of `decimal(3,2)`.
+
+    Eight digits to start with leave room for them, and Spark still adds plain 64-bit integers.
+    """
+    return f"sum({kpi.name})" if kpi.is_integer else f"sum(CAST({kpi.name} AS decimal(8,2)))"
+
+
+def _mean(kpi: Kpi) -> str:
+    return _ratio(_sum(kpi), f"count({kpi.name})")
+
+
+def _ratio(total: str, count: str) -> str:
+    """The quotient to 19 decimals, or null for a count of 0.
+
+    For fewer than 10^14 values, rounding this or comparing it with a target gives the same answer
+    as the exact fraction would.
+    """
+    return f"try_divide(CAST({total} AS decimal(21,2)), {count})"

@@ -15,7 +15,7 @@ from shiftgauge.functions.dates import utc_now
 from shiftgauge.models.anomalies import kpi_anomalies
 from shiftgauge.models.forecasts import forecast
 from shiftgauge.models.risk import score_agents
-from shiftgauge.operators.execution import checkpointed, run_together
+from shiftgauge.operators.execution import checkpointed, greatest_value, run_together
 from shiftgauge.operators.reshape import union_all
 from shiftgauge.plans import reports
 from shiftgauge.plans.rollups import roll_up_team_days
@@ -98,7 +98,7 @@ def publish_dashboards(state: State, target: Warehouse) -> DataFrame:
 
 def read_page(target: Warehouse, page: str) -> DataFrame:
     """A page of the latest complete edition."""
-    edition = target.read(DASHBOARD_PAGES).agg(F.max("edition")).first()[0]
+    edition = greatest_value(target.read(DASHBOARD_PAGES), "edition")
     return target.spark.read.parquet(_page_path(target, edition, page))
 
 

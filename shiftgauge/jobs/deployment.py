@@ -1,11 +1,10 @@
 """Creating the warehouse tables, checking them, and showing them to SQL users."""
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.operators.execution import run_together
 from shiftgauge.operators.reshape import union_all
 from shiftgauge.plans.integrity import constraint_report, require_sound
 from shiftgauge.sources.warehouse import Warehouse
@@ -21,24 +20,22 @@ def create_warehouse(warehouse: Warehouse, source: Warehouse | None = None) -> l
     """
     absent = [table for table in STAR_SCHEMA if not warehouse.exists(table)]
     loads = {table: source.read(table) for table in absent if source and source.exists(table)}
+    if loads:
+        require_sound(union_all(_check_load(warehouse, table, loads) for table in loads))
+    warehouse.replace_all(loads)
+    for table in absent:
+        if table not in loads:
+            warehouse.create(table)
+    return [table.name for table in absent]
 
-    def rows_to_be(table: Table) -> DataFrame:
-        return loads[table] if table in loads else warehouse.read_or_empty(table)
 
-    reports = [
-        constraint_report(
-            table, rows, {parent.id_column: rows_to_be(parent) for parent in table.parents}, lengths=False
-        )
-        for table, rows in loads.items()
-    ]
-    if reports:
-        require_sound(union_all(reports))
-    writes = [
-        partial(warehouse.replace, table, loads[table]) if table in loads else partial(warehouse.create, table)
-        for table in absent
-    ]
-    run_together(warehouse.spark, writes)
-    return [table.name for table in absent]
+def _check_load(warehouse: Warehouse, table: Table, loads: Mapping[Table, DataFrame]) -> DataFrame:
+    """Checks a table's rows against its parents as they will be once everything is loaded."""
+    parents = {
+        parent.id_column: loads[parent] if parent in loads else warehouse.read_or_empty(parent)
+        for parent in table.parents
+    }
+    return constraint_report(table, loads[table], parents, lengths=False)
 
 
 def register_tables(warehouse: Warehouse, database: str) -> None:
@@ -60,8 +57,9 @@ def register_tables(warehouse: Warehouse, database: str) -> None:
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each table of the star schema."""
+    row_count = F.count("*").alias("row_count")
     return union_all(
-        warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        warehouse.read(table).agg(F.lit(table.name).alias("table_name"), row_count)
         for table in STAR_SCHEMA
     )
 

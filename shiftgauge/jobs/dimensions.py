@@ -1,19 +1,18 @@
 """Seeding the dimensions, adding new hires and extending the calendar."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.operators.execution import checkpointed, run_together
+from shiftgauge.operators.execution import checkpointed, greatest_value
 from shiftgauge.operators.ordering import even_block, number_rows
 from shiftgauge.plans.dimensions import (
     build_calendar,
     build_channels,
     build_teams,
+    check_intake,
     hires,
-    judge_intake,
     missing_calendar_days,
     roster,
 )
@@ -41,15 +40,16 @@ def seed_dimensions(
             "service_line_id", F.col("number")
         )
         teams = build_teams(lines)
-        judged = judge_intake(intake)
-        contents = {
-            CHANNELS: build_channels(warehouse.spark),
-            TEAMS: teams,
-            AGENTS: _spread_over_teams(hires(judged), teams.count()),
-            DATES: build_calendar(warehouse.spark, start, days),
-        }
-        writes = [partial(warehouse.replace, table, rows) for table, rows in contents.items()]
-        run_together(warehouse.spark, [*writes, partial(_quarantine, warehouse, judged)])
+        checked = check_intake(intake)
+        warehouse.replace_all(
+            {
+                CHANNELS: build_channels(warehouse.spark),
+                TEAMS: teams,
+                AGENTS: _spread_over_teams(hires(checked), teams.count()),
+                DATES: build_calendar(warehouse.spark, start, days),
+                REJECTED_INTAKE: _refused(checked),
+            }
+        )
         # Service lines mark the seeding as done, so they are written last.
         warehouse.replace(SERVICE_LINES, lines)
     agents = warehouse.read(AGENTS, lineage=True)
@@ -62,11 +62,12 @@ def onboard_agents(warehouse: Warehouse, intake: DataFrame) -> DataFrame:
     The dimension remembers the staff numbers that came this way, so nobody is added twice.
     """
     agents = warehouse.read_or_empty(AGENTS, lineage=True)
-    judged = judge_intake(intake, warehouse.read(TEAMS))
-    last_id = agents.agg(F.max("agent_id")).first()[0] or 0
-    newcomers = hires(judged).join(agents.dropna(subset="staff_no"), "staff_no", "left_anti")
+    checked = check_intake(intake, warehouse.read(TEAMS))
+    last_id = greatest_value(agents, "agent_id") or 0
+    newcomers = hires(checked).join(agents.dropna(subset="staff_no"), "staff_no", "left_anti")
     numbered = number_rows(newcomers, ["staff_no"], "agent_id", after=last_id)
-    _quarantine(warehouse, judged)
+    quarantined = warehouse.read_or_empty(REJECTED_INTAKE)
+    warehouse.append(REJECTED_INTAKE, _refused(checked).join(quarantined, "intake_id", "left_anti"))
     warehouse.append(AGENTS, numbered)
     return numbered.select("agent_id", "staff_no", "team_id", "agent_name", "hire_date")
 
@@ -85,7 +86,5 @@ def _spread_over_teams(people: DataFrame, team_count: int) -> DataFrame:
     return agents.withColumn("team_id", even_block(F.col("agent_id"), agents.count(), team_count))
 
 
-def _quarantine(warehouse: Warehouse, judged: DataFrame) -> None:
-    refused = judged.where(F.col("reason").isNotNull())
-    unseen = refused.join(warehouse.read_or_empty(REJECTED_INTAKE), "intake_id", "left_anti")
-    warehouse.append(REJECTED_INTAKE, unseen)
+def _refused(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull())

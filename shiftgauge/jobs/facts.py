@@ -15,7 +15,9 @@ from shiftgauge.operators.execution import (
     broadcast_if_small,
     cached,
     checkpointed,
+    greatest_value,
     literal_frame,
+    value_counts,
 )
 from shiftgauge.operators.merge import merge
 from shiftgauge.operators.ordering import assign_fresh_ids, fresh_id_range
@@ -30,7 +32,14 @@ from shiftgauge.plans.file_checks import file_verdicts
 from shiftgauge.plans.reconciliation import insert_outcomes
 from shiftgauge.plans.runs import FAILED
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.tables import AGENT_DAY, FACTS, LAST_METRIC_ID, REJECTED_ROWS, STAGED_FACTS
+from shiftgauge.tables import (
+    AGENT_DAY,
+    FACTS,
+    LAST_METRIC_ID,
+    LINE_ORDER,
+    REJECTED_ROWS,
+    STAGED_FACTS,
+)
 
 
 @dataclass(frozen=True)
@@ -46,24 +55,27 @@ def reserve_metric_ids(warehouse: Warehouse, row_count: int) -> range:
     """Sets ids aside before they are used, so an interrupted load can never hand one out twice.
 
     A one-row table remembers the last id, which spares each load a scan of all facts. Whenever
-    that table is absent, the facts are scanned instead.
+    that row is lost, the facts are scanned instead.
     """
-    table = LAST_METRIC_ID if warehouse.exists(LAST_METRIC_ID) else FACTS
-    last_id = warehouse.read_or_empty(table).agg(F.max("metric_id")).first()[0] or 0
+    last_id = greatest_value(warehouse.read_or_empty(LAST_METRIC_ID), "metric_id")
+    if last_id is None:
+        last_id = greatest_value(warehouse.read_or_empty(FACTS), "metric_id") or 0
     ids = fresh_id_range(last_id, row_count)
     mark = literal_frame(warehouse.spark, [{"metric_id": ids[-1]}], LAST_METRIC_ID.schema())
     warehouse.replace(LAST_METRIC_ID, mark)
     return ids
 
 
-def upsert_facts(warehouse: Warehouse, versions: DataFrame, precedence: Sequence[str] = ()) -> Upsert:
+def upsert_facts(
+    warehouse: Warehouse, versions: DataFrame, precedence: Sequence[str] = ()
+) -> Upsert:
     """Replaces or adds one version per agent-day, rewriting only the dates that have one.
 
     A replaced fact keeps its `metric_id`. With `precedence`, only a newer version replaces a fact,
     so that repeats and the order of arrival do not matter.
     """
     with cached(versions):
-        counts = dict(versions.groupBy("date_id").count().collect())
+        counts = value_counts(versions, "date_id")
         if not counts:
             return Upsert(0, [], range(0))
         ids = reserve_metric_ids(warehouse, sum(counts.values()))
@@ -102,11 +114,14 @@ def insert_new_facts(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
     Returns the `outcome` of every row in a properly named file.
     """
+    if LINE_ORDER in landed.columns:
+        landed = landed.withColumn("row_id", F.coalesce("row_id", LINE_ORDER))
     with cached(conform_landing(landed, warehouse.parents(FACTS)).drop("cells")) as conformed:
-        counts = dict(conformed.where(is_valid()).groupBy("date_id").count().collect())
+        counts = value_counts(conformed.where(is_valid()), "date_id")
         ids = reserve_metric_ids(warehouse, sum(counts.values()))
         filed = conformed.where(F.col("file_date").isNotNull())
-        outcomes = checkpointed(insert_outcomes(filed, warehouse.read_partitions(FACTS, counts), ids))
+        stored = warehouse.read_partitions(FACTS, counts)
+        outcomes = checkpointed(insert_outcomes(filed, stored, ids))
     warehouse.append(FACTS, outcomes.where(F.col("outcome") == "inserted"))
     return outcomes.select("row_id", *AGENT_DAY, "outcome", "metric_id")
 

@@ -1,7 +1,7 @@
 """The scheduled loads: one day, every day missed, or a whole range from scratch."""
 
-import hashlib
-from collections.abc import Collection, Sequence
+import zlib
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -48,43 +48,43 @@ def load_day(
             run.rows_loaded = merge_team_days(warehouse, [day])
 
 
-def catch_up(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+def catch_up(warehouse: Warehouse, read_days: Callable[[Sequence[date]], DataFrame]) -> DataFrame:
     """Loads every calendar date whose latest daily load did not succeed, and reports on each.
 
-    All pending dates go through one upsert and one merge. They are logged only afterwards, so a
-    run that is stopped finds the same dates pending and repeats the same writes.
+    `read_days` gives the landed rows of some file dates. All pending dates go through one upsert
+    and one merge. They are logged only afterwards, so a run that is stopped finds the same dates
+    pending and repeats the same writes.
     """
     pending = pending_dates(warehouse.read_or_empty(RUN_LOG), warehouse.read(DATES), DAILY_LOAD)
     days = distinct_values(pending, "run_date")
-    load_id = "catch_up-" + hashlib.sha256(repr(days).encode()).hexdigest()[:16]
-    due = landed.where(path_date(F.col("file_path")).isin(days))
+    load_id = f"catch_up-{zlib.crc32(repr(days).encode()):08x}"
     with logged_run(warehouse, DAILY_LOAD, days) as run:
-        landed_counts = checkpointed(_rows_per_file_date(due, "landed_rows"))
+        landed = read_days(days)
+        landed_counts = checkpointed(_rows_per_file_date(landed, "landed_rows"))
         loaded_days = distinct_values(landed_counts, "run_date")
         run.skipped = set(days).difference(loaded_days)
         if loaded_days:
-            upsert_landed_rows(warehouse, due, load_id)
+            upsert_landed_rows(warehouse, landed, load_id)
             run.rows_loaded = merge_team_days(warehouse, loaded_days)
 
     rejected = warehouse.read_partitions(REJECTED_ROWS, [load_id])
-    team_totals = (
-        warehouse.read_partitions(TEAM_DAYS, [date_id_of(day) for day in loaded_days])
-        .where(F.col("merge_action") != KEPT)
-        .groupBy(full_date().alias("run_date"))
-        .agg(F.count("*").alias("rows_loaded"), F.sum(ITEMS.team_name).alias("total_items"))
+    counts = union_all(
+        [
+            pending,
+            landed_counts,
+            _rows_per_file_date(rejected, "rejected_rows"),
+            _merged_totals(warehouse, loaded_days),
+        ]
     )
-    counts = ["landed_rows", "rejected_rows", "rows_loaded", "total_items"]
-    return (
-        union_all([pending, landed_counts, _rows_per_file_date(rejected, "rejected_rows"), team_totals])
-        .groupBy("run_date")
-        .agg(
-            F.when(F.sum("landed_rows") > 0, SUCCESS).otherwise(SKIPPED).alias("status"),
-            *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
-        )
+    return counts.groupBy("run_date").agg(
+        F.when(F.sum("landed_rows") > 0, SUCCESS).otherwise(SKIPPED).alias("status"),
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]],
     )
 
 
-def backfill(warehouse: Warehouse, landing_root: str, start: date, days: int = BACKFILL_DAYS) -> None:
+def backfill(
+    warehouse: Warehouse, landing_root: str, start: date, days: int = BACKFILL_DAYS
+) -> None:
     """Replaces the facts and team-days with what the files of a date range hold.
 
     The whole range is one scan and one rollup. Every day of it is logged, an empty one with 0.
@@ -99,3 +99,12 @@ def backfill(warehouse: Warehouse, landing_root: str, start: date, days: int = B
 def _rows_per_file_date(rows: DataFrame, name: str) -> DataFrame:
     file_date = path_date(F.col("file_path")).alias("run_date")
     return rows.groupBy(file_date).agg(F.count("*").alias(name))
+
+
+def _merged_totals(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    return (
+        warehouse.read_partitions(TEAM_DAYS, [date_id_of(day) for day in days])
+        .where(F.col("merge_action") != KEPT)
+        .groupBy(full_date().alias("run_date"))
+        .agg(F.count("*").alias("rows_loaded"), F.sum(ITEMS.team_name).alias("total_items"))
+    )

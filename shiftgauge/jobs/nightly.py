@@ -32,8 +32,9 @@ def run_night(warehouse: Warehouse, landed: DataFrame, run_date: date) -> None:
     A failed load or rollup stops the night. The models do not depend on each other, so all are
     tried before their failures are raised together.
     """
+    load_id = f"nightly-{run_date}"
     preparation = {
-        "nightly_load": lambda: upsert_landed_rows(warehouse, landed, f"nightly-{run_date}").row_count,
+        "nightly_load": lambda: upsert_landed_rows(warehouse, landed, load_id).row_count,
         "nightly_rollup": lambda: sum(rebuild_team_days(warehouse).values()),
     }
     models = {

@@ -6,10 +6,8 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from shiftgauge.functions.dates import utc_now
-from shiftgauge.operators.execution import literal_frame
+from shiftgauge.operators.execution import greatest_value, literal_frame
 from shiftgauge.plans.runs import FAILED, SKIPPED, SUCCESS
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import RUN_LOG
@@ -48,7 +46,7 @@ def append_entries(
     """
     if not entries:
         return
-    last_id = warehouse.read_or_empty(RUN_LOG).agg(F.max("log_id")).first()[0] or 0
+    last_id = greatest_value(warehouse.read_or_empty(RUN_LOG), "log_id") or 0
     shared = {
         "job_name": job_name,
         "duration_secs": int(time.time()) - int(started),
@@ -74,6 +72,7 @@ def logged_run(warehouse: Warehouse, job_name: str, days: Sequence[date]) -> Ite
         yield run
     except Exception as error:
         message = str(error) or type(error).__name__
-        append_entries(warehouse, job_name, [LogEntry(day, FAILED, 0, message) for day in days], started)
+        failures = [LogEntry(day, FAILED, error_message=message) for day in days]
+        append_entries(warehouse, job_name, failures, started)
         raise
     append_entries(warehouse, job_name, [run.entry(day) for day in days], started)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from shiftgauge.functions.dates import date_id_of, day_of
 from shiftgauge.jobs.run_log import logged_run
-from shiftgauge.operators.execution import cached
+from shiftgauge.operators.execution import cached, value_counts
 from shiftgauge.operators.merge import merge
 from shiftgauge.plans.rollups import roll_up_with_lineage
 from shiftgauge.sources.warehouse import Warehouse
@@ -49,4 +49,4 @@ def rebuild_team_days(warehouse: Warehouse) -> dict[date, int]:
 
 
 def _rows_per_day(team_days: DataFrame) -> dict[date, int]:
-    return {day_of(date_id): rows for date_id, rows in team_days.groupBy("date_id").count().collect()}
+    return {day_of(date_id): rows for date_id, rows in value_counts(team_days, "date_id").items()}

@@ -48,7 +48,9 @@ def next_week_outlook(facts: DataFrame) -> DataFrame:
     if past.isEmpty():
         predicted = current.withColumn("prediction", F.lit(overall))
     else:
-        regression = LinearRegression(labelCol="actual_share", weightCol="target_days", regParam=_RIDGE)
+        regression = LinearRegression(
+            labelCol="actual_share", weightCol="target_days", regParam=_RIDGE
+        )
         model = regression.fit(_with_features(past, overall))
         predicted = model.transform(_with_features(current, overall))
     return predicted.select(
@@ -79,8 +81,9 @@ def _examples(weeks: DataFrame) -> DataFrame:
 
 
 def _with_features(examples: DataFrame, overall: float) -> DataFrame:
+    prior_weak = _PRIOR_DAYS * overall
     shares = {
-        span: (F.col(f"{span}_weak") + _PRIOR_DAYS * overall) / (F.col(f"{span}_days") + _PRIOR_DAYS)
+        span: (F.col(f"{span}_weak") + prior_weak) / (F.col(f"{span}_days") + _PRIOR_DAYS)
         for span in _LOOKBACKS
     }
     assembler = VectorAssembler(inputCols=list(shares), outputCol="features")

@@ -34,13 +34,15 @@ def look_up_parents(
     Returns the rows and, per id column, a condition that is true where the id is set but unknown.
     The joins carry no hints because agents and teams grow with the data. Spark broadcasts a
     dimension while it is small; beyond that it shuffles, and splits the partitions of hot ids.
+    Null ids would all meet in one task, so they are scattered by the rows' first column.
     """
+    salt = F.xxhash64(rows.columns[0])
     unknown = {}
     for column, parent in parents.items():
         found = f"known_{column}"
-        known_ids = parent.select(F.col(column).alias(found))
-        rows = rows.join(known_ids, F.col(column) == F.col(found), "left")
-        unknown[column] = F.col(column).isNotNull() & F.col(found).isNull()
+        known_ids = parent.selectExpr(f"{column} AS {found}")
+        rows = rows.join(known_ids, F.coalesce(column, salt) == known_ids[found], "left")
+        unknown[column] = F.expr(f"{column} IS NOT NULL AND {found} IS NULL")
     return rows, unknown
 
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from shiftgauge.session import shared_folder
 
-MAX_BROADCAST_ROWS = 100_000
+# Rows of a few numbers each, so at most about a hundred megabytes.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 @contextmanager
@@ -40,10 +41,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     before learning that this one is tiny. A larger summary is returned whole and unhinted, for a
     shuffle join.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    summary = checkpointed(rows)
+    return F.broadcast(summary) if summary.count() <= max_rows else summary
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -55,6 +54,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spreads rows over the cores by their unique key, sorts them and checkpoints them.
+
+    Seeded sampling draws by position, so it repeats only if every run finds the rows in place.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return checkpointed(rows.repartition(cores, *key).sortWithinPartitions(*key))
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partitions by key ahead of work that is heavy per group.
 
@@ -64,11 +72,21 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def greatest_value(rows: DataFrame, column: str) -> Any:
+    """The column's maximum, or None without rows."""
+    return rows.agg(F.max(column)).first()[0]
+
+
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The sorted values of a column that has few by nature, such as a date or a bucket number."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def value_counts(rows: DataFrame, column: str) -> dict[Any, int]:
+    """The number of rows for each of the few values of such a column."""
+    return dict(rows.groupBy(column).count().collect())
+
+
 def literal_frame(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

@@ -52,14 +52,16 @@ def rank_descending(rows: DataFrame, by: Sequence[str], ranks: Mapping[str, str]
     """Ranks rows within their group by falling value; ties share a rank and leave a gap.
 
     `ranks` maps each value column to the name of its rank column. `group_size` is added too.
-    Rows with a null value get no rank.
+    The values must not be null.
     """
     values = distribution(rows, by, list(ranks))
     rank = F.col("total") - F.col("before") - F.col("weight") + 1
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
     for column, rank_name in ranks.items():
         ranked_values = values.where(F.col("column") == column).select(
-            *by, F.col("value").alias(column), rank.alias(rank_name)
+            *by,
+            F.col("value").alias(column),
+            rank.alias(rank_name),
+            F.col("total").alias("group_size"),
         )
-        rows = rows.join(ranked_values, [*by, column], "left")
-    return rows.join(sizes, list(by))
+        rows = rows.drop("group_size").join(ranked_values, [*by, column], "left")
+    return rows

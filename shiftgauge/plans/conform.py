@@ -1,4 +1,4 @@
-"""Turning the two raw feeds into typed, judged versions of agent-days.
+"""Turning the two raw feeds into typed, checked versions of agent-days.
 
 Nothing is dropped on the way. A record that the warehouse would refuse gets a `reason`, the first
 that applies of these:
@@ -13,20 +13,20 @@ that applies of these:
 Whether a value is on its scale or applies to the channel is left to the audits.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.cells import cell_value, is_missing
-from shiftgauge.functions.logic import any_of, first_label
+from shiftgauge.functions.cells import cell_value, is_bad
+from shiftgauge.functions.logic import any_null, any_of, first_label
 from shiftgauge.functions.names import path_date, path_folder
 from shiftgauge.functions.payloads import object_members, parse_object
 from shiftgauge.kpis import KPI_NAMES, KPIS, REQUIRED_KPIS
 from shiftgauge.operators.constraints import look_up_parents
 from shiftgauge.operators.execution import spread
 from shiftgauge.operators.merge import newest
-from shiftgauge.tables import AGENT_DAY, FACT_IDS
+from shiftgauge.tables import AGENT_DAY, FACT_IDS, LINE_ORDER
 
 # Orders of precedence between versions of one agent-day. A fact from neither feed has nulls in
 # these columns and so is older than any version. At equal times an event beats a landed row.
@@ -46,8 +46,8 @@ def conform_landing(landed: DataFrame, parents: Parents) -> DataFrame:
     located = spread(landed).withColumns(
         {"folder": path_folder(path), "file_date": path_date(path), "cells": F.struct(*KPI_NAMES)}
     )
-    judged = _type_and_judge(located, parents, {"bad_path": F.col("file_date").isNull()})
-    return judged.withColumn("cells", F.when(~is_valid(), F.col("cells")))
+    checked = _type_and_check(located, parents, {"bad_path": F.col("file_date").isNull()})
+    return checked.withColumn("cells", F.when(~is_valid(), F.col("cells")))
 
 
 def conform_events(events: DataFrame, parents: Parents) -> DataFrame:
@@ -58,8 +58,8 @@ def conform_events(events: DataFrame, parents: Parents) -> DataFrame:
         .withColumn("cells", object_members(F.col("cells")))
     )
     reasons = {"bad_payload": F.col("cells").isNull(), "missing_time": F.col("event_ts").isNull()}
-    judged = _type_and_judge(opened, parents, reasons)
-    return judged.withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("cells")
+    checked = _type_and_check(opened, parents, reasons)
+    return checked.withColumn("payload", F.when(~is_valid(), F.col("payload"))).drop("cells")
 
 
 def is_valid() -> Column:
@@ -72,16 +72,18 @@ def refused_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where(~is_valid()).select(*raw, "reason")
 
 
-def winning_rows(conformed: DataFrame, precedence: tuple[str, ...] = BY_ROW_ID) -> DataFrame:
+def winning_rows(conformed: DataFrame, precedence: Sequence[str] = BY_ROW_ID) -> DataFrame:
     """Per agent-day, its latest valid landed row as a fact with lineage."""
+    lines = [LINE_ORDER] if LINE_ORDER in conformed.columns else []
     versions = conformed.where(is_valid()).select(
         *FACT_IDS,
         *KPI_NAMES,
         F.col("landed_at").alias("version_ts"),
         F.lit(None).cast("bigint").alias("event_id"),
         "row_id",
+        *lines,
     )
-    return newest(versions, AGENT_DAY, precedence)
+    return newest(versions, AGENT_DAY, [*precedence, *lines]).drop(LINE_ORDER)
 
 
 def valid_events(conformed: DataFrame) -> DataFrame:
@@ -100,19 +102,17 @@ def events_as_facts(events: DataFrame) -> DataFrame:
     )
 
 
-def _type_and_judge(rows: DataFrame, parents: Parents, reasons: Mapping[str, Column]) -> DataFrame:
-    cells = F.col("cells")
-    typed = rows.withColumns({kpi.name: cell_value(cells[kpi.name], kpi.data_type) for kpi in KPIS})
+def _type_and_check(rows: DataFrame, parents: Parents, reasons: Mapping[str, Column]) -> DataFrame:
+    values = {kpi.name: cell_value(f"cells.{kpi.name}", kpi.data_type) for kpi in KPIS}
+    typed = rows.withColumns(values)
     looked_up, unknown = look_up_parents(typed, parents)
     reason = first_label(
         {
             **reasons,
-            "missing_id": any_of(F.col(name).isNull() for name in FACT_IDS),
+            "missing_id": any_null(FACT_IDS),
             "unknown_id": any_of(unknown.values()),
-            "bad_value": any_of(
-                F.col(name).isNull() & ~is_missing(cells[name]) for name in KPI_NAMES
-            ),
-            "missing_value": any_of(F.col(kpi.name).isNull() for kpi in REQUIRED_KPIS),
+            "bad_value": any_of(is_bad(f"cells.{name}", name) for name in KPI_NAMES),
+            "missing_value": any_null(kpi.name for kpi in REQUIRED_KPIS),
         }
     )
     return looked_up.select(*typed.columns, reason.alias("reason"))

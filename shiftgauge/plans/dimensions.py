@@ -82,7 +82,7 @@ def intake_problems(intake: DataFrame) -> DataFrame:
     return violations(intake, _intake_rules(), "problem").select("intake_id", "problem", "staff_no")
 
 
-def judge_intake(intake: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+def check_intake(intake: DataFrame, teams: DataFrame | None = None) -> DataFrame:
     """Intake rows with the first `reason` to refuse them, or null.
 
     With `teams`, the requested team must be one of them.
@@ -94,9 +94,9 @@ def judge_intake(intake: DataFrame, teams: DataFrame | None = None) -> DataFrame
     return rows.select(*intake.columns, first_label(rules).alias("reason"))
 
 
-def hires(judged_intake: DataFrame) -> DataFrame:
+def hires(checked_intake: DataFrame) -> DataFrame:
     """One row per person, from their latest accepted submission, trimmed and typed."""
-    latest = newest(judged_intake.where(F.col("reason").isNull()), ["staff_no"], ["intake_id"])
+    latest = newest(checked_intake.where(F.col("reason").isNull()), ["staff_no"], ["intake_id"])
     return latest.select(
         "staff_no",
         "team_id",

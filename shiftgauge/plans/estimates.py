@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches: one pass over every fact, with a known error."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import full_date
@@ -13,13 +13,11 @@ _REGISTER_BITS = 14
 
 def estimated_cutoffs(facts: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """Each channel's weak-day cutoffs, off by about `1 / accuracy` in rank."""
-    cutoffs = {"resolution_cutoff": RESOLUTION, "csat_cutoff": CSAT}
+    fraction = float(WEAK_FRACTION)
     return facts.groupBy("channel_id").agg(
         F.count("*").alias("fact_rows"),
-        *[
-            F.percentile_approx(F.col(kpi.name).cast("double"), float(WEAK_FRACTION), accuracy).alias(name)
-            for name, kpi in cutoffs.items()
-        ],
+        _sketched_percentile(RESOLUTION.name, fraction, accuracy).alias("resolution_cutoff"),
+        _sketched_percentile(CSAT.name, fraction, accuracy).alias("csat_cutoff"),
     )
 
 
@@ -30,7 +28,7 @@ def estimated_team_spread(facts: DataFrame, accuracy: int = 1_000) -> DataFrame:
         F.struct(
             F.lit(name).alias("kpi_name"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), list(fractions.values()), accuracy).alias("values"),
+            _sketched_percentile(name, list(fractions.values()), accuracy).alias("values"),
         )
         for name in KPI_NAMES
     ]
@@ -54,8 +52,12 @@ def estimated_active_agents(facts: DataFrame, periods: tuple[int, ...] = (7, 28)
         F.hll_sketch_agg("agent_id", _REGISTER_BITS).alias("agents"),
     )
     by_day = Window.partitionBy("channel_id").orderBy(F.unix_date(full_date()))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg("agents").over(by_day.rangeBetween(1 - length, 0))).alias(f"agents_{length}d")
-        for length in periods
-    ]
+    estimates = []
+    for length in periods:
+        merged = F.hll_union_agg("agents").over(by_day.rangeBetween(1 - length, Window.currentRow))
+        estimates.append(F.hll_sketch_estimate(merged).alias(f"agents_{length}d"))
     return days.select("channel_id", full_date().alias("full_date"), "agents_today", *estimates)
+
+
+def _sketched_percentile(column: str, fractions: float | list[float], accuracy: int) -> Column:
+    return F.percentile_approx(F.col(column).cast("double"), fractions, accuracy)

@@ -43,18 +43,18 @@ def mask_foreign_kpis(facts: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
-def expected_agent_days(agents: DataFrame, dates: DataFrame) -> DataFrame:
-    """Every agent, with their current team, on every calendar date from their hire date on."""
-    first_day, last_day = (dates.select(end("full_date")).scalar() for end in (F.min, F.max))
-    spans = agents.withColumns({"since": F.greatest("hire_date", first_day), "until": last_day})
+def absent_agent_days(agents: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every calendar date since an agent's hiring that has no fact, with their current team.
+
+    An agent's days are at most the calendar's, so they are subtracted from it as arrays. The grid
+    of all agents and dates is never built or shuffled.
+    """
+    worked = facts.groupBy("agent_id").agg(F.collect_list("date_id").alias("worked"))
+    unworked = F.array_except("calendar", F.coalesce("worked", F.array()))
     return (
-        spans.where(F.col("since") <= F.col("until"))
-        .select("agent_id", "team_id", F.explode(F.sequence("since", "until")).alias("day"))
-        .select("agent_id", to_date_id(F.col("day")).alias("date_id"), "team_id")
-        .join(dates, "date_id", "left_semi")
+        agents.join(worked, "agent_id", "left")
+        .withColumn("calendar", dates.select(F.collect_list("date_id")).scalar())
+        .withColumn("date_id", F.explode(unworked))
+        .where(F.col("date_id") >= to_date_id(F.col("hire_date")))
+        .select(*AGENT_DAY, "team_id")
     )
-
-
-def absent_agent_days(agents: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
-    """The expected agent-days that have no fact."""
-    return expected_agent_days(agents, dates).join(facts, list(AGENT_DAY), "left_anti")

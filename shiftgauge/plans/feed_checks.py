@@ -9,7 +9,7 @@ from shiftgauge.functions.cells import cell_value, is_missing, is_number
 from shiftgauge.functions.names import column_named
 from shiftgauge.kpis import KPI_NAMES, KPIS, REQUIRED_KPIS
 from shiftgauge.operators.constraints import look_up_parents, repeated_keys, violations
-from shiftgauge.operators.execution import spread
+from shiftgauge.operators.execution import broadcast_if_small, spread
 from shiftgauge.operators.reshape import union_all
 from shiftgauge.tables import AGENT_DAY, FACT_IDS, Table
 
@@ -18,16 +18,20 @@ def missing_required_values(landed: DataFrame) -> DataFrame:
     """One row per landed row and id or required KPI that it lacks."""
     rules = {
         **{name: F.col(name).isNull() for name in FACT_IDS},
-        **{kpi.name: is_missing(F.col(kpi.name)) for kpi in REQUIRED_KPIS},
+        **{kpi.name: is_missing(kpi.name) for kpi in REQUIRED_KPIS},
     }
     return violations(landed, rules, "column_name").select("row_id", "column_name", "file_path")
 
 
 def repeated_agent_days(landed: DataFrame) -> DataFrame:
-    """Agent-days that landed more than once. A `version_count` of 1 means plain resends."""
+    """Agent-days that landed more than once. A `version_count` of 1 means plain resends.
+
+    A first pass over the keys alone finds the repeats, so that only their cells are shuffled.
+    """
+    repeats = broadcast_if_small(repeated_keys(landed, AGENT_DAY).select(*AGENT_DAY))
     content = F.struct("team_id", "channel_id", *KPI_NAMES)
     return repeated_keys(
-        landed.dropna(subset=list(AGENT_DAY)),
+        landed.join(repeats, list(AGENT_DAY), "left_semi"),
         AGENT_DAY,
         F.count_distinct("file_path").alias("file_count"),
         F.count_distinct(content).alias("version_count"),
@@ -55,15 +59,14 @@ def unknown_ids(feeds: Mapping[Table, DataFrame], parents: Mapping[str, DataFram
 def unreadable_cells(landed: DataFrame) -> DataFrame:
     """One row per KPI cell that is `not_a_number` or would `overflow` its column."""
     rules = {
-        kpi.name: cell_value(F.col(kpi.name), kpi.data_type).isNull() & ~is_missing(F.col(kpi.name))
+        kpi.name: cell_value(kpi.name, kpi.data_type).isNull() & ~is_missing(kpi.name)
         for kpi in KPIS
     }
-    cell = column_named(F.col("column_name"), KPI_NAMES)
-    return violations(spread(landed), rules, "column_name").select(
-        "row_id",
-        "column_name",
-        F.when(is_number(cell), "overflow").otherwise("not_a_number").alias("problem"),
-        cell.alias("cell_text"),
+    problem = F.when(is_number("cell_text"), "overflow").otherwise("not_a_number")
+    return (
+        violations(spread(landed), rules, "column_name")
+        .withColumn("cell_text", column_named(F.col("column_name"), KPI_NAMES))
+        .select("row_id", "column_name", problem.alias("problem"), "cell_text")
     )
 
 

@@ -1,13 +1,16 @@
 """Facts summed up per team."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import full_date, week_start
-from shiftgauge.functions.measures import exact_mean, headline_subtotals, headline_totals, kpi_sum
-from shiftgauge.kpis import TEAM_KPIS
+from shiftgauge.functions.measures import headline_subtotals, headline_totals, team_measure
+from shiftgauge.kpis import HEADLINE_KPIS, TEAM_KPIS
 from shiftgauge.tables import TEAM_DAY
 
+_PERIOD_TYPES = ("week", "month", "quarter")
+_TEAM_PERIOD = ("team_id", "period_type", "period_start")
+
 
 def roll_up_team_days(facts: DataFrame, *extras: Column) -> DataFrame:
     """One row per team and day: items summed, the other KPIs averaged, and any extra aggregates.
@@ -15,11 +18,7 @@ def roll_up_team_days(facts: DataFrame, *extras: Column) -> DataFrame:
     Means are per fact, not weighted by volume. They skip nulls and are rounded once to two
     decimals, halves away from zero. A fact counts for its own team, not the agent's current one.
     """
-    measures = [
-        (kpi_sum(kpi) if kpi.summed else exact_mean(kpi)).cast(kpi.team_type).alias(kpi.team_name)
-        for kpi in TEAM_KPIS
-    ]
-    return facts.groupBy(*TEAM_DAY).agg(*measures, *extras)
+    return facts.groupBy(*TEAM_DAY).agg(*map(team_measure, TEAM_KPIS), *extras)
 
 
 def roll_up_with_lineage(facts: DataFrame) -> DataFrame:
@@ -32,20 +31,25 @@ def roll_up_with_lineage(facts: DataFrame) -> DataFrame:
 def roll_up_team_periods(facts: DataFrame) -> DataFrame:
     """Headline KPIs and distinct agents per team and week, month or quarter, in one table.
 
-    Facts are first summed per agent, week and month, so only those subtotals are tripled.
+    The facts are first reduced to the parts of weeks that share a month, and only those are
+    tripled. Agents are counted apart, so the sums need not travel once per agent.
     """
     day = full_date()
-    subtotals = facts.groupBy(
-        "team_id", "agent_id", week_start(day).alias("week"), F.trunc(day, "month").alias("month")
-    ).agg(*headline_subtotals())
-    starts = {"week": F.col("week"), "month": F.col("month"), "quarter": F.trunc("month", "quarter")}
-    periods = [
-        F.struct(F.lit(period).alias("period_type"), start.alias("period_start"))
-        for period, start in starts.items()
-    ]
-    fact_rows, *measures = headline_totals()
-    return (
-        subtotals.select("*", F.inline(F.array(*periods)))
-        .groupBy("team_id", "period_type", "period_start")
-        .agg(fact_rows, F.count_distinct("agent_id").alias("active_agents"), *measures)
+    dated = facts.withColumns({"week": week_start(day), "month": F.trunc(day, "month")})
+    subtotals = dated.groupBy("team_id", "week", "month").agg(*headline_subtotals())
+    totals = _by_period(subtotals).agg(*headline_totals())
+    members = dated.select("team_id", "agent_id", "week", "month").distinct()
+    staffing = _by_period(members).agg(F.count_distinct("agent_id").alias("active_agents"))
+    return totals.join(staffing, list(_TEAM_PERIOD)).select(
+        *_TEAM_PERIOD,
+        "fact_rows",
+        "active_agents",
+        "total_items",
+        *[kpi.team_name for kpi in HEADLINE_KPIS],
     )
+
+
+def _by_period(parts: DataFrame) -> GroupedData:
+    starts = parts.withColumn("quarter", F.trunc("month", "quarter"))
+    kept = [name for name in starts.columns if name not in _PERIOD_TYPES]
+    return starts.unpivot(kept, _PERIOD_TYPES, "period_type", "period_start").groupBy(*_TEAM_PERIOD)

@@ -35,7 +35,9 @@ def weak_day_cutoffs(
     )
 
 
-def apply_cutoffs(days: DataFrame, cutoffs: DataFrame, peers: Sequence[str] = BY_CHANNEL) -> DataFrame:
+def apply_cutoffs(
+    days: DataFrame, cutoffs: DataFrame, peers: Sequence[str] = BY_CHANNEL
+) -> DataFrame:
     """Adds `peer_count` and `risk_label`: 1 at or below both cutoffs, else 0, also without any."""
     is_weak = (F.col(RESOLUTION.name) <= F.col("resolution_cutoff")) & (
         F.col(CSAT.name) <= F.col("csat_cutoff")

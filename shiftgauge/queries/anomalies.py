@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.jobs.scoring import refresh_anomalies
-from shiftgauge.jobs.team_days import rebuild_team_days
 from shiftgauge.models import anomalies
 from shiftgauge.operators.execution import checkpointed
 from shiftgauge.plans import reports
 from shiftgauge.plans.conform import conform_landing, winning_rows
 from shiftgauge.plans.rollups import roll_up_team_days
+from shiftgauge.queries.rehearsal import sandbox_for_models
 from shiftgauge.queries.teams import team_daily_rollup
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import ANOMALIES, FACTS, LANDING_ROWS, TEAM_DAY, TEAMS
@@ -17,8 +17,7 @@ from shiftgauge.tables import ANOMALIES, FACTS, LANDING_ROWS, TEAM_DAY, TEAMS
 
 def kpi_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly table: each team's days scored by its own forest, the strangest 5% flagged."""
-    sandbox = Warehouse(spark, data_dir).sandbox(borrow=[FACTS])
-    rebuild_team_days(sandbox)
+    sandbox = sandbox_for_models(Warehouse(spark, data_dir))
     refresh_anomalies(sandbox)
     return sandbox.read_or_empty(ANOMALIES).drop("detected_at")
 

@@ -19,8 +19,12 @@ def queries_with_sql() -> list[str]:
 
 
 def equivalent_sql(query_name: str) -> str:
-    """A complete statement for the query, with the shared expressions that it needs."""
-    text = (_FOLDER / f"{query_name}.sql").read_text()
+    """A complete statement for the query."""
+    return with_shared_sql((_FOLDER / f"{query_name}.sql").read_text())
+
+
+def with_shared_sql(text: str) -> str:
+    """The statement, preceded by the shared expressions that it needs."""
     body = _REPLACEMENT.sub("", text)
     needed = _needed_by(body, _statements(_FOLDER / "shared") | dict(_REPLACEMENT.findall(text)))
     prefix = ",\n".join(f"{name} AS (\n{sql})" for name, sql in needed.items())

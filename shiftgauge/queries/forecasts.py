@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.jobs.scoring import refresh_forecasts
-from shiftgauge.jobs.team_days import rebuild_team_days
 from shiftgauge.kpis import HEADLINE_KPIS
 from shiftgauge.models import forecasts
 from shiftgauge.plans import reports
+from shiftgauge.queries.rehearsal import sandbox_for_models
 from shiftgauge.queries.teams import team_daily_rollup
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.tables import DATES, FACTS, PREDICTIONS, SERVICE_LINES, TARGETS, TEAMS
+from shiftgauge.tables import DATES, PREDICTIONS, SERVICE_LINES, TARGETS, TEAMS
 
 
 def team_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction table: five KPIs per team over the next seven days, with bounds."""
-    sandbox = Warehouse(spark, data_dir).sandbox(borrow=[FACTS])
-    rebuild_team_days(sandbox)
+    sandbox = sandbox_for_models(Warehouse(spark, data_dir))
     refresh_forecasts(sandbox)
     return sandbox.read(PREDICTIONS).drop("generated_at")
 

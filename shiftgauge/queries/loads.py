@@ -1,20 +1,19 @@
 """Rehearsals of the jobs that load facts and team totals."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import date_id_of
-from shiftgauge.functions.names import path_date, path_folder
 from shiftgauge.jobs.facts import insert_new_facts, stage_sound_files, upsert_landed_rows
 from shiftgauge.jobs.loads import BACKFILL_DAYS, backfill, catch_up, load_day
 from shiftgauge.jobs.nightly import run_night, team_coverage
-from shiftgauge.jobs.team_days import rebuild_team_days, run_team_rollup
+from shiftgauge.jobs.team_days import run_team_rollup
 from shiftgauge.operators.execution import distinct_values
 from shiftgauge.operators.merge import INSERTED, KEPT, UPDATED
-from shiftgauge.sources.landing import write_landing_files
+from shiftgauge.queries.rehearsal import archived_rows, restore_landing_files, sandbox_for_loads
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import DATES, DIMENSIONS, FACTS, LANDING_ROWS, RUN_LOG, TEAM_DAYS
 
@@ -22,9 +21,8 @@ from shiftgauge.tables import DATES, DIMENSIONS, FACTS, LANDING_ROWS, RUN_LOG, T
 def daily_load_job(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 15)) -> DataFrame:
     """Loads one day's CSV files and returns that day's team totals as stored afterwards."""
     source = Warehouse(spark, data_dir)
-    sandbox = source.sandbox(borrow=DIMENSIONS, copy=[FACTS])
-    rebuild_team_days(sandbox)
-    load_day(sandbox, _restore_files(source, sandbox, [day]), day)
+    sandbox = sandbox_for_loads(source)
+    load_day(sandbox, restore_landing_files(source, [day]), day)
     return sandbox.read_partitions(TEAM_DAYS, [date_id_of(day)]).select(*TEAM_DAYS.columns)
 
 
@@ -32,7 +30,7 @@ def daily_load_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the dates that lack a successful daily load and returns what happened on each."""
     source = Warehouse(spark, data_dir)
     sandbox = source.sandbox(borrow=DIMENSIONS, copy=[FACTS, RUN_LOG])
-    return catch_up(sandbox, source.read(LANDING_ROWS))
+    return catch_up(sandbox, partial(archived_rows, source))
 
 
 def backfill_job(
@@ -41,7 +39,7 @@ def backfill_job(
     """Rebuilds the facts from the CSV files of a date range and returns their team-days."""
     source = Warehouse(spark, data_dir)
     sandbox = source.sandbox(borrow=DIMENSIONS)
-    landing_root = _restore_files(source, sandbox, [start + timedelta(n) for n in range(days)])
+    landing_root = restore_landing_files(source, [start + timedelta(n) for n in range(days)])
     backfill(sandbox, landing_root, start, days)
     return sandbox.read(TEAM_DAYS)
 
@@ -49,8 +47,7 @@ def backfill_job(
 def team_rollup_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team table after all landed rows are loaded and every date is merged again."""
     source = Warehouse(spark, data_dir)
-    sandbox = source.sandbox(borrow=DIMENSIONS, copy=[FACTS])
-    rebuild_team_days(sandbox)
+    sandbox = sandbox_for_loads(source)
     upsert_landed_rows(sandbox, source.read(LANDING_ROWS), "all")
     run_team_rollup(sandbox, distinct_values(source.read(DATES), "full_date"))
     return sandbox.read(TEAM_DAYS, lineage=True).select(*TEAM_DAYS.columns, "merge_action")
@@ -90,12 +87,3 @@ def landing_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landing files a strict load accepts, and why it refuses the others."""
     source = Warehouse(spark, data_dir)
     return stage_sound_files(source.sandbox(borrow=DIMENSIONS), source.read(LANDING_ROWS))
-
-
-def _restore_files(source: Warehouse, sandbox: Warehouse, days: Sequence[date]) -> str:
-    """Writes the days' archived landing rows, unchanged, back into the CSV files they came in."""
-    landing_root, path = sandbox.folder("landing"), F.col("file_path")
-    archived = source.read(LANDING_ROWS).where(path_date(path).isin(days))
-    filed = archived.withColumns({"folder": path_folder(path), "file_date": path_date(path)})
-    write_landing_files(filed.drop("file_path"), landing_root)
-    return landing_root

@@ -5,7 +5,8 @@ WITH filled AS (
         coalesce(stored::DOUBLE, median(stored::DOUBLE) OVER (PARTITION BY kpi_name)) AS number
     FROM facts
     UNPIVOT INCLUDE NULLS (
-        stored FOR kpi_name IN (COLUMNS(* EXCLUDE (metric_id, agent_id, team_id, channel_id, date_id)))
+        stored FOR kpi_name
+        IN (COLUMNS(* EXCLUDE (metric_id, agent_id, team_id, channel_id, date_id)))
     )
 ),
 scaled AS (

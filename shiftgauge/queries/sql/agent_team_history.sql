@@ -1,5 +1,10 @@
 WITH stints AS (
-    SELECT agent_id, team_id, min(full_date) AS first_date, max(full_date) AS last_date, count(*) AS worked_days
+    SELECT
+        agent_id,
+        team_id,
+        min(full_date) AS first_date,
+        max(full_date) AS last_date,
+        count(*) AS worked_days
     FROM (
         SELECT
             *,

@@ -11,7 +11,10 @@ means AS (
         max(mean) FILTER (kpi_name = 'csat_score')::DECIMAL(14, 4) AS avg_csat,
         max(mean) FILTER (kpi_name = 'resolution_rate')::DECIMAL(14, 4) AS avg_resolution_rate,
         max(mean) FILTER (kpi_name = 'items_handled')::DECIMAL(14, 4) AS avg_items
-    FROM (SELECT *, (sign(total) * ((2 * abs(total) + n) // (2 * n)))::BIGINT * 0.0001 AS mean FROM sums)
+    FROM (
+        SELECT *, (sign(total) * ((2 * abs(total) + n) // (2 * n)))::BIGINT * 0.0001 AS mean
+        FROM sums
+    )
     GROUP BY ALL
 )
 SELECT

@@ -1,3 +1,3 @@
--- with loaded_rows: FROM judged_rows WHERE file_date BETWEEN '2024-01-01' AND '2024-03-30'
+-- with loaded_rows: FROM checked_rows WHERE file_date BETWEEN '2024-01-01' AND '2024-03-30'
 -- with facts: FROM winning_rows
 FROM team_days

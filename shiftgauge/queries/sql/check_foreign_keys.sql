@@ -1,8 +1,12 @@
 WITH records AS (
-    SELECT 'landing_rows' AS source_table, row_id AS record_id, agent_id, team_id, channel_id, date_id
+    SELECT
+        'landing_rows' AS source_table, row_id AS record_id,
+        agent_id, team_id, channel_id, date_id
     FROM landing_rows
-    UNION SELECT 'metric_events', event_id, agent_id, team_id, channel_id, date_id FROM metric_events
-    UNION SELECT 'agent_intake', intake_id, NULL, team_id, NULL, NULL FROM agent_intake
+    UNION
+    SELECT 'metric_events', event_id, agent_id, team_id, channel_id, date_id FROM metric_events
+    UNION
+    SELECT 'agent_intake', intake_id, NULL, team_id, NULL, NULL FROM agent_intake
 ),
 known AS (
     SELECT 'agent_id' AS column_name, agent_id AS id FROM dim_agents

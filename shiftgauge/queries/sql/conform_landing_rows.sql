@@ -1 +1 @@
-SELECT * EXCLUDE (file_path, landed_at) FROM judged_rows
+SELECT * EXCLUDE (file_path, landed_at) FROM checked_rows

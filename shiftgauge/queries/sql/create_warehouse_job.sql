@@ -6,4 +6,5 @@ UNION ALL SELECT 'dim_date', count(*) FROM dim_date
 UNION ALL SELECT 'fact_daily_metrics', count(*) FROM fact_daily_metrics
 UNION ALL SELECT 'run_log', count(*) FROM run_log
 UNION ALL
-SELECT unnest(['agg_team_daily', 'fact_kpi_anomalies', 'fact_agent_risk', 'agg_team_predictions']), 0
+SELECT
+    unnest(['agg_team_daily', 'fact_kpi_anomalies', 'fact_agent_risk', 'agg_team_predictions']), 0

@@ -1,6 +1,9 @@
--- with loaded_rows: FROM judged_rows WHERE file_date IN (FROM pending_dates)
+-- with loaded_rows: FROM checked_rows WHERE file_date IN (FROM pending_dates)
 WITH landed AS (
-    SELECT file_date AS run_date, count(*) AS landed_rows, count(*) FILTER (NOT is_valid) AS rejected_rows
+    SELECT
+        file_date AS run_date,
+        count(*) AS landed_rows,
+        count(*) FILTER (NOT is_valid) AS rejected_rows
     FROM loaded_rows
     GROUP BY ALL
 ),

@@ -6,8 +6,10 @@ FROM (
         count(*) FILTER (NOT is_valid) AS invalid_rows,
         count(*) FILTER (is_valid AND occurrence = 2) AS repeated_keys
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY file_path, agent_id, date_id, is_valid) AS occurrence
-        FROM judged_rows
+        SELECT
+            *,
+            row_number() OVER (PARTITION BY file_path, agent_id, date_id, is_valid) AS occurrence
+        FROM checked_rows
     )
     GROUP BY ALL
 )

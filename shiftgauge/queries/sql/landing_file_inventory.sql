@@ -1,5 +1,7 @@
 WITH expected AS (
-    SELECT unnest((SELECT list(folder) FROM folders)) || '/' || full_date || '.csv' AS file_path, full_date AS file_date
+    SELECT
+        unnest((SELECT list(folder) FROM folders)) || '/' || full_date || '.csv' AS file_path,
+        full_date AS file_date
     FROM dim_date
 ),
 arrived AS (
@@ -17,6 +19,6 @@ SELECT
     file_date,
     coalesce(landed, 0) AS row_count,
     last_landed_at,
-    CASE WHEN file_date IS NOT NULL THEN count(landed) OVER (PARTITION BY file_date) = 0 END AS day_is_empty
+    if(file_date IS NULL, NULL, count(landed) OVER (PARTITION BY file_date) = 0) AS day_is_empty
 FROM expected
 FULL JOIN arrived USING (file_path)

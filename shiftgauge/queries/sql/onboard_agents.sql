@@ -1,5 +1,6 @@
 SELECT
-    (SELECT coalesce(max(agent_id), 0) FROM dim_agents) + row_number() OVER (ORDER BY staff_no) AS agent_id,
+    (SELECT coalesce(max(agent_id), 0) FROM dim_agents)
+        + row_number() OVER (ORDER BY staff_no) AS agent_id,
     staff_no,
     team_id,
     agent_name,

@@ -19,7 +19,10 @@ classified AS (
         lower(coalesce(cell, '')) IN ('', 'na', 'n/a', 'nan', 'null') AS is_missing,
         regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_number,
         CASE WHEN is_number THEN try_cast(cell AS DECIMAL(38, 20)) END AS number,
-        CASE WHEN kpi_position IN (1, 4) THEN trunc(number)::DECIMAL(22, 2) ELSE number::DECIMAL(22, 2) END AS scaled
+        CASE
+            WHEN kpi_position IN (1, 4) THEN trunc(number)::DECIMAL(22, 2)
+            ELSE number::DECIMAL(22, 2)
+        END AS scaled
     FROM raw
     JOIN kpis USING (fact_kpi)
 )

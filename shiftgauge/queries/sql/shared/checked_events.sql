@@ -3,11 +3,11 @@ SELECT
     event_ts,
     received_at,
     payload,
-    judged.* EXCLUDE (feed, record_id, fault),
+    checked.* EXCLUDE (feed, record_id, fault),
     CASE
         WHEN object IS NULL THEN 'bad_payload'
         WHEN event_ts IS NULL THEN 'missing_time'
         ELSE fault
     END AS reason
 FROM distinct_events
-JOIN judged_records AS judged ON feed = 'event' AND record_id = event_id
+JOIN checked_records AS checked ON feed = 'event' AND record_id = event_id

@@ -4,8 +4,8 @@ SELECT
     landed_at,
     folder,
     file_date,
-    judged.* EXCLUDE (feed, record_id, fault),
+    checked.* EXCLUDE (feed, record_id, fault),
     fault IS NULL AS is_valid
 FROM located_rows
-JOIN judged_records AS judged ON feed = 'file' AND record_id = row_id
+JOIN checked_records AS checked ON feed = 'file' AND record_id = row_id
 WHERE file_date IS NOT NULL

@@ -1,4 +1,4 @@
 SELECT DISTINCT
     *,
-    CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS object
+    if(json_valid(payload), if(json_type(payload) = 'OBJECT', payload, NULL), NULL) AS object
 FROM metric_events

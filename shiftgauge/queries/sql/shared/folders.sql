@@ -1,3 +1,7 @@
 FROM (
-    VALUES ('Call', 'call'), ('Chat', 'chat'), ('Email', 'email'), ('Issue Resolution', 'issue_resolution')
+    VALUES
+        ('Call', 'call'),
+        ('Chat', 'chat'),
+        ('Email', 'email'),
+        ('Issue Resolution', 'issue_resolution')
 ) AS family (channel_name, folder)

@@ -1 +1 @@
-FROM judged_rows
+FROM checked_rows

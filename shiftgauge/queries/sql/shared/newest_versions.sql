@@ -1,9 +1,9 @@
 FROM (
     FROM fact_daily_metrics
     UNION ALL BY NAME
-    FROM judged_rows WHERE is_valid
+    FROM checked_rows WHERE is_valid
     UNION ALL BY NAME
-    FROM judged_events WHERE reason IS NULL
+    FROM checked_events WHERE reason IS NULL
 )
 QUALIFY 1 = row_number() OVER (
     PARTITION BY agent_id, date_id

@@ -1 +1 @@
-SELECT * EXCLUDE (received_at, payload, reason) FROM judged_events WHERE reason IS NULL
+SELECT * EXCLUDE (received_at, payload, reason) FROM checked_events WHERE reason IS NULL

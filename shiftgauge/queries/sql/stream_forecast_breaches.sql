@@ -8,7 +8,8 @@ SELECT
     team_id,
     full_date,
     team_kpi AS kpi_name,
-    ((sign(total) * ((2 * abs(total) + n) // (2 * n)))::BIGINT * 0.01)::DECIMAL(12, 2) AS live_value,
+    ((sign(total) * ((2 * abs(total) + n) // (2 * n)))::BIGINT * 0.01)::DECIMAL(12, 2)
+        AS live_value,
     lower_bound,
     upper_bound,
     if(live_value < lower_bound, 'below', 'above') AS side

@@ -1 +1 @@
-SELECT event_id, received_at, reason, payload FROM judged_events WHERE reason IS NOT NULL
+SELECT event_id, received_at, reason, payload FROM checked_events WHERE reason IS NOT NULL

@@ -1,5 +1,4 @@
--- Negating the dates of the earlier facts lets one rollup cover the states before and after.
--- with facts: FROM upserted_facts UNION ALL BY NAME SELECT * REPLACE (-date_id AS date_id) FROM fact_daily_metrics
+-- with facts: FROM facts_before_and_after
 WITH before AS (SELECT * REPLACE (-date_id AS date_id) FROM team_days WHERE date_id < 0),
 after AS (FROM team_days WHERE date_id > 0)
 SELECT *, 'updated' AS merge_action FROM after SEMI JOIN before USING (team_id, date_id)

@@ -1,6 +1,7 @@
 SELECT
     *,
-    risk_flag AND NOT lag(risk_flag, 1, false) OVER (PARTITION BY agent_id ORDER BY week_start) AS newly_flagged
+    risk_flag AND NOT lag(risk_flag, 1, false) OVER (PARTITION BY agent_id ORDER BY week_start)
+        AS newly_flagged
 FROM (
     SELECT
         agent_id,

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftgauge.jobs.team_days import rebuild_team_days
 from shiftgauge.kpis import HEADLINE_KPIS, KPI_NAMES
 from shiftgauge.models.forecasts import forecast
 from shiftgauge.plans.rollups import roll_up_team_days
+from shiftgauge.queries.rehearsal import sandbox_for_loads
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.streaming import alerts, ingest, monitors
 from shiftgauge.tables import (
@@ -41,8 +41,7 @@ def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_and_stream_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team-days of one fact table that both the files and the events have fed."""
     source = Warehouse(spark, data_dir)
-    sandbox = source.sandbox(borrow=DIMENSIONS, copy=[FACTS])
-    rebuild_team_days(sandbox)
+    sandbox = sandbox_for_loads(source)
     stream = ingest.ingest_events(sandbox, source.read_stream(EVENTS))
     try:
         ingest.apply_delivery(sandbox, source.read(LANDING_ROWS), "all")

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,19 +36,22 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, or of the first piece in a folder; None if there is none."""
-    file_system, location = _locate(spark, path)
-    pieces = file_system.listStatusIterator(location)
-    while pieces.hasNext():
-        piece = pieces.next()
-        if piece.getLen() > 0 and not piece.getPath().getName().startswith(("_", ".")):
-            lines = spark._jvm.java.util.Scanner(file_system.open(piece.getPath()), "UTF-8")
-            try:
-                return lines.nextLine()
-            finally:
-                lines.close()
-    return None
+def first_lines(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The first line of each matching text file, or of one piece in each matching folder."""
+    file_system, location = _locate(spark, pattern)
+    scanner = spark._jvm.java.util.Scanner
+    lines = {}
+    for match in file_system.globStatus(location) or ():
+        path = match.getPath()
+        piece = next(filter(_holds_data, file_system.listStatus(path)), None)
+        if piece is not None:
+            with closing(scanner(file_system.open(piece.getPath()), "UTF-8")) as text:
+                lines[path.toString()] = text.nextLine()
+    return lines
+
+
+def _holds_data(status) -> bool:
+    return status.getLen() > 0 and not status.getPath().getName().startswith(("_", "."))
 
 
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:

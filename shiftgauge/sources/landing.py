@@ -18,7 +18,7 @@ from shiftgauge.kpis import FOLDERS, KPI_NAMES
 from shiftgauge.operators.execution import literal_frame
 from shiftgauge.operators.reshape import union_all
 from shiftgauge.sources import files
-from shiftgauge.tables import FACT_IDS, LANDING_ROWS
+from shiftgauge.tables import FACT_IDS, LANDING_ROWS, LINE_ORDER
 
 FILE_COLUMNS = (*FACT_IDS, *KPI_NAMES)
 
@@ -32,7 +32,9 @@ _DIALECT = {
 _READING = {**_DIALECT, "enforceSchema": False}
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_EITHER_LAYOUT = r"^.*/(?:folder=([^/]+)/file_date=([^/]+)/[^/]+|(?!file_date=)([^/]+)/([^/]+)\.csv)$"
+_PIECE = r"folder=([^/]+)/file_date=([^/]+)/[^/]+"
+_WHOLE_FILE = r"(?!file_date=)([^/]+)/([^/]+)\.csv"
+_EITHER_LAYOUT = f"^.*/(?:{_PIECE}|{_WHOLE_FILE})$"
 
 
 def read_landing_files(
@@ -45,8 +47,8 @@ def read_landing_files(
     """The rows of the given days' files (all days by default), with the KPIs still as text.
 
     Absent files are skipped. Columns are found by the names in each file's own header, and those
-    that a file lacks are null. A file may carry `row_id` and `landed_at`; without the latter, its
-    modification time is used.
+    that a file lacks are null. A file may carry `row_id` and `landed_at`; without them, its
+    modification time and the order of its lines tell which version of a row is the later.
 
     Spark cannot split a file whose quoted cells may hold line breaks. If senders deliver very
     large single files without such cells, pass `multiline=False` to read each with many tasks.
@@ -55,16 +57,18 @@ def read_landing_files(
     layouts = (f"{root}/{folder}/{day}.csv", f"{root}/folder={folder}/file_date={day}")
     paths_by_header = defaultdict(list)
     for layout in layouts:
-        for path in files.matching_paths(spark, layout):
-            if line := files.first_line(spark, path):
-                header = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+        for path, line in files.first_lines(spark, layout).items():
+            if header := next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])):
                 paths_by_header[tuple(header)].append(path)
 
     scans = [literal_frame(spark, [], LANDING_ROWS.schema())]
     for header, paths in paths_by_header.items():
         reader = spark.read.options(**_READING, multiLine=multiline, recursiveFileLookup=True)
         scans.append(_as_landing_rows(reader.schema(_as_text(header)).csv(paths)))
-    return union_all(scans)
+    if all("row_id" in header for header in paths_by_header):
+        return union_all(scans)
+    # Negative, so that it can stand in for a row id without meeting a real one.
+    return union_all(scans).withColumn(LINE_ORDER, F.monotonically_increasing_id() - 2**62)
 
 
 def stream_landing_files(

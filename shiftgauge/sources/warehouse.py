@@ -2,12 +2,13 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.operators.constraints import apply_defaults
-from shiftgauge.operators.execution import cached, distinct_values, literal_frame
+from shiftgauge.operators.execution import cached, distinct_values, literal_frame, run_together
 from shiftgauge.sources import files
 from shiftgauge.tables import Table
 
@@ -38,8 +39,7 @@ class Warehouse:
         """A temporary warehouse for trying a job, with some tables borrowed and others copied."""
         paths = {table: self.path(table) for table in borrow}
         sandbox = Warehouse(self.spark, files.scratch_folder(self.spark), paths)
-        for table in copy:
-            sandbox.replace(table, self.read(table))
+        sandbox.replace_all({table: self.read(table) for table in copy})
         return sandbox
 
     def exists(self, table: Table) -> bool:
@@ -104,6 +104,10 @@ class Warehouse:
         writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._own_path(table))
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replaces several tables at the same time."""
+        run_together(self.spark, [partial(self.replace, *content) for content in contents.items()])
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replaces the partitions that occur in the rows, and leaves the others untouched.
 

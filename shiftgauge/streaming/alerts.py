@@ -1,4 +1,4 @@
-"""Streams that judge live agent-days by what was learned from the stored facts."""
+"""Streams that compare live agent-days with what was learned from the stored facts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +34,9 @@ def raise_risk_alerts(
     return start_stream(warehouse, events, name, apply_batch, interval)
 
 
-def score_live_risk(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+def score_live_risk(
+    warehouse: Warehouse, events: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keeps `live_risk_scores` current: the risk forest's score of each agent-day's newest version.
 
     The forest is trained on the stored facts at the first start and saved for every later one.

@@ -43,7 +43,7 @@ def winners_table(stream_name: str) -> Table:
 
 
 def batch_winners(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """A micro-batch's newest valid event per agent-day, judged by the dimensions as they are now."""
+    """A micro-batch's newest valid event per agent-day, checked against today's dimensions."""
     return winning_events(conform_events(events, warehouse.parents(FACTS)))
 
 

@@ -36,7 +36,8 @@ def ingest_events(
     Invalid events go to the dead letters. With `roll_up`, the team-days of the touched dates are
     refreshed as well.
     """
-    return start_stream(warehouse, events, "ingest_events", partial(_apply_events, roll_up=roll_up), interval)
+    apply_batch = partial(_apply_events, roll_up=roll_up)
+    return start_stream(warehouse, events, "ingest_events", apply_batch, interval)
 
 
 def ingest_landing(
@@ -65,7 +66,9 @@ def apply_delivery(
         refresh_team_days(warehouse, upsert.date_ids)
 
 
-def record_history(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+def record_history(
+    warehouse: Warehouse, events: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Appends every valid event once to `event_history`, keeping all versions of an agent-day."""
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:

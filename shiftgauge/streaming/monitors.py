@@ -78,7 +78,8 @@ def _update_board(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> Non
     with cached(batch_winners(warehouse, batch)) as winners:
         previous = warehouse.read_partitions(_BOARD_WINNERS, distinct_values(winners, "date_id"))
         with cached(_board_increments(winners, previous)) as increments:
-            board = warehouse.read_partitions(AGENT_BOARD, distinct_values(increments, "agent_bucket"))
+            buckets = distinct_values(increments, "agent_bucket")
+            board = warehouse.read_partitions(AGENT_BOARD, buckets)
             warehouse.replace_partitions(AGENT_BOARD, _add_to_board(board, increments))
         keep_newest(warehouse, _BOARD_WINNERS, winners)
 

@@ -218,6 +218,9 @@ LANDING_ROWS = Table(
         **dict.fromkeys(KPI_NAMES, TEXT),
     },
 )
+# Rows from files without a `row_id` come with this column. It is unique and rises within a file.
+LINE_ORDER = "line_order"
+
 EVENTS = Table(
     "metric_events",
     {
