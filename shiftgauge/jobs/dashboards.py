@@ -36,8 +36,6 @@ from shiftgauge.tables import (
 
 State = Mapping[Table, DataFrame]
 
-_BASE_TABLES = (*DIMENSIONS, TARGETS, FACTS, RUN_LOG)
-
 
 def stored_state(warehouse: Warehouse) -> State:
     """The tables as they are now, with the results of the last nightly run.
@@ -46,12 +44,12 @@ def stored_state(warehouse: Warehouse) -> State:
     if a load replaces a file, the refresh fails instead of mixing two states.
     """
     derived = (TEAM_DAYS, ANOMALIES, AGENT_RISK, PREDICTIONS)
-    return {table: warehouse.read(table) for table in (*_BASE_TABLES, *derived)}
+    return _base_state(warehouse) | {table: warehouse.read(table) for table in derived}
 
 
 def rescored_state(warehouse: Warehouse, run_date: date) -> State:
     """As `stored_state`, but with team-days and models computed afresh from these very facts."""
-    state = {table: warehouse.read(table) for table in _BASE_TABLES}
+    state = _base_state(warehouse)
     team_days = checkpointed(roll_up_team_days(state[FACTS]))
     return state | {
         TEAM_DAYS: team_days,
@@ -102,5 +100,11 @@ def read_page(target: Warehouse, page: str) -> DataFrame:
     return target.spark.read.parquet(_page_path(target, edition, page))
 
 
+def _base_state(warehouse: Warehouse) -> dict[Table, DataFrame]:
+    """Targets are optional; without them the scorecard is empty."""
+    state = {table: warehouse.read(table) for table in (*DIMENSIONS, FACTS, RUN_LOG)}
+    return state | {TARGETS: warehouse.read_or_empty(TARGETS)}
+
+
 def _page_path(target: Warehouse, edition: str, page: str) -> str:
     return target.folder(f"dashboards/{edition}/{page}.parquet")

@@ -103,15 +103,17 @@ def events_as_facts(events: DataFrame) -> DataFrame:
 
 
 def _type_and_check(rows: DataFrame, parents: Parents, reasons: Mapping[str, Column]) -> DataFrame:
+    """The cells are checked before the joins, so their text need not travel through those."""
     values = {kpi.name: cell_value(f"cells.{kpi.name}", kpi.data_type) for kpi in KPIS}
     typed = rows.withColumns(values)
-    looked_up, unknown = look_up_parents(typed, parents)
+    has_bad_cell = any_of(is_bad(f"cells.{name}", name) for name in KPI_NAMES)
+    looked_up, unknown = look_up_parents(typed.withColumn("has_bad_cell", has_bad_cell), parents)
     reason = first_label(
         {
             **reasons,
             "missing_id": any_null(FACT_IDS),
             "unknown_id": any_of(unknown.values()),
-            "bad_value": any_of(is_bad(f"cells.{name}", name) for name in KPI_NAMES),
+            "bad_value": F.col("has_bad_cell"),
             "missing_value": any_null(kpi.name for kpi in REQUIRED_KPIS),
         }
     )

@@ -10,7 +10,7 @@ from shiftgauge.session import shared_folder
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -54,6 +54,21 @@ def _holds_data(status) -> bool:
     return status.getLen() > 0 and not status.getPath().getName().startswith(("_", "."))
 
 
+def restore_stranded_partitions(spark: SparkSession, table_path: str) -> None:
+    """Puts back a partition that went missing because an application died while replacing it.
+
+    Spark stages all new partitions, then deletes each old one and moves the new one in. After a
+    death between those two steps, the complete new partition is still in the staging folder.
+    """
+    file_system, markers = _locate(spark, f"{table_path}/.spark-staging-*/_SUCCESS")
+    finished = file_system.globStatus(markers) or ()
+    for marker in sorted(finished, key=lambda status: -status.getModificationTime()):
+        for staged in file_system.globStatus(marker.getPath().getParent().suffix("/*=*")):
+            _, home = _locate(spark, f"{table_path}/{staged.getPath().getName()}")
+            if not file_system.exists(home):
+                file_system.rename(staged.getPath(), home)
+
+
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """The path of something kept in `folder`, made by `write(path)` unless it is already there.
 

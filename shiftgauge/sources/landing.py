@@ -30,7 +30,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _READING = {**_DIALECT, "enforceSchema": False}
-_WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_WRITING = {
+    **_DIALECT,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # One task reads one piece, so a large day must come in many.
+    "maxRecordsPerFile": 250_000,
+}
 
 _PIECE = r"folder=([^/]+)/file_date=([^/]+)/[^/]+"
 _WHOLE_FILE = r"(?!file_date=)([^/]+)/([^/]+)\.csv"

@@ -64,10 +64,15 @@ class Warehouse:
         return self.read(table, lineage) if self.exists(table) else self.empty(table, lineage)
 
     def read_partitions(self, table: Table, values: Collection) -> DataFrame:
-        """Some partitions with their lineage columns. Other partitions are not even listed."""
+        """Some partitions with their lineage columns, for the job that is writing the warehouse.
+
+        Other partitions are not even listed. One that an interrupted write stranded is put back.
+        """
         path = self.path(table)
         if files.is_file(self.spark, path) or files.exists(self.spark, f"{path}/*.parquet"):
             raise ValueError(f"{path} is not partitioned by {table.partition_by}.")
+        if table not in self.borrowed:
+            files.restore_stranded_partitions(self.spark, path)
         pattern = f"{path}/{table.partition_by}={files.one_of(values)}"
         if not files.exists(self.spark, pattern):
             return self.empty(table, lineage=True)

@@ -20,7 +20,7 @@ from shiftgauge.tables import AGENT_BOARD, AGENT_DAY, FEED_HEALTH, SEEN_EVENTS
 LATE_AFTER_SECS = 3_600
 
 _BOARD_BUCKETS = 16
-_BOARD_WINNERS = winners_table("agent_board")
+BOARD_WINNERS = winners_table("agent_board")
 _FEED_COUNTS = ("delivery_count", "event_count", "late_count", "early_count")
 _LATEST_DAY = ("date_id", "team_id", "event_ts", *(kpi.name for kpi in REQUIRED_KPIS))
 
@@ -76,12 +76,12 @@ def _update_feed_health(warehouse: Warehouse, batch: DataFrame, batch_id: int) -
 
 def _update_board(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
     with cached(batch_winners(warehouse, batch)) as winners:
-        previous = warehouse.read_partitions(_BOARD_WINNERS, distinct_values(winners, "date_id"))
+        previous = warehouse.read_partitions(BOARD_WINNERS, distinct_values(winners, "date_id"))
         with cached(_board_increments(winners, previous)) as increments:
             buckets = distinct_values(increments, "agent_bucket")
             board = warehouse.read_partitions(AGENT_BOARD, buckets)
             warehouse.replace_partitions(AGENT_BOARD, _add_to_board(board, increments))
-        keep_newest(warehouse, _BOARD_WINNERS, winners)
+        keep_newest(warehouse, BOARD_WINNERS, winners)
 
 
 def _board_increments(winners: DataFrame, previous: DataFrame) -> DataFrame:

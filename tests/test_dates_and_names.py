@@ -19,7 +19,8 @@ def values(spark, *expressions):
     ],
 )
 def test_calendar_follows_iso_weeks(spark, day, parts):
-    assert values(spark, *dates.calendar_columns(F.lit(day))) == (dates.date_id_of(day), day, *parts)
+    row = values(spark, *dates.calendar_columns(F.lit(day)))
+    assert row == (dates.date_id_of(day), day, *parts)
 
 
 def test_date_codes_round_trip(spark):

@@ -30,7 +30,8 @@ def test_only_one_whole_json_object_is_a_payload(warehouse):
 
 def test_numbers_are_read_as_written_and_only_from_the_top_level(warehouse):
     payload = """ { "client": {"aht_seconds": 5}, "note": "\\"aht_seconds\\": 6", "AHT_SECONDS": 7,
-        "csat_score": " 4.555", "resolution_rate": 0.8349999999999999645, "items_handled": 1.9e1 } """
+        "csat_score": " 4.555", "resolution_rate": 0.8349999999999999645,
+        "items_handled": 1.9e1 } """
     columns = ["reason", "items_handled", "resolution_rate", "csat_score", "aht_seconds"]
     assert rows_of(conform(warehouse, [event(1, payload=payload)]), *columns) == [
         (None, 19, Decimal("0.83"), Decimal("4.56"), None)

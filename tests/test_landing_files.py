@@ -15,7 +15,7 @@ from tests.support.session import settings
 
 def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     write_file(tmp_path / "call/2024-01-01.csv", "agent_id,csat_score", "1,4.5")
-    write_file(tmp_path / "chat/2024-01-01.csv", '﻿csat_score,a.b,"agent_id"\r', "3.5,x,2\r")
+    write_file(tmp_path / "chat/2024-01-01.csv", '\ufeffcsat_score,a.b,"agent_id"\r', "3.5,x,2\r")
     rows = read_landing_files(spark, str(tmp_path), [day(1)])
     assert rows_of(rows, "file_path", "agent_id", "csat_score", "aht_seconds") == [
         ("call/2024-01-01.csv", 1, "4.5", None),

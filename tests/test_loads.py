@@ -60,8 +60,8 @@ def test_daily_load_upserts_quarantines_merges_and_logs(stocked, tmp_path):
     load_day(stocked, root, day(1))
 
     assert rows_of(stocked.read(FACTS)) == first
-    replaced, _, _, added = rows_of(stocked.read(FACTS), "metric_id", "items_handled", "aht_seconds")
-    assert replaced == (1, 30, None) and added[0] > 2**50
+    facts = rows_of(stocked.read(FACTS), "metric_id", "items_handled", "aht_seconds")
+    assert len(facts) == 4 and facts[0] == (1, 30, None) and facts[-1][0] > 2**50
     assert data_files(stocked, FACTS, day_id(2)) == untouched
     assert totals(stocked) == [(day_id(1), 1, 40), (day_id(1), 2, 10), (day_id(2), 1, 10)]
     quarantined = rows_of(stocked.read(REJECTED_ROWS), "row_id", "items_handled", "reason")

@@ -52,8 +52,8 @@ def test_a_large_group_spans_many_slices(spark):
 def test_fresh_ids_are_distinct_reserved_and_repeatable(spark):
     rows, ids = spark.range(200_000), fresh_id_range(77, 200_000)
     assigned = assign_fresh_ids(rows, ["id"], "fresh", ids)
-    low, high, count = assigned.agg(F.min("fresh"), F.max("fresh"), F.count_distinct("fresh")).first()
-    assert 77 < low and high in ids and count == 200_000
+    low, high = assigned.agg(F.min("fresh"), F.max("fresh")).first()
+    assert 77 < low and high in ids and assigned.select("fresh").distinct().count() == 200_000
     assert assign_fresh_ids(rows.repartition(3), ["id"], "fresh", ids).exceptAll(assigned).isEmpty()
 
 
