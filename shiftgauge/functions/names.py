@@ -38,7 +38,7 @@ def path_folder(path: Column) -> Column:
 
 
 def team_name(line_name: Column, channel_name: Column, direction: Column) -> Column:
-    """A team's display name, such as `Seller Service - Chat Inbound`."""
+    """A team's display name, such as `Billing - Chat Inbound`."""
     return F.format_string("%s - %s %s", line_name, channel_name, direction)
 
 

@@ -3,14 +3,13 @@
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.jobs.run_log import LogEntry, append_entries
+from shiftgauge.functions.names import path_date
+from shiftgauge.jobs.run_log import append_entries
 from shiftgauge.operators.execution import (
     broadcast_if_small,
     cached,
@@ -20,7 +19,7 @@ from shiftgauge.operators.execution import (
     value_counts,
 )
 from shiftgauge.operators.merge import merge
-from shiftgauge.operators.ordering import assign_fresh_ids, fresh_id_range
+from shiftgauge.operators.ordering import assign_fresh_ids, fresh_id_range, number_rows
 from shiftgauge.plans.conform import (
     BY_ROW_ID,
     conform_landing,
@@ -129,21 +128,22 @@ def insert_new_facts(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 def stage_sound_files(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Stages the typed rows of flawless files and logs a failure for each other file.
 
-    Returns the verdict on every properly named file. There are at most four of those per date.
+    Returns the verdict on every properly named file.
     """
     started = time.time()
     with cached(conform_landing(landed, warehouse.parents(FACTS)).drop("cells")) as conformed:
         verdicts = checkpointed(file_verdicts(conformed))
         accepted = broadcast_if_small(verdicts.where("accepted").select("file_path"))
         warehouse.replace(STAGED_FACTS, conformed.join(accepted, "file_path", "left_semi"))
-    failures = [
-        LogEntry(
-            date.fromisoformat(PurePosixPath(file.file_path).stem),
-            FAILED,
-            error_message=f"{file.file_path} refused: {file.invalid_rows} invalid rows, "
-            f"{file.repeated_keys} repeated agent-days",
-        )
-        for file in sorted(verdicts.where("NOT accepted").collect())
-    ]
+    refused = number_rows(verdicts.where("NOT accepted"), ["file_path"], "entry_no")
+    message = "%s refused: %d invalid rows, %d repeated agent-days"
+    failures = refused.withColumns(
+        {
+            "run_date": path_date(F.col("file_path")),
+            "status": F.lit(FAILED),
+            "rows_loaded": F.lit(0),
+            "error_message": F.format_string(message, "file_path", "invalid_rows", "repeated_keys"),
+        }
+    )
     append_entries(warehouse, "landing_file_gate", failures, started)
     return verdicts

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from shiftgauge.jobs.facts import upsert_landed_rows
 from shiftgauge.jobs.run_log import logged_run
 from shiftgauge.jobs.scoring import refresh_agent_risk, refresh_anomalies, refresh_forecasts
 from shiftgauge.jobs.team_days import rebuild_team_days
-from shiftgauge.operators.execution import distinct_values
+from shiftgauge.operators.execution import distinct_values, run_together
 from shiftgauge.operators.reshape import union_all
 from shiftgauge.plans.runs import completed_job_days
 from shiftgauge.sources.warehouse import Warehouse
@@ -29,8 +30,8 @@ from shiftgauge.tables import (
 def run_night(warehouse: Warehouse, landed: DataFrame, run_date: date) -> None:
     """Runs the stages that the log does not yet show as done for `run_date`.
 
-    A failed load or rollup stops the night. The models do not depend on each other, so all are
-    tried before their failures are raised together.
+    A failed load or rollup stops the night. The models do not depend on each other, so they run
+    side by side, and one that fails does not stop the other two.
     """
     load_id = f"nightly-{run_date}"
     preparation = {
@@ -54,14 +55,7 @@ def run_night(warehouse: Warehouse, landed: DataFrame, run_date: date) -> None:
 
     for name, stage in preparation.items():
         run_stage(name, stage)
-    failures = []
-    for name, stage in models.items():
-        try:
-            run_stage(name, stage)
-        except Exception as error:
-            failures.append(error)
-    if failures:
-        raise ExceptionGroup(f"Model stages failed for {run_date}", failures)
+    run_together(warehouse.spark, [partial(run_stage, *model) for model in models.items()])
 
 
 def team_coverage(warehouse: Warehouse) -> DataFrame:

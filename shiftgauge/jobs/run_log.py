@@ -1,26 +1,24 @@
 """Writing the run log."""
 
+import threading
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date
 
-from shiftgauge.functions.dates import utc_now
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from shiftgauge.operators.execution import greatest_value, literal_frame
 from shiftgauge.plans.runs import FAILED, SKIPPED, SUCCESS
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import RUN_LOG
 
-_MAX_INT = 2**31 - 1
-
+_ENTRY = "entry_no bigint, run_date date, status string, rows_loaded bigint, error_message string"
 
-@dataclass(frozen=True)
-class LogEntry:
-    run_date: date
-    status: str
-    rows_loaded: int = 0
-    error_message: str | None = None
+# Jobs that run side by side take turns at the log, which keeps its ids unique.
+_LOG_WRITER = threading.Lock()
 
 
 @dataclass
@@ -30,49 +28,48 @@ class Run:
     rows_loaded: dict[date, int] = field(default_factory=dict)
     skipped: set[date] = field(default_factory=set)
 
-    def entry(self, day: date) -> LogEntry:
-        if day in self.skipped:
-            return LogEntry(day, SKIPPED)
-        return LogEntry(day, SUCCESS, self.rows_loaded.get(day, 0))
-
 
-def append_entries(
-    warehouse: Warehouse, job_name: str, entries: Sequence[LogEntry], started: float
-) -> None:
-    """Appends the entries as one file, so they appear together or not at all.
+def append_entries(warehouse: Warehouse, job_name: str, entries: DataFrame, started: float) -> None:
+    """Appends a run's entries as one file, so they appear together or not at all.
 
+    Each has an `entry_no` from 1, `run_date`, `status`, `rows_loaded` and `error_message`.
     `started` is a `time.time()` value. A row count too large for its 32-bit column is logged as
     null rather than failing a run that has done its work.
     """
-    if not entries:
-        return
-    last_id = greatest_value(warehouse.read_or_empty(RUN_LOG), "log_id") or 0
-    shared = {
-        "job_name": job_name,
-        "duration_secs": int(time.time()) - int(started),
-        "logged_at": utc_now(),
-    }
-    rows = [
-        {
-            **asdict(entry),
-            **shared,
-            "log_id": log_id,
-            "rows_loaded": entry.rows_loaded if entry.rows_loaded <= _MAX_INT else None,
+    with _LOG_WRITER:
+        last_id = greatest_value(warehouse.read_or_empty(RUN_LOG), "log_id") or 0
+        columns = {
+            "log_id": F.col("entry_no") + last_id,
+            "job_name": F.lit(job_name),
+            "rows_loaded": F.col("rows_loaded").try_cast("int"),
+            "duration_secs": F.lit(int(time.time()) - int(started)),
         }
-        for log_id, entry in enumerate(entries, start=last_id + 1)
-    ]
-    warehouse.append(RUN_LOG, literal_frame(warehouse.spark, rows, RUN_LOG.schema()).coalesce(1))
+        warehouse.append(RUN_LOG, entries.withColumns(columns).coalesce(1))
 
 
 @contextmanager
 def logged_run(warehouse: Warehouse, job_name: str, days: Sequence[date]) -> Iterator[Run]:
     """Logs each day once the block has done its writes. An error is logged and raised again."""
     run, started = Run(), time.time()
+
+    def log_days(error_message: str | None) -> None:
+        entries = [
+            {
+                "entry_no": number,
+                "run_date": day,
+                "status": FAILED if error_message else SKIPPED if day in run.skipped else SUCCESS,
+                "rows_loaded": 0 if error_message else run.rows_loaded.get(day, 0),
+                "error_message": error_message,
+            }
+            for number, day in enumerate(days, start=1)
+        ]
+        if entries:
+            rows = literal_frame(warehouse.spark, entries, _ENTRY)
+            append_entries(warehouse, job_name, rows, started)
+
     try:
         yield run
     except Exception as error:
-        message = str(error) or type(error).__name__
-        failures = [LogEntry(day, FAILED, error_message=message) for day in days]
-        append_entries(warehouse, job_name, failures, started)
+        log_days(str(error) or type(error).__name__)
         raise
-    append_entries(warehouse, job_name, [run.entry(day) for day in days], started)
+    log_days(None)

@@ -22,8 +22,8 @@ def merge_team_days(warehouse: Warehouse, days: Collection[date]) -> dict[date,
     date_ids = [date_id_of(day) for day in days]
     with cached(roll_up_with_lineage(warehouse.read_partitions(FACTS, date_ids))) as totals:
         merged_rows = _rows_per_day(totals)
-        stored = warehouse.read_partitions(TEAM_DAYS, date_ids)
-        warehouse.replace_partitions(TEAM_DAYS, merge(stored, totals, TEAM_DAY))
+        merged = merge(warehouse.read_partitions(TEAM_DAYS, date_ids), totals, TEAM_DAY)
+        warehouse.replace_partitions(TEAM_DAYS, merged, sum(merged_rows.values()))
     return merged_rows
 
 
@@ -36,15 +36,15 @@ def run_team_rollup(warehouse: Warehouse, days: date | Sequence[date]) -> None:
 
 def refresh_team_days(warehouse: Warehouse, date_ids: Collection[int]) -> None:
     """Makes the dates' team-days mirror their facts, dropping those that have none left."""
-    facts = warehouse.read_partitions(FACTS, date_ids)
-    warehouse.replace_partitions(TEAM_DAYS, roll_up_with_lineage(facts))
+    with cached(roll_up_with_lineage(warehouse.read_partitions(FACTS, date_ids))) as totals:
+        warehouse.replace_partitions(TEAM_DAYS, totals, totals.count())
 
 
 def rebuild_team_days(warehouse: Warehouse) -> dict[date, int]:
     """Replaces the whole team-day table from the facts. Returns the rows written per day."""
     with cached(roll_up_with_lineage(warehouse.read(FACTS, lineage=True))) as totals:
         written_rows = _rows_per_day(totals)
-        warehouse.replace(TEAM_DAYS, totals)
+        warehouse.replace(TEAM_DAYS, totals, sum(written_rows.values()))
     return written_rows
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import full_date
 from shiftgauge.operators.execution import broadcast_if_small, checkpointed
-from shiftgauge.plans.series import latest_date
+from shiftgauge.plans.periods import latest_date
 from shiftgauge.plans.weak_days import apply_cutoffs, weak_day_cutoffs
 
 TRAINING_WEEKS = 4

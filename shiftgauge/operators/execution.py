@@ -54,13 +54,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spreads rows over the cores by their unique key, sorts them and checkpoints them.
+def in_fixed_order(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+    """Partitions and sorts rows by their unique key, and checkpoints them.
 
     Seeded sampling draws by position, so it repeats only if every run finds the rows in place.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return checkpointed(rows.repartition(cores, *key).sortWithinPartitions(*key))
+    return checkpointed(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -68,8 +67,9 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     The fixed number of partitions keeps Spark from merging them just because they hold few bytes.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def greatest_value(rows: DataFrame, column: str) -> Any:

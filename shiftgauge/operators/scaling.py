@@ -79,6 +79,14 @@ def _scale(summary: Row, row_count: int) -> Scale:
     return Scale(float(median), float(mean), math.sqrt(variance), quantiles)
 
 
+def z_score_columns(scales: Mapping[str, Scale], columns: Sequence[str]) -> list[str]:
+    """The SQL for each column filled and standardized as `z_<column>`; null if it has no scale."""
+    return [
+        f"{scales[name].z_score_sql(name) if name in scales else 'double(NULL)'} AS z_{name}"
+        for name in columns
+    ]
+
+
 def standardize_series(
     points: DataFrame, by: Sequence[str], value: Column, is_history: Column, min_points: int
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.cells import cell_value, is_missing, is_number
@@ -11,7 +11,8 @@ from shiftgauge.kpis import KPI_NAMES, KPIS, REQUIRED_KPIS
 from shiftgauge.operators.constraints import look_up_parents, repeated_keys, violations
 from shiftgauge.operators.execution import broadcast_if_small, spread
 from shiftgauge.operators.reshape import union_all
-from shiftgauge.tables import AGENT_DAY, FACT_IDS, Table
+from shiftgauge.plans.conform import is_valid
+from shiftgauge.tables import AGENT_DAY, EVENTS, FACT_IDS, LANDING_ROWS, Table
 
 
 def missing_required_values(landed: DataFrame) -> DataFrame:
@@ -70,6 +71,27 @@ def unreadable_cells(landed: DataFrame) -> DataFrame:
     )
 
 
+def refusals_by_day(conformed_rows: DataFrame, conformed_events: DataFrame) -> DataFrame:
+    """Per feed, day of arrival and reason, the records refused and their share of all that came.
+
+    A share that jumps points to a change at the sender. Repeats count each time that they arrive.
+    """
+    arrivals = [
+        (LANDING_ROWS, conformed_rows, "landed_at"),
+        (EVENTS, conformed_events, "received_at"),
+    ]
+    counts = union_all(
+        records.groupBy(
+            F.lit(table.name).alias("source_table"),
+            F.col(arrived_at).cast("date").alias("arrival_date"),
+            "reason",
+        ).agg(F.count("*").alias("refused_count"))
+        for table, records, arrived_at in arrivals
+    )
+    arrived = F.sum("refused_count").over(Window.partitionBy("source_table", "arrival_date"))
+    return counts.withColumn("refused_share", F.col("refused_count") / arrived).where(~is_valid())
+
+
 def row_counts(sources: Mapping[Table, DataFrame]) -> DataFrame:
     """Per source, its rows and its exact numbers of agents, teams, days and agent-days."""
     return union_all(_count_source(table.name, rows) for table, rows in sources.items())

@@ -5,12 +5,13 @@ A series has at most one point a day, so windows over it stay small however larg
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import full_date
 from shiftgauge.kpis import FORECAST_KPIS, KPIS, Kpi
 from shiftgauge.operators.reshape import melt
+from shiftgauge.plans.periods import latest_date
 from shiftgauge.tables import TEAM_DAY
 
 SERIES = ("team_id", "kpi_name")
@@ -19,11 +20,6 @@ MIN_ANOMALY_POINTS = 10
 MIN_FORECAST_POINTS = 14
 
 
-def latest_date(rows: DataFrame) -> Column:
-    """The latest date among facts or team-days, as a subquery that any frame can use."""
-    return rows.select(full_date(F.max("date_id"))).scalar()
-
-
 def kpi_points(team_days: DataFrame, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
     """One row per team, `kpi_name` and `full_date` with a `kpi_value`."""
     dated = team_days.withColumn("full_date", full_date())

@@ -3,6 +3,8 @@
 `sql/<query>.sql` reads the warehouse tables by name. It may also read the common table expressions
 in `sql/shared/`, each named after its file. A line `-- with <name>: <sql>` replaces one of those,
 so that the same rollup, for instance, can run over other facts.
+
+Where SQL cannot state a whole result, such as a model's, `sql/partial/` states what it can.
 """
 
 import re
@@ -20,10 +22,15 @@ def queries_with_sql() -> list[str]:
 
 def equivalent_sql(query_name: str) -> str:
     """A complete statement for the query."""
-    return with_shared_sql((_FOLDER / f"{query_name}.sql").read_text())
+    return _with_shared_sql((_FOLDER / f"{query_name}.sql").read_text())
+
+
+def partial_sql(name: str) -> str:
+    """A complete statement for the exact part of a result, or for the truth behind an estimate."""
+    return _with_shared_sql((_FOLDER / "partial" / f"{name}.sql").read_text())
 
 
-def with_shared_sql(text: str) -> str:
+def _with_shared_sql(text: str) -> str:
     """The statement, preceded by the shared expressions that it needs."""
     body = _REPLACEMENT.sub("", text)
     needed = _needed_by(body, _statements(_FOLDER / "shared") | dict(_REPLACEMENT.findall(text)))

@@ -19,8 +19,7 @@ from shiftgauge.tables import AGENTS, CHANNELS, DATES, EVENTS, FACT_IDS, FACTS,
 
 def conform_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four channel feeds as one typed table, marking the rows that the warehouse accepts."""
-    warehouse = Warehouse(spark, data_dir)
-    conformed = conform_landing(warehouse.read(LANDING_ROWS), warehouse.parents(FACTS))
+    conformed = _conformed_rows(Warehouse(spark, data_dir))
     return conformed.where(F.col("file_date").isNotNull()).select(
         "row_id", "folder", "file_date", *FACT_IDS, *KPI_NAMES, is_valid().alias("is_valid")
     )
@@ -53,6 +52,12 @@ def check_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake_problems(Warehouse(spark, data_dir).read(INTAKE))
 
 
+def feed_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each feed is refused day by day, and why."""
+    warehouse = Warehouse(spark, data_dir)
+    return feed_checks.refusals_by_day(_conformed_rows(warehouse), _conformed_events(warehouse))
+
+
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files expected for each channel and day against those that arrived."""
     return file_checks.file_inventory(*Warehouse(spark, data_dir).read_all(LANDING_ROWS, DATES))
@@ -89,15 +94,21 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of a load: the agent-days that the landed files would add or change."""
     warehouse = Warehouse(spark, data_dir)
-    conformed = conform_landing(warehouse.read(LANDING_ROWS), warehouse.parents(FACTS))
-    return reconciliation.pending_changes(winning_rows(conformed), warehouse.read(FACTS))
+    landed = winning_rows(_conformed_rows(warehouse))
+    return reconciliation.pending_changes(landed, warehouse.read(FACTS))
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far the files and the live events agree about the same agent-days."""
     warehouse = Warehouse(spark, data_dir)
-    parents = warehouse.parents(FACTS)
     return reconciliation.feed_agreement(
-        winning_rows(conform_landing(warehouse.read(LANDING_ROWS), parents)),
-        winning_events(conform_events(warehouse.read(EVENTS), parents)),
+        winning_rows(_conformed_rows(warehouse)), winning_events(_conformed_events(warehouse))
     )
+
+
+def _conformed_rows(warehouse: Warehouse) -> DataFrame:
+    return conform_landing(warehouse.read(LANDING_ROWS), warehouse.parents(FACTS))
+
+
+def _conformed_events(warehouse: Warehouse) -> DataFrame:
+    return conform_events(warehouse.read(EVENTS), warehouse.parents(FACTS))

@@ -1,5 +1,5 @@
 SELECT
-    period,
+    coalesce(full_date::VARCHAR, 'all') AS period,
     count(*) AS fact_rows,
     count(DISTINCT agent_id) AS active_agents,
     count(DISTINCT team_id) AS active_teams,
@@ -8,5 +8,5 @@ SELECT
     avg(resolution_rate) AS avg_resolution_rate,
     avg(aht_seconds) AS avg_aht,
     avg(sla_compliance) AS avg_sla_compliance
-FROM (SELECT *, unnest([full_date::VARCHAR, 'all']) AS period FROM dated_facts)
-GROUP BY ALL
+FROM dated_facts
+GROUP BY ROLLUP (full_date)

@@ -7,18 +7,21 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# Settings for speed that a running session can change. No result depends on them.
+PLAN_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Late corrections write small files to many dates; keep that from merging into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # The JVM does not compile longer methods, so Spark should not generate any.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Let Spark drop its checkpoints once nothing uses them, which matters to long-lived streams.
+}
+RECOMMENDED_SETTINGS = {
+    **PLAN_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let Spark drop its checkpoints once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

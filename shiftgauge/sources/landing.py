@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftgauge.functions.dates import to_utc_clock
-from shiftgauge.kpis import FOLDERS, KPI_NAMES
+from shiftgauge.kpis import FOLDERS, ITEMS, KPI_NAMES
 from shiftgauge.operators.execution import literal_frame
 from shiftgauge.operators.reshape import union_all
 from shiftgauge.sources import files
@@ -22,6 +22,8 @@ from shiftgauge.tables import FACT_IDS, LANDING_ROWS, LINE_ORDER
 
 FILE_COLUMNS = (*FACT_IDS, *KPI_NAMES)
 
+_ODD_LINE = "_odd_line"
+
 # RFC 4180, with the spaces around a cell kept.
 _DIALECT = {
     "header": True,
@@ -29,7 +31,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {**_DIALECT, "enforceSchema": False}
+_READING = {**_DIALECT, "enforceSchema": False, "columnNameOfCorruptRecord": _ODD_LINE}
 _WRITING = {
     **_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -98,7 +100,7 @@ def write_landing_files(rows: DataFrame, root: str) -> None:
 
 
 def _as_text(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in header])
+    return StructType([StructField(name, StringType()) for name in (*header, _ODD_LINE)])
 
 
 def _as_landing_rows(cells: DataFrame) -> DataFrame:
@@ -107,6 +109,11 @@ def _as_landing_rows(cells: DataFrame) -> DataFrame:
         **{name: F.col(name) for name in cells.columns if name in LANDING_ROWS.columns},
         "file_path": F.regexp_replace("_metadata.file_path", _EITHER_LAYOUT, "$1$3/$2$4.csv"),
     }
+    # A surplus comma shifts the later cells into the wrong columns. The whole line then stands in
+    # for the first KPI, which gets the row refused and shows why.
+    commas = F.regexp_count(F.regexp_replace(_ODD_LINE, '"[^"]*"', ""), F.lit(","))
+    overlong_line = F.when(commas >= len(cells.drop(_ODD_LINE).columns), F.col(_ODD_LINE))
+    available[ITEMS.name] = overlong_line.otherwise(available.get(ITEMS.name))
     return cells.select(
         *[
             available.get(name, F.lit(None)).try_cast(data_type).alias(name)

@@ -5,13 +5,20 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from shiftgauge.operators.constraints import apply_defaults
-from shiftgauge.operators.execution import cached, distinct_values, literal_frame, run_together
+from shiftgauge.operators.execution import (
+    cached,
+    distinct_values,
+    literal_frame,
+    run_together,
+    spread_by,
+)
 from shiftgauge.sources import files
 from shiftgauge.tables import Table
 
+_SMALL_WRITE_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -104,22 +111,27 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, rows).mode("append").parquet(self._own_path(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replaces the table whole. The rows must not be read from it."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
+    def replace(self, table: Table, rows: DataFrame, row_count: int | None = None) -> None:
+        """Replaces the table whole. The rows must not be read from it.
+
+        A `row_count`, if the caller knows it, helps to spread a small write.
+        """
+        writer = self._writer(table, rows, row_count).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._own_path(table))
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replaces several tables at the same time."""
         run_together(self.spark, [partial(self.replace, *content) for content in contents.items()])
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, row_count: int | None = None
+    ) -> None:
         """Replaces the partitions that occur in the rows, and leaves the others untouched.
 
         The rows may be read from those partitions: Spark swaps the new files in only after every
         task has succeeded.
         """
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(table, rows, row_count).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._own_path(table))
 
     def replace_partition(self, table: Table, value, rows: DataFrame) -> None:
@@ -142,12 +154,22 @@ class Warehouse:
             raise PermissionError(f"{table.name} is borrowed and cannot be written from here.")
         return self.path(table)
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _writer(
+        self, table: Table, rows: DataFrame, row_count: int | None = None
+    ) -> DataFrameWriter:
+        """Rebalancing gives a small partition one file and splits a large one over many tasks.
+
+        It would also leave a small write with many partitions to a single task, so a write that is
+        known to be small is hashed instead.
+        """
         rows = apply_defaults(rows, table.columns)
         lineage = {name: kind for name, kind in table.lineage.items() if name in rows.columns}
-        columns = {**table.columns, **lineage}
-        typed = rows.select(*[F.col(name).cast(kind) for name, kind in columns.items()])
-        if table.partition_by is None:
+        columns = {**table.columns, **lineage}.items()
+        casts = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in columns]
+        typed = rows.selectExpr(*casts)
+        column = table.partition_by
+        if column is None:
             return typed.write
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return typed.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
+        is_small = row_count is not None and row_count <= _SMALL_WRITE_ROWS
+        laid_out = spread_by(typed, column) if is_small else typed.hint("rebalance", column)
+        return laid_out.write.partitionBy(column)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftgauge.functions.dates import day_of
 from shiftgauge.models.forecasts import bound_breaches
-from shiftgauge.models.risk import RiskModel
+from shiftgauge.models.risk_forest import RiskForest
 from shiftgauge.operators.execution import broadcast_if_small
 from shiftgauge.plans.rollups import roll_up_team_days
 from shiftgauge.plans.weak_days import apply_cutoffs, weak_day_cutoffs
@@ -46,9 +46,9 @@ def score_live_risk(
     model_path = write_once(
         warehouse.spark,
         warehouse.folder(f"models/{name}/forest"),
-        lambda path: RiskModel.train(apply_cutoffs(warehouse.read(FACTS), cutoffs)).save(path),
+        lambda path: RiskForest.train(apply_cutoffs(warehouse.read(FACTS), cutoffs)).save(path),
     )
-    model = RiskModel.load(model_path)
+    model = RiskForest.load(model_path)
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
         labelled = apply_cutoffs(batch_winners(warehouse, batch), cutoffs)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftgauge.operators.execution import cached, distinct_values
 from shiftgauge.operators.merge import merge
 from shiftgauge.plans.conform import BY_EVENT_TIME, conform_events, winning_events
+from shiftgauge.session import PLAN_SETTINGS
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import AGENT_DAY, EVENT_HISTORY, FACTS, Table
 
@@ -26,7 +27,11 @@ def start_stream(
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(replace(warehouse, spark=batch.sparkSession), batch, batch_id)
+        # A stream runs in a session of its own, so these settings reach nothing else.
+        session = batch.sparkSession
+        for key, value in PLAN_SETTINGS.items():
+            session.conf.set(key, session.conf.get(key, value))
+        handle(replace(warehouse, spark=session), batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

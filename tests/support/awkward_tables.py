@@ -39,7 +39,7 @@ _ODD_CELLS = [
     *(None, "", "  ", "n/A", " NULL ", "nan", "-", ".", "+", "1e", "e1", "1 2", "\t4", "4\n", "４"),
     *("0,8", "4.4d", "Infinity", "0x1", 'a "quoted",\nbroken line', "\\", "9" * 60, "1e30"),
     *(" 4 ", "+.5", "4.", "-0.004", "-4.555", "9.995", "0.0009e3", "45E-1", "2147483647.9"),
-    *("2147483648", "-2147483648.5", "007"),
+    *("2147483648", "-2147483648.5", "007", "4\r", "4\0", '"4"', "#4"),
 ]
 _ODD_PATHS = [
     "call/2024-02-30.csv",

@@ -43,6 +43,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def assert_same_columns(actual: DataFrame, expected: pa.Table) -> None:
+    """As `assert_same_rows`, for just those columns that `expected` has."""
+    assert expected.num_rows > 0
+    assert_same_rows(actual.select(*expected.column_names), expected)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or just some columns of them, as sorted tuples."""
     selected = frame.select(*columns) if columns else frame

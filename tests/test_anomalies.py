@@ -10,10 +10,10 @@ from shiftgauge.models.anomalies import flag_strangest, score_new_days, score_te
 from shiftgauge.operators.execution import literal_frame
 from shiftgauge.operators.isolation import isolation_scores
 from shiftgauge.queries import anomalies as queries
-from shiftgauge.queries.equivalent_sql import with_shared_sql
+from shiftgauge.queries.equivalent_sql import partial_sql
 from shiftgauge.tables import ANOMALIES, TEAM_DAYS
 from tests.support.builders import day_id, frame
-from tests.support.comparison import assert_same_rows, rows_of, run_sql
+from tests.support.comparison import assert_same_columns, rows_of, run_sql
 
 
 def team_days(days, team=1, first=1, seed=0):
@@ -126,9 +126,7 @@ def test_the_job_flags_a_planted_day_and_keeps_its_table_when_nothing_is_scored(
 
 def test_anomaly_rows_cover_every_kept_kpi_and_alerts_agree_with_them(spark, data_dir):
     anomalies = queries.kpi_anomaly_job(spark, data_dir)
-    keys = "team_id", "date_id", "kpi_name"
-    kept = run_sql(with_shared_sql(f"SELECT {', '.join(keys)} FROM standardized_values"), data_dir)
-    assert_same_rows(anomalies.select(*keys), kept)
+    assert_same_columns(anomalies, run_sql(partial_sql("scored_kpis"), data_dir))
 
     flagged = anomalies.where("is_anomaly").groupBy("team_id", "date_id", "anomaly_score").count()
     alerts = queries.kpi_alerts(spark, data_dir).toPandas()
@@ -139,12 +137,5 @@ def test_anomaly_rows_cover_every_kept_kpi_and_alerts_agree_with_them(spark, dat
 
 
 def test_every_landed_day_of_a_team_with_history_is_scored(spark, data_dir):
-    sql = """
-        SELECT team_id, date_id, history_days, sum(items_handled)::BIGINT AS total_items_handled
-        FROM winning_rows
-        JOIN (SELECT team_id, count(*) AS history_days FROM team_days GROUP BY ALL) USING (team_id)
-        WHERE history_days >= 10 AND date_id > (SELECT max(date_id) FROM facts)
-        GROUP BY ALL
-    """
     scored = queries.anomaly_score_new_days(spark, data_dir)
-    assert_same_rows(scored.select(scored.columns[:4]), run_sql(with_shared_sql(sql), data_dir))
+    assert_same_columns(scored, run_sql(partial_sql("new_team_days"), data_dir))

@@ -3,13 +3,12 @@ import math
 import pytest
 
 from shiftgauge.queries import reports
-from shiftgauge.queries.equivalent_sql import with_shared_sql
+from shiftgauge.queries.equivalent_sql import partial_sql
 from tests.support.comparison import rows_of, run_sql
 
 
-def sorted_values(data_dir, by):
-    sql = f"SELECT {by}, kpi_name, list_sort(list(kpi_value::DOUBLE)) FROM fact_values GROUP BY ALL"
-    groups, names, values = run_sql(with_shared_sql(sql), data_dir).to_pydict().values()
+def sorted_values(data_dir, sql_name):
+    groups, names, values = run_sql(partial_sql(sql_name), data_dir).to_pydict().values()
     return dict(zip(zip(groups, names), values))
 
 
@@ -20,7 +19,7 @@ def assert_rank_near(estimate, values, fraction, error):
 
 
 def test_cutoffs_are_within_a_thousandth_in_rank(spark, data_dir):
-    values = sorted_values(data_dir, "channel_id")
+    values = sorted_values(data_dir, "channel_values")
     estimates = reports.approx_channel_cutoffs(spark, data_dir).collect()
     assert {row.channel_id for row in estimates} == {channel for channel, _ in values}
     for channel, count, resolution, csat in estimates:
@@ -30,7 +29,7 @@ def test_cutoffs_are_within_a_thousandth_in_rank(spark, data_dir):
 
 
 def test_team_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    values = sorted_values(data_dir, "team_id")
+    values = sorted_values(data_dir, "team_fact_values")
     estimates = rows_of(reports.approx_team_kpi_percentiles(spark, data_dir))
     assert [row[:2] for row in estimates] == sorted(values)
     for team, name, count, *percentiles in estimates:
@@ -40,16 +39,7 @@ def test_team_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_active_agents_are_within_five_percent(spark, data_dir):
-    sql = """
-        SELECT channel_id, day, count(*) FILTER (full_date = day) AS today,
-            count(DISTINCT agent_id) FILTER (day - full_date < 7) AS week,
-            count(DISTINCT agent_id) AS month
-        FROM (SELECT DISTINCT channel_id, full_date AS day FROM dated_facts)
-        JOIN dated_facts USING (channel_id)
-        WHERE day - full_date BETWEEN 0 AND 27
-        GROUP BY ALL ORDER BY ALL
-    """
-    exact = zip(*run_sql(with_shared_sql(sql), data_dir).to_pydict().values())
+    exact = zip(*run_sql(partial_sql("active_agents"), data_dir).to_pydict().values())
     estimates = rows_of(reports.approx_active_agents(spark, data_dir))
     for estimate, truth in zip(estimates, exact, strict=True):
         assert estimate[:3] == truth[:3]

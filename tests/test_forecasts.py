@@ -5,7 +5,7 @@ import pytest
 
 from shiftgauge.jobs.scoring import Summary, refresh_forecasts
 from shiftgauge.models import forecasts
-from shiftgauge.queries.equivalent_sql import with_shared_sql
+from shiftgauge.queries.equivalent_sql import partial_sql
 from shiftgauge.queries.forecasts import trend_refit_without_outliers
 from shiftgauge.tables import PREDICTIONS, TEAM_DAYS
 from tests.support.builders import day, day_id, frame
@@ -66,7 +66,7 @@ def refit_one_by_one(x, y):
 
 
 def test_refits_agree_with_numpy(spark, data_dir):
-    sql = with_shared_sql("FROM team_points WHERE is_forecast AND point_count >= 14")
+    sql = partial_sql("forecast_points")
     expected = {
         key: (len(points), *refit_one_by_one(points.x.to_numpy(), points.y.to_numpy()))
         for key, points in run_sql(sql, data_dir).to_pandas().groupby(["team_id", "kpi_name"])

@@ -1,5 +1,6 @@
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftgauge.jobs.exports import export_facts
@@ -44,6 +45,15 @@ def test_without_row_ids_the_later_line_wins(warehouse, tmp_path):
     assert abs((winner.version_ts - modified).total_seconds()) < 1
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_an_overlong_line_is_refused_but_a_short_one_is_not(warehouse, tmp_path, multiline):
+    lines = ["1,1,1,20240101,50,0.8,4,5,,,,,,,", "2,1,1,20240101,50,0.8,4"]
+    write_file(tmp_path / "call/2024-01-01.csv", ",".join(FILE_COLUMNS), *lines)
+    rows = read_landing_files(warehouse.spark, str(tmp_path), multiline=multiline)
+    checked = conform_landing(rows, warehouse.parents(FACTS))
+    assert rows_of(checked, "agent_id", "reason") == [(1, "bad_value"), (2, None)]
+
+
 def test_awkward_cells_survive_a_round_trip(spark, awkward_dir):
     source, days = Warehouse(spark, awkward_dir), [day(n) for n in range(60, 90)]
     restored = read_landing_files(spark, restore_landing_files(source, days), days)
@@ -53,8 +63,9 @@ def test_awkward_cells_survive_a_round_trip(spark, awkward_dir):
 def test_exported_files_read_back_to_exactly_the_facts(spark, sample_dir, tmp_path):
     source = Warehouse(spark, sample_dir)
     facts = source.read(FACTS)
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "150"}):
-        export_facts(facts, source.read(CHANNELS), str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        export_facts(facts.repartition(2).checkpoint(), source.read(CHANNELS), str(tmp_path))
+    assert len(list(tmp_path.glob("*/*/*.csv"))) > len(list(tmp_path.glob("*/*")))
     landed = conform_landing(read_landing_files(spark, str(tmp_path)), source.parents(FACTS))
     assert landed.where(F.col("reason").isNotNull()).isEmpty()
     assert_same_rows(landed.select(*FILE_COLUMNS), facts.select(*FILE_COLUMNS))

@@ -8,7 +8,7 @@ from shiftgauge.jobs.facts import insert_new_facts, stage_sound_files, upsert_la
 from shiftgauge.jobs.loads import backfill, catch_up, load_day
 from shiftgauge.jobs.team_days import rebuild_team_days, run_team_rollup
 from shiftgauge.queries import loads
-from shiftgauge.queries.equivalent_sql import with_shared_sql
+from shiftgauge.queries.equivalent_sql import partial_sql
 from shiftgauge.sources.landing import FILE_COLUMNS, read_landing_files
 from shiftgauge.tables import (
     FACTS,
@@ -161,13 +161,13 @@ def test_upserted_facts_match_sql_apart_from_the_new_ids(spark, data_dir):
     result = loads.upsert_facts(spark, data_dir)
     assert result.agg(F.count_distinct("metric_id")).first()[0] == result.count()
     old_id = F.when(F.col("upsert_action") != "inserted", F.col("metric_id"))
-    expected = run_sql(with_shared_sql("FROM upsert_actions"), data_dir)
+    expected = run_sql(partial_sql("upsert_actions"), data_dir)
     assert_same_rows(result.withColumn("metric_id", old_id), expected)
 
 
 def test_insert_outcomes_match_sql_and_new_ids_are_unused(spark, data_dir):
     result = loads.append_new_facts(spark, data_dir)
-    expected = run_sql(with_shared_sql("FROM insert_outcomes"), data_dir)
+    expected = run_sql(partial_sql("insert_outcomes"), data_dir)
     assert_same_rows(result.drop("metric_id"), expected)
     new_ids = {row.metric_id for row in result.where("metric_id IS NOT NULL").collect()}
     stored_ids = run_sql("SELECT metric_id FROM fact_daily_metrics", data_dir)[0].to_pylist()

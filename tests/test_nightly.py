@@ -1,6 +1,6 @@
 from shiftgauge.jobs.deployment import audit_warehouse
 from shiftgauge.jobs.nightly import run_night
-from shiftgauge.queries.equivalent_sql import with_shared_sql
+from shiftgauge.queries.equivalent_sql import partial_sql
 from shiftgauge.queries.loads import nightly_refresh_job
 from shiftgauge.tables import ANOMALIES, LANDING_ROWS, PREDICTIONS, RUN_LOG, TEAM_DAYS
 from tests.support.builders import day, frame, landed
@@ -37,6 +37,6 @@ def test_failures_stop_what_depends_on_them_and_a_restart_finishes_the_rest(ware
 
 def test_a_night_covers_every_team(spark, sample_dir):
     coverage = nightly_refresh_job(spark, sample_dir)
-    sql = with_shared_sql("-- with facts: FROM upserted_facts\nFROM team_coverage")
+    sql = partial_sql("team_coverage")
     assert_same_rows(coverage.drop("flagged_agents"), run_sql(sql, sample_dir))
     assert 0 < coverage.selectExpr("sum(flagged_agents) / sum(scored_agents)").first()[0] < 0.2

@@ -3,7 +3,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from shiftgauge.models.risk import RiskModel
+from shiftgauge.models.risk_forest import RiskForest
 from shiftgauge.plans.conform import conform_events, winning_events
 from shiftgauge.queries.equivalent_sql import equivalent_sql
 from shiftgauge.sources.files import matching_paths
@@ -28,7 +28,7 @@ from shiftgauge.tables import (
     TEAM_DAYS,
 )
 from tests.support.builders import NOON, day, event, fact, frame, landed, write_file, write_tables
-from tests.support.comparison import assert_same_rows, rows_of, run_sql
+from tests.support.comparison import assert_same_columns, assert_same_rows, rows_of, run_sql
 from tests.support.faults import outage_at
 
 
@@ -65,7 +65,7 @@ def test_order_batches_and_a_stop_halfway_do_not_matter(spark, awkward_dir, quer
     feed(sandbox, start, rows[2::3], source)
 
     expected = run_sql(equivalent_sql(query), awkward_dir)
-    assert_same_rows(sandbox.read(result, lineage=True).select(*expected.column_names), expected)
+    assert_same_columns(sandbox.read(result, lineage=True), expected)
 
 
 @pytest.mark.parametrize("files_first", [True, False])
@@ -146,6 +146,6 @@ def test_live_scores_come_from_one_forest_across_restarts(spark, awkward_dir):
 
     (marker,) = matching_paths(spark, sandbox.folder("models/risk_scoring/forest/*.complete"))
     winners = winning_events(conform_events(source.read(EVENTS), source.parents(FACTS)))
-    expected = RiskModel.load(marker.removesuffix(".complete")).score_table(winners)
+    expected = RiskForest.load(marker.removesuffix(".complete")).score_table(winners)
     stored = sandbox.read(LIVE_RISK_SCORES).drop("rule_label")
     assert_same_rows(stored, expected.select(*stored.columns))
