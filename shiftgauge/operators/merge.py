@@ -36,19 +36,16 @@ def merge(
     Two joins stand in for one full outer join because that could never broadcast a small source.
     """
     values = [name for name in source.columns if name not in key]
-    incoming = F.col("incoming")
-    replaces = incoming.isNotNull()
+    replaces = F.col("incoming").isNotNull()
     if precedence:
-        offered = F.struct(*[incoming[name].alias(name) for name in precedence])
-        replaces &= offered > F.struct(*precedence)
-
-    is_updated = F.col("merge_action") == UPDATED
+        replaces &= F.struct(*[f"incoming.{name}" for name in precedence]) > F.struct(*precedence)
+    chosen = {
+        name: F.expr(f"if(merge_action = '{UPDATED}', incoming.{name}, {name})") for name in values
+    }
     revised = (
         target.join(source.select(*key, F.struct(*values).alias("incoming")), list(key), "left")
         .withColumn("merge_action", F.when(replaces, UPDATED).otherwise(KEPT))
-        .withColumns(
-            {name: F.when(is_updated, incoming[name]).otherwise(F.col(name)) for name in values}
-        )
+        .withColumns(chosen)
         .drop("incoming")
     )
     added = on_insert(source.join(target.select(*key), list(key), "left_anti"))

@@ -1,20 +1,30 @@
 """The few file operations that DataFrame readers lack, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from shiftgauge.session import shared_folder
 
+# By default a file stream ignores files whose time is over a week behind the newest one's.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+
+class TextHead(NamedTuple):
+    path: str
+    first_line: str
+    size: int
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def one_of(values) -> str:
+def one_of(values: Iterable) -> str:
     """A glob that matches any of the values."""
     return "{" + ",".join(str(value) for value in values) + "}"
 
@@ -36,18 +46,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def first_lines(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """The first line of each matching text file, or of one piece in each matching folder."""
+def text_heads(spark: SparkSession, pattern: str) -> Iterator[TextHead]:
+    """A look at each matching text file, or at one piece in each matching folder, unless empty."""
     file_system, location = _locate(spark, pattern)
     scanner = spark._jvm.java.util.Scanner
-    lines = {}
     for match in file_system.globStatus(location) or ():
         path = match.getPath()
         piece = next(filter(_holds_data, file_system.listStatus(path)), None)
         if piece is not None:
             with closing(scanner(file_system.open(piece.getPath()), "UTF-8")) as text:
-                lines[path.toString()] = text.nextLine()
-    return lines
+                yield TextHead(path.toString(), text.nextLine(), piece.getLen())
 
 
 def _holds_data(status) -> bool:

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,7 +21,9 @@ from shiftgauge.sources import files
 from shiftgauge.tables import FACT_IDS, LANDING_ROWS, LINE_ORDER
 
 FILE_COLUMNS = (*FACT_IDS, *KPI_NAMES)
+SPLIT_ABOVE_BYTES = 256 * 2**20
 
+# Holds the text of a line that has more or fewer cells than the header.
 _ODD_LINE = "_odd_line"
 
 # RFC 4180, with the spaces around a cell kept.
@@ -31,7 +33,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {**_DIALECT, "enforceSchema": False, "columnNameOfCorruptRecord": _ODD_LINE}
+_READING = {
+    **_DIALECT,
+    "enforceSchema": False,
+    "columnNameOfCorruptRecord": _ODD_LINE,
+    "recursiveFileLookup": True,
+    "inputBufferSize": 2**16,
+}
 _WRITING = {
     **_DIALECT,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -49,30 +57,31 @@ def read_landing_files(
     root: str,
     days: Collection[date] | None = None,
     folders: Collection[str] = FOLDERS,
-    multiline: bool = True,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """The rows of the given days' files (all days by default), with the KPIs still as text.
 
-    Absent files are skipped. Columns are found by the names in each file's own header, and those
-    that a file lacks are null. A file may carry `row_id` and `landed_at`; without them, its
-    modification time and the order of its lines tell which version of a row is the later.
+    Absent files are skipped, but `root` must exist. Columns are found by the names in each file's
+    own header, and those that a file lacks are null. A file may carry `row_id` and `landed_at`;
+    without them, its modification time and the order of its lines tell which version is the later.
 
-    Spark cannot split a file whose quoted cells may hold line breaks. If senders deliver very
-    large single files without such cells, pass `multiline=False` to read each with many tasks.
+    A file of more than `split_above` bytes is read by many tasks, line by line. A record of such a
+    file with a line break inside quotes falls apart, and its parts are refused.
     """
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"The landing folder {root} does not exist.")
     folder, day = files.one_of(folders), "*" if days is None else files.one_of(days)
-    layouts = (f"{root}/{folder}/{day}.csv", f"{root}/folder={folder}/file_date={day}")
-    paths_by_header = defaultdict(list)
-    for layout in layouts:
-        for path, line in files.first_lines(spark, layout).items():
-            if header := next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])):
-                paths_by_header[tuple(header)].append(path)
+    alike_paths = defaultdict(list)
+    for layout in (f"{root}/{folder}/{day}.csv", f"{root}/folder={folder}/file_date={day}"):
+        for head in files.text_heads(spark, layout):
+            if header := next(csv.reader([head.first_line.removeprefix("\N{BYTE ORDER MARK}")])):
+                alike_paths[tuple(header), head.size <= split_above].append(head.path)
 
     scans = [literal_frame(spark, [], LANDING_ROWS.schema())]
-    for header, paths in paths_by_header.items():
-        reader = spark.read.options(**_READING, multiLine=multiline, recursiveFileLookup=True)
+    for (header, is_small), paths in alike_paths.items():
+        reader = spark.read.options(**_READING, multiLine=is_small)
         scans.append(_as_landing_rows(reader.schema(_as_text(header)).csv(paths)))
-    if all("row_id" in header for header in paths_by_header):
+    if all("row_id" in header for header, _ in alike_paths):
         return union_all(scans)
     # Negative, so that it can stand in for a row id without meeting a real one.
     return union_all(scans).withColumn(LINE_ORDER, F.monotonically_increasing_id() - 2**62)
@@ -83,7 +92,7 @@ def stream_landing_files(
 ) -> DataFrame:
     """The rows of every CSV file under `root` as the files appear. All must have this header."""
     reader = spark.readStream.options(
-        **_READING, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+        **_READING, **files.ANY_FILE_AGE, multiLine=True, pathGlobFilter="*.csv"
     )
     return _as_landing_rows(reader.schema(_as_text(header)).csv(root))
 
@@ -104,19 +113,25 @@ def _as_text(header: Sequence[str]) -> StructType:
 
 
 def _as_landing_rows(cells: DataFrame) -> DataFrame:
+    """Types the ids. A garbled line stands in for its first KPI, which gets it refused."""
+    header = cells.drop(_ODD_LINE).columns
     available = {
         "landed_at": to_utc_clock(F.col("_metadata.file_modification_time")),
-        **{name: F.col(name) for name in cells.columns if name in LANDING_ROWS.columns},
+        **{name: F.col(name) for name in header if name in LANDING_ROWS.columns},
         "file_path": F.regexp_replace("_metadata.file_path", _EITHER_LAYOUT, "$1$3/$2$4.csv"),
     }
-    # A surplus comma shifts the later cells into the wrong columns. The whole line then stands in
-    # for the first KPI, which gets the row refused and shows why.
-    commas = F.regexp_count(F.regexp_replace(_ODD_LINE, '"[^"]*"', ""), F.lit(","))
-    overlong_line = F.when(commas >= len(cells.drop(_ODD_LINE).columns), F.col(_ODD_LINE))
-    available[ITEMS.name] = overlong_line.otherwise(available.get(ITEMS.name))
+    garbled_line = F.when(_is_garbled(len(header)), F.col(_ODD_LINE))
+    available[ITEMS.name] = garbled_line.otherwise(available.get(ITEMS.name))
     return cells.select(
         *[
             available.get(name, F.lit(None)).try_cast(data_type).alias(name)
             for name, data_type in LANDING_ROWS.columns.items()
         ]
     )
+
+
+def _is_garbled(column_count: int) -> Column:
+    """Whether a quote is left open, or a surplus comma has shifted cells into wrong columns."""
+    outside_quotes = F.regexp_replace(_ODD_LINE, '"[^"]*"', "")
+    commas = F.regexp_count(outside_quotes, F.lit(","))
+    return outside_quotes.contains('"') | (commas >= column_count)

@@ -89,7 +89,7 @@ class Warehouse:
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes up each of its files once, as they appear."""
-        reader = self.spark.readStream.schema(table.schema())
+        reader = self.spark.readStream.schema(table.schema()).options(**files.ANY_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only when a glob names it.
@@ -138,7 +138,7 @@ class Warehouse:
         """Makes one partition hold exactly these rows, which may be none."""
         columns = [name for name in table.columns if name != table.partition_by]
         path = f"{self._own_path(table)}/{table.partition_by}={value}"
-        rows.select(*columns).write.mode("overwrite").parquet(path)
+        rows.select(*columns).hint("rebalance").write.mode("overwrite").parquet(path)
 
     def refresh_partitions(self, table: Table, values: Collection, rows: DataFrame) -> None:
         """As `replace_partitions`, but also empties those of `values` that have no rows left."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiftgauge.jobs.exports import export_facts
 from shiftgauge.plans.conform import conform_landing, winning_rows
 from shiftgauge.queries.rehearsal import archived_rows, restore_landing_files
-from shiftgauge.sources.landing import FILE_COLUMNS, read_landing_files
+from shiftgauge.sources.landing import FILE_COLUMNS, SPLIT_ABOVE_BYTES, read_landing_files
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import CHANNELS, FACTS, LANDING_ROWS
 from tests.support.builders import day, fact, frame, write_file
@@ -45,13 +45,23 @@ def test_without_row_ids_the_later_line_wins(warehouse, tmp_path):
     assert abs((winner.version_ts - modified).total_seconds()) < 1
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_an_overlong_line_is_refused_but_a_short_one_is_not(warehouse, tmp_path, multiline):
-    lines = ["1,1,1,20240101,50,0.8,4,5,,,,,,,", "2,1,1,20240101,50,0.8,4"]
+@pytest.mark.parametrize("split_above", [0, SPLIT_ABOVE_BYTES])
+def test_garbled_lines_are_refused_but_a_short_one_is_not(warehouse, tmp_path, split_above):
+    # These broken lines are made up for the test.
+    endings = {1: "4,5,,,,,,,", 2: "4", 3: '"4\n5",,,,,,,', 4: "4,,,,,,,"}
+    lines = [f"{agent},1,1,20240101,50,0.8,{ending}" for agent, ending in endings.items()]
     write_file(tmp_path / "call/2024-01-01.csv", ",".join(FILE_COLUMNS), *lines)
-    rows = read_landing_files(warehouse.spark, str(tmp_path), multiline=multiline)
-    checked = conform_landing(rows, warehouse.parents(FACTS))
-    assert rows_of(checked, "agent_id", "reason") == [(1, "bad_value"), (2, None)]
+    rows = read_landing_files(warehouse.spark, str(tmp_path), split_above=split_above)
+    accepted = conform_landing(rows, warehouse.parents(FACTS)).where("reason IS NULL")
+    assert rows_of(accepted, "agent_id") == [(2,), (4,)]
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+    write_file(tmp_path / "call/2024-01-01.csv", "agent_id", *map(str, range(5_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_landing_files(spark, str(tmp_path), split_above=4_096)
+        assert rows.rdd.getNumPartitions() > 4
+        assert rows_of(rows, "agent_id") == [(agent,) for agent in range(5_000)]
 
 
 def test_awkward_cells_survive_a_round_trip(spark, awkward_dir):

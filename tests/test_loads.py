@@ -122,6 +122,13 @@ def test_backfill_discards_what_was_stored_and_equals_the_daily_loads(stocked, t
     assert log(stocked) == [(day(2), "Success", 1), (day(3), "Success", 0), (day(4), "Success", 1)]
 
 
+def test_a_backfill_from_a_mistyped_folder_clears_nothing(stocked, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        backfill(stocked, str(tmp_path / "lnading"), day(1), days=1)
+    assert stocked.read(FACTS).count() == 3
+    assert log(stocked) == [(day(1), "Failed", 0)]
+
+
 def test_ids_stay_unique_when_the_note_of_the_last_one_is_lost(stocked):
     upsert_landed_rows(stocked, frame(stocked.spark, LANDING_ROWS, [landed(1, 3)]), "first")
     greatest = stocked.read(FACTS).agg(F.max("metric_id")).first()[0]

@@ -1,5 +1,8 @@
+import inspect
+
 import pytest
 
+from shiftgauge.queries import loads, streams
 from shiftgauge.queries.catalog import all_queries
 from shiftgauge.queries.equivalent_sql import equivalent_sql, queries_with_sql
 from tests.support.comparison import assert_same_rows, run_sql
@@ -13,8 +16,15 @@ UNUSUAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "5",
 }
 
+# Loads and streams rewrite every date of the sample, which is slow, so one of each stands for them.
+SAMPLE_QUERIES = ["daily_load_job", "batch_and_stream_rollup_job"] + [
+    name
+    for name in queries_with_sql()
+    if inspect.getmodule(all_queries()[name]) not in (loads, streams)
+]
 
-@pytest.mark.parametrize("name", queries_with_sql())
+
+@pytest.mark.parametrize("name", SAMPLE_QUERIES)
 def test_on_sample_tables(spark, sample_dir, name):
     expected = run_sql(equivalent_sql(name), sample_dir)
     assert expected.num_rows > 0

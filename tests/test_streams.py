@@ -1,3 +1,5 @@
+import os
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -89,6 +91,14 @@ def test_a_correction_withdraws_the_share_of_the_former_team(warehouse):
     assert rows_of(warehouse.read(REJECTED_ROWS), "row_id", "reason") == [(2, "bad_value")]
 
 
+def test_a_file_with_an_old_timestamp_is_not_overlooked(warehouse):
+    feed(warehouse, monitors.watch_feed_health, [event(1)])
+    write_tables(warehouse.root, {EVENTS: [event(2)]})
+    os.utime(max(Path(warehouse.path(EVENTS)).iterdir()), (0, 0))
+    feed(warehouse, monitors.watch_feed_health)
+    assert rows_of(warehouse.read(FEED_HEALTH), "event_count") == [(2,)]
+
+
 def test_csv_files_are_taken_up_as_they_appear(warehouse, tmp_path):
     root = tmp_path / "landing"
     for path, items in (("call/2024-01-01.csv", 50), ("call/2024-01-02.csv", 40), ("a.csv", 30)):
