@@ -183,7 +183,7 @@ def night(warehouse: Warehouse, args: Namespace) -> None:
 @_command("--landing")
 def export(warehouse: Warehouse, args: Namespace) -> None:
     """Write the facts out as landing files."""
-    exports.export_facts(*warehouse.read_all(FACTS, CHANNELS), args.landing)
+    exports.export_facts(warehouse.read(FACTS), warehouse.lookup(CHANNELS), args.landing)
 
 
 @_command("--table")

@@ -53,7 +53,7 @@ def seed_dimensions(
         # Service lines mark the seeding as done, so they are written last.
         warehouse.replace(SERVICE_LINES, lines)
     agents = warehouse.read(AGENTS, lineage=True)
-    return roster(agents, warehouse.read(TEAMS), warehouse.read(CHANNELS))
+    return roster(agents, *warehouse.lookups(TEAMS, CHANNELS))
 
 
 def onboard_agents(warehouse: Warehouse, intake: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def onboard_agents(warehouse: Warehouse, intake: DataFrame) -> DataFrame:
     The dimension remembers the staff numbers that came this way, so nobody is added twice.
     """
     agents = warehouse.read_or_empty(AGENTS, lineage=True)
-    checked = check_intake(intake, warehouse.read(TEAMS))
+    checked = check_intake(intake, warehouse.lookup(TEAMS))
     last_id = greatest_value(agents, "agent_id") or 0
     newcomers = hires(checked).join(agents.dropna(subset="staff_no"), "staff_no", "left_anti")
     numbered = number_rows(newcomers, ["staff_no"], "agent_id", after=last_id)

@@ -32,10 +32,10 @@ def look_up_parents(
     """Joins each id column to the dimension that `parents` gives for it.
 
     Returns the rows and, per id column, a condition that is true where the id is set but unknown.
-    The joins carry no hints because agents and teams grow with the data. Spark broadcasts a
-    dimension while it is small; beyond that it shuffles, and splits the partitions of hot ids.
-    Null ids would all meet in one task, so they are scattered by the rows' first column. That also
-    keeps later steps from building on a join's partitioning, which would forbid splitting it.
+
+    Where a dimension is too large to broadcast, null ids would all meet in one task, so they are
+    scattered by the rows' first column. That also keeps later steps from building on the join's
+    partitioning, which would forbid Spark to split the partitions of other hot ids.
     """
     salt = F.xxhash64(rows.columns[0])
     unknown = {}

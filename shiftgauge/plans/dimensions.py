@@ -66,15 +66,8 @@ def _each_channel() -> Column:
 
 def roster(agents: DataFrame, teams: DataFrame, channels: DataFrame) -> DataFrame:
     """The agents with their current team's name, channel and landing folder."""
-    described_teams = teams.join(channels, "channel_id").select(
-        "team_id",
-        "team_name",
-        "channel_id",
-        "channel_name",
-        "direction",
-        channel_folder(F.col("channel_name")).alias("folder"),
-    )
-    return agents.join(described_teams, "team_id")
+    placed = agents.join(teams.drop("service_line_id"), "team_id").join(channels, "channel_id")
+    return placed.withColumn("folder", channel_folder(F.col("channel_name")))
 
 
 def intake_problems(intake: DataFrame) -> DataFrame:

@@ -70,16 +70,12 @@ def misfiled_rows(landed: DataFrame, channels: DataFrame, dates: DataFrame) -> D
     )
 
 
-def control_totals(landed: DataFrame) -> DataFrame:
+def control_totals(exported: DataFrame) -> DataFrame:
     """Per file of an export, the sums by which its receiver can tell that it is complete."""
     empty_cells = sum(F.col(name).isNull().cast("int") for name in (*FACT_IDS, *KPI_NAMES))
-    totals = landed.groupBy("file_path").agg(
+    return exported.groupBy("folder", "file_date").agg(
         F.count("*").alias("row_count"),
         F.sum(F.col(ITEMS.name).cast(ITEMS.data_type)).alias("total_items"),
         F.sum(F.col(CSAT.name).cast("decimal(10,2)")).alias("csat_sum"),
         F.sum(empty_cells).alias("empty_cells"),
     )
-    path = F.col("file_path")
-    return totals.select(
-        path_folder(path).alias("folder"), path_date(path).alias("file_date"), *totals.columns[1:]
-    )

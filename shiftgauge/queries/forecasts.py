@@ -36,19 +36,19 @@ def forecast_calendar_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the weekly forecast over all history, and how often its bounds held."""
-    dates = Warehouse(spark, data_dir).read(DATES)
+    dates = Warehouse(spark, data_dir).lookup(DATES)
     return forecasts.backtest(team_daily_rollup(spark, data_dir), dates)
 
 
 def forecast_target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams whose forecast misses a KPI target in the coming week."""
     predictions = forecasts.forecast(team_daily_rollup(spark, data_dir), HEADLINE_KPIS)
-    teams, targets = Warehouse(spark, data_dir).read_all(TEAMS, TARGETS)
+    teams, targets = Warehouse(spark, data_dir).lookups(TEAMS, TARGETS)
     return forecasts.target_breaches(predictions, teams, targets)
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's predicted KPIs side by side for each team and day."""
     predictions = forecasts.forecast(team_daily_rollup(spark, data_dir))
-    teams, lines = Warehouse(spark, data_dir).read_all(TEAMS, SERVICE_LINES)
+    teams, lines = Warehouse(spark, data_dir).lookups(TEAMS, SERVICE_LINES)
     return reports.forecast_report(predictions, teams, lines)

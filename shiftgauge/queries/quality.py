@@ -66,7 +66,8 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def misfiled_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that sit in another day's file or another channel's folder."""
     warehouse = Warehouse(spark, data_dir)
-    return file_checks.misfiled_rows(*warehouse.read_all(LANDING_ROWS, CHANNELS, DATES))
+    landed = warehouse.read(LANDING_ROWS)
+    return file_checks.misfiled_rows(landed, *warehouse.lookups(CHANNELS, DATES))
 
 
 def kpi_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def kpi_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts without the KPIs that do not apply to their channel."""
-    return fact_checks.mask_foreign_kpis(*Warehouse(spark, data_dir).read_all(FACTS, CHANNELS))
+    warehouse = Warehouse(spark, data_dir)
+    return fact_checks.mask_foreign_kpis(warehouse.read(FACTS), warehouse.lookup(CHANNELS))
 
 
 def missing_agent_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,19 +20,22 @@ def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team rated red, amber or green on each KPI that has a target."""
-    return reports.team_scorecard(*Warehouse(spark, data_dir).read_all(FACTS, TEAMS, TARGETS))
+    warehouse = Warehouse(spark, data_dir)
+    return reports.team_scorecard(*warehouse.read_all(FACTS, TEAMS), warehouse.lookup(TARGETS))
 
 
 def service_line_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service lines compared on volume, staffing and quality."""
     warehouse = Warehouse(spark, data_dir)
-    return reports.service_line_comparison(*warehouse.read_all(FACTS, TEAMS, SERVICE_LINES))
+    facts, lines = warehouse.read_all(FACTS, SERVICE_LINES)
+    return reports.service_line_comparison(facts, warehouse.lookup(TEAMS), lines)
 
 
 def agent_drilldown(spark: SparkSession, data_dir: str, agent_id: int | None = None) -> DataFrame:
     """The last 90 days of every agent, or of one, with names and all KPIs."""
-    tables = Warehouse(spark, data_dir).read_all(FACTS, AGENTS, TEAMS, CHANNELS)
-    return reports.agent_drilldown(*tables, agent_id)
+    warehouse = Warehouse(spark, data_dir)
+    names = warehouse.lookups(AGENTS, TEAMS, CHANNELS)
+    return reports.agent_drilldown(warehouse.read(FACTS), *names, agent_id)
 
 
 def kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:

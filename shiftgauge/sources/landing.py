@@ -47,10 +47,6 @@ _WRITING = {
     "maxRecordsPerFile": 250_000,
 }
 
-_PIECE = r"folder=([^/]+)/file_date=([^/]+)/[^/]+"
-_WHOLE_FILE = r"(?!file_date=)([^/]+)/([^/]+)\.csv"
-_EITHER_LAYOUT = f"^.*/(?:{_PIECE}|{_WHOLE_FILE})$"
-
 
 def read_landing_files(
     spark: SparkSession,
@@ -80,7 +76,7 @@ def read_landing_files(
     scans = [literal_frame(spark, [], LANDING_ROWS.schema())]
     for (header, is_small), paths in alike_paths.items():
         reader = spark.read.options(**_READING, multiLine=is_small)
-        scans.append(_as_landing_rows(reader.schema(_as_text(header)).csv(paths)))
+        scans.append(_as_landing_rows(reader.schema(_as_text([*header, _ODD_LINE])).csv(paths)))
     if all("row_id" in header for header, _ in alike_paths):
         return union_all(scans)
     # Negative, so that it can stand in for a row id without meeting a real one.
@@ -94,7 +90,7 @@ def stream_landing_files(
     reader = spark.readStream.options(
         **_READING, **files.ANY_FILE_AGE, multiLine=True, pathGlobFilter="*.csv"
     )
-    return _as_landing_rows(reader.schema(_as_text(header)).csv(root))
+    return _as_landing_rows(reader.schema(_as_text([*header, _ODD_LINE])).csv(root))
 
 
 def write_landing_files(rows: DataFrame, root: str) -> None:
@@ -108,8 +104,14 @@ def write_landing_files(rows: DataFrame, root: str) -> None:
     )
 
 
-def _as_text(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*header, _ODD_LINE)])
+def read_export(spark: SparkSession, root: str) -> DataFrame:
+    """Exported facts as text, with their `folder` and `file_date`. Their header is known."""
+    schema = _as_text(FILE_COLUMNS).add("folder", "string").add("file_date", "date")
+    return spark.read.options(**_DIALECT, enforceSchema=False).schema(schema).csv(root)
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _as_landing_rows(cells: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def _as_landing_rows(cells: DataFrame) -> DataFrame:
     available = {
         "landed_at": to_utc_clock(F.col("_metadata.file_modification_time")),
         **{name: F.col(name) for name in header if name in LANDING_ROWS.columns},
-        "file_path": F.regexp_replace("_metadata.file_path", _EITHER_LAYOUT, "$1$3/$2$4.csv"),
+        "file_path": _landing_path(F.col("_metadata.file_path")),
     }
     garbled_line = F.when(_is_garbled(len(header)), F.col(_ODD_LINE))
     available[ITEMS.name] = garbled_line.otherwise(available.get(ITEMS.name))
@@ -130,6 +132,14 @@ def _as_landing_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def _landing_path(location: Column) -> Column:
+    """`<folder>/<date>.csv` from the location of a whole file or of a piece."""
+    tail = F.substring_index(location, "/", -2)
+    piece_folder = F.substring_index(F.substring_index(location, "/folder=", -1), "/", 2)
+    of_piece = F.concat(F.replace(piece_folder, F.lit("file_date=")), F.lit(".csv"))
+    return F.when(tail.startswith("file_date="), of_piece).otherwise(tail)
+
+
 def _is_garbled(column_count: int) -> Column:
     """Whether a quote is left open, or a surplus comma has shifted cells into wrong columns."""
     outside_quotes = F.regexp_replace(_ODD_LINE, '"[^"]*"', "")

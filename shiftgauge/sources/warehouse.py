@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from shiftgauge.operators.constraints import apply_defaults
 from shiftgauge.operators.execution import (
@@ -17,6 +18,8 @@ from shiftgauge.operators.execution import (
 from shiftgauge.sources import files
 from shiftgauge.tables import Table
 
+MAX_LOOKUP_BYTES = 8 * 2**20
+
 _SMALL_WRITE_ROWS = 1_000_000
 
 
@@ -81,11 +84,12 @@ class Warehouse:
         if table not in self.borrowed:
             files.restore_stranded_partitions(self.spark, path)
         pattern = f"{path}/{table.partition_by}={files.one_of(values)}"
-        if not files.exists(self.spark, pattern):
+        folders = files.matching_paths(self.spark, pattern)
+        if not folders:
             return self.empty(table, lineage=True)
         schema = table.schema(lineage=True)
         reader = self.spark.read.schema(schema).option("basePath", path)
-        return reader.parquet(pattern).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes up each of its files once, as they appear."""
@@ -96,9 +100,21 @@ class Warehouse:
         folder, _, name = self.path(table).rpartition("/")
         return reader.parquet(f"{folder}/{files.one_of([name])}")
 
+    def lookup(self, table: Table) -> DataFrame:
+        """A dimension to look values up in, marked for broadcast only while it is small.
+
+        Beyond that a join shuffles, and Spark splits the partitions of any hot key.
+        """
+        rows = self.read(table)
+        is_small = files.size_in_bytes(self.spark, self.path(table)) <= MAX_LOOKUP_BYTES
+        return F.broadcast(rows) if is_small else rows
+
+    def lookups(self, *tables: Table) -> list[DataFrame]:
+        return [self.lookup(table) for table in tables]
+
     def parents(self, table: Table) -> dict[str, DataFrame]:
         """The dimension behind each of the table's foreign keys."""
-        return {parent.id_column: self.read(parent) for parent in table.parents}
+        return {parent.id_column: self.lookup(parent) for parent in table.parents}
 
     def create(self, table: Table) -> None:
         """Adds a file without rows, from which any Parquet reader can learn the columns."""

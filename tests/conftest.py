@@ -35,3 +35,9 @@ def data_dir(request) -> str:
 def warehouse(spark, tmp_path) -> Warehouse:
     """A writable warehouse with a few agents, teams and dates, and nothing else."""
     return Warehouse(spark, write_tables(tmp_path / "warehouse", small_dimensions()))
+
+
+@pytest.fixture
+def large_dimensions(monkeypatch) -> None:
+    """Treats every dimension as too large to broadcast."""
+    monkeypatch.setattr("shiftgauge.sources.warehouse.MAX_LOOKUP_BYTES", 0)

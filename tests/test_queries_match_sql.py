@@ -32,6 +32,7 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
+@pytest.mark.usefixtures("large_dimensions")
 def test_on_awkward_tables(spark, awkward_dir, name):
     expected = run_sql(equivalent_sql(name), awkward_dir)
     assert expected.num_rows > 0

@@ -15,7 +15,7 @@ from shiftgauge.tables import AGENTS, CHANNELS, FACTS, LANDING_ROWS, TEAM_DAYS,
 from tests.support.builders import day_id, fact, frame, landed
 from tests.support.session import settings
 
-# Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
+# Spark broadcasts nothing by itself, and a few kilobytes count as a large partition.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -77,6 +77,12 @@ def test_a_scan_reads_only_the_columns_and_rows_asked_for(spark, sample_dir):
     assert lookup.count("EqualTo(agent_id,7)") == 2
 
 
+def test_checking_rows_against_small_dimensions_needs_no_shuffle_join(spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(all_queries()["conform_landing_rows"](spark, awkward_dir))
+    assert plan.count("BroadcastHashJoin") == 4
+
+
 def test_a_load_lists_only_the_dates_that_it_touches(warehouse):
     warehouse.replace(FACTS, frame(warehouse.spark, FACTS, [fact(on=on) for on in range(1, 9)]))
     assert len(warehouse.read_partitions(FACTS, [day_id(2), day_id(30)]).inputFiles()) == 1
@@ -88,6 +94,7 @@ def test_a_large_date_is_written_by_several_tasks(warehouse):
     assert len(warehouse.read(FACTS).inputFiles()) > 4
 
 
+@pytest.mark.usefixtures("large_dimensions")
 def test_one_agent_day_sent_over_and_over_is_split_in_every_join(warehouse):
     resent = copies(warehouse.spark, LANDING_ROWS, landed(0), "row_id")
     with settings(warehouse.spark, AS_IF_LARGE):
@@ -96,8 +103,9 @@ def test_one_agent_day_sent_over_and_over_is_split_in_every_join(warehouse):
     assert [row.row_id for row in winners.collect()] == [29_999]
 
 
+@pytest.mark.usefixtures("large_dimensions")
 def test_a_hot_team_is_split_when_names_are_joined(warehouse):
     facts = copies(warehouse.spark, FACTS, fact(), "items_handled")
     with settings(warehouse.spark, AS_IF_LARGE):
-        drilldown = reports.agent_drilldown(facts, *warehouse.read_all(AGENTS, TEAMS, CHANNELS))
+        drilldown = reports.agent_drilldown(facts, *warehouse.lookups(AGENTS, TEAMS, CHANNELS))
         assert re.search(r"skew=true\) \[team_id", final_plan(drilldown))
