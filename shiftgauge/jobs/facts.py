@@ -77,12 +77,14 @@ def upsert_facts(
         counts = value_counts(versions, "date_id")
         if not counts:
             return Upsert(0, [], range(0))
-        ids = reserve_metric_ids(warehouse, sum(counts.values()))
-        with_ids = partial(assign_fresh_ids, key=AGENT_DAY, name="metric_id", ids=ids)
-        stored = warehouse.read_partitions(FACTS, counts)
-        merged = merge(stored, versions, AGENT_DAY, precedence, with_ids)
-        warehouse.replace_partitions(FACTS, merged)
-    return Upsert(sum(counts.values()), sorted(counts), ids)
+        row_count = sum(counts.values())
+        with warehouse.turn_at(FACTS):
+            ids = reserve_metric_ids(warehouse, row_count)
+            with_ids = partial(assign_fresh_ids, key=AGENT_DAY, name="metric_id", ids=ids)
+            stored = warehouse.read_partitions(FACTS, counts)
+            merged = merge(stored, versions, AGENT_DAY, precedence, with_ids)
+            warehouse.replace_partitions(FACTS, merged)
+    return Upsert(row_count, sorted(counts), ids)
 
 
 def quarantine_rows(warehouse: Warehouse, conformed: DataFrame, load_id: str) -> None:
@@ -101,7 +103,8 @@ def upsert_landed_rows(
 
 def replace_facts(warehouse: Warehouse, landed: DataFrame, load_id: str) -> None:
     """Quarantines the invalid rows and makes the latest valid ones the whole fact table."""
-    with cached(conform_landing(landed, warehouse.parents(FACTS))) as conformed:
+    conformed = conform_landing(landed, warehouse.parents(FACTS))
+    with cached(conformed), warehouse.turn_at(FACTS):
         quarantine_rows(warehouse, conformed, load_id)
         ids = reserve_metric_ids(warehouse, conformed.count())
         facts = assign_fresh_ids(winning_rows(conformed), AGENT_DAY, "metric_id", ids)
@@ -115,13 +118,14 @@ def insert_new_facts(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """
     if LINE_ORDER in landed.columns:
         landed = landed.withColumn("row_id", F.coalesce("row_id", LINE_ORDER))
-    with cached(conform_landing(landed, warehouse.parents(FACTS)).drop("cells")) as conformed:
+    conformed = conform_landing(landed, warehouse.parents(FACTS)).drop("cells")
+    with cached(conformed), warehouse.turn_at(FACTS):
         counts = value_counts(conformed.where(is_valid()), "date_id")
         ids = reserve_metric_ids(warehouse, sum(counts.values()))
         filed = conformed.where(F.col("file_date").isNotNull())
         stored = warehouse.read_partitions(FACTS, counts)
         outcomes = checkpointed(insert_outcomes(filed, stored, ids))
-    warehouse.append(FACTS, outcomes.where(F.col("outcome") == "inserted"))
+        warehouse.append(FACTS, outcomes.where(F.col("outcome") == "inserted"))
     return outcomes.select("row_id", *AGENT_DAY, "outcome", "metric_id")
 
 

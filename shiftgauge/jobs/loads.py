@@ -35,8 +35,8 @@ def load_day(
     """Upserts one day's files, then merges that day's team totals, and logs the run.
 
     A day without rows is logged as skipped and changes nothing. A row counts under its own date
-    even in another day's file. Where a stream feeds the same facts, pass `BY_TIME` as `precedence`
-    so that a file does not overwrite a newer event.
+    even in another day's file; that date's totals follow with its next rollup. Where a stream feeds
+    the same facts, pass `BY_TIME` as `precedence` so that a file does not overwrite a newer event.
     """
     with logged_run(warehouse, DAILY_LOAD, [day]) as run:
         landed = read_landing_files(warehouse.spark, landing_root, [day], folders)

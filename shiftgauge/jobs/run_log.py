@@ -1,6 +1,5 @@
 """Writing the run log."""
 
-import threading
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,9 +16,6 @@ from shiftgauge.tables import RUN_LOG
 
 _ENTRY = "entry_no bigint, run_date date, status string, rows_loaded bigint, error_message string"
 
-# Jobs that run side by side take turns at the log, which keeps its ids unique.
-_LOG_WRITER = threading.Lock()
-
 
 @dataclass
 class Run:
@@ -36,7 +32,7 @@ def append_entries(warehouse: Warehouse, job_name: str, entries: DataFrame, star
     `started` is a `time.time()` value. A row count too large for its 32-bit column is logged as
     null rather than failing a run that has done its work.
     """
-    with _LOG_WRITER:
+    with warehouse.turn_at(RUN_LOG):
         last_id = greatest_value(warehouse.read_or_empty(RUN_LOG), "log_id") or 0
         columns = {
             "log_id": F.col("entry_no") + last_id,

@@ -1,6 +1,7 @@
 """Keeping the team-day table in step with the facts."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ def merge_team_days(warehouse: Warehouse, days: Collection[date]) -> dict[date,
     Nothing is deleted: a team-day whose facts have all moved away keeps its last values.
     """
     date_ids = [date_id_of(day) for day in days]
-    with cached(roll_up_with_lineage(warehouse.read_partitions(FACTS, date_ids))) as totals:
+    with _fresh_totals(warehouse, date_ids) as totals:
         merged_rows = _rows_per_day(totals)
         merged = merge(warehouse.read_partitions(TEAM_DAYS, date_ids), totals, TEAM_DAY)
         warehouse.replace_partitions(TEAM_DAYS, merged, sum(merged_rows.values()))
@@ -36,17 +37,31 @@ def run_team_rollup(warehouse: Warehouse, days: date | Sequence[date]) -> None:
 
 def refresh_team_days(warehouse: Warehouse, date_ids: Collection[int]) -> None:
     """Makes the dates' team-days mirror their facts, dropping those that have none left."""
-    with cached(roll_up_with_lineage(warehouse.read_partitions(FACTS, date_ids))) as totals:
+    with _fresh_totals(warehouse, date_ids) as totals:
         warehouse.replace_partitions(TEAM_DAYS, totals, totals.count())
 
 
 def rebuild_team_days(warehouse: Warehouse) -> dict[date, int]:
     """Replaces the whole team-day table from the facts. Returns the rows written per day."""
-    with cached(roll_up_with_lineage(warehouse.read(FACTS, lineage=True))) as totals:
+    with _fresh_totals(warehouse) as totals:
         written_rows = _rows_per_day(totals)
         warehouse.replace(TEAM_DAYS, totals, sum(written_rows.values()))
     return written_rows
 
 
+@contextmanager
+def _fresh_totals(
+    warehouse: Warehouse, date_ids: Collection[int] | None = None
+) -> Iterator[DataFrame]:
+    """The team-days of some dates, or of all. The facts stay as they are until the block ends."""
+    with warehouse.turn_at(FACTS):
+        if date_ids is None:
+            facts = warehouse.read(FACTS, lineage=True)
+        else:
+            facts = warehouse.read_partitions(FACTS, date_ids)
+        with cached(roll_up_with_lineage(facts)) as totals:
+            yield totals
+
+
 def _rows_per_day(team_days: DataFrame) -> dict[date, int]:
     return {day_of(date_id): rows for date_id, rows in value_counts(team_days, "date_id").items()}

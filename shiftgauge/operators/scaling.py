@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.names import lookup
@@ -87,31 +87,30 @@ def z_score_columns(scales: Mapping[str, Scale], columns: Sequence[str]) -> list
     ]
 
 
-def standardize_series(
-    points: DataFrame, by: Sequence[str], value: Column, is_history: Column, min_points: int
+def standardize_per_group(
+    days: DataFrame, by: str, columns: Sequence[str], min_points: int
 ) -> DataFrame:
-    """Fills and standardizes each series on its own. A series has at most one point a day.
+    """Fills and standardizes each group's columns on their own. A group has one row a day.
 
-    Only points for which `is_history` holds shape the statistics. Series with fewer than
-    `min_points` non-null values among them are dropped. Adds `series_median`, `filled_value`,
-    `was_filled` and `z_score`.
+    Only the rows marked `is_history` shape the statistics. The result is the array `scaled`, with
+    one struct for each column that has `min_points` values among them: its `name` and `median`,
+    and the row's `filled_value`, `was_filled` and `z_score`. A group without any is dropped.
     """
-    series = Window.partitionBy(*by)
-    known = F.when(is_history, value)
-    filled = F.col("filled_value")
-    mean = F.avg(F.when(is_history, filled)).over(series)
-    deviation = F.stddev_pop(F.when(is_history, filled)).over(series)
-    return (
-        points.withColumns(
-            {
-                "known_points": F.count(known).over(series),
-                "series_median": F.median(known).over(series),
-            }
-        )
-        .where(F.col("known_points") >= min_points)
-        .withColumns(
-            {"filled_value": F.coalesce(value, "series_median"), "was_filled": value.isNull()}
+
+    def over_history(function: str, value: str) -> str:
+        return f"{function}(if(is_history, double({value}), NULL)) OVER (PARTITION BY {by})"
+
+    medians, z_scores, structs = {}, {}, []
+    for name in columns:
+        is_kept = f"{over_history('count', name)} >= {min_points}"
+        filled = f"coalesce(double({name}), median_{name})"
+        mean, deviation = over_history("avg", filled), over_history("stddev_pop", filled)
+        medians[f"median_{name}"] = F.expr(f"if({is_kept}, {over_history('median', name)}, NULL)")
+        z_scores[f"z_{name}"] = F.expr(f"coalesce(try_divide({filled} - {mean}, {deviation}), 0)")
+        structs.append(
+            f"struct('{name}' AS name, median_{name} AS median, {filled} AS filled_value, "
+            f"{name} IS NULL AS was_filled, z_{name} AS z_score)"
         )
-        .withColumn("z_score", F.zeroifnull(F.try_divide(filled - mean, deviation)))
-        .drop("known_points")
-    )
+    scaled = F.expr(f"filter(array({', '.join(structs)}), entry -> entry.median IS NOT NULL)")
+    usable = days.withColumns(medians).dropna(how="all", subset=list(medians))
+    return usable.withColumns(z_scores).select(*days.columns, scaled.alias("scaled"))

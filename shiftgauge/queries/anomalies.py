@@ -12,7 +12,7 @@ from shiftgauge.plans.rollups import roll_up_team_days
 from shiftgauge.queries.rehearsal import sandbox_for_models
 from shiftgauge.queries.teams import team_daily_rollup
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.tables import ANOMALIES, FACTS, LANDING_ROWS, TEAM_DAY, TEAMS
+from shiftgauge.tables import ANOMALIES, FACTS, LANDING_ROWS, TEAMS
 
 
 def kpi_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,7 @@ def kpi_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forests' input: team KPIs with gaps filled by the median, standardized per team."""
-    features = anomalies.anomaly_features(team_daily_rollup(spark, data_dir))
-    return features.select(*TEAM_DAY, "kpi_name", "filled_value", "was_filled", "z_score")
+    return anomalies.anomaly_features(team_daily_rollup(spark, data_dir))
 
 
 def anomaly_score_new_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftgauge.functions.dates import to_utc_clock
 from shiftgauge.kpis import FOLDERS, ITEMS, KPI_NAMES
-from shiftgauge.operators.execution import literal_frame
+from shiftgauge.operators.execution import broadcast_if_small, literal_frame, spread_by
 from shiftgauge.operators.reshape import union_all
 from shiftgauge.sources import files
 from shiftgauge.tables import FACT_IDS, LANDING_ROWS, LINE_ORDER
 
 FILE_COLUMNS = (*FACT_IDS, *KPI_NAMES)
+PIECE_ROWS = 250_000
 SPLIT_ABOVE_BYTES = 256 * 2**20
 
 # Holds the text of a line that has more or fewer cells than the header.
@@ -40,12 +41,7 @@ _READING = {
     "recursiveFileLookup": True,
     "inputBufferSize": 2**16,
 }
-_WRITING = {
-    **_DIALECT,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    # One task reads one piece, so a large day must come in many.
-    "maxRecordsPerFile": 250_000,
-}
+_WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def read_landing_files(
@@ -93,12 +89,22 @@ def stream_landing_files(
     return _as_landing_rows(reader.schema(_as_text([*header, _ODD_LINE])).csv(root))
 
 
-def write_landing_files(rows: DataFrame, root: str) -> None:
-    """Writes each row to the file of its `folder` and `file_date`, replacing just those files."""
+def write_landing_files(rows: DataFrame, root: str, piece_rows: int = PIECE_ROWS) -> None:
+    """Writes each row to the file of its `folder` and `file_date`, replacing just those files.
+
+    The files are counted first, and a large one is salted into pieces of about `piece_rows` rows,
+    so that many tasks write it and many can read it.
+    """
+    file = ["folder", "file_date"]
+    sizes = rows.groupBy(*file).agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
+    salted = rows.join(broadcast_if_small(sizes), file, "left").withColumn(
+        "piece", F.pmod(F.xxhash64(*rows.columns), F.col("pieces"))
+    )
     (
-        rows.hint("rebalance", "folder", "file_date")
-        .write.partitionBy("folder", "file_date")
-        .options(**_WRITING, partitionOverwriteMode="dynamic")
+        spread_by(salted, *file, "piece")
+        .select(*rows.columns)
+        .write.partitionBy(*file)
+        .options(**_WRITING, partitionOverwriteMode="dynamic", maxRecordsPerFile=2 * piece_rows)
         .mode("overwrite")
         .csv(root)
     )

@@ -1,6 +1,8 @@
 """A warehouse: a folder that holds each table as `<name>.parquet`."""
 
+import threading
 from collections.abc import Collection, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -21,6 +23,7 @@ from shiftgauge.tables import Table
 MAX_LOOKUP_BYTES = 8 * 2**20
 
 _SMALL_WRITE_ROWS = 1_000_000
+_LOCKS: dict[str, AbstractContextManager] = {}
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,7 @@ class Warehouse:
     """Reads and writes declared tables under `root`.
 
     For reading, a table may be one file or a folder, so an export of the tables is a warehouse
-    too. Plain Parquet has no transactions: allow one writer per table at a time.
+    too. Plain Parquet has no transactions: let one application write at a time.
 
     Attributes:
         borrowed: paths of tables that live in another warehouse and are only read from here.
@@ -49,7 +52,8 @@ class Warehouse:
         """A temporary warehouse for trying a job, with some tables borrowed and others copied."""
         paths = {table: self.path(table) for table in borrow}
         sandbox = Warehouse(self.spark, files.scratch_folder(self.spark), paths)
-        sandbox.replace_all({table: self.read(table) for table in copy})
+        for table, rows in zip(copy, self.read_all(*copy)):
+            sandbox.replace(table, rows, rows.count())
         return sandbox
 
     def exists(self, table: Table) -> bool:
@@ -116,6 +120,10 @@ class Warehouse:
         """The dimension behind each of the table's foreign keys."""
         return {parent.id_column: self.lookup(parent) for parent in table.parents}
 
+    def turn_at(self, table: Table) -> AbstractContextManager:
+        """A lock at which this application's jobs and streams take turns to change the table."""
+        return _LOCKS.setdefault(self.path(table), threading.RLock())
+
     def create(self, table: Table) -> None:
         """Adds a file without rows, from which any Parquet reader can learn the columns."""
         path = self._own_path(table)
@@ -135,9 +143,12 @@ class Warehouse:
         writer = self._writer(table, rows, row_count).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._own_path(table))
 
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replaces several tables at the same time."""
-        run_together(self.spark, [partial(self.replace, *content) for content in contents.items()])
+    def replace_all(
+        self, contents: Mapping[Table, DataFrame], row_count: int | None = None
+    ) -> None:
+        """Replaces several tables at the same time. `row_count` is that of the largest."""
+        writes = [partial(self.replace, table, rows, row_count) for table, rows in contents.items()]
+        run_together(self.spark, writes)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, row_count: int | None = None

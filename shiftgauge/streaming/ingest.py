@@ -1,6 +1,5 @@
 """Streams that load the warehouse, and the file load that shares the fact table with them."""
 
-import threading
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,9 +23,6 @@ from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.streaming.batches import append_unseen, start_stream
 from shiftgauge.tables import EVENT_HISTORY, EVENTS, FACTS, REJECTED_EVENTS
 
-# Streams and loads in one application take turns at the fact and team-day tables.
-_FACT_WRITER = threading.Lock()
-
 
 def ingest_events(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None, roll_up: bool = True
@@ -61,9 +57,8 @@ def apply_delivery(
     warehouse: Warehouse, landed: DataFrame, load_id: str, precedence: tuple[str, ...] = BY_TIME
 ) -> None:
     """Loads landed rows beside a running stream, and refreshes the team-days that they touch."""
-    with _FACT_WRITER:
-        upsert = upsert_landed_rows(warehouse, landed, load_id, precedence)
-        refresh_team_days(warehouse, upsert.date_ids)
+    upsert = upsert_landed_rows(warehouse, landed, load_id, precedence)
+    refresh_team_days(warehouse, upsert.date_ids)
 
 
 def record_history(
@@ -90,7 +85,7 @@ def record_dead_letters(
 
 
 def _apply_events(warehouse: Warehouse, batch: DataFrame, _batch_id: int, roll_up: bool) -> None:
-    with _FACT_WRITER, cached(conform_events(batch, warehouse.parents(FACTS))) as conformed:
+    with cached(conform_events(batch, warehouse.parents(FACTS))) as conformed:
         _quarantine(warehouse, conformed)
         upsert = upsert_facts(warehouse, events_as_facts(winning_events(conformed)), BY_TIME)
         if roll_up:

@@ -1,11 +1,11 @@
 """Live running totals: the health of the feed, and a board with one row per agent.
 
 Both add each micro-batch's increments to stored totals instead of rereading history. Adding is not
-repeatable by itself, so every total notes what was last applied to it, and the totals are written
+repeatable by itself, so every total notes the last batch applied to it, and the totals are written
 before the table that the increments were measured against.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +15,13 @@ from shiftgauge.operators.execution import cached, distinct_values
 from shiftgauge.plans.conform import BY_EVENT_TIME
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.streaming.batches import batch_winners, keep_newest, start_stream, winners_table
-from shiftgauge.tables import AGENT_BOARD, AGENT_DAY, FEED_HEALTH, SEEN_EVENTS
+from shiftgauge.tables import AGENT_BOARD, AGENT_DAY, FEED_HEALTH, SEEN_EVENTS, Table
 
 LATE_AFTER_SECS = 3_600
+BOARD_WINNERS = winners_table("agent_board")
 
+# The board is partitioned only so that it can be rewritten from itself.
 _BOARD_BUCKETS = 16
-BOARD_WINNERS = winners_table("agent_board")
 _FEED_COUNTS = ("delivery_count", "event_count", "late_count", "early_count")
 _LATEST_DAY = ("date_id", "team_id", "event_ts", *(kpi.name for kpi in REQUIRED_KPIS))
 
@@ -40,87 +41,83 @@ def keep_agent_board(
 
 
 def _update_feed_health(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    sent = F.col("event_ts")
     deliveries = (
-        batch.where(sent.isNotNull())
+        batch.dropna(subset="event_ts")
         .groupBy("event_id", "event_ts", "received_at")
-        .count()
-        .withColumn("date_id", to_date_id(sent))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("date_id", to_date_id(F.col("event_ts")))
     )
     with cached(deliveries):
-        date_ids = distinct_values(deliveries, "date_id")
-        seen = warehouse.read_partitions(SEEN_EVENTS, date_ids).withColumn("seen", F.lit(True))
-        marked = deliveries.join(seen, ["event_id", "date_id"], "left")
-        is_new, delay = F.col("seen").isNull(), seconds_between(sent, F.col("received_at"))
-        increments = marked.groupBy("date_id", hour_start(sent).alias("hour_start")).agg(
-            F.sum("count").alias("delivery_count"),
-            F.count_if(is_new).alias("event_count"),
-            F.count_if(is_new & (delay > LATE_AFTER_SECS)).alias("late_count"),
-            F.count_if(is_new & (delay < 0)).alias("early_count"),
-            F.max(delay).cast("double").alias("max_delay_secs"),
-            F.lit(batch_id).alias("applied_batch_id"),
-        )
-        stored = warehouse.read_partitions(FEED_HEALTH, date_ids)
-        pending = increments.join(stored, ["hour_start", "applied_batch_id"], "left_anti")
-        totals = (
-            stored.unionByName(pending)
-            .groupBy("date_id", "hour_start")
-            .agg(
-                *[F.sum(name).alias(name) for name in _FEED_COUNTS],
-                *[F.max(name).alias(name) for name in ("max_delay_secs", "applied_batch_id")],
-            )
-        )
-        warehouse.replace_partitions(FEED_HEALTH, totals)
-        warehouse.append(SEEN_EVENTS, marked.where(is_new))
+        seen = warehouse.read_partitions(SEEN_EVENTS, distinct_values(deliveries, "date_id"))
+        marked = deliveries.join(seen.withColumn("is_new", F.lit(False)), seen.columns, "left")
+        events = marked.fillna(True, "is_new")
+        sums = {name: F.sum(name) for name in _FEED_COUNTS}
+        totals = sums | {"max_delay_secs": F.max("max_delay_secs")}
+        _accumulate(warehouse, FEED_HEALTH, _hourly_increments(events), batch_id, totals)
+        warehouse.append(SEEN_EVENTS, events.where("is_new"))
+
+
+def _hourly_increments(events: DataFrame) -> DataFrame:
+    sent, is_new = F.col("event_ts"), F.col("is_new")
+    delay = seconds_between(sent, F.col("received_at"))
+    return events.groupBy("date_id", hour_start(sent).alias("hour_start")).agg(
+        F.sum("copies").alias("delivery_count"),
+        F.count_if(is_new).alias("event_count"),
+        F.count_if(is_new & (delay > LATE_AFTER_SECS)).alias("late_count"),
+        F.count_if(is_new & (delay < 0)).alias("early_count"),
+        F.max(delay).cast("double").alias("max_delay_secs"),
+    )
 
 
-def _update_board(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
+def _update_board(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    recency = F.struct("date_id", "applied_batch_id")
+    totals = {
+        **{name: F.max_by(name, recency) for name in _LATEST_DAY},
+        **{name: F.sum(name) for name in ("reported_days", "total_items")},
+    }
     with cached(batch_winners(warehouse, batch)) as winners:
         previous = warehouse.read_partitions(BOARD_WINNERS, distinct_values(winners, "date_id"))
-        with cached(_board_increments(winners, previous)) as increments:
-            buckets = distinct_values(increments, "agent_bucket")
-            board = warehouse.read_partitions(AGENT_BOARD, buckets)
-            warehouse.replace_partitions(AGENT_BOARD, _add_to_board(board, increments))
+        _accumulate(warehouse, AGENT_BOARD, _board_increments(winners, previous), batch_id, totals)
         keep_newest(warehouse, BOARD_WINNERS, winners)
 
 
 def _board_increments(winners: DataFrame, previous: DataFrame) -> DataFrame:
-    """Per agent, what the events that beat their stored versions add, and the latest of them.
-
-    An event can beat the stored version only once, so the greatest id identifies the increment.
-    """
+    """Per agent, what the events that beat their stored versions add, and the latest of them."""
     stored = previous.select(
         *AGENT_DAY,
         F.struct(*BY_EVENT_TIME).alias("stored_version"),
         F.col("items_handled").cast("bigint").alias("stored_items"),
     )
     is_new_day = F.col("stored_version").isNull()
-    increments = (
+    return (
         winners.join(stored, list(AGENT_DAY), "left")
         .where(is_new_day | (F.struct(*BY_EVENT_TIME) > F.col("stored_version")))
         .groupBy("agent_id")
         .agg(
-            F.max_by(F.struct(*_LATEST_DAY), "date_id").alias("latest"),
+            *[F.max_by(name, "date_id").alias(name) for name in _LATEST_DAY],
             F.count_if(is_new_day).alias("reported_days"),
             F.sum(F.col("items_handled") - F.zeroifnull("stored_items")).alias("total_items"),
-            F.max("event_id").alias("applied_event_id"),
-            F.pmod(F.xxhash64("agent_id"), F.lit(_BOARD_BUCKETS)).alias("agent_bucket"),
         )
+        .withColumn("agent_bucket", F.pmod(F.xxhash64("agent_id"), F.lit(_BOARD_BUCKETS)))
     )
-    return increments.select("*", "latest.*").drop("latest")
 
 
-def _add_to_board(board: DataFrame, increments: DataFrame) -> DataFrame:
-    pending = increments.join(board, ["agent_id", "applied_event_id"], "left_anti")
-    totals = (
-        board.withColumn("is_increment", F.lit(False))
-        .unionByName(pending.withColumn("is_increment", F.lit(True)))
-        .groupBy("agent_id", "agent_bucket")
-        .agg(
-            F.max_by(F.struct(*_LATEST_DAY), F.struct("date_id", "is_increment")).alias("latest"),
-            F.sum("reported_days").alias("reported_days"),
-            F.sum("total_items").alias("total_items"),
-            F.max_by("applied_event_id", "is_increment").alias("applied_event_id"),
+def _accumulate(
+    warehouse: Warehouse,
+    table: Table,
+    increments: DataFrame,
+    batch_id: int,
+    totals: dict[str, Column],
+) -> None:
+    """Combines increments with the stored rows by the `totals` aggregates, at most once a batch."""
+    key = [table.id_column, table.partition_by]
+    with cached(increments.withColumn("applied_batch_id", F.lit(batch_id))) as stamped:
+        stored = warehouse.read_partitions(table, distinct_values(stamped, table.partition_by))
+        pending = stamped.join(stored, [*key, "applied_batch_id"], "left_anti")
+        aggregates = totals | {"applied_batch_id": F.max("applied_batch_id")}
+        combined = (
+            stored.unionByName(pending)
+            .groupBy(*key)
+            .agg(*[total.alias(name) for name, total in aggregates.items()])
         )
-    )
-    return totals.select("*", "latest.*")
+        warehouse.replace_partitions(table, combined)

@@ -315,7 +315,7 @@ AGENT_BOARD = Table(
         "total_items": BIGINT,
     },
     partition_by="agent_bucket",
-    lineage={"applied_event_id": BIGINT, "agent_bucket": BIGINT},
+    lineage={"applied_batch_id": BIGINT, "agent_bucket": BIGINT},
 )
 SEEN_EVENTS = Table("seen_events", {"event_id": BIGINT, "date_id": BIGINT}, partition_by="date_id")
 FEED_HEALTH = Table(

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from shiftgauge.jobs.exports import export_facts
 from shiftgauge.plans.conform import conform_landing, winning_rows
 from shiftgauge.queries.rehearsal import archived_rows, restore_landing_files
-from shiftgauge.sources.landing import FILE_COLUMNS, SPLIT_ABOVE_BYTES, read_landing_files
+from shiftgauge.sources.landing import (
+    FILE_COLUMNS,
+    SPLIT_ABOVE_BYTES,
+    read_landing_files,
+    write_landing_files,
+)
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import CHANNELS, FACTS, LANDING_ROWS
 from tests.support.builders import day, fact, frame, write_file
@@ -73,14 +78,22 @@ def test_awkward_cells_survive_a_round_trip(spark, awkward_dir):
 def test_exported_files_read_back_to_exactly_the_facts(spark, sample_dir, tmp_path):
     source = Warehouse(spark, sample_dir)
     facts = source.read(FACTS)
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        export_facts(facts.repartition(2).checkpoint(), source.read(CHANNELS), str(tmp_path))
-    assert len(list(tmp_path.glob("*/*/*.csv"))) > len(list(tmp_path.glob("*/*")))
+    export_facts(facts, source.read(CHANNELS), str(tmp_path))
     landed = conform_landing(read_landing_files(spark, str(tmp_path)), source.parents(FACTS))
     assert landed.where(F.col("reason").isNotNull()).isEmpty()
     assert_same_rows(landed.select(*FILE_COLUMNS), facts.select(*FILE_COLUMNS))
 
 
+def test_a_large_day_is_written_in_pieces_and_a_small_one_whole(spark, tmp_path):
+    file_date = F.when(F.col("id") < 50, day(1)).otherwise(day(2)).alias("file_date")
+    rows = spark.range(2_000).select(F.col("id").alias("agent_id"), file_date)
+    write_landing_files(rows.withColumn("folder", F.lit("call")), str(tmp_path), piece_rows=100)
+    small, large = (list(tmp_path.glob(f"*/file_date={day(n)}/*.csv")) for n in (1, 2))
+    assert len(small) == 1 and len({piece.name[:10] for piece in large}) > 4
+    read_back = read_landing_files(spark, str(tmp_path))
+    assert rows_of(read_back, "agent_id") == rows_of(rows, "agent_id")
+
+
 def test_an_export_replaces_only_its_own_files(warehouse, tmp_path):
     root, channels = tmp_path / "landing", warehouse.read(CHANNELS)
     for facts in ([fact(on=1), fact(2, on=1), fact(on=2)], [fact(items=7, aht_seconds=180)]):
