@@ -3,7 +3,7 @@
 import inspect
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -66,7 +66,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running, with a batch this often, e.g. '1 minute'"},
     "--output": {"help": "new folder to write the result to, instead of showing it"},
     "stream": {"choices": EVENT_STREAMS},
-    "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": all_queries(), "metavar": "QUERY", "help": "one of those below"},
 }
 
 Handler = Callable[[Warehouse, Namespace], DataFrame | None]
@@ -236,10 +236,15 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, options) in _COMMANDS.items():
         summary = inspect.getdoc(handler)
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(
+            name, help=summary, description=summary, formatter_class=RawDescriptionHelpFormatter
+        )
         command.set_defaults(handler=handler)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.choices["query"].epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(function)}" for name, function in all_queries().items()
+    )
     return parser
 
 

@@ -19,6 +19,7 @@ from shiftgauge.plans.dimensions import (
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import AGENTS, CHANNELS, DATES, REJECTED_INTAKE, SERVICE_LINES, TEAMS
 
+# The calendar that a new warehouse gets unless it asks for another.
 CALENDAR_START = date(2024, 1, 1)
 CALENDAR_DAYS = 90
 

@@ -1,4 +1,4 @@
-"""Numbering, running totals and ranks that never put a whole table or group into one task."""
+"""Numbering and running totals that never put a whole table or group into one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -24,7 +24,10 @@ def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Numbers the rows `after + 1`, `after + 2`, ... in the given order, with one shuffle."""
+    """Numbers the rows `after + 1`, `after + 2`, ... in the given order, with one shuffle.
+
+    Each slice marks its rows consecutively. The slices' sizes then tell how far to shift its marks.
+    """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marked = checkpointed(
         in_order.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftgauge.functions.names import lookup
 from shiftgauge.operators.percentiles import distribution, interpolated_percentile
 
+# A constant column, whose count of values is the number of rows.
 _EVERY_ROW = "every_row"
 
 

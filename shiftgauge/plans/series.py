@@ -16,6 +16,7 @@ from shiftgauge.tables import TEAM_DAY
 
 SERIES = ("team_id", "kpi_name")
 
+# The days with a value that a series needs before each model uses it.
 MIN_ANOMALY_POINTS = 10
 MIN_FORECAST_POINTS = 14
 

@@ -10,6 +10,7 @@ from shiftgauge.kpis import CSAT, RESOLUTION
 from shiftgauge.operators.execution import broadcast_if_small
 from shiftgauge.operators.percentiles import distribution, interpolated_percentile
 
+# Low means within this bottom share of the peers.
 WEAK_FRACTION = Decimal("0.2")
 
 BY_CHANNEL = ("channel_id",)
