@@ -18,7 +18,7 @@ from shiftgauge.operators.execution import (
     literal_frame,
     value_counts,
 )
-from shiftgauge.operators.merge import merge
+from shiftgauge.operators.merge import INSERTED, merge
 from shiftgauge.operators.ordering import assign_fresh_ids, fresh_id_range, number_rows
 from shiftgauge.plans.conform import (
     BY_ROW_ID,
@@ -125,7 +125,7 @@ def insert_new_facts(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
         filed = conformed.where(F.col("file_date").isNotNull())
         stored = warehouse.read_partitions(FACTS, counts)
         outcomes = checkpointed(insert_outcomes(filed, stored, ids))
-        warehouse.append(FACTS, outcomes.where(F.col("outcome") == "inserted"))
+        warehouse.append(FACTS, outcomes.where(F.col("outcome") == INSERTED))
     return outcomes.select("row_id", *AGENT_DAY, "outcome", "metric_id")
 
 

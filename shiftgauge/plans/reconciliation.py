@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.kpis import KPI_NAMES
+from shiftgauge.operators.merge import INSERTED
 from shiftgauge.operators.ordering import assign_fresh_ids
 from shiftgauge.plans.conform import is_valid
 from shiftgauge.tables import AGENT_DAY, FACT_IDS
@@ -53,18 +54,19 @@ def insert_outcomes(conformed: DataFrame, facts: DataFrame, ids: range) -> DataF
     The first valid row of a new agent-day is the one inserted. It gets a `metric_id` from `ids`.
     """
     key = list(AGENT_DAY)
-    marked = conformed.join(facts.select(*key, F.lit(True).alias("is_stored")), key, "left")
-    candidates = marked.where(is_valid() & F.col("is_stored").isNull())
-    firsts = candidates.groupBy(*key).agg(F.min("row_id").alias("row_id"))
-    inserted = assign_fresh_ids(firsts, key, "metric_id", ids).select("row_id", "metric_id")
+    firsts = conformed.where(is_valid()).groupBy(*key).agg(F.min("row_id").alias("first_row_id"))
+    new_days = assign_fresh_ids(firsts.join(facts, key, "left_anti"), key, "fresh_id", ids)
     outcome = (
         F.when(~is_valid(), "invalid")
-        .when(F.col("is_stored"), "exists")
-        .when(F.col("metric_id").isNull(), "repeat")
-        .otherwise("inserted")
+        .when(F.col("fresh_id").isNull(), "exists")
+        .when(F.col("row_id") > F.col("first_row_id"), "repeat")
+        .otherwise(INSERTED)
     )
-    return marked.join(inserted, "row_id", "left").select(
-        "row_id", *FACT_IDS, *KPI_NAMES, outcome.alias("outcome"), "metric_id"
+    metric_id = F.when(F.col("outcome") == INSERTED, F.col("fresh_id")).alias("metric_id")
+    return (
+        conformed.join(new_days, key, "left")
+        .withColumn("outcome", outcome)
+        .select("row_id", *FACT_IDS, *KPI_NAMES, "outcome", metric_id)
     )
 
 
