@@ -82,7 +82,10 @@ def read_landing_files(
 def stream_landing_files(
     spark: SparkSession, root: str, header: Sequence[str] = FILE_COLUMNS
 ) -> DataFrame:
-    """The rows of every CSV file under `root` as the files appear. All must have this header."""
+    """The rows of every CSV file under `root` as the files appear. All must have this header.
+
+    Each file is read by one task, so senders should deliver a large day in pieces.
+    """
     reader = spark.readStream.options(
         **_READING, **files.ANY_FILE_AGE, multiLine=True, pathGlobFilter="*.csv"
     )

@@ -31,7 +31,7 @@ class Warehouse:
     """Reads and writes declared tables under `root`.
 
     For reading, a table may be one file or a folder, so an export of the tables is a warehouse
-    too. Plain Parquet has no transactions: let one application write at a time.
+    too. Plain Parquet has no transactions: only one application may write a table at a time.
 
     Attributes:
         borrowed: paths of tables that live in another warehouse and are only read from here.
@@ -78,7 +78,7 @@ class Warehouse:
         return self.read(table, lineage) if self.exists(table) else self.empty(table, lineage)
 
     def read_partitions(self, table: Table, values: Collection) -> DataFrame:
-        """Some partitions with their lineage columns, for the job that is writing the warehouse.
+        """Some partitions with their lineage columns, for the job that is writing the table.
 
         Other partitions are not even listed. One that an interrupted write stranded is put back.
         """

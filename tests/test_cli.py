@@ -5,9 +5,17 @@ import pytest
 from shiftgauge.cli import JDBC_URL_VARIABLE, main
 from shiftgauge.sources.database import rehearsal_database
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.tables import EVENTS, FACTS, INTAKE, SERVICE_LINES, STAR_SCHEMA, TEAM_DAYS
-from tests.support.builders import deliver, event, landed, write_tables
-from tests.support.comparison import assert_same_rows
+from shiftgauge.tables import (
+    AGENT_RISK,
+    EVENTS,
+    FACTS,
+    INTAKE,
+    SERVICE_LINES,
+    STAR_SCHEMA,
+    TEAM_DAYS,
+)
+from tests.support.builders import day, deliver, event, landed, write_tables
+from tests.support.comparison import assert_same_rows, rows_of
 
 
 def test_from_an_empty_folder_to_published_results(spark, tmp_path, monkeypatch):
@@ -40,6 +48,31 @@ def test_from_an_empty_folder_to_published_results(spark, tmp_path, monkeypatch)
     assert_same_rows(database.read_table("from_the_command_line"), warehouse.read(TEAM_DAYS))
 
 
+def test_maintenance_commands(warehouse, tmp_path):
+    hire = {"intake_id": 1, "staff_no": 1, "agent_name": "Bo", "hire_date": "2024-01-01"}
+    write_tables(warehouse.root, {INTAKE: [hire | {"team_id": 1}]})
+    landing = deliver(tmp_path / "landing", [landed(1, agent=6)])
+
+    for command in [
+        "onboard",
+        "extend-calendar",
+        f"stage --landing {landing} --dates 2024-01-01",
+        f"insert --landing {landing} --dates 2024-01-01",
+        "rollup --dates 2024-01-01 2024-01-02",
+        "anomalies",
+        "forecast",
+        "risk --run-date 2024-01-02",
+        f"export --landing {tmp_path}/export",
+        f"stream-landing --landing {tmp_path}/export",
+    ]:
+        main(["--warehouse", warehouse.root, *command.split()])
+
+    (stored,) = warehouse.read(FACTS, lineage=True).collect()
+    assert stored.agent_id == 6 and stored.version_ts is not None
+    assert rows_of(warehouse.read(TEAM_DAYS), "total_items_handled") == [(10,)]
+    assert rows_of(warehouse.read(AGENT_RISK), "agent_id", "scored_date") == [(6, day(2))]
+
+
 def test_an_impossible_date_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["--warehouse", "w", "load", "--landing", "l", "--date", "2024-02-30"])

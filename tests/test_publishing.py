@@ -4,7 +4,7 @@ from shiftgauge.jobs.exports import publish_team_days
 from shiftgauge.queries.equivalent_sql import equivalent_sql, queries_with_sql
 from shiftgauge.queries.reports import agent_drilldown
 from shiftgauge.queries.warehouse import dashboard_refresh_job
-from shiftgauge.sources.database import rehearsal_database
+from shiftgauge.sources.database import Database, rehearsal_database
 from shiftgauge.tables import DASHBOARD_PAGES, FACTS, TEAM_DAYS
 from tests.support.builders import fact, frame
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
@@ -26,6 +26,15 @@ def test_publishing_replaces_the_rows_and_keeps_the_definition(spark):
     assert rows_of(dates) == [(20240101,)]
 
 
+def test_rows_doubled_by_a_repeated_task_are_noticed_and_replaced(spark, monkeypatch):
+    database, rows = rehearsal_database(spark), spark.range(5)
+    attempts = iter([rows.union(rows.limit(1)), rows])
+    writer = Database._writer
+    monkeypatch.setattr(Database, "_writer", lambda db, table, _: writer(db, table, next(attempts)))
+    database.replace("retried", rows)
+    assert rows_of(database.read_table("retried")) == rows_of(rows)
+
+
 def test_all_ten_pages_are_published(spark, awkward_dir):
     sizes = dict(dashboard_refresh_job(spark, awkward_dir).collect())
     assert len(sizes) == 10 and min(sizes.values()) > 0
