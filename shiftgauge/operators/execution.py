@@ -7,7 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with_totals(
+    rows: DataFrame, /, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpointed`, and the values of some aggregates that are taken in the same pass."""
+    watched, observation = observed(rows, **totals)
+    return checkpointed(watched), observation.get
+
+
+def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates that their first action will compute on the side."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    return rows.observe(observation, *named), observation
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Computes a narrow summary once and broadcasts it, if it has at most `max_rows` rows.
 
@@ -41,8 +56,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     before learning that this one is tiny. A larger summary is returned whole and unhinted, for a
     shuffle join.
     """
-    summary = checkpointed(rows)
-    return F.broadcast(summary) if summary.count() <= max_rows else summary
+    summary, totals = checkpointed_with_totals(rows, rows=F.count("*"))
+    return F.broadcast(summary) if totals["rows"] <= max_rows else summary
 
 
 def spread(scan: DataFrame) -> DataFrame:

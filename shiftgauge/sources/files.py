@@ -35,6 +35,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would give it, for other libraries."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
