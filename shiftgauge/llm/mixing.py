@@ -22,6 +22,9 @@ from shiftgauge.operators.reshape import union_all
 
 LANDING_SIZE = 16
 
+_JOINT_FLIGHT = 512
+_MAX_FLIGHTS = 8
+_TOLERATED_MISS = 0.002
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -118,25 +121,58 @@ def source_targets(
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decides all but `LANDING_SIZE` units, keeping both totals and every unit's expectation.
 
-    Any three units have a direction that changes neither total. A step along it, as far as the
-    cube allows, decides at least one of them.
+    Each step goes along a direction that changes neither total, as far as the cube allows, and so
+    decides a unit. Many units move in threes, all at once. The last few hundred move together
+    against their largest, so that it is the small ones that are left for the landing.
     """
     chances = chances.copy()
     while len(undecided := np.flatnonzero(chances % 1)) > LANDING_SIZE:
-        count = min(len(undecided) // 3, len(undecided) - LANDING_SIZE)
-        trios = undecided[: 3 * count].reshape(count, 3)
-        direction = np.cross(sizes[trios], np.ones(3))
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        now = chances[trios]
+        if len(undecided) <= _JOINT_FLIGHT and len(np.unique(sizes[undecided])) > 2:
+            moving = undecided[None]
+            direction = _against_largest(chances[undecided], sizes[undecided])[None]
+        else:
+            count = min(len(undecided) // 3, len(undecided) - LANDING_SIZE)
+            moving = undecided[: 3 * count].reshape(count, 3)
+            direction = np.cross(sizes[moving], np.ones(3))
+            direction[~direction.any(axis=1)] = (1, -1, 0)
+        now = chances[moving]
         with np.errstate(divide="ignore"):
             ahead = (np.where(direction > 0, 1 - now, now) / np.abs(direction)).min(axis=1)
             behind = (np.where(direction > 0, now, 1 - now) / np.abs(direction)).min(axis=1)
-        step = np.where(random.random(count) * (ahead + behind) < behind, ahead, -behind)
+        step = np.where(random.random(len(now)) * (ahead + behind) < behind, ahead, -behind)
         moved = now + step[:, None] * direction
-        chances[trios] = np.where(np.abs(moved - moved.round()) < 1e-9, moved.round(), moved)
+        chances[moving] = np.where(np.abs(moved - moved.round()) < 1e-9, moved.round(), moved)
     return chances
 
 
+def _against_largest(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The direction that raises the largest unit and offsets it with the least change elsewhere."""
+    largest, freedom = sizes.argmax(), chances * (1 - chances)
+    freedom[largest] = 0
+    centred = sizes - freedom @ sizes / freedom.sum()
+    direction = -freedom * (1 / freedom.sum() + centred * centred[largest] / (freedom @ centred**2))
+    direction[largest] = 1
+    return direction
+
+
+def draw_balanced(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """A flight and its landing.
+
+    A unit that dwarfs the rest can strand a flight far from any balanced rounding. It is then
+    flown again a few times, and the closest outcome counts.
+    """
+    outcomes = []
+    for _ in range(_MAX_FLIGHTS):
+        decided = land(fly(chances, sizes, random), sizes, random)
+        miss = abs((decided - chances) @ sizes)
+        if miss <= _TOLERATED_MISS * sizes.sum():
+            return decided
+        outcomes.append((miss, decided))
+    return min(outcomes, key=lambda outcome: outcome[0])[1]
+
+
 def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decides the last units by drawing one of all their roundings.
 
@@ -164,10 +200,8 @@ def _draw(units: DataFrame, most_blocks: int, merged_blocks: int, seed: int) ->
         block = block.sort_by([("size", "descending"), ("row_key", "ascending")])
         place = {name: block[name][0].as_py() for name in ("source_no", "block", "blocks")}
         random = np.random.default_rng([seed, *place.values()])
-        sizes = block["size"].to_numpy()
-        chances = fly(block["chance"].to_numpy(), sizes, random)
-        if place["blocks"] == 1:
-            chances = land(chances, sizes, random)
+        move = draw_balanced if place["blocks"] == 1 else fly
+        chances = move(block["chance"].to_numpy(), block["size"].to_numpy(), random)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
     flown = units.groupBy("source_no", "block").applyInArrow(balance, units.schema)

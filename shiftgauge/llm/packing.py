@@ -3,6 +3,9 @@
 With N(g) open sequences that have g tokens of room left, a piece goes wherever the sum of all
 N(g)² becomes smallest (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", JACM
 2006). That keeps gaps of many sizes on offer, so that later pieces find one that fits exactly.
+
+The published rule serves an endless stream and may open a sequence just to have another gap on
+offer. A corpus ends, so here a sequence is opened only for a piece that fits no open one.
 """
 
 from collections import defaultdict
@@ -18,7 +21,7 @@ from shiftgauge.llm.staging import lot
 from shiftgauge.llm.tokens import token_pieces
 from shiftgauge.operators.execution import spread_by
 
-_IMPOSSIBLE = 1 << 60
+_LAST_RESORT, _IMPOSSIBLE = 1 << 50, 1 << 60
 
 
 class OpenSequences:
@@ -29,8 +32,8 @@ class OpenSequences:
         self._opened = 0
         self._with_gap: dict[int, list[int]] = defaultdict(list)
         # By how much the sum of squares changes when a sequence leaves or enters each gap.
-        # Empty and full sequences are not counted in it.
-        self._leaving = np.array([*[_IMPOSSIBLE] * capacity, 0])
+        # Full sequences are not counted in it.
+        self._leaving = np.array([*[_IMPOSSIBLE] * capacity, _LAST_RESORT])
         self._entering = np.array([0, *[1] * capacity])
 
     def place(self, length: int) -> tuple[int, int]:

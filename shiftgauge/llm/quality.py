@@ -18,9 +18,9 @@ from shiftgauge.llm.words import Runs, in_chunks, ngrams, split_terms
 from shiftgauge.operators.execution import spread_by
 
 BUCKETS = 1 << 20
-LONGEST_NGRAM = 2
 
 _SHARD_ROWS = 4_000
+_ECHO_DISTANCE = 3
 
 
 class Ftrl(NamedTuple):
@@ -103,13 +103,14 @@ def train_quality(
 def hashed_ngrams(texts: pa.Array) -> tuple[Runs, Runs]:
     """Each text as a sparse vector: its buckets and their values.
 
-    Words keep their case, and runs of symbols count as words. A bucket's value is the square root
-    of its share of the text's n-grams, so that long and short texts have the same norm.
+    Words keep their case, and runs of symbols count as words. The text is also read with each word
+    reduced to whether it echoes one just before it, as stuttering looks the same in any words. A
+    bucket's value is the square root of its share of the text's n-grams, so that long and short
+    texts have the same norm.
     """
     words = split_terms(texts, keep_symbols=True).hashes()
     cells = [np.arange(len(texts)) * BUCKETS]
-    for n in range(1, LONGEST_NGRAM + 1):
-        grams = ngrams(words, n)
+    for grams in (words, ngrams(words, 2), ngrams(_echoes(words), 4)):
         cells.append(grams.owners * BUCKETS + (grams.values % (BUCKETS - 1) + 1).view(np.int64))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     owners, buckets = np.divmod(cells, BUCKETS)
@@ -119,3 +120,11 @@ def hashed_ngrams(texts: pa.Array) -> tuple[Runs, Runs]:
         Runs.of_lengths(buckets.astype(np.int32), lengths),
         Runs.of_lengths(values.astype(np.float32), lengths),
     )
+
+
+def _echoes(words: Runs) -> Runs:
+    """2 for each word that equals one of the last few in its text, and 1 for any other."""
+    marks, values, owners = np.ones(len(words.values), np.uint64), words.values, words.owners
+    for gap in range(1, _ECHO_DISTANCE + 1):
+        marks[gap:][(values[gap:] == values[:-gap]) & (owners[gap:] == owners[:-gap])] = 2
+    return Runs(marks, words.bounds)

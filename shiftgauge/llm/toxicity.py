@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-The model is a logistic regression on the presence of words, word beginnings and word pairs. Its
+The model is a logistic regression on capped counts of words, word beginnings and word pairs. Its
 weights are never negative, so harmless text around an insult cannot outweigh it. Each labelled
 sentence that names a group is paired with the same sentence about other groups, and differences
 between their logits are penalised (Garg et al., "Counterfactual Fairness in Text Classification
@@ -9,8 +9,8 @@ through Robustness", AIES 2019).
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +45,7 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+_MAX_COUNT = 3
 _SWAPS_PER_SENTENCE = 3
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 _MAX_SWEEPS = 100
@@ -62,8 +63,9 @@ class ToxicityModel(NamedTuple):
         return probability(self._logits, text)
 
     def _logits(self, texts: pa.Array) -> np.ndarray:
-        present = _present(texts, self.features)
-        return self.bias + np.bincount(present.owners, self.weights[present.values], len(texts))
+        columns, counts = _count_features(texts, self.features)
+        evidence = self.weights[columns.values] * counts.values
+        return self.bias + np.bincount(columns.owners, evidence, len(texts))
 
 
 def train_toxicity(
@@ -92,12 +94,10 @@ def train_toxicity(
 
     def to_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
-            present = _present(batch["text"], features)
-            signs = Runs(np.ones(len(present.values), np.int8), present.bounds)
-            yield _matrix_rows(batch["label"], present, signs)
+            yield _matrix_rows(batch["label"], *_count_features(batch["text"], features))
             yield from _counterfactual_gaps(batch["text"], swapper, features)
 
-    rows = examples.mapInArrow(to_matrix, "label int, columns array<int>, signs array<tinyint>")
+    rows = examples.mapInArrow(to_matrix, "label int, columns array<int>, values array<tinyint>")
     matrix = rows.groupBy(rows.columns).count().withColumn("order", F.xxhash64(*rows.columns))
     weights, bias = _fit(matrix.toArrow().sort_by("order"), len(features), sparsity, fairness)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
@@ -133,10 +133,12 @@ class IdentitySwapper:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of every word, word beginning and word pair, some repeatedly."""
+    """The text number and hash of the words, word beginnings and word pairs that can count."""
     terms = split_terms(pc.utf8_lower(texts), keep_symbols=False)
     size = max(len(terms.vocabulary), 1)
-    owners, codes = np.divmod(distinct(terms.codes.owners * size + terms.codes.values), size)
+    uses = np.sort(terms.codes.owners * size + terms.codes.values)
+    is_surplus = uses == np.pad(uses, (_MAX_COUNT, 0), constant_values=-1)[: len(uses)]
+    owners, codes = np.divmod(uses[~is_surplus], size)
     words = hash_strings(terms.vocabulary)
     pairs = ngrams(Runs(words[terms.codes.values], terms.codes.bounds), 2)
     found = [(owners, words[codes]), (pairs.owners, pairs.values)]
@@ -149,13 +151,20 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return all_owners, all_hashes.view(np.int64)
 
 
-def _present(texts: pa.Array, features: np.ndarray) -> Runs:
-    """For each text, the positions in `features` of those that it has."""
+def _count_features(texts: pa.Array, features: np.ndarray) -> tuple[Runs, Runs]:
+    """For each text, the positions in `features` of those that it has, and their capped counts."""
     owners, hashes = _features(texts)
     columns = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
     size = max(len(features), 1)
-    owners, columns = np.divmod(distinct((owners * size + columns)[columns >= 0]), size)
-    return Runs.of_lengths(columns.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+    cells, counts = np.unique((owners * size + columns)[columns >= 0], return_counts=True)
+    return _sparse_rows(*np.divmod(cells, size), np.minimum(counts, _MAX_COUNT), len(texts))
+
+
+def _sparse_rows(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, row_count: int
+) -> tuple[Runs, Runs]:
+    columns = Runs.of_lengths(columns.astype(np.int32), np.bincount(rows, minlength=row_count))
+    return columns, Runs(values.astype(np.int8), columns.bounds)
 
 
 def _telling_features(examples: DataFrame, toxic: int, clean: int, limit: int) -> np.ndarray:
@@ -185,9 +194,9 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, limit: int) -
     return np.sort(best.limit(limit).toArrow()["feature"].to_numpy())
 
 
-def _matrix_rows(labels: pa.Array, columns: Runs, signs: Runs) -> pa.RecordBatch:
+def _matrix_rows(labels: pa.Array, columns: Runs, values: Runs) -> pa.RecordBatch:
     return pa.record_batch(
-        {"label": labels, "columns": columns.to_arrow(), "signs": signs.to_arrow()}
+        {"label": labels, "columns": columns.to_arrow(), "values": values.to_arrow()}
     )
 
 
@@ -195,22 +204,15 @@ def _counterfactual_gaps(
     texts: pa.Array, swapper: IdentitySwapper, features: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Unlabelled rows, each the features of a sentence minus those of a counterfactual."""
-    sentences = [side for text in texts.to_pylist() for pair in swapper.pairs(text) for side in pair]
-    if sentences:
-        present = _present(pa.array(sentences), features).each()
-        gaps = []
-        for original, swapped in zip(present[::2], present[1::2]):
-            gap = Counter(original.tolist())
-            gap.subtract(swapped.tolist())
-            gaps.append({column: sign for column, sign in gap.items() if sign})
-        lengths = np.array([len(gap) for gap in gaps])
-        columns = np.array([column for gap in gaps for column in gap], np.int32)
-        signs = np.array([sign for gap in gaps for sign in gap.values()], np.int8)
-        yield _matrix_rows(
-            pa.nulls(len(gaps), pa.int32()),
-            Runs.of_lengths(columns, lengths),
-            Runs.of_lengths(signs, lengths),
-        )
+    pairs = [pair for text in texts.to_pylist() for pair in swapper.pairs(text)]
+    if pairs:
+        columns, counts = _count_features(pa.array(chain.from_iterable(pairs)), features)
+        pair, is_swapped = np.divmod(columns.owners, 2)
+        size = max(len(features), 1)
+        cells, cell = np.unique(pair * size + columns.values, return_inverse=True)
+        gaps = np.bincount(cell, np.where(is_swapped, -counts.values, counts.values))
+        rows = _sparse_rows(*np.divmod(cells[gaps != 0], size), gaps[gaps != 0], len(pairs))
+        yield _matrix_rows(pa.nulls(len(pairs), pa.int32()), *rows)
 
 
 def _fit(
@@ -221,7 +223,7 @@ def _fit(
     is_gap, repeats = labels < 0, matrix["count"].to_numpy()
     rows = pc.list_parent_indices(matrix["columns"]).to_numpy()
     columns = pc.list_flatten(matrix["columns"]).to_numpy()
-    signs = pc.list_flatten(matrix["signs"]).to_numpy()
+    values = pc.list_flatten(matrix["values"]).to_numpy()
     by_column = Runs.of_lengths(
         np.argsort(columns, kind="stable"), np.bincount(columns, minlength=width)
     ).each()
@@ -242,15 +244,15 @@ def _fit(
         bias, moved = bias + step, abs(step)
         logits[~is_gap] += step
 
-        pull = np.bincount(columns, derivatives(slice(None))[0][rows] * signs, width) + sparsity
+        pull = np.bincount(columns, derivatives(slice(None))[0][rows] * values, width) + sparsity
         active = np.flatnonzero((weights > 0) | (pull < 0))
         for column in active[np.argsort(pull[active], kind="stable")]:
-            some, sign = rows[by_column[column]], signs[by_column[column]]
+            some, value = rows[by_column[column]], values[by_column[column]]
             slope, bend = derivatives(some)
-            step = -(slope @ sign + sparsity) / (bend.sum() + 1e-9)
-            step = max(min(step, 2.0), -1.0, -weights[column])
+            step = -(slope @ value + sparsity) / (bend @ value**2 + 1e-9)
+            step = max(min(step, 1.0), -0.5, -weights[column])
             weights[column] += step
-            logits[some] += step * sign
+            logits[some] += step * value
             moved = max(moved, abs(step))
         if moved < 1e-3:
             break
