@@ -1,15 +1,19 @@
 """Turning texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+import re
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from shiftgauge.llm.words import Runs, in_chunks, readable, split_words
 
@@ -18,8 +22,11 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_LENGTH = 40
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  a\tSMALL probe:\r\n\n12 ́ cafés,\x0bsix\x0cwords \n"
+_WORDS_PER_CALL = 128
+_SEPARATOR = "^"
+_MARKS = ".,"
+_MARKED_ENDINGS = [f"{letter}{mark}".encode() for letter in string.ascii_letters for mark in _MARKS]
+_PROBE = " It's  a\tSMALL Probe:\r\n\n12 \u0301 cafés,\x0bsix\x0cwords. \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,8 +37,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts without the tokenizer's own special tokens, padding or truncation.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. For such a
-    tokenizer the ids of recent words are remembered, which is several times faster.
+    A tokenizer that drops white space and case gives a word the same ids wherever it stands. For
+    such a tokenizer the ids of recent words are remembered, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -41,51 +48,91 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
-        probe = pa.array([_SPACING_PROBE])
-        self._drops_white_space = np.array_equal(
-            self._by_text(probe).values, self._by_word(probe).values
-        )
+        self._reads_by_word = _reads_by_word(self._tokenizer)
+        # Words of a-z need neither normalizing nor cutting, which is most of a tokenizer's work.
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
 
     def greatest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array, end_id: int) -> Runs:
         """The ids of each text, followed by `end_id`."""
-        ids = self._by_word(texts) if self._drops_white_space else self._by_text(texts)
+        if self._reads_by_word:
+            words = split_words(texts)
+            stems = split_words(_simplified(words.vocabulary))
+            ids = words.codes.expand(stems.codes.expand(self._look_up(stems.vocabulary)))
+        else:
+            ids = _encode_texts(self._tokenizer, texts.to_pylist())
         return Runs.of_lengths(np.insert(ids.values, ids.bounds[1:], end_id), ids.lengths + 1)
 
-    def _by_text(self, texts: pa.Array) -> Runs:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        return Runs.of_lengths(ids, np.array([len(encoding) for encoding in encodings]))
-
-    def _by_word(self, texts: pa.Array) -> Runs:
-        words = split_words(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._remembered.get, spellings))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._learn(spellings[unknown].tolist())):
-            packed[place] = ids
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        table = Runs.of_lengths(np.frombuffer(b"".join(packed), ID_TYPE), lengths)
-        return words.codes.expand(table)
-
-    def _learn(self, words: list[str]) -> Iterator[bytes]:
+    def _look_up(self, vocabulary: pa.Array) -> Runs:
+        words = vocabulary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._remembered.get, words)), pa.large_binary())
+        is_bare = pc.and_(pc.ascii_is_alpha(vocabulary), pc.ascii_is_lower(vocabulary))
+        for tokenizer, is_suited in ((self._bare, is_bare), (self._tokenizer, True)):
+            is_new = pc.and_(packed.is_null(), is_suited)
+            new = words[np.asarray(is_new)].tolist()
+            ids = list(_encode_words(tokenizer, new))
+            self._remember(new, ids)
+            packed = pc.replace_with_mask(packed, is_new, pa.array(ids, packed.type))
+        lengths = pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize
+        return Runs.of_lengths(np.frombuffer(packed.buffers()[2], ID_TYPE, lengths.sum()), lengths)
+
+    def _remember(self, words: list[str], ids: list[bytes]) -> None:
+        self._remembered.update(
+            pair for pair in zip(words, ids) if len(pair[0]) <= _MAX_REMEMBERED_LENGTH
+        )
         # Frequent words come early, so it is the latest ones that make room.
-        excess = len(self._remembered) + len(words) - _MAX_REMEMBERED_WORDS
-        for _ in range(min(excess, len(self._remembered))):
-            self._remembered.popitem()
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            starts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            cuts = (starts * ID_TYPE.itemsize).tolist()
-            for word, start, stop in zip(some, cuts, cuts[1:]):
-                ids = packed[start:stop]
-                if len(word) <= _MAX_REMEMBERED_LENGTH:
-                    self._remembered[word] = ids
-                yield ids
+        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
+            while len(self._remembered) > 0.8 * _MAX_REMEMBERED_WORDS:
+                self._remembered.popitem()
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> Runs:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+    return Runs.of_lengths(ids, np.array([len(encoding) for encoding in encodings]))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """Each word's ids. Words encode faster as one text, unless they hold its separator."""
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        ids = _encode_texts(tokenizer, [f" {_SEPARATOR} ".join(["", *some, ""])]).values
+        packed, cuts = ids.tobytes(), (np.flatnonzero(ids == ids[0]) * ID_TYPE.itemsize).tolist()
+        if len(cuts) == len(some) + 1:
+            yield from (packed[at + ID_TYPE.itemsize : stop] for at, stop in zip(cuts, cuts[1:]))
+        else:
+            yield from (each.tobytes() for each in _encode_texts(tokenizer, some).each())
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Fewer spellings: plain words in lower case, and a space before a final stop or comma."""
+    is_plain = pc.utf8_is_alpha(pc.ascii_rtrim(words, _MARKS))
+    lowered = pc.if_else(is_plain, pc.ascii_lower(words), words).cast(pa.binary())
+    is_marked = pc.is_in(pc.binary_slice(lowered, -2), pa.array(_MARKED_ENDINGS))
+    spaced = pc.binary_replace_slice(lowered, -1, -1, " ")
+    return pc.if_else(is_marked, spaced, lowered).cast(pa.string())
+
+
+def _reads_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer cuts a text into the same pieces as its `_simplified` words."""
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    simplified = " ".join(_simplified(pa.array(_PROBE.split())).to_pylist())
+    bare = [_SEPARATOR, string.ascii_lowercase, _SEPARATOR]
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return (
+        None not in (tokenizer.normalizer, tokenizer.pre_tokenizer)
+        and pieces(_PROBE) == list(chain.from_iterable(map(pieces, simplified.split())))
+        and pieces(" ".join(bare)) == bare
+        and len(tokenizer.encode(_SEPARATOR, add_special_tokens=False)) == 1
+        and all(re.fullmatch(r"[<\[]\S*[>\]]", token) for token in added)
+    )
 
 
 class SharedEncoder:
