@@ -210,7 +210,7 @@ def _tiles(candidates: DataFrame, shared: DataFrame, block_load: int) -> DataFra
 
 
 def _similar_pairs(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the tile's similar pairs that include a resident, each pair once."""
+    """The rows of similar pairs of a resident and a visitor or, in turn 0, of two residents."""
     sizes = pc.binary_length(tile["shingles"]).to_numpy().astype(np.int64) // 8
     sets = Runs.of_lengths(np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64), sizes)
     is_resident = tile["is_resident"].to_numpy()
@@ -229,6 +229,7 @@ def _similar_pairs(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
         overlap += (holds[residents] @ holds.T).astype(np.int64)
 
     union = sizes[residents, None] + sizes - overlap
-    counted_here = ~is_resident | (residents[:, None] < np.arange(len(sizes)))
+    is_first_turn = tile["turn"][0].as_py() == 0
+    counted_here = ~is_resident | (is_first_turn & (residents[:, None] < np.arange(len(sizes))))
     left, right = np.nonzero((100 * overlap >= percent * union) & counted_here)
     return residents[left], right
