@@ -205,7 +205,8 @@ def _tiles(candidates: DataFrame, shared: DataFrame, block_load: int) -> DataFra
     return (
         with_pieces(stays, "block", visiting_load, block_load)
         .join(candidates.drop("load"), "tag")
-        .select("block", F.explode(turns).alias("turn"), "is_resident", "node", "copies", "shingles")
+        .withColumn("turn", F.explode(turns))
+        .select("block", "turn", "is_resident", "node", "copies", "shingles")
     )
 
 

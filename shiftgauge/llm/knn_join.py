@@ -196,7 +196,7 @@ def _reach(pivots: np.ndarray, radii: np.ndarray, cores: pa.Table, wanted: int)
 
 
 def _regions(pivots: np.ndarray, counts: np.ndarray, capacity: int) -> list[list[int]]:
-    """Groups the cells that have queries with their nearest such cells, up to `capacity` queries."""
+    """Groups the cells that have queries with their neighbours, up to `capacity` queries."""
     between, left, regions = _distances(pivots, pivots), np.flatnonzero(counts), []
     while len(left):
         nearest_first = left[np.argsort(between[left[0], left], kind="stable")]

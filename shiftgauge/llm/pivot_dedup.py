@@ -31,8 +31,8 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Links vectors whose cosine, in double precision, is `min_cosine` or more.
 
-    A pair is found if it shares `min_shared` of its `prefix_length` nearest pivots, which by default
-    holds for about 99% of the pairs at a cosine of 0.9. No pair below the threshold is linked. The
+    A pair is found if it shares `min_shared` of its `prefix_length` nearest pivots. By default
+    about 99% of the pairs at a cosine of 0.9 do. No pair below the threshold is linked. The
     pivots come from a sample of at most `max_pivots` rows; every row is indexed.
 
     Returns one row per `vec_id`: `n_links`, `component_id` (the smallest id that its links reach,

@@ -66,7 +66,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bit_packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes all documents to token files, and gives the place and checksum of each as read back."""
+    """Writes all documents to token files, and reads back the place and checksum of each."""
     files = scratch_folder(spark)
     docs = read_table(spark, folder, "documents")
     write_token_files(docs, files, tokenizer_file(TOKENIZER), FILE_END_ID)

@@ -92,7 +92,7 @@ def write_token_files(
     Ids take the fewest bits that hold the vocabulary. A file takes up to `chunks_per_file` times
     2 MB of text. A null or empty text is written as the end id alone. Rows without an id come
     first, rows that share one are all written, in an order that their texts decide, and other
-    columns are ignored. An empty table gives an empty manifest. A folder with a manifest is refused.
+    columns are ignored. An empty table gives an empty manifest. An existing data set is refused.
     """
     encoder = SharedEncoder(docs.sparkSession, tokenizer_path)
     width = max(encoder.get().greatest_id(), end_id, 1).bit_length()

@@ -31,7 +31,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, sample_dir):
     harmless, good, unique, mixed, packed = stage_results(spark, docs, sample_dir)
 
     def share_kept(kept, condition):
-        return labels.where(condition).join(kept, "doc_id").count() / labels.where(condition).count()
+        marked = labels.where(condition)
+        return marked.join(kept, "doc_id").count() / marked.count()
 
     assert share_kept(harmless, "toxic = 1") < 0.1 and share_kept(good, "quality = 0") < 0.1
     assert share_kept(good, "toxic = 0 AND quality = 1") > 0.98
@@ -48,6 +49,7 @@ def test_odd_rows_pass_through_all_stages(spark, sample_dir, is_empty):
     rows = [(n, text, None, None if n % 2 else "a") for n, text in enumerate(odd_texts())]
     rows += [rows[3], (None, "without an id", "en", "a")]
     schema = "doc_id long, text string, lang string, source string"
-    *_, mixed, packed = stage_results(spark, table(spark, rows * (not is_empty), schema), sample_dir)
+    docs = table(spark, [] if is_empty else rows, schema)
+    *_, mixed, packed = stage_results(spark, docs, sample_dir)
     assert packed.isEmpty() == is_empty
     assert_all_tokens_packed(mixed, packed)

@@ -87,7 +87,8 @@ def test_files_read_back_in_order_whatever_a_lost_task_left(spark, tmp_path, mon
 @pytest.mark.parametrize(("end_id", "width"), [(2, 16), (70_000, 17)])
 def test_any_range_of_a_file_can_be_read(spark, tmp_path, end_id, width):
     text = " ".join(prose(Random(1), 70_000))
-    write_token_files(documents(spark, [(7, text)]), str(tmp_path), tokenizer_file(BYTE_BPE), end_id)
+    docs = documents(spark, [(7, text)])
+    write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_BPE), end_id)
     (path,), ids = tmp_path.glob("*.tok"), plain_ids(text, end_id, BYTE_BPE)
     file = TokenFile(pa.OSFile(str(path)))
     assert (file.width, file.doc_ids.to_pylist()) == (width, [7])

@@ -86,7 +86,8 @@ def test_top_rows_equal_brute_force(spark, kind):
 def test_clustered_rows_go_to_few_regions_and_tiles_stay_small(spark):
     vectors = clusters(np.random.default_rng(3), 8, 250, 16, 0.002)
     data = integer_vectors(embeddings(spark, enumerate(unit_rows(vectors).tolist())), 4_096)
-    tiles = voronoi_tiles(data.where("vec_id % 10 = 0"), data, 5, 64, tile_queries=25, tile_rows=100)
+    asking = data.where("vec_id % 10 = 0")
+    tiles = voronoi_tiles(asking, data, 5, 64, tile_queries=25, tile_rows=100)
     replicas, regions = tiles.where("NOT is_query").agg(F.count("*"), F.max("region")).first()
     assert regions >= 7 and replicas < 2 * len(vectors)
     assert tiles.groupBy("region", "tile").count().agg(F.max("count")).first()[0] < 200
