@@ -1,11 +1,14 @@
 """Strict reading of JSON objects."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MEMBER_NUMBER = r'(\w"\s*+:\s*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)'
+# A member name that no sender can know, so that no payload can imitate the wrapper around it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,12 +21,12 @@ def parse_object(text: Column, names: Sequence[str]) -> Column:
 
     Two habits of `from_json` are worked around. It passes fractions through a double, so numbers
     are quoted first and keep their digits. It ignores whatever follows the first value, so the
-    text is wrapped in an outer object that only parses to its end if nothing follows.
+    text is put in an array under a sealed name, and a sealed marker must come right after it.
     """
     quoted = F.regexp_replace(text, _MEMBER_NUMBER, '$1"$2"')
-    wrapped = F.concat(F.lit('{"objects":['), quoted, F.lit('],"complete":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), quoted, F.lit(f',{{"{_SEAL}":true}}]}}'))
     members = ", ".join(f"`{name}`: string" for name in names)
-    schema = f"objects array<struct<{members}>>, complete boolean, unread string"
+    schema = f"{_SEAL} array<struct<{members}, {_SEAL}: boolean>>, unread string"
     return F.from_json(wrapped, schema, _STRICT)
 
 
@@ -33,5 +36,6 @@ def object_members(parsed: Column) -> Column:
     A number comes as written, a string as its content, and an absent or null member as null.
     Booleans, arrays and objects come as their JSON text.
     """
-    well_formed = parsed["unread"].isNull() & parsed["complete"] & (F.size(parsed["objects"]) == 1)
-    return F.when(well_formed, F.get(parsed["objects"], 0))
+    values = parsed[_SEAL]
+    is_whole = parsed["unread"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+    return F.when(is_whole, F.get(values, 0))

@@ -4,6 +4,11 @@ import json
 from datetime import UTC, datetime
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from shiftgauge.functions.payloads import object_members, parse_object
 from shiftgauge.operators.execution import literal_frame
 from shiftgauge.plans.conform import conform_events, winning_events
 from shiftgauge.sources.topic import open_envelopes
@@ -22,12 +27,38 @@ def test_only_one_whole_json_object_is_a_payload(warehouse):
     payloads = [
         *(None, "", "null", "[]", f"[{SOUND}]", SOUND[:-1], SOUND.replace('"', "'")),
         *(SOUND + tail for tail in (" x", "}", "]", SOUND, f",{SOUND}")),
+        *(SOUND + tail for tail in ('],"x":[1', '],"complete":true} garbage', ",{}]} garbage")),
         *(SOUND.replace("7", number) for number in ("07", "7.", "+7", "NaN", "7,")),
     ]
     events = [event(n, payload=payload) for n, payload in enumerate(payloads)]
     assert rows_of(conform(warehouse, events), "reason") == [("bad_payload",)] * len(payloads)
 
 
+FRAGMENTS = [*'{}[]:,"\\ \n\t-.01e/', '"x"', '"x":', '"a":', "null", "NaN", '],"x":[', "]}"]
+
+
+@st.composite
+def damaged_payloads(draw):
+    payload = draw(st.sampled_from([SOUND, '{"a": {"b": [1, "\\"c\\": 2"]}, "x": -1.5e3}', "{}"]))
+    start = draw(st.integers(0, len(payload)) | st.just(len(payload)))
+    insertion = "".join(draw(st.lists(st.sampled_from(FRAGMENTS), max_size=4)))
+    return payload[:start] + insertion + payload[start + draw(st.integers(0, 2)) :]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(damaged_payloads(), min_size=150, max_size=200))
+def test_a_payload_is_well_formed_exactly_if_a_strict_parser_agrees(spark, payloads):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    texts = literal_frame(spark, [{"text": text} for text in payloads], "text string")
+    accepted = object_members(parse_object(F.col("text"), ["a", "csat_score"])).isNotNull()
+    assert dict(texts.select("text", accepted).collect()) == {t: is_object(t) for t in payloads}
+
+
 def test_numbers_are_read_as_written_and_only_from_the_top_level(warehouse):
     payload = """ { "client": {"aht_seconds": 5}, "note": "\\"aht_seconds\\": 6", "AHT_SECONDS": 7,
         "csat_score": " 4.555", "resolution_rate": 0.8349999999999999645,
