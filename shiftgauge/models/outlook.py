@@ -1,12 +1,12 @@
 """Predicting what share of an agent's days will be weak in the week to come.
 
-History is replayed as if it had ended one, two, three and four weeks earlier. What was known about
+History is replayed as if it had ended with each of its earlier weeks in turn. What was known about
 each agent then, paired with the week that followed, is what the model learns from.
 """
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import full_date
@@ -14,10 +14,8 @@ from shiftgauge.operators.execution import broadcast_if_small, checkpointed
 from shiftgauge.plans.periods import latest_date
 from shiftgauge.plans.weak_days import apply_cutoffs, weak_day_cutoffs
 
-TRAINING_WEEKS = 4
-
-# An agent's weak share is measured over this many weeks back; None stands for all of them.
-_LOOKBACKS = {"last_week": 1, "last_month": 4, "ever": None}
+# An agent's weak share is measured over this many weeks back.
+_LOOKBACKS = {"last_week": 1, "last_month": 4, "ever": -Window.unboundedPreceding}
 
 # Each share starts from this many days at the overall rate, so a newcomer's first day cannot
 # swing it to an extreme.
@@ -64,17 +62,19 @@ def next_week_outlook(facts: DataFrame) -> DataFrame:
 
 def _examples(weeks: DataFrame) -> DataFrame:
     """Per agent and `target_week`, their days and weak days in it and in each span before it."""
-    gap = F.col("weeks_back") - F.col("target_week")
-    spans = {name: gap > 0 if n is None else gap.between(1, n) for name, n in _LOOKBACKS.items()}
-    counts = [
-        F.sum(F.when(within, F.col(source)).otherwise(0)).alias(f"{span}_{measure}")
-        for span, within in {**spans, "target": gap == 0}.items()
-        for measure, source in (("days", "days"), ("weak", "weak_days"))
-    ]
+    last_week = weeks.select("agent_id", F.lit(0).alias("weeks_back"))
+    oldest_first = Window.partitionBy("agent_id").orderBy(-F.col("target_week"))
+    earlier = {
+        f"{span}_{measure}": F.sum(f"target_{measure}").over(oldest_first.rangeBetween(-length, -1))
+        for span, length in _LOOKBACKS.items()
+        for measure in ("days", "weak")
+    }
     return (
-        weeks.withColumn("target_week", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
-        .groupBy("agent_id", "target_week")
-        .agg(*counts)
+        weeks.unionByName(last_week, allowMissingColumns=True)
+        .groupBy("agent_id", F.col("weeks_back").alias("target_week"))
+        .agg(F.sum("days").alias("target_days"), F.sum("weak_days").alias("target_weak"))
+        .withColumns(earlier)
+        .fillna(0)
         .where(F.col("ever_days") > 0)
         .withColumn("actual_share", F.try_divide("target_weak", "target_days"))
     )

@@ -13,7 +13,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.names import lookup
 from shiftgauge.operators.percentiles import distribution, interpolated_percentile
 
 # A constant column, whose count of values is the number of rows.
@@ -22,18 +21,11 @@ _EVERY_ROW = "every_row"
 
 @dataclass(frozen=True)
 class Scale:
-    """A column's median, and its mean and deviation once nulls are filled with that median.
-
-    `quantiles` are the upper ends of equally large parts of its non-null values, if asked for.
-    """
+    """A column's median, and its mean and deviation once nulls are filled with that median."""
 
     median: float
     mean: float
     deviation: float
-    quantiles: tuple[float, ...] = ()
-
-    def z_score(self, value: float) -> float:
-        return (value - self.mean) / self.deviation if self.deviation else 0.0
 
     def z_score_sql(self, column: str) -> str:
         """The SQL that fills and standardizes the column. A constant column gives 0."""
@@ -43,27 +35,20 @@ class Scale:
         return f"({filled} - ({self.mean!r}D)) / {self.deviation!r}D"
 
 
-def fit_scales(
-    rows: DataFrame, columns: Sequence[str], parts: Mapping[str, int] | None = None
-) -> dict[str, Scale]:
+def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The scales of integer or two-decimal columns over all rows, from one scan.
 
-    `parts` says into how many quantiles to cut each column. A column that is null everywhere has
-    no scale.
+    A column that is null everywhere has no scale.
     """
-    part_count = lookup(F.col("column"), parts) if parts else F.lit(0)
-    ends_a_part = F.expr("(before + weight) * parts DIV total > before * parts DIV total")
     value, weight = F.col("value").cast("decimal(12,2)"), F.col("weight")
     summaries = (
         distribution(rows.withColumn(_EVERY_ROW, F.lit(0)), [], [*columns, _EVERY_ROW])
-        .withColumn("parts", part_count)
         .groupBy("column")
         .agg(
             interpolated_percentile(Decimal("0.5")).alias("median"),
             F.sum(weight).alias("value_count"),
             F.sum(value * weight).alias("value_sum"),
             F.sum(value * value * weight).alias("square_sum"),
-            F.collect_list(F.when(ends_a_part, value)).alias("quantiles"),
         )
     )
     found = {summary["column"]: summary for summary in summaries.collect()}
@@ -76,8 +61,7 @@ def _scale(summary: Row, row_count: int) -> Scale:
     gaps = row_count - summary.value_count
     mean = (Fraction(summary.value_sum) + gaps * median) / row_count
     variance = (Fraction(summary.square_sum) + gaps * median**2) / row_count - mean**2
-    quantiles = tuple(sorted(map(float, summary.quantiles)))
-    return Scale(float(median), float(mean), math.sqrt(variance), quantiles)
+    return Scale(float(median), float(mean), math.sqrt(variance))
 
 
 def z_score_columns(scales: Mapping[str, Scale], columns: Sequence[str]) -> list[str]:
