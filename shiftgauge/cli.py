@@ -19,11 +19,12 @@ from shiftgauge.jobs import (
     facts,
     loads,
     nightly,
+    quarantine,
     scoring,
     team_days,
 )
 from shiftgauge.kpis import FOLDERS
-from shiftgauge.plans.conform import BY_TIME
+from shiftgauge.plans.conform import BY_ROW_ID, BY_TIME
 from shiftgauge.plans.integrity import require_sound
 from shiftgauge.queries.catalog import all_queries
 from shiftgauge.session import build_session
@@ -32,7 +33,15 @@ from shiftgauge.sources.landing import read_landing_files, stream_landing_files
 from shiftgauge.sources.topic import read_topic
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.streaming import alerts, ingest, monitors
-from shiftgauge.tables import CHANNELS, EVENTS, FACTS, INTAKE, SERVICE_LINES, TEAM_DAYS
+from shiftgauge.tables import (
+    CHANNELS,
+    EVENTS,
+    FACTS,
+    INTAKE,
+    LOADED_TABLES,
+    SERVICE_LINES,
+    TEAM_DAYS,
+)
 
 # A JDBC URL usually holds a password, so it is not taken as an argument.
 JDBC_URL_VARIABLE = "SHIFTGAUGE_JDBC_URL"
@@ -58,7 +67,13 @@ _OPTIONS = {
     "--days": {"type": int, "default": loads.BACKFILL_DAYS, "help": "number of days"},
     "--run-date": {**_DAY, "help": "date to put on the scores; today by default"},
     "--folders": {"nargs": "+", "choices": FOLDERS, "default": FOLDERS, "help": "channel folders"},
-    "--by-time": {"action": "store_true", "help": "never overwrite a newer event with a file"},
+    "--by-time": {
+        "dest": "precedence",
+        "action": "store_const",
+        "const": BY_TIME,
+        "default": (),
+        "help": "never overwrite a newer event with a file",
+    },
     "--database": {"help": "also list the tables under this name in Spark's catalog"},
     "--table": {"default": TEAM_DAYS.name, "help": "name of the database table"},
     "--rescore": {"action": "store_true", "help": "recompute the models instead of reading them"},
@@ -100,8 +115,8 @@ def audit(warehouse: Warehouse, args: Namespace) -> None:
 @_command("--source", "--start", "--days")
 def seed(warehouse: Warehouse, args: Namespace) -> None:
     """Fill the empty dimensions from service lines and the agent intake."""
-    lines, intake = _source(warehouse, args).read_all(SERVICE_LINES, INTAKE)
-    dimensions.seed_dimensions(warehouse, lines, intake, args.start, args.days)
+    lines, hires = _source(warehouse, args).read_all(SERVICE_LINES, INTAKE)
+    dimensions.seed_dimensions(warehouse, lines, hires, args.start, args.days)
 
 
 @_command("--source", "--output")
@@ -119,14 +134,30 @@ def extend_calendar(warehouse: Warehouse, args: Namespace) -> DataFrame:
 @_command("--landing", "--date", "--folders", "--by-time")
 def load(warehouse: Warehouse, args: Namespace) -> None:
     """Load one day's files and merge that day's team totals."""
-    precedence = BY_TIME if args.by_time else ()
-    loads.load_day(warehouse, args.landing, args.date, args.folders, precedence)
+    loads.load_day(warehouse, args.landing, args.date, args.folders, args.precedence)
+    compact(warehouse, args)
 
 
-@_command("--landing", "--output")
+@_command("--landing", "--by-time", "--output")
 def catch_up(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load every date that has no successful daily load."""
-    return loads.catch_up(warehouse, partial(read_landing_files, warehouse.spark, args.landing))
+    read_days = partial(read_landing_files, warehouse.spark, args.landing)
+    report = loads.catch_up(warehouse, read_days, args.precedence)
+    compact(warehouse, args)
+    return report
+
+
+@_command("--by-time", "--output")
+def replay(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Load the quarantined rows that have become valid."""
+    return quarantine.replay_quarantine(warehouse, args.precedence or BY_ROW_ID)
+
+
+@_command()
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Fold the revised facts, team totals and quarantined rows into their tables."""
+    for table in LOADED_TABLES:
+        warehouse.compact(table)
 
 
 @_command("--landing", "--start", "--days")
@@ -149,6 +180,20 @@ def stage(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return facts.stage_sound_files(warehouse, landed)
 
 
+@_command("--landing", "--dates")
+def intake(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage every valid record and quarantine each other one."""
+    facts.stage_valid_records(
+        warehouse, read_landing_files(warehouse.spark, args.landing, args.dates)
+    )
+
+
+@_command("--output")
+def repair(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Find and repair the team totals that no longer match the facts."""
+    return team_days.repair_team_days(warehouse)
+
+
 @_command("--dates")
 def rollup(warehouse: Warehouse, args: Namespace) -> None:
     """Recompute and merge the team totals of some dates."""
@@ -173,11 +218,11 @@ def forecast(warehouse: Warehouse, args: Namespace) -> None:
     scoring.refresh_forecasts(warehouse)
 
 
-@_command("--landing", "--date")
+@_command("--landing", "--date", "--by-time")
 def night(warehouse: Warehouse, args: Namespace) -> None:
     """Load a day's files, rebuild the team totals and refresh all three models."""
     landed = read_landing_files(warehouse.spark, args.landing, [args.date])
-    nightly.run_night(warehouse, landed, args.date)
+    nightly.run_night(warehouse, landed, args.date, args.precedence)
 
 
 @_command("--landing")
@@ -193,6 +238,13 @@ def publish_database(warehouse: Warehouse, args: Namespace) -> None:
     exports.publish_team_days(warehouse.read(TEAM_DAYS), database, args.table)
 
 
+@_command()
+def publish_models(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the three model tables in the database that SHIFTGAUGE_JDBC_URL names."""
+    database = Database(warehouse.spark, os.environ[JDBC_URL_VARIABLE])
+    exports.publish_model_tables(warehouse, database)
+
+
 @_command("--rescore", "--output")
 def publish_dashboards(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Publish a new edition of the ten dashboard pages."""

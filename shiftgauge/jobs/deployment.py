@@ -39,10 +39,11 @@ def _check_load(warehouse: Warehouse, table: Table, loads: Mapping[Table, DataFr
 
 
 def register_tables(warehouse: Warehouse, database: str) -> None:
-    """Lists the star schema in Spark's catalog. Run it again to pick up new date partitions."""
+    """Compacts the star schema and lists it in Spark's catalog. Repeat it to show later loads."""
     spark = warehouse.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for table in STAR_SCHEMA:
+        warehouse.compact(table)
         name = f"{database}.{table.name}"
         layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         spark.sql(

@@ -1,28 +1,28 @@
-"""The ways into the fact table: upsert, insert-only, and whole files or nothing."""
+"""The ways into the fact table: upsert, insert-only, replacement, and staging."""
 
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftgauge.functions.dates import utc_now
 from shiftgauge.functions.names import path_date
 from shiftgauge.jobs.run_log import append_entries
 from shiftgauge.operators.execution import (
     broadcast_if_small,
-    cached,
     checkpointed,
-    greatest_value,
+    checkpointed_with_totals,
     literal_frame,
-    value_counts,
 )
-from shiftgauge.operators.merge import INSERTED, merge
-from shiftgauge.operators.ordering import assign_fresh_ids, fresh_id_range, number_rows
+from shiftgauge.operators.merge import INSERTED, best_versions, with_keys_of
+from shiftgauge.operators.ordering import assign_fresh_ids, ids_needed, number_rows, unused_ids
 from shiftgauge.plans.conform import (
+    BAD_HEADER,
     BY_ROW_ID,
     conform_landing,
+    fact_versions,
     is_valid,
     refused_rows,
     winning_rows,
@@ -41,9 +41,36 @@ from shiftgauge.tables import (
 )
 
 
+class HeaderError(ValueError):
+    """A landing file's header lacks an id column, so none of its rows can be placed."""
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Conformed rows or events, computed once, with the counts that were taken on the way."""
+
+    rows: DataFrame
+    valid_count: int
+    refused_count: int
+    headless_count: int
+    date_ids: Sequence[int]
+
+    @classmethod
+    def of(cls, conformed: DataFrame) -> "Batch":
+        rows, totals = checkpointed_with_totals(
+            conformed,
+            valid_count=F.count_if(is_valid()),
+            refused_count=F.count("reason"),
+            headless_count=F.count_if(F.col("reason") == BAD_HEADER),
+            # A valid row's date is in the calendar, which bounds this list.
+            date_ids=F.sort_array(F.collect_set(F.when(is_valid(), F.col("date_id")))),
+        )
+        return cls(rows, **totals)
+
+
 @dataclass(frozen=True)
 class Upsert:
-    """The versions that an upsert was given, the dates it rewrote and the ids it could assign."""
+    """The agent-days that an upsert was given, their dates, and the ids that it could assign."""
 
     row_count: int
     date_ids: Sequence[int]
@@ -53,62 +80,83 @@ class Upsert:
 def reserve_metric_ids(warehouse: Warehouse, row_count: int) -> range:
     """Sets ids aside before they are used, so an interrupted load can never hand one out twice.
 
-    A one-row table remembers the last id, which spares each load a scan of all facts. Whenever
-    that row is lost, the facts are scanned instead.
+    A one-row table remembers the last id and how far the ids after it are free, which spares each
+    load a scan of all facts. They are scanned only if that row is lost or its ids are used up.
     """
-    last_id = greatest_value(warehouse.read_or_empty(LAST_METRIC_ID), "metric_id")
-    if last_id is None:
-        last_id = greatest_value(warehouse.read_or_empty(FACTS), "metric_id") or 0
-    ids = fresh_id_range(last_id, row_count)
-    mark = literal_frame(warehouse.spark, [{"metric_id": ids[-1]}], LAST_METRIC_ID.schema())
-    warehouse.replace(LAST_METRIC_ID, mark)
-    return ids
+    needed = ids_needed(row_count)
+    notes = warehouse.read_or_empty(LAST_METRIC_ID).dropna().collect()
+    first, free_until = (notes[0].metric_id + 1, notes[0].free_until) if notes else (0, 0)
+    if first + needed - 1 > free_until:
+        first, free_until = unused_ids(warehouse.read_or_empty(FACTS), "metric_id", needed)
+    note = {"metric_id": first + needed - 1, "free_until": free_until}
+    noted = literal_frame(warehouse.spark, [note], LAST_METRIC_ID.schema())
+    warehouse.replace(LAST_METRIC_ID, noted)
+    return range(first, first + needed)
 
 
-def upsert_facts(
-    warehouse: Warehouse, versions: DataFrame, precedence: Sequence[str] = ()
-) -> Upsert:
-    """Replaces or adds one version per agent-day, rewriting only the dates that have one.
+def upsert_facts(warehouse: Warehouse, batch: Batch, precedence: Sequence[str] = ()) -> Upsert:
+    """Replaces or adds the batch's latest valid version of each agent-day, and writes only those.
 
     A replaced fact keeps its `metric_id`. With `precedence`, only a newer version replaces a fact,
     so that repeats and the order of arrival do not matter.
     """
-    with cached(versions):
-        counts = value_counts(versions, "date_id")
-        if not counts:
-            return Upsert(0, [], range(0))
-        row_count = sum(counts.values())
-        with warehouse.turn_at(FACTS):
-            ids = reserve_metric_ids(warehouse, row_count)
-            with_ids = partial(assign_fresh_ids, key=AGENT_DAY, name="metric_id", ids=ids)
-            stored = warehouse.read_partitions(FACTS, counts)
-            merged = merge(stored, versions, AGENT_DAY, precedence, with_ids)
-            warehouse.replace_partitions(FACTS, merged)
-    return Upsert(row_count, sorted(counts), ids)
-
-
-def quarantine_rows(warehouse: Warehouse, conformed: DataFrame, load_id: str) -> None:
-    """Stores a load's invalid rows under its id, in place of those of an earlier attempt."""
-    warehouse.replace_partition(REJECTED_ROWS, load_id, refused_rows(conformed))
+    if not batch.valid_count:
+        return Upsert(0, [], range(0))
+    versions, ids = fact_versions(batch.rows), range(0)
+    ties = [name for name in (*BY_ROW_ID, LINE_ORDER) if name in versions.columns]
+    with warehouse.turn_at(FACTS):
+        stored = warehouse.read_partitions(FACTS, batch.date_ids)
+        rivals = with_keys_of(stored, versions, AGENT_DAY, batch.valid_count)
+        best, counts = checkpointed_with_totals(
+            best_versions(rivals, versions, AGENT_DAY, precedence, ties, inherited=["metric_id"]),
+            given=F.count("*"),
+            newer=F.count_if("is_newer"),
+            new=F.count_if(F.col("metric_id").isNull()),
+        )
+        changes = best.where("is_newer AND metric_id IS NOT NULL")
+        if counts["new"]:
+            ids = reserve_metric_ids(warehouse, counts["new"])
+            added = assign_fresh_ids(best.where("metric_id IS NULL"), AGENT_DAY, "metric_id", ids)
+            changes = changes.unionByName(added)
+        warehouse.revise(FACTS, changes, counts["newer"])
+    return Upsert(counts["given"], batch.date_ids, ids)
+
+
+def admit_landed_rows(
+    warehouse: Warehouse, landed: DataFrame, load_id: str, unattended_job: str | None = None
+) -> Batch:
+    """Checks landed rows and quarantines the invalid ones, each once however often it is loaded.
+
+    A file with a bad header raises `HeaderError`. For an `unattended_job`, which must carry on with
+    the other files, it is logged as a failure under that name instead.
+    """
+    started = time.time()
+    batch = Batch.of(conform_landing(landed, warehouse.parents(FACTS)))
+    refused = refused_rows(batch.rows).withColumn("load_id", F.lit(load_id))
+    warehouse.revise(REJECTED_ROWS, refused, batch.refused_count)
+    if batch.headless_count:
+        files = refused.where(F.col("reason") == BAD_HEADER).select("file_path").distinct()
+        message = F.format_string("The header of %s lacks an id column.", "file_path")
+        if unattended_job is None:
+            raise HeaderError(files.agg(F.min(message)).first()[0])
+        _log_failed_files(warehouse, unattended_job, files, message, started)
+    return batch
 
 
 def upsert_landed_rows(
     warehouse: Warehouse, landed: DataFrame, load_id: str, precedence: Sequence[str] = ()
 ) -> Upsert:
     """Quarantines the invalid rows and upserts the latest valid row of each agent-day."""
-    with cached(conform_landing(landed, warehouse.parents(FACTS))) as conformed:
-        quarantine_rows(warehouse, conformed, load_id)
-        return upsert_facts(warehouse, winning_rows(conformed, precedence or BY_ROW_ID), precedence)
+    return upsert_facts(warehouse, admit_landed_rows(warehouse, landed, load_id), precedence)
 
 
 def replace_facts(warehouse: Warehouse, landed: DataFrame, load_id: str) -> None:
     """Quarantines the invalid rows and makes the latest valid ones the whole fact table."""
-    conformed = conform_landing(landed, warehouse.parents(FACTS))
-    with cached(conformed), warehouse.turn_at(FACTS):
-        quarantine_rows(warehouse, conformed, load_id)
-        ids = reserve_metric_ids(warehouse, conformed.count())
-        facts = assign_fresh_ids(winning_rows(conformed), AGENT_DAY, "metric_id", ids)
-        warehouse.replace(FACTS, facts)
+    batch = admit_landed_rows(warehouse, landed, load_id)
+    with warehouse.turn_at(FACTS):
+        ids = reserve_metric_ids(warehouse, batch.valid_count)
+        facts = assign_fresh_ids(winning_rows(batch.rows), AGENT_DAY, "metric_id", ids)
+        warehouse.replace(FACTS, facts, batch.valid_count)
 
 
 def insert_new_facts(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
@@ -118,36 +166,48 @@ def insert_new_facts(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """
     if LINE_ORDER in landed.columns:
         landed = landed.withColumn("row_id", F.coalesce("row_id", LINE_ORDER))
-    conformed = conform_landing(landed, warehouse.parents(FACTS)).drop("cells")
-    with cached(conformed), warehouse.turn_at(FACTS):
-        counts = value_counts(conformed.where(is_valid()), "date_id")
-        ids = reserve_metric_ids(warehouse, sum(counts.values()))
-        filed = conformed.where(F.col("file_date").isNotNull())
-        stored = warehouse.read_partitions(FACTS, counts)
+    batch = Batch.of(conform_landing(landed, warehouse.parents(FACTS)).drop("cells"))
+    with warehouse.turn_at(FACTS):
+        ids = reserve_metric_ids(warehouse, batch.valid_count)
+        filed = batch.rows.where(F.col("file_date").isNotNull())
+        stored = warehouse.read_partitions(FACTS, batch.date_ids)
         outcomes = checkpointed(insert_outcomes(filed, stored, ids))
         warehouse.append(FACTS, outcomes.where(F.col("outcome") == INSERTED))
     return outcomes.select("row_id", *AGENT_DAY, "outcome", "metric_id")
 
 
+def stage_valid_records(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Makes the valid records, repeats included, the staging table and quarantines all others."""
+    batch = admit_landed_rows(warehouse, landed, "intake", unattended_job="landing_intake")
+    warehouse.replace(STAGED_FACTS, batch.rows.where(is_valid()))
+
+
 def stage_sound_files(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Stages the typed rows of flawless files and logs a failure for each other file.
 
     Returns the verdict on every properly named file.
     """
     started = time.time()
-    with cached(conform_landing(landed, warehouse.parents(FACTS)).drop("cells")) as conformed:
-        verdicts = checkpointed(file_verdicts(conformed))
-        accepted = broadcast_if_small(verdicts.where("accepted").select("file_path"))
-        warehouse.replace(STAGED_FACTS, conformed.join(accepted, "file_path", "left_semi"))
-    refused = number_rows(verdicts.where("NOT accepted"), ["file_path"], "entry_no")
-    message = "%s refused: %d invalid rows, %d repeated agent-days"
-    failures = refused.withColumns(
+    conformed = checkpointed(conform_landing(landed, warehouse.parents(FACTS)).drop("cells"))
+    verdicts = checkpointed(file_verdicts(conformed))
+    accepted = broadcast_if_small(verdicts.where("accepted").select("file_path"))
+    warehouse.replace(STAGED_FACTS, conformed.join(accepted, "file_path", "left_semi"))
+    template = "%s refused: %d invalid rows, %d repeated agent-days"
+    message = F.format_string(template, "file_path", "invalid_rows", "repeated_keys")
+    refused = verdicts.where("NOT accepted")
+    _log_failed_files(warehouse, "landing_file_gate", refused, message, started)
+    return verdicts
+
+
+def _log_failed_files(
+    warehouse: Warehouse, job_name: str, files: DataFrame, message: Column, started: float
+) -> None:
+    failures = number_rows(files, ["file_path"], "entry_no").withColumns(
         {
-            "run_date": path_date(F.col("file_path")),
+            "run_date": F.coalesce(path_date(F.col("file_path")), F.lit(utc_now().date())),
             "status": F.lit(FAILED),
             "rows_loaded": F.lit(0),
-            "error_message": F.format_string(message, "file_path", "invalid_rows", "repeated_keys"),
+            "error_message": message,
         }
     )
-    append_entries(warehouse, "landing_file_gate", failures, started)
-    return verdicts
+    append_entries(warehouse, job_name, failures, started)

@@ -1,6 +1,5 @@
 """The scheduled loads: one day, every day missed, or a whole range from scratch."""
 
-import zlib
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 
@@ -8,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import date_id_of, full_date
-from shiftgauge.functions.names import path_date
-from shiftgauge.jobs.facts import replace_facts, upsert_landed_rows
+from shiftgauge.jobs.facts import Batch, admit_landed_rows, replace_facts, upsert_facts
 from shiftgauge.jobs.run_log import logged_run
-from shiftgauge.jobs.team_days import merge_team_days, rebuild_team_days
+from shiftgauge.jobs.team_days import merge_team_days, rebuild_team_days, refresh_team_days
 from shiftgauge.kpis import FOLDERS, ITEMS
 from shiftgauge.operators.execution import checkpointed, distinct_values
 from shiftgauge.operators.merge import KEPT
@@ -19,7 +17,7 @@ from shiftgauge.operators.reshape import union_all
 from shiftgauge.plans.runs import SKIPPED, SUCCESS, pending_dates
 from shiftgauge.sources.landing import read_landing_files
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.tables import DATES, REJECTED_ROWS, RUN_LOG, TEAM_DAYS
+from shiftgauge.tables import DATES, RUN_LOG, TEAM_DAYS
 
 DAILY_LOAD = "daily_load"
 BACKFILL_DAYS = 90
@@ -37,45 +35,41 @@ def load_day(
     A day without rows is logged as skipped and changes nothing. A row counts under its own date
     even in another day's file; that date's totals follow with its next rollup. Where a stream feeds
     the same facts, pass `BY_TIME` as `precedence` so that a file does not overwrite a newer event.
+    The totals of all touched dates are then refreshed at once, as the stream does it.
     """
     with logged_run(warehouse, DAILY_LOAD, [day]) as run:
         landed = read_landing_files(warehouse.spark, landing_root, [day], folders)
-        if landed.isEmpty():
+        batch = admit_landed_rows(warehouse, landed, f"{DAILY_LOAD}-{day}")
+        if batch.valid_count + batch.refused_count == 0:
             run.skipped.add(day)
         else:
-            load_id = "-".join([DAILY_LOAD, str(day), *sorted(folders)])
-            upsert_landed_rows(warehouse, landed, load_id, precedence)
-            run.rows_loaded = merge_team_days(warehouse, [day])
+            run.rows_loaded = _load_and_roll_up(warehouse, batch, [day], precedence)
 
 
-def catch_up(warehouse: Warehouse, read_days: Callable[[Sequence[date]], DataFrame]) -> DataFrame:
+def catch_up(
+    warehouse: Warehouse,
+    read_days: Callable[[Sequence[date]], DataFrame],
+    precedence: Sequence[str] = (),
+) -> DataFrame:
     """Loads every calendar date whose latest daily load did not succeed, and reports on each.
 
-    `read_days` gives the landed rows of some file dates. All pending dates go through one upsert
-    and one merge. They are logged only afterwards, so a run that is stopped finds the same dates
-    pending and repeats the same writes.
+    `read_days` gives the landed rows of some file dates, and `precedence` is as for `load_day`. All
+    pending dates go through one upsert and one merge. They are logged only afterwards, so a run
+    that is stopped finds them still pending and repeats the same writes.
     """
     pending = pending_dates(warehouse.read_or_empty(RUN_LOG), warehouse.read(DATES), DAILY_LOAD)
     days = distinct_values(pending, "run_date")
-    load_id = f"catch_up-{zlib.crc32(repr(days).encode()):08x}"
     with logged_run(warehouse, DAILY_LOAD, days) as run:
-        landed = read_days(days)
-        landed_counts = checkpointed(_rows_per_file_date(landed, "landed_rows"))
+        batch = admit_landed_rows(warehouse, read_days(days), "catch_up")
+        landed_counts = batch.rows.groupBy(F.col("file_date").alias("run_date")).agg(
+            F.count("*").alias("landed_rows"), F.count("reason").alias("rejected_rows")
+        )
         loaded_days = distinct_values(landed_counts, "run_date")
         run.skipped = set(days).difference(loaded_days)
         if loaded_days:
-            upsert_landed_rows(warehouse, landed, load_id)
-            run.rows_loaded = merge_team_days(warehouse, loaded_days)
-
-    rejected = warehouse.read_partitions(REJECTED_ROWS, [load_id])
-    counts = union_all(
-        [
-            pending,
-            landed_counts,
-            _rows_per_file_date(rejected, "rejected_rows"),
-            _merged_totals(warehouse, loaded_days),
-        ]
-    )
+            run.rows_loaded = _load_and_roll_up(warehouse, batch, loaded_days, precedence)
+
+    counts = union_all([pending, landed_counts, _merged_totals(warehouse, loaded_days)])
     return counts.groupBy("run_date").agg(
         F.when(F.sum("landed_rows") > 0, SUCCESS).otherwise(SKIPPED).alias("status"),
         *[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]],
@@ -96,15 +90,19 @@ def backfill(
         run.rows_loaded = rebuild_team_days(warehouse)
 
 
-def _rows_per_file_date(rows: DataFrame, name: str) -> DataFrame:
-    file_date = path_date(F.col("file_path")).alias("run_date")
-    return rows.groupBy(file_date).agg(F.count("*").alias(name))
+def _load_and_roll_up(
+    warehouse: Warehouse, batch: Batch, days: Collection[date], precedence: Sequence[str]
+) -> dict[date, int]:
+    upsert_facts(warehouse, batch, precedence)
+    if precedence:
+        refresh_team_days(warehouse, batch.date_ids)
+    return merge_team_days(warehouse, days)
 
 
 def _merged_totals(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
-    return (
+    return checkpointed(
         warehouse.read_partitions(TEAM_DAYS, [date_id_of(day) for day in days])
-        .where(F.col("merge_action") != KEPT)
+        .where(~F.col("merge_action").eqNullSafe(KEPT))
         .groupBy(full_date().alias("run_date"))
         .agg(F.count("*").alias("rows_loaded"), F.sum(ITEMS.team_name).alias("total_items"))
     )

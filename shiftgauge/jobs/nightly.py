@@ -1,6 +1,6 @@
 """The whole night in order: load, roll up, then the three models."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,7 @@ from shiftgauge.jobs.run_log import logged_run
 from shiftgauge.jobs.scoring import refresh_agent_risk, refresh_anomalies, refresh_forecasts
 from shiftgauge.jobs.team_days import rebuild_team_days
 from shiftgauge.operators.execution import distinct_values, run_together
-from shiftgauge.operators.reshape import union_all
+from shiftgauge.operators.reshape import sums_by, union_all
 from shiftgauge.plans.runs import completed_job_days
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import (
@@ -21,21 +21,31 @@ from shiftgauge.tables import (
     ANOMALIES,
     FACTS,
     PREDICTIONS,
+    REJECTED_ROWS,
     RUN_LOG,
     TEAM_DAYS,
     TEAMS,
 )
 
 
-def run_night(warehouse: Warehouse, landed: DataFrame, run_date: date) -> None:
+def run_night(
+    warehouse: Warehouse, landed: DataFrame, run_date: date, precedence: Sequence[str] = ()
+) -> None:
     """Runs the stages that the log does not yet show as done for `run_date`.
 
-    A failed load or rollup stops the night. The models do not depend on each other, so they run
-    side by side, and one that fails does not stop the other two.
+    The load ends by folding in the day's revisions. Beside a stream, pass `BY_TIME` as `precedence`
+    so that no file row overwrites a newer event. A failed load or rollup stops the night. The
+    models are independent, so they run side by side, and one that fails stops no other.
     """
-    load_id = f"nightly-{run_date}"
+
+    def load() -> int:
+        upsert = upsert_landed_rows(warehouse, landed, f"nightly-{run_date}", precedence)
+        warehouse.compact(FACTS)
+        warehouse.compact(REJECTED_ROWS)
+        return upsert.row_count
+
     preparation = {
-        "nightly_load": lambda: upsert_landed_rows(warehouse, landed, load_id).row_count,
+        "nightly_load": load,
         "nightly_rollup": lambda: sum(rebuild_team_days(warehouse).values()),
     }
     models = {
@@ -75,8 +85,4 @@ def team_coverage(warehouse: Warehouse) -> DataFrame:
     counts = [
         table.groupBy("team_id").agg(count.alias(name)) for name, (table, count) in measures.items()
     ]
-    return (
-        union_all([warehouse.read(TEAMS).select("team_id"), *counts])
-        .groupBy("team_id")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
-    )
+    return sums_by(union_all([warehouse.read(TEAMS).select("team_id"), *counts]), "team_id")

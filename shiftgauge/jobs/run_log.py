@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.operators.execution import greatest_value, literal_frame
+from shiftgauge.operators.execution import literal_frame
 from shiftgauge.plans.runs import FAILED, SKIPPED, SUCCESS
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import RUN_LOG
@@ -29,15 +29,19 @@ def append_entries(warehouse: Warehouse, job_name: str, entries: DataFrame, star
     """Appends a run's entries as one file, so they appear together or not at all.
 
     Each has an `entry_no` from 1, `run_date`, `status`, `rows_loaded` and `error_message`.
-    `started` is a `time.time()` value. A row count too large for its 32-bit column is logged as
-    null rather than failing a run that has done its work.
+    `started` is a `time.time()` value. A message is cut to fit its column, and a row count too
+    large for its 32-bit column goes into the message instead.
     """
+    count = F.col("rows_loaded").try_cast("int")
+    overflow = F.when(count.isNull(), F.concat(F.col("rows_loaded"), F.lit(" rows were loaded.")))
+    message = F.coalesce("error_message", overflow)
     with warehouse.turn_at(RUN_LOG):
-        last_id = greatest_value(warehouse.read_or_empty(RUN_LOG), "log_id") or 0
         columns = {
-            "log_id": F.col("entry_no") + last_id,
+            # A write takes far more nanoseconds than it has entries, so these never overlap.
+            "log_id": F.col("entry_no") + time.time_ns(),
             "job_name": F.lit(job_name),
-            "rows_loaded": F.col("rows_loaded").try_cast("int"),
+            "rows_loaded": count,
+            "error_message": message.substr(1, RUN_LOG.max_lengths["error_message"]),
             "duration_secs": F.lit(int(time.time()) - int(started)),
         }
         warehouse.append(RUN_LOG, entries.withColumns(columns).coalesce(1))

@@ -5,13 +5,16 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftgauge.functions.dates import date_id_of, day_of
+from shiftgauge.functions.dates import date_id_of, day_of, utc_now
+from shiftgauge.functions.logic import all_labels
 from shiftgauge.jobs.run_log import logged_run
-from shiftgauge.operators.execution import cached, value_counts
-from shiftgauge.operators.merge import merge
+from shiftgauge.kpis import ITEMS, KPIS
+from shiftgauge.operators.execution import checkpointed_with_totals, value_counts
+from shiftgauge.operators.merge import merge, side_by_side
 from shiftgauge.plans.rollups import roll_up_with_lineage
-from shiftgauge.sources.warehouse import Warehouse
+from shiftgauge.sources.warehouse import IS_WITHDRAWN, Warehouse
 from shiftgauge.tables import FACTS, TEAM_DAY, TEAM_DAYS
 
 
@@ -22,9 +25,9 @@ def merge_team_days(warehouse: Warehouse, days: Collection[date]) -> dict[date,
     """
     date_ids = [date_id_of(day) for day in days]
     with _fresh_totals(warehouse, date_ids) as totals:
-        merged_rows = _rows_per_day(totals)
+        totals, merged_rows = _with_rows_per_day(totals)
         merged = merge(warehouse.read_partitions(TEAM_DAYS, date_ids), totals, TEAM_DAY)
-        warehouse.replace_partitions(TEAM_DAYS, merged, sum(merged_rows.values()))
+        warehouse.revise(TEAM_DAYS, merged, sum(merged_rows.values()))
     return merged_rows
 
 
@@ -38,30 +41,64 @@ def run_team_rollup(warehouse: Warehouse, days: date | Sequence[date]) -> None:
 def refresh_team_days(warehouse: Warehouse, date_ids: Collection[int]) -> None:
     """Makes the dates' team-days mirror their facts, dropping those that have none left."""
     with _fresh_totals(warehouse, date_ids) as totals:
-        warehouse.replace_partitions(TEAM_DAYS, totals, totals.count())
+        warehouse.mirror(TEAM_DAYS, date_ids, totals)
 
 
 def rebuild_team_days(warehouse: Warehouse) -> dict[date, int]:
     """Replaces the whole team-day table from the facts. Returns the rows written per day."""
     with _fresh_totals(warehouse) as totals:
-        written_rows = _rows_per_day(totals)
+        totals, written_rows = _with_rows_per_day(totals)
         warehouse.replace(TEAM_DAYS, totals, sum(written_rows.values()))
     return written_rows
 
 
+def repair_team_days(warehouse: Warehouse) -> DataFrame:
+    """Makes the team-days of all dates match the facts again, and logs how many that took.
+
+    Daily loads roll up only their own date and never delete, so totals go `stale`, stay `missing`
+    or become an `orphan`. Returns each repaired one with that `problem`, the `changed_kpis` of a
+    stale one, and its items before and after.
+    """
+    stored, wanted, today = F.col("stored"), F.col("wanted"), utc_now().date()
+    names = [kpi.team_name for kpi in KPIS]
+    changed = all_labels({name: ~stored[name].eqNullSafe(wanted[name]) for name in names})
+    problem = F.when(stored.isNull(), "missing").when(wanted.isNull(), "orphan")
+    problem = problem.when(F.size(changed) > 0, "stale")
+    with logged_run(warehouse, "team_repair", [today]) as run, _fresh_totals(warehouse) as totals:
+        both = side_by_side(warehouse.read_or_empty(TEAM_DAYS, lineage=True), totals, TEAM_DAY)
+        wrong, found = checkpointed_with_totals(
+            both.withColumn("problem", problem).dropna(subset="problem"), rows=F.count("*")
+        )
+        repairs = wrong.select(*TEAM_DAY, "wanted.*", wanted.isNull().alias(IS_WITHDRAWN))
+        warehouse.revise(TEAM_DAYS, repairs, found["rows"])
+        run.rows_loaded[today] = found["rows"]
+    return wrong.select(
+        *TEAM_DAY,
+        "problem",
+        F.when(F.col("problem") == "stale", F.array_join(changed, ",")).alias("changed_kpis"),
+        stored[ITEMS.team_name].alias("stored_items"),
+        wanted[ITEMS.team_name].alias("repaired_items"),
+    )
+
+
 @contextmanager
 def _fresh_totals(
     warehouse: Warehouse, date_ids: Collection[int] | None = None
 ) -> Iterator[DataFrame]:
-    """The team-days of some dates, or of all. The facts stay as they are until the block ends."""
-    with warehouse.turn_at(FACTS):
+    """The team-days of some dates, or of all. No one else changes either table in the block."""
+    with warehouse.turn_at(FACTS), warehouse.turn_at(TEAM_DAYS):
         if date_ids is None:
-            facts = warehouse.read(FACTS, lineage=True)
+            yield roll_up_with_lineage(warehouse.read(FACTS, lineage=True))
         else:
-            facts = warehouse.read_partitions(FACTS, date_ids)
-        with cached(roll_up_with_lineage(facts)) as totals:
-            yield totals
-
-
-def _rows_per_day(team_days: DataFrame) -> dict[date, int]:
-    return {day_of(date_id): rows for date_id, rows in value_counts(team_days, "date_id").items()}
+            yield roll_up_with_lineage(warehouse.read_partitions(FACTS, date_ids))
+
+
+def _with_rows_per_day(team_days: DataFrame) -> tuple[DataFrame, dict[date, int]]:
+    """Computes the team-days once and counts them. A single date needs no second pass for that."""
+    team_days, seen = checkpointed_with_totals(
+        team_days, rows=F.count("*"), date_ids=F.collect_set("date_id")
+    )
+    counts = dict.fromkeys(seen["date_ids"], seen["rows"])
+    if len(counts) > 1:
+        counts = value_counts(team_days, "date_id")
+    return team_days, {day_of(date_id): rows for date_id, rows in counts.items()}

@@ -57,7 +57,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     shuffle join.
     """
     summary, totals = checkpointed_with_totals(rows, rows=F.count("*"))
-    return F.broadcast(summary) if totals["rows"] <= max_rows else summary
+    return broadcast_within(summary, totals["rows"], max_rows)
+
+
+def broadcast_within(
+    rows: DataFrame, row_count: int, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Marks narrow rows for broadcast if their known number is at most `max_rows`."""
+    return F.broadcast(rows) if row_count <= max_rows else rows
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Choosing between versions of a row, and merging a batch into a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftgauge.operators.execution import broadcast_within
+
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
@@ -19,34 +21,61 @@ def newest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> Da
     return chosen.select(*key, "newest.*").select(*rows.columns)
 
 
-def merge(
-    target: DataFrame,
-    source: DataFrame,
+def with_keys_of(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
+) -> DataFrame:
+    """The stored rows whose keys occur in the batch. For a small batch they are not shuffled."""
+    return stored.join(broadcast_within(batch.select(*key), batch_rows), list(key), "left_semi")
+
+
+def best_versions(
+    stored: DataFrame,
+    versions: DataFrame,
     key: Sequence[str],
-    precedence: Sequence[str] = (),
-    on_insert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    precedence: Sequence[str],
+    ties: Sequence[str] = (),
+    inherited: Sequence[str] = (),
 ) -> DataFrame:
-    """The target with the source's rows updated or inserted, and a `merge_action` on each row.
+    """The `newest` of the versions by `precedence` and then `ties`, set against the stored rows.
 
-    Both sides have at most one row per key, and nothing is deleted. A match takes all of the
-    source's columns, nulls included, and keeps those that only the target has. With `precedence`,
-    a match is updated only if the source row is the greater in those columns. `on_insert` can
-    complete the new rows, with ids for instance.
+    `is_newer` tells whether it should replace the stored row: if it is the greater in the
+    `precedence` columns, or there are none of those, or there is no such row. It takes the
+    `inherited` columns from the stored row. All stored rows must have a key of the versions.
+    """
+    order = dict.fromkeys([*precedence, *ties, *versions.drop(*key).columns])
+    rivals = stored.select(*key, *precedence, *inherited, F.lit(True).alias("is_stored"))
+    is_version = F.col("is_stored").isNull()
+    winner = F.max(F.struct(*precedence, "is_stored"))
+    return (
+        versions.unionByName(rivals, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.max(F.when(is_version, F.struct(*order))).alias("best"),
+            (winner["is_stored"].isNull() if precedence else F.lit(True)).alias("is_newer"),
+            *[F.max(name).alias(name) for name in inherited],
+        )
+        .select(*key, "best.*", *inherited, "is_newer")
+    )
 
-    Two joins stand in for one full outer join because that could never broadcast a small source.
+
+def merge(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The target with the source's rows updated or inserted, and a `merge_action` on each row.
+
+    Both sides have at most one row per key, and nothing is deleted. The result has the source's
+    columns, and a match takes all of them, nulls included.
     """
-    values = [name for name in source.columns if name not in key]
-    replaces = F.col("incoming").isNotNull()
-    if precedence:
-        replaces &= F.struct(*[f"incoming.{name}" for name in precedence]) > F.struct(*precedence)
-    chosen = {
-        name: F.expr(f"if(merge_action = '{UPDATED}', incoming.{name}, {name})") for name in values
-    }
-    revised = (
-        target.join(source.select(*key, F.struct(*values).alias("incoming")), list(key), "left")
-        .withColumn("merge_action", F.when(replaces, UPDATED).otherwise(KEPT))
-        .withColumns(chosen)
-        .drop("incoming")
+    stored, wanted = F.col("stored"), F.col("wanted")
+    action = F.when(wanted.isNull(), KEPT).when(stored.isNull(), INSERTED).otherwise(UPDATED)
+    return (
+        side_by_side(target, source, key)
+        .select(*key, F.coalesce(wanted, stored).alias("row"), action.alias("merge_action"))
+        .select(*key, "row.*", "merge_action")
+    )
+
+
+def side_by_side(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, both rows as the structs `stored` and `wanted`, which are null where absent."""
+    values = F.struct(*wanted.drop(*key).columns)
+    return stored.select(*key, values.alias("stored")).join(
+        wanted.select(*key, values.alias("wanted")), list(key), "full"
     )
-    added = on_insert(source.join(target.select(*key), list(key), "left_anti"))
-    return revised.unionByName(added.withColumn("merge_action", F.lit(INSERTED)))

@@ -11,6 +11,7 @@ from shiftgauge.operators.execution import checkpointed
 SLICE = "slice_no"
 
 _ID_LANES = 65_536
+_GREATEST_ID = 2**63 - 2
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -40,14 +41,31 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return marked.withColumn(name, F.col(name) + F.lit(shifts)[F.col(SLICE)]).drop(SLICE)
 
 
-def fresh_id_range(after: int, row_count: int) -> range:
-    """Ids above `after` with room for `assign_fresh_ids` to number that many rows."""
-    lane_capacity = 2 * row_count // _ID_LANES + 64
-    return range(after + 1, after + 1 + lane_capacity * _ID_LANES)
+def ids_needed(row_count: int) -> int:
+    """How many consecutive ids `assign_fresh_ids` needs to number that many rows."""
+    return (2 * row_count // _ID_LANES + 64) * _ID_LANES
+
+
+def unused_ids(rows: DataFrame, name: str, needed: int) -> tuple[int, int]:
+    """The first and last id of a long run that the column does not use.
+
+    That is everything above its greatest value, or if fewer than `needed` ids are left there, the
+    widest gap between its values in different 4,096ths of the 64-bit range.
+    """
+    spans = rows.groupBy(F.shiftright(name, 52)).agg(F.min(name), F.max(name)).dropna().collect()
+    lows, highs = sorted(span[1] for span in spans), sorted(span[2] for span in spans)
+    top = (highs[-1] + 1 if highs else 1, _GREATEST_ID)
+    if top[1] - top[0] >= needed:
+        return top
+    gaps = [(high + 1, low - 1) for high, low in zip([min(lows[0], 0), *highs], lows)]
+    first, last = max(gaps, key=lambda gap: gap[1] - gap[0])
+    if last - first < needed:
+        raise OverflowError(f"No {needed} consecutive values of {name} are free.")
+    return first, last
 
 
 def assign_fresh_ids(rows: DataFrame, key: Sequence[str], name: str, ids: range) -> DataFrame:
-    """Gives rows with distinct keys distinct ids from a `fresh_id_range`, leaving gaps.
+    """Gives rows with distinct keys distinct ids from a range of `ids_needed`, leaving gaps.
 
     The keys are hashed into lanes, and each lane counts in steps of the number of lanes. That
     needs no extra pass, cannot collide as hashed ids do, and gives the same ids on a retry.

@@ -17,3 +17,9 @@ def melt(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stacks frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def sums_by(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the sum of every other column, or 0 where it has no values."""
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(*sums)

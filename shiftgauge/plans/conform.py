@@ -4,6 +4,7 @@ Nothing is dropped on the way. A record that the warehouse would refuse gets a `
 that applies of these:
 
 - `bad_path` (files): not in `<folder>/<yyyy-MM-dd>.csv` of a known folder and a real date.
+- `bad_header`, `malformed` (files): the header lacks an id column, or the record is no proper CSV.
 - `bad_payload` (events): the payload is not a well-formed JSON object.
 - `missing_time` (events): no `event_ts`.
 - `missing_id`, `unknown_id`: one of the four ids is null, or is not in its dimension.
@@ -13,7 +14,7 @@ that applies of these:
 Whether a value is on its scale or applies to the channel is left to the audits.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from shiftgauge.kpis import KPI_NAMES, KPIS, REQUIRED_KPIS
 from shiftgauge.operators.constraints import look_up_parents
 from shiftgauge.operators.execution import spread
 from shiftgauge.operators.merge import newest
-from shiftgauge.tables import AGENT_DAY, FACT_IDS, LINE_ORDER
+from shiftgauge.tables import AGENT_DAY, AS_SENT, FACT_IDS, LINE_ORDER
 
 # Orders of precedence between versions of one agent-day. A fact from neither feed has nulls in
 # these columns and so is older than any version. At equal times an event beats a landed row.
@@ -34,20 +35,28 @@ BY_ROW_ID = ("row_id", "version_ts")
 BY_TIME = ("version_ts", "event_id", "row_id")
 BY_EVENT_TIME = ("event_ts", "event_id")
 
+BAD_HEADER = "bad_header"
+FILE_DEFECTS = (BAD_HEADER, "malformed")
+
 Parents = Mapping[str, DataFrame]
 
 
 def conform_landing(landed: DataFrame, parents: Parents) -> DataFrame:
     """Landed rows with typed KPIs, `folder`, `file_date` and `reason`.
 
-    A refused row also keeps its raw text in the struct `cells`.
+    Only a refused row keeps its raw text, in the struct `cells` and in any `sent_text`.
     """
-    path = F.col("file_path")
-    located = spread(landed).withColumns(
+    path, reasons, raw = F.col("file_path"), {"bad_path": F.col("file_date").isNull()}, ["cells"]
+    if "defect" in landed.columns:
+        reasons |= {defect: F.col("defect") == defect for defect in FILE_DEFECTS}
+        raw.append("sent_text")
+    else:
+        landed = spread(landed)
+    located = landed.withColumns(
         {"folder": path_folder(path), "file_date": path_date(path), "cells": F.struct(*KPI_NAMES)}
     )
-    checked = _type_and_check(located, parents, {"bad_path": F.col("file_date").isNull()})
-    return checked.withColumn("cells", F.when(~is_valid(), F.col("cells")))
+    checked = _type_and_check(located, parents, reasons)
+    return checked.withColumns({name: F.when(~is_valid(), F.col(name)) for name in raw})
 
 
 def conform_events(events: DataFrame, parents: Parents) -> DataFrame:
@@ -67,23 +76,37 @@ def is_valid() -> Column:
 
 
 def refused_rows(conformed: DataFrame) -> DataFrame:
-    """The invalid landed rows as they arrived, with their `reason`."""
-    raw = ["row_id", "file_path", "landed_at", *FACT_IDS, "cells.*"]
-    return conformed.where(~is_valid()).select(*raw, "reason")
+    """The invalid landed rows as they arrived, with their `reason`.
+
+    `record_key` is the same whenever the same record is read from the same place again.
+    """
+    as_sent = [name if name in conformed.columns else F.lit(None).alias(name) for name in AS_SENT]
+    record = ["row_id", "file_path", *FACT_IDS, "cells.*", *as_sent]
+    file_month = F.year("file_date") * 100 + F.month("file_date")
+    return conformed.where(~is_valid()).select(
+        *record,
+        "landed_at",
+        "reason",
+        F.md5(F.to_json(F.struct(*record))).alias("record_key"),
+        F.zeroifnull(file_month).alias("file_month"),
+    )
+
 
+def fact_versions(conformed: DataFrame) -> DataFrame:
+    """The valid landed rows, or the valid events, as facts with lineage."""
+    unknown = F.lit(None).cast("bigint")
+    if "event_id" in conformed.columns:
+        lineage = [F.col("event_ts").alias("version_ts"), "event_id", unknown.alias("row_id")]
+    else:
+        lineage = [F.col("landed_at").alias("version_ts"), unknown.alias("event_id"), "row_id"]
+    lines = [LINE_ORDER] if LINE_ORDER in conformed.columns else []
+    return conformed.where(is_valid()).select(*FACT_IDS, *KPI_NAMES, *lineage, *lines)
 
-def winning_rows(conformed: DataFrame, precedence: Sequence[str] = BY_ROW_ID) -> DataFrame:
+
+def winning_rows(conformed: DataFrame) -> DataFrame:
     """Per agent-day, its latest valid landed row as a fact with lineage."""
     lines = [LINE_ORDER] if LINE_ORDER in conformed.columns else []
-    versions = conformed.where(is_valid()).select(
-        *FACT_IDS,
-        *KPI_NAMES,
-        F.col("landed_at").alias("version_ts"),
-        F.lit(None).cast("bigint").alias("event_id"),
-        "row_id",
-        *lines,
-    )
-    return newest(versions, AGENT_DAY, [*precedence, *lines]).drop(LINE_ORDER)
+    return newest(fact_versions(conformed), AGENT_DAY, [*BY_ROW_ID, *lines]).drop(LINE_ORDER)
 
 
 def valid_events(conformed: DataFrame) -> DataFrame:
@@ -95,13 +118,6 @@ def winning_events(conformed: DataFrame) -> DataFrame:
     return newest(valid_events(conformed), AGENT_DAY, BY_EVENT_TIME)
 
 
-def events_as_facts(events: DataFrame) -> DataFrame:
-    """Valid events as facts with lineage."""
-    return events.withColumnRenamed("event_ts", "version_ts").withColumn(
-        "row_id", F.lit(None).cast("bigint")
-    )
-
-
 def _type_and_check(rows: DataFrame, parents: Parents, reasons: Mapping[str, Column]) -> DataFrame:
     """The cells are checked before the joins, so their text need not travel through those."""
     values = {kpi.name: cell_value(f"cells.{kpi.name}", kpi.data_type) for kpi in KPIS}

@@ -48,6 +48,25 @@ def feed_agreement(winning_rows: DataFrame, winning_events: DataFrame) -> DataFr
     )
 
 
+def fact_origins(facts: DataFrame, conformed: DataFrame) -> DataFrame:
+    """Per team, its facts by where they came from, given their lineage and the rows that landed.
+
+    `protected_facts` are those from an event although a valid row landed for the agent-day too.
+    """
+    filed = conformed.where(is_valid()).select(*AGENT_DAY, F.lit(True).alias("is_filed")).distinct()
+    from_event, from_file = F.col("event_id").isNotNull(), F.col("row_id").isNotNull()
+    return (
+        facts.join(filed, list(AGENT_DAY), "left")
+        .groupBy("team_id")
+        .agg(
+            F.count_if(~from_event & ~from_file).alias("kept_facts"),
+            F.count_if(from_file).alias("file_facts"),
+            F.count_if(from_event).alias("event_facts"),
+            F.count_if(from_event & F.col("is_filed")).alias("protected_facts"),
+        )
+    )
+
+
 def insert_outcomes(conformed: DataFrame, facts: DataFrame, ids: range) -> DataFrame:
     """What an insert-only load does with each row: `invalid`, `exists`, `repeat` or `inserted`.
 

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import seconds_crossed
+from shiftgauge.operators.constraints import repeated_keys, violations
+from shiftgauge.operators.execution import checkpointed
 from shiftgauge.operators.ordering import SLICE, slice_in_order
+from shiftgauge.tables import RUN_LOG
 
 SUCCESS, FAILED, SKIPPED = "Success", "Failed", "Skipped"
 
@@ -20,6 +23,22 @@ def status_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def log_problems(log: DataFrame) -> DataFrame:
+    """One row per entry and `problem`: an over-long text, an unknown status or a repeated entry."""
+    entry = F.struct(*log.drop("log_id").columns)
+    # Only entries that occur again are looked up, and one that fills the log is split in the join.
+    repeated = repeated_keys(
+        log.withColumn("entry", entry), ["entry"], F.min("log_id").alias("first_log_id")
+    )
+    rules = {
+        **{f"long_{name}": F.length(name) > most for name, most in RUN_LOG.max_lengths.items()},
+        "unknown_status": ~F.coalesce(F.col("status").isin(SUCCESS, FAILED, SKIPPED), F.lit(False)),
+        "repeated_entry": F.col("log_id") > F.col("first_log_id"),
+    }
+    marked = log.join(checkpointed(repeated), entry == F.col("entry"), "left")
+    return violations(marked, rules, "problem").select("log_id", "problem", *_JOB_DAY, "status")
+
+
 def latest_runs(log: DataFrame, count: int = 20) -> DataFrame:
     """The most recently logged runs, numbered by `recency` from 1."""
     newest_first = [F.desc(name) for name in _LOG_ORDER]

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from shiftgauge.jobs.scoring import refresh_anomalies
 from shiftgauge.models import anomalies
-from shiftgauge.operators.execution import checkpointed
 from shiftgauge.plans import reports
 from shiftgauge.plans.conform import conform_landing, winning_rows
 from shiftgauge.plans.rollups import roll_up_team_days
-from shiftgauge.queries.rehearsal import sandbox_for_models
+from shiftgauge.queries.rehearsal import computed_team_days, sandbox_for_models
 from shiftgauge.queries.teams import team_daily_rollup
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.tables import ANOMALIES, FACTS, LANDING_ROWS, TEAMS
+from shiftgauge.tables import ANOMALIES, FACTS, LANDING_ROWS, TEAM_DAYS, TEAMS
 
 
 def kpi_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,8 @@ def anomaly_driver_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagged team-days with team names and that day's headline KPIs."""
-    team_days = checkpointed(team_daily_rollup(spark, data_dir))
-    teams = Warehouse(spark, data_dir).read(TEAMS)
-    return reports.kpi_alerts(anomalies.kpi_anomalies(team_days), team_days, teams)
+    """The flagged team-days, stored or else freshly scored, with names and headline KPIs."""
+    warehouse = Warehouse(spark, data_dir)
+    team_days = warehouse.read_or(TEAM_DAYS, lambda: computed_team_days(spark, data_dir))
+    scores = warehouse.read_or(ANOMALIES, lambda: anomalies.kpi_anomalies(team_days))
+    return reports.kpi_alerts(scores, team_days, warehouse.read(TEAMS))

@@ -22,15 +22,15 @@ def queries_with_sql() -> list[str]:
 
 def equivalent_sql(query_name: str) -> str:
     """A complete statement for the query."""
-    return _with_shared_sql((_FOLDER / f"{query_name}.sql").read_text())
+    return with_shared_sql((_FOLDER / f"{query_name}.sql").read_text())
 
 
 def partial_sql(name: str) -> str:
     """A complete statement for the exact part of a result, or for the truth behind an estimate."""
-    return _with_shared_sql((_FOLDER / "partial" / f"{name}.sql").read_text())
+    return with_shared_sql((_FOLDER / "partial" / f"{name}.sql").read_text())
 
 
-def _with_shared_sql(text: str) -> str:
+def with_shared_sql(text: str) -> str:
     """The statement, preceded by the shared expressions that it needs."""
     body = _REPLACEMENT.sub("", text)
     needed = _needed_by(body, _statements(_FOLDER / "shared") | dict(_REPLACEMENT.findall(text)))

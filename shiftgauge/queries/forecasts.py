@@ -6,7 +6,7 @@ from shiftgauge.jobs.scoring import refresh_forecasts
 from shiftgauge.kpis import HEADLINE_KPIS
 from shiftgauge.models import forecasts
 from shiftgauge.plans import reports
-from shiftgauge.queries.rehearsal import sandbox_for_models
+from shiftgauge.queries.rehearsal import computed_team_days, sandbox_for_models
 from shiftgauge.queries.teams import team_daily_rollup
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import DATES, PREDICTIONS, SERVICE_LINES, TARGETS, TEAMS
@@ -31,7 +31,7 @@ def trend_refit_without_outliers(spark: SparkSession, data_dir: str) -> DataFram
 
 def forecast_calendar_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's KPIs taken at their true dates, also for series that ended early."""
-    return forecasts.calendar_aligned_forecast(team_daily_rollup(spark, data_dir))
+    return forecasts.calendar_aligned_forecast(computed_team_days(spark, data_dir))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +42,15 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams whose forecast misses a KPI target in the coming week."""
-    predictions = forecasts.forecast(team_daily_rollup(spark, data_dir), HEADLINE_KPIS)
+    predictions = forecasts.forecast(computed_team_days(spark, data_dir), HEADLINE_KPIS)
     teams, targets = Warehouse(spark, data_dir).lookups(TEAMS, TARGETS)
     return forecasts.target_breaches(predictions, teams, targets)
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next week's predicted KPIs side by side for each team and day."""
-    predictions = forecasts.forecast(team_daily_rollup(spark, data_dir))
-    teams, lines = Warehouse(spark, data_dir).lookups(TEAMS, SERVICE_LINES)
-    return reports.forecast_report(predictions, teams, lines)
+    """Next week's predicted KPIs, stored or else fresh, side by side for each team and day."""
+    warehouse = Warehouse(spark, data_dir)
+    predictions = warehouse.read_or(
+        PREDICTIONS, lambda: forecasts.forecast(computed_team_days(spark, data_dir))
+    )
+    return reports.forecast_report(predictions, *warehouse.lookups(TEAMS, SERVICE_LINES))

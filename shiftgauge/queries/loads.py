@@ -11,11 +11,16 @@ from shiftgauge.jobs.facts import insert_new_facts, stage_sound_files, upsert_la
 from shiftgauge.jobs.loads import BACKFILL_DAYS, backfill, catch_up, load_day
 from shiftgauge.jobs.nightly import run_night, team_coverage
 from shiftgauge.jobs.team_days import run_team_rollup
+from shiftgauge.kpis import ITEMS
 from shiftgauge.operators.execution import distinct_values
 from shiftgauge.operators.merge import INSERTED, KEPT, UPDATED
+from shiftgauge.operators.reshape import sums_by, union_all
+from shiftgauge.plans.conform import BY_TIME, conform_landing
+from shiftgauge.plans.reconciliation import fact_origins
 from shiftgauge.queries.rehearsal import archived_rows, restore_landing_files, sandbox_for_loads
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.tables import DATES, DIMENSIONS, FACTS, LANDING_ROWS, RUN_LOG, TEAM_DAYS
+from shiftgauge.streaming.ingest import ingest_events
+from shiftgauge.tables import DATES, DIMENSIONS, EVENTS, FACTS, LANDING_ROWS, RUN_LOG, TEAM_DAYS
 
 
 def daily_load_job(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 15)) -> DataFrame:
@@ -63,6 +68,29 @@ def nightly_refresh_job(
     return team_coverage(sandbox)
 
 
+def night_beside_stream_job(
+    spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 16)
+) -> DataFrame:
+    """Catches up beside the event stream, runs the night, and traces each team's facts."""
+    source = Warehouse(spark, data_dir)
+    sandbox = source.sandbox(borrow=DIMENSIONS, copy=[FACTS, RUN_LOG])
+    stream = ingest_events(sandbox, source.read_stream(EVENTS))
+    try:
+        report = catch_up(sandbox, partial(archived_rows, source), BY_TIME)
+    finally:
+        stream.awaitTermination()
+    pending = distinct_values(report, "run_date")
+    tonight = archived_rows(source, [day for day in pending if day == run_date])
+    run_night(sandbox, tonight, run_date, BY_TIME)
+
+    landed = conform_landing(archived_rows(source, pending), source.parents(FACTS))
+    origins = fact_origins(sandbox.read(FACTS, lineage=True), landed)
+    items = sandbox.read(TEAM_DAYS).select("team_id", F.col(ITEMS.team_name).alias("total_items"))
+    coverage = team_coverage(sandbox)
+    scored = coverage.select("team_id", "anomaly_rows", "forecast_rows", "scored_agents")
+    return sums_by(union_all([origins, items, scored]), "team_id")
+
+
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all landed rows are upserted, with what happened to each fact."""
     source = Warehouse(spark, data_dir)
@@ -70,7 +98,7 @@ def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     new_ids = upsert_landed_rows(sandbox, source.read(LANDING_ROWS), "all").new_ids
     action = (
         F.when(F.col("row_id").isNull(), KEPT)
-        .when(F.col("metric_id") >= new_ids.start, INSERTED)
+        .when(F.col("metric_id").between(new_ids.start, new_ids.stop - 1), INSERTED)
         .otherwise(UPDATED)
     )
     return sandbox.read(FACTS, lineage=True).select(*FACTS.columns, action.alias("upsert_action"))

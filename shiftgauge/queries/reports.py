@@ -53,6 +53,11 @@ def agent_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.team_stints(*Warehouse(spark, data_dir).read_all(FACTS, AGENTS))
 
 
+def check_run_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run log entries with an over-long text or an unknown status, and those made twice."""
+    return runs.log_problems(Warehouse(spark, data_dir).read(RUN_LOG))
+
+
 def run_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs counted by status, with their mean duration."""
     return runs.status_summary(Warehouse(spark, data_dir).read(RUN_LOG))

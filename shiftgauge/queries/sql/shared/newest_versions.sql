@@ -1,7 +1,7 @@
 FROM (
     FROM fact_daily_metrics
     UNION ALL BY NAME
-    FROM checked_rows WHERE is_valid
+    FROM loaded_rows WHERE is_valid
     UNION ALL BY NAME
     FROM checked_events WHERE reason IS NULL
 )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.plans.rollups import roll_up_team_days, roll_up_team_periods
 from shiftgauge.plans.series import kpi_series, series_readiness
+from shiftgauge.queries.rehearsal import computed_team_days
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import FACTS
 
@@ -25,4 +26,4 @@ def team_kpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_kpi_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each team's series have enough history for anomaly scoring and forecasting."""
-    return series_readiness(team_daily_rollup(spark, data_dir))
+    return series_readiness(computed_team_days(spark, data_dir))

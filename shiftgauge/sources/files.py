@@ -1,9 +1,8 @@
 """The few file operations that DataFrame readers lack, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -13,12 +12,6 @@ from shiftgauge.session import shared_folder
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-class TextHead(NamedTuple):
-    path: str
-    first_line: str
-    size: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -31,8 +24,7 @@ def one_of(values: Iterable) -> str:
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches the glob."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return count_matches(spark, pattern) > 0
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -57,35 +49,30 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def text_heads(spark: SparkSession, pattern: str) -> Iterator[TextHead]:
-    """A look at each matching text file, or at one piece in each matching folder, unless empty."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
     file_system, location = _locate(spark, pattern)
-    scanner = spark._jvm.java.util.Scanner
-    for match in file_system.globStatus(location) or ():
-        path = match.getPath()
-        piece = next(filter(_holds_data, file_system.listStatus(path)), None)
-        if piece is not None:
-            with closing(scanner(file_system.open(piece.getPath()), "UTF-8")) as text:
-                yield TextHead(path.toString(), text.nextLine(), piece.getLen())
+    return len(file_system.globStatus(location) or ())
 
 
-def _holds_data(status) -> bool:
-    return status.getLen() > 0 and not status.getPath().getName().startswith(("_", "."))
-
-
-def restore_stranded_partitions(spark: SparkSession, table_path: str) -> None:
-    """Puts back a partition that went missing because an application died while replacing it.
+def stranded_partitions(spark: SparkSession, table_path: str) -> list[str]:
+    """The folders of partitions that went missing because an application died replacing them.
 
     Spark stages all new partitions, then deletes each old one and moves the new one in. After a
     death between those two steps, the complete new partition is still in the staging folder.
     """
     file_system, markers = _locate(spark, f"{table_path}/.spark-staging-*/_SUCCESS")
-    finished = file_system.globStatus(markers) or ()
-    for marker in sorted(finished, key=lambda status: -status.getModificationTime()):
-        for staged in file_system.globStatus(marker.getPath().getParent().suffix("/*=*")):
-            _, home = _locate(spark, f"{table_path}/{staged.getPath().getName()}")
-            if not file_system.exists(home):
-                file_system.rename(staged.getPath(), home)
+    finished, latest = file_system.globStatus(markers) or (), {}
+    for marker in sorted(finished, key=lambda status: status.getModificationTime()):
+        for staged in matching_paths(spark, f"{marker.getPath().getParent()}/*=*"):
+            latest[posixpath.basename(staged)] = staged
+    return [staged for name, staged in latest.items() if not exists(spark, f"{table_path}/{name}")]
+
+
+def restore_stranded_partitions(spark: SparkSession, table_path: str) -> None:
+    """Moves the `stranded_partitions` into their empty places."""
+    for staged in stranded_partitions(spark, table_path):
+        file_system, home = _locate(spark, f"{table_path}/{posixpath.basename(staged)}")
+        file_system.rename(_locate(spark, staged)[1], home)
 
 
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:

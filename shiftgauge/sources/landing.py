@@ -4,28 +4,21 @@ A day's file is `<folder>/<yyyy-MM-dd>.csv`, as senders deliver it, or the piece
 `folder=<folder>/file_date=<yyyy-MM-dd>/`, as Spark writes it. Readers take both.
 """
 
-import csv
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shiftgauge.functions.dates import to_utc_clock
-from shiftgauge.kpis import FOLDERS, ITEMS, KPI_NAMES
-from shiftgauge.operators.execution import broadcast_if_small, literal_frame, spread_by
-from shiftgauge.operators.reshape import union_all
+from shiftgauge.kpis import FOLDERS, KPI_NAMES
+from shiftgauge.operators.execution import broadcast_if_small, spread_by
 from shiftgauge.sources import files
-from shiftgauge.tables import FACT_IDS, LANDING_ROWS, LINE_ORDER
+from shiftgauge.sources.csv_records import TEXT_OPTIONS, csv_records, located_lines
+from shiftgauge.tables import FACT_IDS, LINE_ORDER
 
 FILE_COLUMNS = (*FACT_IDS, *KPI_NAMES)
 PIECE_ROWS = 250_000
-SPLIT_ABOVE_BYTES = 256 * 2**20
-
-# Holds the text of a line that has more or fewer cells than the header.
-_ODD_LINE = "_odd_line"
 
 # RFC 4180, with the spaces around a cell kept.
 _DIALECT = {
@@ -34,13 +27,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {
-    **_DIALECT,
-    "enforceSchema": False,
-    "columnNameOfCorruptRecord": _ODD_LINE,
-    "recursiveFileLookup": True,
-    "inputBufferSize": 2**16,
-}
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -49,47 +35,52 @@ def read_landing_files(
     root: str,
     days: Collection[date] | None = None,
     folders: Collection[str] = FOLDERS,
-    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
-    """The rows of the given days' files (all days by default), with the KPIs still as text.
+    """The `landed_rows` of the given days' files, by default of all days.
 
-    Absent files are skipped, but `root` must exist. Columns are found by the names in each file's
-    own header, and those that a file lacks are null. A file may carry `row_id` and `landed_at`;
-    without them, its modification time and the order of its lines tell which version is the later.
-
-    A file of more than `split_above` bytes is read by many tasks, line by line. A record of such a
-    file with a line break inside quotes falls apart, and its parts are refused.
+    Absent files are skipped, but `root` must exist.
     """
     if not files.exists(spark, root):
         raise FileNotFoundError(f"The landing folder {root} does not exist.")
     folder, day = files.one_of(folders), "*" if days is None else files.one_of(days)
-    alike_paths = defaultdict(list)
-    for layout in (f"{root}/{folder}/{day}.csv", f"{root}/folder={folder}/file_date={day}"):
-        for head in files.text_heads(spark, layout):
-            if header := next(csv.reader([head.first_line.removeprefix("\N{BYTE ORDER MARK}")])):
-                alike_paths[tuple(header), head.size <= split_above].append(head.path)
-
-    scans = [literal_frame(spark, [], LANDING_ROWS.schema())]
-    for (header, is_small), paths in alike_paths.items():
-        reader = spark.read.options(**_READING, multiLine=is_small)
-        scans.append(_as_landing_rows(reader.schema(_as_text([*header, _ODD_LINE])).csv(paths)))
-    if all("row_id" in header for header, _ in alike_paths):
-        return union_all(scans)
-    # Negative, so that it can stand in for a row id without meeting a real one.
-    return union_all(scans).withColumn(LINE_ORDER, F.monotonically_increasing_id() - 2**62)
-
-
-def stream_landing_files(
-    spark: SparkSession, root: str, header: Sequence[str] = FILE_COLUMNS
-) -> DataFrame:
-    """The rows of every CSV file under `root` as the files appear. All must have this header.
+    layouts = (f"{root}/{folder}/{day}.csv", f"{root}/folder={folder}/file_date={day}")
+    present = [layout for layout in layouts if files.exists(spark, layout)]
+    return landed_rows(located_lines(spark.read.text(present, **TEXT_OPTIONS)))
+
+
+def stream_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every CSV file under `root` as the files appear, for `landed_rows` per batch."""
+    reader = spark.readStream.options(**files.ANY_FILE_AGE)
+    return located_lines(reader.text(root, pathGlobFilter="*.csv", **TEXT_OPTIONS))
+
 
-    Each file is read by one task, so senders should deliver a large day in pieces.
+def landed_rows(lines: DataFrame) -> DataFrame:
+    """One row for each of the files' `csv_records`, with typed ids and the KPIs still as text.
+
+    Columns are found by the names in each file's own header, and those that it lacks are null. An
+    id may end in `.0`. A file may carry `row_id` and `landed_at`; without them, its modification
+    time and the order of its lines tell which version is the later. Each row also has its
+    `line_no`, its `sent_text` and any `defect`.
     """
-    reader = spark.readStream.options(
-        **_READING, **files.ANY_FILE_AGE, multiLine=True, pathGlobFilter="*.csv"
+    records = csv_records(lines, ("row_id", "landed_at", *FILE_COLUMNS), required=FACT_IDS)
+
+    def whole_number(name: str) -> Column:
+        text = f"trim(cells.{name})"
+        digits = f"if(contains({text}, '.'), regexp_replace({text}, '[.]0*$', ''), {text})"
+        return F.expr(f"try_cast({digits} AS BIGINT) AS {name}")
+
+    landed_at = F.col("cells.landed_at").try_cast("timestamp_ntz")
+    return records.select(
+        whole_number("row_id"),
+        _landing_path(F.col("file")).alias("file_path"),
+        F.coalesce(landed_at, to_utc_clock(F.col("modified_at"))).alias("landed_at"),
+        *map(whole_number, FACT_IDS),
+        *[F.expr(f"nullif(cells.{name}, '') AS {name}") for name in KPI_NAMES],
+        (F.col("serial_no") - 2**62).alias(LINE_ORDER),
+        "line_no",
+        F.col("text").alias("sent_text"),
+        "defect",
     )
-    return _as_landing_rows(reader.schema(_as_text([*header, _ODD_LINE])).csv(root))
 
 
 def write_landing_files(rows: DataFrame, root: str, piece_rows: int = PIECE_ROWS) -> None:
@@ -115,42 +106,13 @@ def write_landing_files(rows: DataFrame, root: str, piece_rows: int = PIECE_ROWS
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """Exported facts as text, with their `folder` and `file_date`. Their header is known."""
-    schema = _as_text(FILE_COLUMNS).add("folder", "string").add("file_date", "date")
+    schema = "".join(f"{name} string, " for name in FILE_COLUMNS) + "folder string, file_date date"
     return spark.read.options(**_DIALECT, enforceSchema=False).schema(schema).csv(root)
 
 
-def _as_text(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _as_landing_rows(cells: DataFrame) -> DataFrame:
-    """Types the ids. A garbled line stands in for its first KPI, which gets it refused."""
-    header = cells.drop(_ODD_LINE).columns
-    available = {
-        "landed_at": to_utc_clock(F.col("_metadata.file_modification_time")),
-        **{name: F.col(name) for name in header if name in LANDING_ROWS.columns},
-        "file_path": _landing_path(F.col("_metadata.file_path")),
-    }
-    garbled_line = F.when(_is_garbled(len(header)), F.col(_ODD_LINE))
-    available[ITEMS.name] = garbled_line.otherwise(available.get(ITEMS.name))
-    return cells.select(
-        *[
-            available.get(name, F.lit(None)).try_cast(data_type).alias(name)
-            for name, data_type in LANDING_ROWS.columns.items()
-        ]
-    )
-
-
 def _landing_path(location: Column) -> Column:
     """`<folder>/<date>.csv` from the location of a whole file or of a piece."""
-    tail = F.substring_index(location, "/", -2)
     piece_folder = F.substring_index(F.substring_index(location, "/folder=", -1), "/", 2)
     of_piece = F.concat(F.replace(piece_folder, F.lit("file_date=")), F.lit(".csv"))
-    return F.when(tail.startswith("file_date="), of_piece).otherwise(tail)
-
-
-def _is_garbled(column_count: int) -> Column:
-    """Whether a quote is left open, or a surplus comma has shifted cells into wrong columns."""
-    outside_quotes = F.regexp_replace(_ODD_LINE, '"[^"]*"', "")
-    commas = F.regexp_count(outside_quotes, F.lit(","))
-    return outside_quotes.contains('"') | (commas >= column_count)
+    of_whole_file = F.substring_index(location, "/", -2)
+    return F.when(piece_folder.contains("/file_date="), of_piece).otherwise(of_whole_file)

@@ -1,9 +1,15 @@
-"""A warehouse: a folder that holds each table as `<name>.parquet`."""
+"""A warehouse: a folder that holds each table as `<name>.parquet`.
 
+Replacing one row of a Parquet partition means rewriting it all. Revised rows are therefore appended
+to `<name>_changes.parquet`, reads take the latest revision of each key, and `compact` folds the
+changes into the table now and then.
+"""
+
+import posixpath
 import threading
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,17 +17,20 @@ from pyspark.sql import functions as F
 
 from shiftgauge.operators.constraints import apply_defaults
 from shiftgauge.operators.execution import (
-    cached,
+    checkpointed_with_totals,
     distinct_values,
     literal_frame,
     run_together,
     spread_by,
 )
+from shiftgauge.operators.merge import newest, side_by_side
 from shiftgauge.sources import files
-from shiftgauge.tables import Table
+from shiftgauge.tables import BIGINT, FLAG, Table
 
 MAX_LOOKUP_BYTES = 8 * 2**20
+IS_WITHDRAWN = "is_withdrawn"
 
+_REVISION = "revision"
 _SMALL_WRITE_ROWS = 1_000_000
 _LOCKS: dict[str, AbstractContextManager] = {}
 
@@ -58,17 +67,21 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table was written. What an interrupted first write leaves does not count."""
-        path = self.path(table)
-        content = files.one_of(["_SUCCESS", "[^_.]*"])
-        return files.is_file(self.spark, path) or files.exists(self.spark, f"{path}/{content}")
+        return self._has_files(table) or bool(self._changed_folders(table))
 
     def empty(self, table: Table, lineage: bool = False) -> DataFrame:
         return literal_frame(self.spark, [], table.schema(lineage))
 
     def read(self, table: Table, lineage: bool = False) -> DataFrame:
         """The table's declared columns, and its lineage columns if asked. The table must exist."""
-        schema = table.schema(lineage)
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
+        path, changed = self.path(table), self._changed_folders(table)
+        if changed and not self._has_files(table):
+            rows = self.empty(table, lineage=True)
+        else:
+            rows = self.spark.read.schema(table.schema(lineage=True)).parquet(path)
+        for folder in files.stranded_partitions(self.spark, path) if table.partition_by else ():
+            rows = rows.unionByName(self._read_folders(table, [folder]))
+        return self._with_changes(table, rows, changed).select(*table.schema(lineage).names)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
@@ -77,6 +90,10 @@ class Warehouse:
         """As `read`, for a table that its job makes on the first run."""
         return self.read(table, lineage) if self.exists(table) else self.empty(table, lineage)
 
+    def read_or(self, table: Table, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table if there is one, and otherwise what `compute` gives in its place."""
+        return self.read(table) if self.exists(table) else compute()
+
     def read_partitions(self, table: Table, values: Collection) -> DataFrame:
         """Some partitions with their lineage columns, for the job that is writing the table.
 
@@ -87,13 +104,10 @@ class Warehouse:
             raise ValueError(f"{path} is not partitioned by {table.partition_by}.")
         if table not in self.borrowed:
             files.restore_stranded_partitions(self.spark, path)
-        pattern = f"{path}/{table.partition_by}={files.one_of(values)}"
-        folders = files.matching_paths(self.spark, pattern)
-        if not folders:
-            return self.empty(table, lineage=True)
-        schema = table.schema(lineage=True)
-        reader = self.spark.read.schema(schema).option("basePath", path)
-        return reader.parquet(*folders).select(*schema.names)
+        wanted = files.one_of(values)
+        folders = files.matching_paths(self.spark, f"{path}/{table.partition_by}={wanted}")
+        rows = self._read_folders(table, folders)
+        return self._with_changes(table, rows, self._changed_folders(table, wanted))
 
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes up each of its files once, as they appear."""
@@ -141,6 +155,8 @@ class Warehouse:
         A `row_count`, if the caller knows it, helps to spread a small write.
         """
         writer = self._writer(table, rows, row_count).option("partitionOverwriteMode", "static")
+        if self._changed_folders(table):
+            self._clear_changes(table)
         writer.mode("overwrite").parquet(self._own_path(table))
 
     def replace_all(
@@ -150,31 +166,86 @@ class Warehouse:
         writes = [partial(self.replace, table, rows, row_count) for table, rows in contents.items()]
         run_together(self.spark, writes)
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, row_count: int | None = None
-    ) -> None:
-        """Replaces the partitions that occur in the rows, and leaves the others untouched.
+    def revise(self, table: Table, rows: DataFrame, row_count: int | None = None) -> None:
+        """Replaces or adds the rows by key, or removes those marked `is_withdrawn`.
 
-        The rows may be read from those partitions: Spark swaps the new files in only after every
-        task has succeeded.
+        Only these rows are written. Each key may occur once. A `row_count` of 0 skips the write.
         """
-        writer = self._writer(table, rows, row_count).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._own_path(table))
+        path = _changes_path(self._own_path(table))
+        if row_count == 0:
+            return
+        with self.turn_at(table):
+            # Every revision adds a file, so counting those numbers them without a clock or a scan.
+            revision = files.count_matches(self.spark, f"{path}/*=*/*.parquet")
+            numbered = rows.withColumn(_REVISION, F.lit(revision))
+            self._writer(_changes(table), numbered, row_count).mode("append").parquet(path)
+
+    def mirror(self, table: Table, values: Collection, rows: DataFrame) -> None:
+        """Makes some partitions hold exactly these rows, by revising just those that differ."""
+        if not values:
+            return
+        stored, wanted = F.col("stored"), F.col("wanted")
+        with self.turn_at(table):
+            now = self.read_partitions(table, values)
+            typed = rows.to(now.select(*(set(now.columns) & set(rows.columns))).schema)
+            changes, totals = checkpointed_with_totals(
+                side_by_side(now, typed, table.revised_by)
+                .where(~stored.eqNullSafe(wanted))
+                .select(*table.revised_by, "wanted.*", wanted.isNull().alias(IS_WITHDRAWN)),
+                rows=F.count("*"),
+            )
+            self.revise(table, changes, totals["rows"])
+
+    def compact(self, table: Table) -> None:
+        """Folds the revisions into their partitions, where plain Parquet readers see them too.
+
+        The changes are cleared last. Until then they only repeat what is folded in, so a stop at
+        any point leaves the table's rows as they are.
+        """
+        with self.turn_at(table):
+            changed = list(map(_partition_value, self._changed_folders(table)))
+            if not changed:
+                return
+            path, rows = self._own_path(table), self.read_partitions(table, changed)
+            emptied = set(changed).difference(map(str, distinct_values(rows, table.partition_by)))
+            writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(path)
+            for value in emptied:
+                nothing = self.empty(table).drop(table.partition_by)
+                nothing.write.mode("overwrite").parquet(f"{path}/{table.partition_by}={value}")
+            self._clear_changes(table)
+
+    def _has_files(self, table: Table) -> bool:
+        path = self.path(table)
+        content = files.one_of(["_SUCCESS", "[^_.]*"])
+        return files.is_file(self.spark, path) or files.exists(self.spark, f"{path}/{content}")
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        """Partition folders that lie side by side, with their lineage columns."""
+        if not folders:
+            return self.empty(table, lineage=True)
+        schema = table.schema(lineage=True)
+        reader = self.spark.read.schema(schema).option("basePath", posixpath.dirname(folders[0]))
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _changed_folders(self, table: Table, values: str = "*") -> list[str]:
+        pattern = f"{_changes_path(self.path(table))}/{table.partition_by}={values}"
+        return files.matching_paths(self.spark, pattern) if table.revised_by else []
 
-    def replace_partition(self, table: Table, value, rows: DataFrame) -> None:
-        """Makes one partition hold exactly these rows, which may be none."""
-        columns = [name for name in table.columns if name != table.partition_by]
-        path = f"{self._own_path(table)}/{table.partition_by}={value}"
-        rows.select(*columns).hint("rebalance").write.mode("overwrite").parquet(path)
-
-    def refresh_partitions(self, table: Table, values: Collection, rows: DataFrame) -> None:
-        """As `replace_partitions`, but also empties those of `values` that have no rows left."""
-        stored = distinct_values(self.read_partitions(table, values), table.partition_by)
-        with cached(rows):
-            emptied = set(stored).difference(distinct_values(rows, table.partition_by))
-            self.replace_partitions(table, rows)
-        for value in emptied:
-            self.replace_partition(table, value, self.empty(table))
+    def _with_changes(self, table: Table, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """Applies the changes in those folders. Partitions without any pass by untouched."""
+        if not folders:
+            return rows
+        changes, key = self._read_folders(_changes(table), folders), list(table.revised_by)
+        kind = rows.schema[table.partition_by].dataType
+        values = [F.lit(_partition_value(folder)).cast(kind) for folder in folders]
+        is_changed = F.col(table.partition_by).isin(values)
+        unrevised = rows.where(is_changed).join(changes.select(*key), key, "left_anti")
+        revised = newest(changes, key, [_REVISION]).where(~F.col(IS_WITHDRAWN))
+        return rows.where(~is_changed).unionByName(unrevised).union(revised.select(*rows.columns))
+
+    def _clear_changes(self, table: Table) -> None:
+        self.empty(table).write.mode("overwrite").parquet(_changes_path(self._own_path(table)))
 
     def _own_path(self, table: Table) -> str:
         if table in self.borrowed:
@@ -200,3 +271,15 @@ class Warehouse:
         is_small = row_count is not None and row_count <= _SMALL_WRITE_ROWS
         laid_out = spread_by(typed, column) if is_small else typed.hint("rebalance", column)
         return laid_out.write.partitionBy(column)
+
+
+def _changes(table: Table) -> Table:
+    return replace(table, columns={**table.columns, _REVISION: BIGINT, IS_WITHDRAWN: FLAG})
+
+
+def _changes_path(table_path: str) -> str:
+    return f"{table_path.removesuffix('.parquet')}_changes.parquet"
+
+
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]

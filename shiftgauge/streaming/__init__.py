@@ -2,7 +2,7 @@
 
 A correction may arrive weeks late and must still count, so no watermark could ever release state.
 The streams therefore keep their state in date-partitioned tables instead of Spark's state store:
-a micro-batch reads and rewrites only the dates that it touches, and quiet dates cost nothing.
+a micro-batch reads only the dates that it touches and writes only the rows that it changes.
 
 Spark repeats the last micro-batch after a stop. Every write here leaves the same rows when it is
 repeated, which is what makes the results exactly-once.

@@ -29,9 +29,9 @@ def raise_risk_alerts(
     def apply_batch(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
         date_ids = keep_newest(warehouse, winners, batch_winners(warehouse, batch))
         labelled = apply_cutoffs(warehouse.read_partitions(winners, date_ids), cutoffs)
-        warehouse.refresh_partitions(OPEN_ALERTS, date_ids, labelled.where("risk_label = 1"))
+        warehouse.mirror(OPEN_ALERTS, date_ids, labelled.where("risk_label = 1"))
 
-    return start_stream(warehouse, events, name, apply_batch, interval)
+    return start_stream(warehouse, events, name, apply_batch, interval, [winners, OPEN_ALERTS])
 
 
 def score_live_risk(
@@ -55,7 +55,7 @@ def score_live_risk(
         scored = model.score(labelled.withColumnRenamed("risk_label", "rule_label"))
         keep_newest(warehouse, LIVE_RISK_SCORES, scored)
 
-    return start_stream(warehouse, events, name, apply_batch, interval)
+    return start_stream(warehouse, events, name, apply_batch, interval, [LIVE_RISK_SCORES])
 
 
 def watch_forecast_bounds(
@@ -72,9 +72,10 @@ def watch_forecast_bounds(
         date_ids = keep_newest(warehouse, winners, batch_winners(warehouse, batch))
         live = roll_up_team_days(warehouse.read_partitions(winners, date_ids))
         breaches = bound_breaches(live, warehouse.read(PREDICTIONS))
-        warehouse.refresh_partitions(FORECAST_BREACHES, list(map(day_of, date_ids)), breaches)
+        warehouse.mirror(FORECAST_BREACHES, list(map(day_of, date_ids)), breaches)
 
-    return start_stream(warehouse, events, name, apply_batch, interval)
+    revised = [winners, FORECAST_BREACHES]
+    return start_stream(warehouse, events, name, apply_batch, interval, revised)
 
 
 def _frozen_cutoffs(warehouse: Warehouse, stream_name: str) -> DataFrame:

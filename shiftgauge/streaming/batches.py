@@ -1,29 +1,37 @@
 """Running a function over micro-batches, and the repeatable writes that such functions use."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftgauge.operators.execution import cached, distinct_values
-from shiftgauge.operators.merge import merge
+from shiftgauge.operators.execution import cached, checkpointed_with_totals, distinct_values
+from shiftgauge.operators.merge import best_versions, with_keys_of
 from shiftgauge.plans.conform import BY_EVENT_TIME, conform_events, winning_events
 from shiftgauge.session import PLAN_SETTINGS
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import AGENT_DAY, EVENT_HISTORY, FACTS, Table
 
+BATCHES_PER_COMPACTION = 240
+
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
 
 def start_stream(
-    warehouse: Warehouse, source: DataFrame, name: str, handle: BatchHandler, interval: str | None
+    warehouse: Warehouse,
+    source: DataFrame,
+    name: str,
+    handle: BatchHandler,
+    interval: str | None,
+    revises: Collection[Table] = (),
 ) -> StreamingQuery:
     """Calls `handle(warehouse, batch, batch_id)` for each micro-batch of the source.
 
     With an `interval` such as `"1 minute"` the stream runs until it is stopped. Without one, it
     works off what has arrived and ends. Progress is kept under `name` beside the tables, so the
-    next start resumes there.
+    next start resumes there. The tables that it `revises` are compacted every so many batches.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -32,6 +40,9 @@ def start_stream(
         for key, value in PLAN_SETTINGS.items():
             session.conf.set(key, session.conf.get(key, value))
         handle(replace(warehouse, spark=session), batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in revises:
+                warehouse.compact(table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -44,7 +55,7 @@ def start_stream(
 
 def winners_table(stream_name: str) -> Table:
     """A stream's own table of the newest event per agent-day."""
-    return replace(EVENT_HISTORY, name=f"{stream_name}_winners")
+    return replace(EVENT_HISTORY, name=f"{stream_name}_winners", revised_by=AGENT_DAY)
 
 
 def batch_winners(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -54,12 +65,17 @@ def batch_winners(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
 def keep_newest(warehouse: Warehouse, table: Table, winners: DataFrame) -> list[int]:
     """Stores those of a batch's winners that beat the stored ones. Returns the batch's dates."""
-    with cached(winners):
-        date_ids = distinct_values(winners, "date_id")
-        stored = warehouse.read_partitions(table, date_ids)
-        merged = merge(stored, winners.select(*stored.columns), AGENT_DAY, BY_EVENT_TIME)
-        warehouse.replace_partitions(table, merged)
-    return date_ids
+    winners, seen = checkpointed_with_totals(
+        winners.select(*table.schema(lineage=True).names),
+        rows=F.count("*"),
+        date_ids=F.collect_set("date_id"),
+    )
+    with warehouse.turn_at(table):
+        stored = warehouse.read_partitions(table, seen["date_ids"])
+        rivals = with_keys_of(stored, winners, AGENT_DAY, seen["rows"])
+        newer = best_versions(rivals, winners, AGENT_DAY, BY_EVENT_TIME).where("is_newer")
+        warehouse.revise(table, newer, seen["rows"])
+    return seen["date_ids"]
 
 
 def append_unseen(warehouse: Warehouse, table: Table, events: DataFrame) -> None:

@@ -7,21 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftgauge.functions.dates import to_date_id
-from shiftgauge.jobs.facts import upsert_facts, upsert_landed_rows
+from shiftgauge.jobs.facts import Batch, admit_landed_rows, upsert_facts
 from shiftgauge.jobs.team_days import refresh_team_days
-from shiftgauge.operators.execution import cached
-from shiftgauge.plans.conform import (
-    BY_ROW_ID,
-    BY_TIME,
-    conform_events,
-    events_as_facts,
-    is_valid,
-    valid_events,
-    winning_events,
-)
+from shiftgauge.plans.conform import BY_ROW_ID, BY_TIME, conform_events, is_valid, valid_events
+from shiftgauge.sources.landing import landed_rows
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.streaming.batches import append_unseen, start_stream
-from shiftgauge.tables import EVENT_HISTORY, EVENTS, FACTS, REJECTED_EVENTS
+from shiftgauge.tables import EVENT_HISTORY, EVENTS, FACTS, LOADED_TABLES, REJECTED_EVENTS
 
 
 def ingest_events(
@@ -33,7 +25,7 @@ def ingest_events(
     refreshed as well.
     """
     apply_batch = partial(_apply_events, roll_up=roll_up)
-    return start_stream(warehouse, events, "ingest_events", apply_batch, interval)
+    return start_stream(warehouse, events, "ingest_events", apply_batch, interval, LOADED_TABLES)
 
 
 def ingest_landing(
@@ -44,21 +36,24 @@ def ingest_landing(
 ) -> StreamingQuery:
     """Takes up landing deliveries as they arrive and keeps facts and team-days current.
 
-    Pass `BY_TIME` as `precedence` where `ingest_events` feeds the same facts.
+    `landed` streams either landing rows or the lines of `stream_landing_files`. No file can stop
+    the stream. Pass `BY_TIME` as `precedence` where `ingest_events` feeds the same facts.
     """
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        apply_delivery(warehouse, batch, f"ingest_landing-{batch_id}", precedence)
+        rows = landed_rows(batch) if "line" in batch.columns else batch
+        apply_delivery(warehouse, rows, f"ingest_landing-{batch_id}", precedence)
 
-    return start_stream(warehouse, landed, "ingest_landing", apply_batch, interval)
+    return start_stream(warehouse, landed, "ingest_landing", apply_batch, interval, LOADED_TABLES)
 
 
 def apply_delivery(
     warehouse: Warehouse, landed: DataFrame, load_id: str, precedence: tuple[str, ...] = BY_TIME
 ) -> None:
     """Loads landed rows beside a running stream, and refreshes the team-days that they touch."""
-    upsert = upsert_landed_rows(warehouse, landed, load_id, precedence)
-    refresh_team_days(warehouse, upsert.date_ids)
+    batch = admit_landed_rows(warehouse, landed, load_id, unattended_job="ingest_landing")
+    upsert_facts(warehouse, batch, precedence)
+    refresh_team_days(warehouse, batch.date_ids)
 
 
 def record_history(
@@ -84,12 +79,13 @@ def record_dead_letters(
     return start_stream(warehouse, events, "record_dead_letters", apply_batch, interval)
 
 
-def _apply_events(warehouse: Warehouse, batch: DataFrame, _batch_id: int, roll_up: bool) -> None:
-    with cached(conform_events(batch, warehouse.parents(FACTS))) as conformed:
-        _quarantine(warehouse, conformed)
-        upsert = upsert_facts(warehouse, events_as_facts(winning_events(conformed)), BY_TIME)
-        if roll_up:
-            refresh_team_days(warehouse, upsert.date_ids)
+def _apply_events(warehouse: Warehouse, events: DataFrame, _batch_id: int, roll_up: bool) -> None:
+    batch = Batch.of(conform_events(events, warehouse.parents(FACTS)))
+    if batch.refused_count:
+        _quarantine(warehouse, batch.rows)
+    upsert_facts(warehouse, batch, BY_TIME)
+    if roll_up:
+        refresh_team_days(warehouse, batch.date_ids)
 
 
 def _quarantine(warehouse: Warehouse, conformed: DataFrame) -> None:

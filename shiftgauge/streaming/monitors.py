@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftgauge.functions.dates import hour_start, seconds_between, to_date_id
 from shiftgauge.kpis import REQUIRED_KPIS
-from shiftgauge.operators.execution import cached, distinct_values
+from shiftgauge.operators.execution import cached, distinct_values, value_counts
+from shiftgauge.operators.merge import with_keys_of
 from shiftgauge.plans.conform import BY_EVENT_TIME
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.streaming.batches import batch_winners, keep_newest, start_stream, winners_table
@@ -20,8 +21,9 @@ from shiftgauge.tables import AGENT_BOARD, AGENT_DAY, FEED_HEALTH, SEEN_EVENTS,
 LATE_AFTER_SECS = 3_600
 BOARD_WINNERS = winners_table("agent_board")
 
-# The board is partitioned only so that it can be rewritten from itself.
-_BOARD_BUCKETS = 16
+# Both tables are partitioned only so that compaction can rewrite them from themselves. Buckets keep
+# the folders few whatever dates a sender's clock claims, and they limit no parallelism.
+_BUCKETS = 16
 _FEED_COUNTS = ("delivery_count", "event_count", "late_count", "early_count")
 _LATEST_DAY = ("date_id", "team_id", "event_ts", *(kpi.name for kpi in REQUIRED_KPIS))
 
@@ -30,14 +32,16 @@ def watch_feed_health(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keeps `hourly_feed_health` current: deliveries, distinct events and delays per event hour."""
-    return start_stream(warehouse, events, "feed_health", _update_feed_health, interval)
+    revised = [FEED_HEALTH]
+    return start_stream(warehouse, events, "feed_health", _update_feed_health, interval, revised)
 
 
 def keep_agent_board(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keeps `live_agent_board` current: each agent's latest day and totals over all their days."""
-    return start_stream(warehouse, events, "agent_board", _update_board, interval)
+    revised = [AGENT_BOARD, BOARD_WINNERS]
+    return start_stream(warehouse, events, "agent_board", _update_board, interval, revised)
 
 
 def _update_feed_health(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -45,10 +49,11 @@ def _update_feed_health(warehouse: Warehouse, batch: DataFrame, batch_id: int) -
         batch.dropna(subset="event_ts")
         .groupBy("event_id", "event_ts", "received_at")
         .agg(F.count("*").alias("copies"))
-        .withColumn("date_id", to_date_id(F.col("event_ts")))
+        .withColumn("received_date_id", to_date_id(F.col("received_at")))
     )
     with cached(deliveries):
-        seen = warehouse.read_partitions(SEEN_EVENTS, distinct_values(deliveries, "date_id"))
+        received_on = distinct_values(deliveries, "received_date_id")
+        seen = warehouse.read_partitions(SEEN_EVENTS, received_on)
         marked = deliveries.join(seen.withColumn("is_new", F.lit(False)), seen.columns, "left")
         events = marked.fillna(True, "is_new")
         sums = {name: F.sum(name) for name in _FEED_COUNTS}
@@ -60,7 +65,8 @@ def _update_feed_health(warehouse: Warehouse, batch: DataFrame, batch_id: int) -
 def _hourly_increments(events: DataFrame) -> DataFrame:
     sent, is_new = F.col("event_ts"), F.col("is_new")
     delay = seconds_between(sent, F.col("received_at"))
-    return events.groupBy("date_id", hour_start(sent).alias("hour_start")).agg(
+    bucket = F.pmod(F.unix_date(sent.cast("date")), F.lit(_BUCKETS)).alias("day_bucket")
+    return events.groupBy(bucket, hour_start(sent).alias("hour_start")).agg(
         F.sum("copies").alias("delivery_count"),
         F.count_if(is_new).alias("event_count"),
         F.count_if(is_new & (delay > LATE_AFTER_SECS)).alias("late_count"),
@@ -76,7 +82,9 @@ def _update_board(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None
         **{name: F.sum(name) for name in ("reported_days", "total_items")},
     }
     with cached(batch_winners(warehouse, batch)) as winners:
-        previous = warehouse.read_partitions(BOARD_WINNERS, distinct_values(winners, "date_id"))
+        counts = value_counts(winners, "date_id")
+        stored = warehouse.read_partitions(BOARD_WINNERS, counts)
+        previous = with_keys_of(stored, winners, AGENT_DAY, sum(counts.values()))
         _accumulate(warehouse, AGENT_BOARD, _board_increments(winners, previous), batch_id, totals)
         keep_newest(warehouse, BOARD_WINNERS, winners)
 
@@ -98,7 +106,7 @@ def _board_increments(winners: DataFrame, previous: DataFrame) -> DataFrame:
             F.count_if(is_new_day).alias("reported_days"),
             F.sum(F.col("items_handled") - F.zeroifnull("stored_items")).alias("total_items"),
         )
-        .withColumn("agent_bucket", F.pmod(F.xxhash64("agent_id"), F.lit(_BOARD_BUCKETS)))
+        .withColumn("agent_bucket", F.pmod(F.xxhash64("agent_id"), F.lit(_BUCKETS)))
     )
 
 
@@ -110,9 +118,11 @@ def _accumulate(
     totals: dict[str, Column],
 ) -> None:
     """Combines increments with the stored rows by the `totals` aggregates, at most once a batch."""
-    key = [table.id_column, table.partition_by]
+    key = list(table.revised_by)
     with cached(increments.withColumn("applied_batch_id", F.lit(batch_id))) as stamped:
-        stored = warehouse.read_partitions(table, distinct_values(stamped, table.partition_by))
+        counts = value_counts(stamped, table.partition_by)
+        row_count = sum(counts.values())
+        stored = with_keys_of(warehouse.read_partitions(table, counts), stamped, key, row_count)
         pending = stamped.join(stored, [*key, "applied_batch_id"], "left_anti")
         aggregates = totals | {"applied_batch_id": F.max("applied_batch_id")}
         combined = (
@@ -120,4 +130,4 @@ def _accumulate(
             .groupBy(*key)
             .agg(*[total.alias(name) for name, total in aggregates.items()])
         )
-        warehouse.replace_partitions(table, combined)
+        warehouse.revise(table, combined, row_count)

@@ -41,6 +41,8 @@ class Table:
         partition_by: the column whose values name the table's subfolders.
         lineage: optional columns that loaders store beside the declared ones to remember where a
             row came from. Ordinary reads leave them out.
+        revised_by: the key by which single rows can be replaced or withdrawn without rewriting
+            their partition. It includes `partition_by`.
     """
 
     name: str
@@ -51,6 +53,7 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partition_by: str | None = None
     lineage: Mapping[str, DataType] = field(default_factory=dict)
+    revised_by: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
@@ -127,6 +130,7 @@ FACTS = Table(
     parents=(AGENTS, TEAMS, CHANNELS, DATES),
     partition_by="date_id",
     lineage={"version_ts": TIME, "event_id": BIGINT, "row_id": BIGINT},
+    revised_by=AGENT_DAY,
 )
 TEAM_DAYS = Table(
     "agg_team_daily",
@@ -136,6 +140,7 @@ TEAM_DAYS = Table(
     parents=(TEAMS, DATES),
     partition_by="date_id",
     lineage={"agent_count": BIGINT, "last_row_id": BIGINT, "merge_action": TEXT},
+    revised_by=TEAM_DAY,
 )
 
 # Model outputs
@@ -199,6 +204,7 @@ RUN_LOG = Table(
     },
     keys=(("log_id",),),
     required=("log_id", "run_date", "job_name", "status", "logged_at"),
+    max_lengths={"job_name": 100, "status": 20, "error_message": 1_000},
 )
 
 DIMENSIONS = (SERVICE_LINES, CHANNELS, TEAMS, AGENTS, DATES)
@@ -218,8 +224,10 @@ LANDING_ROWS = Table(
         **dict.fromkeys(KPI_NAMES, TEXT),
     },
 )
-# Rows from files without a `row_id` come with this column. It is unique and rises within a file.
+# Rows that are read from files have more columns. The first is unique, rises within a file, and is
+# negative, so that it can stand in for a missing `row_id` without meeting a real one.
 LINE_ORDER = "line_order"
+AS_SENT = {"line_no": BIGINT, "sent_text": TEXT}
 
 EVENTS = Table(
     "metric_events",
@@ -244,15 +252,17 @@ INTAKE = Table(
 
 # Bookkeeping, staging and quarantine
 
-LAST_METRIC_ID = Table("last_metric_id", {"metric_id": BIGINT})
+LAST_METRIC_ID = Table("last_metric_id", {"metric_id": BIGINT, "free_until": BIGINT})
 DASHBOARD_PAGES = Table(
     "dashboard_pages", {"edition": TEXT, "page": TEXT, "row_count": BIGINT, "published_at": TIME}
 )
 STAGED_FACTS = Table("staged_facts", {"row_id": BIGINT, "file_path": TEXT, **_FACT_COLUMNS})
 REJECTED_ROWS = Table(
     "rejected_landing_rows",
-    {**LANDING_ROWS.columns, "reason": TEXT, "load_id": TEXT},
-    partition_by="load_id",
+    {**LANDING_ROWS.columns, **AS_SENT, "reason": TEXT, "load_id": TEXT},
+    partition_by="file_month",
+    lineage={"record_key": TEXT, "file_month": BIGINT},
+    revised_by=("record_key", "file_month"),
 )
 REJECTED_EVENTS = Table(
     "rejected_events",
@@ -261,6 +271,9 @@ REJECTED_EVENTS = Table(
 )
 REJECTED_INTAKE = Table("rejected_intake", {**INTAKE.columns, "reason": TEXT})
 
+# The tables that a load revises.
+LOADED_TABLES = (FACTS, TEAM_DAYS, REJECTED_ROWS)
+
 # Tables that streams keep current
 
 EVENT_HISTORY = Table(
@@ -276,6 +289,7 @@ OPEN_ALERTS = Table(
         **{kpi.name: kpi.data_type for kpi in (RESOLUTION, CSAT)},
     },
     partition_by="date_id",
+    revised_by=AGENT_DAY,
 )
 LIVE_RISK_SCORES = Table(
     "live_risk_scores",
@@ -289,6 +303,7 @@ LIVE_RISK_SCORES = Table(
     },
     partition_by="date_id",
     lineage={"event_ts": TIME},
+    revised_by=AGENT_DAY,
 )
 FORECAST_BREACHES = Table(
     "live_forecast_breaches",
@@ -302,6 +317,7 @@ FORECAST_BREACHES = Table(
         "side": TEXT,
     },
     partition_by="full_date",
+    revised_by=("team_id", "full_date", "kpi_name"),
 )
 AGENT_BOARD = Table(
     "live_agent_board",
@@ -316,8 +332,11 @@ AGENT_BOARD = Table(
     },
     partition_by="agent_bucket",
     lineage={"applied_batch_id": BIGINT, "agent_bucket": BIGINT},
+    revised_by=("agent_id", "agent_bucket"),
+)
+SEEN_EVENTS = Table(
+    "seen_events", {"event_id": BIGINT, "received_date_id": BIGINT}, partition_by="received_date_id"
 )
-SEEN_EVENTS = Table("seen_events", {"event_id": BIGINT, "date_id": BIGINT}, partition_by="date_id")
 FEED_HEALTH = Table(
     "hourly_feed_health",
     {
@@ -328,6 +347,7 @@ FEED_HEALTH = Table(
         "early_count": BIGINT,
         "max_delay_secs": DOUBLE,
     },
-    partition_by="date_id",
-    lineage={"applied_batch_id": BIGINT, "date_id": BIGINT},
+    partition_by="day_bucket",
+    lineage={"applied_batch_id": BIGINT, "day_bucket": BIGINT},
+    revised_by=("hour_start", "day_bucket"),
 )

@@ -32,10 +32,14 @@ def test_from_an_empty_folder_to_published_results(spark, tmp_path, monkeypatch)
         f"seed --source {source} --start 2024-01-01 --days 20",
         f"backfill --landing {landing} --start 2024-01-01 --days 14",
         f"load --landing {landing} --date 2024-01-15",
-        f"night --landing {landing} --date 2024-01-16",
+        f"night --landing {landing} --date 2024-01-16 --by-time",
         f"catch-up --landing {landing}",
         f"stream-events ingest --source {source}",
+        "replay",
+        "repair",
+        "compact",
         "audit",
+        "publish-models",
         "publish-dashboards",
         "publish-database --table from_the_command_line",
         f"query team_daily_rollup --output {tmp_path}/rollup",
@@ -57,6 +61,7 @@ def test_maintenance_commands(warehouse, tmp_path):
         "onboard",
         "extend-calendar",
         f"stage --landing {landing} --dates 2024-01-01",
+        f"intake --landing {landing} --dates 2024-01-01",
         f"insert --landing {landing} --dates 2024-01-01",
         "rollup --dates 2024-01-01 2024-01-02",
         "anomalies",

@@ -1,4 +1,7 @@
+import csv
+import io
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,22 +9,22 @@ from pyspark.sql import functions as F
 from shiftgauge.jobs.exports import export_facts
 from shiftgauge.plans.conform import conform_landing, winning_rows
 from shiftgauge.queries.rehearsal import archived_rows, restore_landing_files
-from shiftgauge.sources.landing import (
-    FILE_COLUMNS,
-    SPLIT_ABOVE_BYTES,
-    read_landing_files,
-    write_landing_files,
-)
+from shiftgauge.sources import csv_records
+from shiftgauge.sources.landing import FILE_COLUMNS, read_landing_files, write_landing_files
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.tables import CHANNELS, FACTS, LANDING_ROWS
+from shiftgauge.tables import CHANNELS, FACT_IDS, FACTS, LANDING_ROWS
 from tests.support.builders import day, fact, frame, write_file
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.session import settings
 
+IDS = ",".join(FACT_IDS)
+HEADER = ",".join(FILE_COLUMNS[:7]) + ",note"
+
 
 def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
-    write_file(tmp_path / "call/2024-01-01.csv", "agent_id,csat_score", "1,4.5")
-    write_file(tmp_path / "chat/2024-01-01.csv", '\ufeffcsat_score,a.b,"agent_id"\r', "3.5,x,2\r")
+    write_file(tmp_path / "call/2024-01-01.csv", f"{IDS},csat_score", "1,,,,4.5")
+    odd_header = '\ufeffcsat_score,a.b,"agent_id",date_id,team_id,channel_id\r'
+    write_file(tmp_path / "chat/2024-01-01.csv", odd_header, "3.5,x,2\r")
     rows = read_landing_files(spark, str(tmp_path), [day(1)])
     assert rows_of(rows, "file_path", "agent_id", "csat_score", "aht_seconds") == [
         ("call/2024-01-01.csv", 1, "4.5", None),
@@ -31,13 +34,14 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
 
 def test_absent_empty_and_stray_files_are_skipped(spark, tmp_path):
     for path in ("call/2024-01-01.csv", "call/2024-01-03.csv", "social/2024-01-01.csv"):
-        write_file(tmp_path / path, "agent_id", "1")
+        write_file(tmp_path / path, IDS, "1")
     write_file(tmp_path / "chat/2024-01-01.csv")
-    write_file(tmp_path / "email/2024-01-01.csv", "agent_id")
+    write_file(tmp_path / "email/2024-01-01.csv", IDS)
     rows = read_landing_files(spark, str(tmp_path), [day(1), day(2)])
     assert rows_of(rows, "file_path") == [("call/2024-01-01.csv",)]
     assert read_landing_files(spark, str(tmp_path), [day(1)], folders=["chat"]).isEmpty()
-    assert read_landing_files(spark, str(tmp_path), []).schema == LANDING_ROWS.schema()
+    nothing = read_landing_files(spark, str(tmp_path), []).select(*LANDING_ROWS.columns)
+    assert_same_rows(nothing, frame(spark, LANDING_ROWS, []))
 
 
 def test_without_row_ids_the_later_line_wins(warehouse, tmp_path):
@@ -50,21 +54,65 @@ def test_without_row_ids_the_later_line_wins(warehouse, tmp_path):
     assert abs((winner.version_ts - modified).total_seconds()) < 1
 
 
-@pytest.mark.parametrize("split_above", [0, SPLIT_ABOVE_BYTES])
-def test_garbled_lines_are_refused_but_a_short_one_is_not(warehouse, tmp_path, split_above):
+def test_garbled_lines_are_refused_but_a_short_one_is_not(warehouse, tmp_path):
     # These broken lines are made up for the test.
     endings = {1: "4,5,,,,,,,", 2: "4", 3: '"4\n5",,,,,,,', 4: "4,,,,,,,"}
     lines = [f"{agent},1,1,20240101,50,0.8,{ending}" for agent, ending in endings.items()]
     write_file(tmp_path / "call/2024-01-01.csv", ",".join(FILE_COLUMNS), *lines)
-    rows = read_landing_files(warehouse.spark, str(tmp_path), split_above=split_above)
+    rows = read_landing_files(warehouse.spark, str(tmp_path))
     accepted = conform_landing(rows, warehouse.parents(FACTS)).where("reason IS NULL")
     assert rows_of(accepted, "agent_id") == [(2,), (4,)]
 
 
+@pytest.mark.parametrize("split_bytes", ["17", "128m"])
+def test_every_record_is_accounted_for_at_any_split_size(warehouse, tmp_path, split_bytes):
+    # This broken file is made up for the test.
+    cut_off = '2,1,1,20240101,20,0.8,"4'
+    write_file(
+        tmp_path / "call/2024-01-01.csv",
+        *("", HEADER, "1.0,1.0,1,20240101.00,10,0.8,4,", cut_off, "3,1,1,20240101,30,0.8,4,", ""),
+        *('4,1,1,20240101,40,0.8,4,"it said:', "2,1,1,20240101,999,0.8,4,", "", 'and ""no more"""'),
+        *('5,1,1,20240101,50,0.8,4,a 12" screen', "1.5,1,1,20240101,60,0.8,4,"),
+    )
+    with settings(warehouse.spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read_landing_files(warehouse.spark, str(tmp_path))
+    conformed = conform_landing(rows, warehouse.parents(FACTS))
+    assert rows_of(conformed, "line_no", "agent_id", "items_handled", "reason", "sent_text") == [
+        (3, 1, 10, None, None),
+        (4, 2, 20, "malformed", cut_off),
+        (5, 3, 30, None, None),
+        (7, 4, 40, None, None),
+        (11, 5, 50, None, None),
+        (12, None, 60, "missing_id", "1.5,1,1,20240101,60,0.8,4,"),
+    ]
+
+
+def test_cut_off_records_affect_no_neighbour_across_splits_and_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 15)
+    monkeypatch.setattr(csv_records, "BLOCK_LINES", 70)
+    random, text, expected = Random(1), io.StringIO(), []
+    writer = csv.writer(text, lineterminator="\n")
+    for number in range(2_000):
+        cells = ["".join(random.choices('a,"\n', k=random.randint(1, 6))) for _ in range(2)]
+        # Right after an open quote, a cell that starts with a delimiter would really close it.
+        if expected and expected[-1][-1]:
+            cells[0] = f'a"{cells[0]}'
+        if random.random() < 0.1:
+            text.write(f'{number},"4\n')
+            expected.append((number, None, None, "malformed"))
+        else:
+            writer.writerow([number, 1, 1, 1, *cells])
+            expected.append((number, *cells, None))
+    write_file(tmp_path / "call/2024-01-01.csv", f"{IDS},csat_score,reopen_rate", text.getvalue())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        rows = read_landing_files(spark, str(tmp_path))
+    assert rows_of(rows, "agent_id", "csat_score", "reopen_rate", "defect") == expected
+
+
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
-    write_file(tmp_path / "call/2024-01-01.csv", "agent_id", *map(str, range(5_000)))
+    write_file(tmp_path / "call/2024-01-01.csv", IDS, *map(str, range(5_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        rows = read_landing_files(spark, str(tmp_path), split_above=4_096)
+        rows = read_landing_files(spark, str(tmp_path))
         assert rows.rdd.getNumPartitions() > 4
         assert rows_of(rows, "agent_id") == [(agent,) for agent in range(5_000)]
 
@@ -72,6 +120,7 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
 def test_awkward_cells_survive_a_round_trip(spark, awkward_dir):
     source, days = Warehouse(spark, awkward_dir), [day(n) for n in range(60, 90)]
     restored = read_landing_files(spark, restore_landing_files(source, days), days)
+    restored = restored.select(*LANDING_ROWS.columns)
     assert_same_rows(restored.replace("", None), archived_rows(source, days).replace("", None))
 
 
@@ -86,7 +135,7 @@ def test_exported_files_read_back_to_exactly_the_facts(spark, sample_dir, tmp_pa
 
 def test_a_large_day_is_written_in_pieces_and_a_small_one_whole(spark, tmp_path):
     file_date = F.when(F.col("id") < 50, day(1)).otherwise(day(2)).alias("file_date")
-    rows = spark.range(2_000).select(F.col("id").alias("agent_id"), file_date)
+    rows = spark.range(2_000).select(*(F.col("id").alias(name) for name in FACT_IDS), file_date)
     write_landing_files(rows.withColumn("folder", F.lit("call")), str(tmp_path), piece_rows=100)
     small, large = (list(tmp_path.glob(f"*/file_date={day(n)}/*.csv")) for n in (1, 2))
     assert len(small) == 1 and len({piece.name[:10] for piece in large}) > 4

@@ -4,13 +4,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shiftgauge.jobs.facts import insert_new_facts, stage_sound_files, upsert_landed_rows
+from shiftgauge.jobs.facts import (
+    HeaderError,
+    insert_new_facts,
+    stage_sound_files,
+    stage_valid_records,
+    upsert_landed_rows,
+)
 from shiftgauge.jobs.loads import backfill, catch_up, load_day
-from shiftgauge.jobs.team_days import rebuild_team_days, run_team_rollup
+from shiftgauge.jobs.nightly import run_night
+from shiftgauge.jobs.quarantine import replay_quarantine
+from shiftgauge.jobs.run_log import logged_run
+from shiftgauge.jobs.team_days import rebuild_team_days, repair_team_days, run_team_rollup
+from shiftgauge.plans.conform import BY_TIME
+from shiftgauge.plans.rollups import roll_up_team_days
 from shiftgauge.queries import loads
 from shiftgauge.queries.equivalent_sql import partial_sql
 from shiftgauge.sources.landing import FILE_COLUMNS, read_landing_files
+from shiftgauge.streaming.ingest import ingest_events
 from shiftgauge.tables import (
+    AGENTS,
+    EVENTS,
     FACTS,
     LANDING_ROWS,
     LAST_METRIC_ID,
@@ -19,7 +33,17 @@ from shiftgauge.tables import (
     STAGED_FACTS,
     TEAM_DAYS,
 )
-from tests.support.builders import day, day_id, deliver, fact, frame, landed, write_file
+from tests.support.builders import (
+    day,
+    day_id,
+    deliver,
+    event,
+    fact,
+    frame,
+    landed,
+    write_file,
+    write_tables,
+)
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.faults import OUTAGE, outage_at
 
@@ -47,7 +71,7 @@ def log(warehouse):
 
 
 def data_files(warehouse, table, on="*"):
-    return set(Path(warehouse.path(table)).glob(f"date_id={on}/*.parquet"))
+    return set(Path(warehouse.root).glob(f"{table.name}*/date_id={on}/*.parquet"))
 
 
 def test_daily_load_upserts_quarantines_merges_and_logs(stocked, tmp_path):
@@ -85,6 +109,73 @@ def test_a_failed_load_is_logged_and_merges_nothing(stocked, tmp_path):
     assert entries == [("daily_load", "Failed", 0, OUTAGE)]
 
 
+def test_a_header_without_an_id_fails_the_load_and_changes_no_fact(stocked, tmp_path):
+    root, before = deliver(tmp_path, [landed(1, items=99)]), data_files(stocked, FACTS)
+    write_file(tmp_path / "chat/2024-01-01.csv", "1,1,1,20240101,50,0.8,4")
+    with pytest.raises(HeaderError, match="chat/2024-01-01.csv"):
+        load_day(stocked, root, day(1))
+    assert data_files(stocked, FACTS) == before and log(stocked) == [(day(1), "Failed", 0)]
+
+
+def test_the_intake_stages_valid_records_beside_a_failed_file(warehouse, tmp_path):
+    root = deliver(tmp_path, [landed(1), landed(2), landed(3, items="x")])
+    write_file(tmp_path / "chat/2024-01-02.csv", "agent_id")
+    stage_valid_records(warehouse, read_landing_files(warehouse.spark, root))
+    assert rows_of(warehouse.read(STAGED_FACTS), "row_id") == [(1,), (2,)]
+    assert rows_of(warehouse.read(REJECTED_ROWS), "reason") == [("bad_header",), ("bad_value",)]
+    assert log(warehouse) == [(day(2), "Failed", 0)]
+
+
+def test_a_failed_rollup_is_logged_and_raised(stocked):
+    with outage_at(TEAM_DAYS.name):
+        run_team_rollup(stocked, day(1))
+    entries = rows_of(stocked.read(RUN_LOG), "job_name", "status", "rows_loaded", "error_message")
+    assert entries == [("team_rollup", "Failed", 0, OUTAGE)]
+
+
+def test_the_log_keeps_a_huge_count_and_cuts_a_long_message(warehouse):
+    with logged_run(warehouse, "huge", [day(1)]) as run:
+        run.rows_loaded[day(1)] = 2**40
+    with pytest.raises(OSError), logged_run(warehouse, "wordy", [day(1)]):
+        raise OSError("x" * 5_000)
+    entries = rows_of(warehouse.read(RUN_LOG), "rows_loaded", "error_message")
+    assert entries == [(None, f"{2**40} rows were loaded."), (0, "x" * 1_000)]
+
+
+def test_the_repair_replaces_adds_and_deletes_team_days(stocked):
+    rows = [landed(1, agent=2, items=5, csat_score="2"), landed(2, on=3)]
+    upsert_landed_rows(stocked, frame(stocked.spark, LANDING_ROWS, rows), "late")
+    assert rows_of(repair_team_days(stocked)) == [
+        (1, day_id(1), "stale", "total_items_handled,avg_csat", 10, 15),
+        (1, day_id(3), "missing", None, None, 10),
+        (2, day_id(1), "orphan", None, 10, None),
+    ]
+    assert_same_rows(stocked.read(TEAM_DAYS), roll_up_team_days(stocked.read(FACTS)))
+    assert repair_team_days(stocked).isEmpty()
+    assert [entry[1:] for entry in log(stocked)] == [("Success", 3), ("Success", 0)]
+
+
+def test_a_replay_loads_what_has_become_valid_and_survives_a_stop(stocked):
+    def load(*rows):
+        upsert_landed_rows(stocked, frame(stocked.spark, LANDING_ROWS, rows), "load")
+
+    load(landed(1, 6), landed(2, 6, items=7), landed(3, 6, items="x"), landed(4, 6, on=2))
+    hire = {"agent_id": 6, "team_id": 1, "agent_name": "Agent 6", "hire_date": day(1)}
+    write_tables(stocked.root, {AGENTS: [hire]})
+    load(landed(5, 6, on=2, items=1), landed(6, 7))
+    with outage_at(REJECTED_ROWS.name):
+        replay_quarantine(stocked)
+
+    held = [(3, "held", "bad_value", None), (6, "held", "unknown_id", None)]
+    released = [(2, "loaded", None, 17), *((n, "superseded", None, None) for n in (1, 4))]
+    for expected in (sorted(held + released), held):
+        outcomes = replay_quarantine(stocked)
+        assert rows_of(outcomes, "row_id", "outcome", "reason", "team_items") == expected
+        assert rows_of(stocked.read(FACTS).where("agent_id = 6"), "items_handled") == [(1,), (7,)]
+    quarantined = rows_of(stocked.read(REJECTED_ROWS), "items_handled", "reason")
+    assert quarantined == [("10", "unknown_id"), ("x", "bad_value")]
+
+
 def test_the_merge_keeps_a_team_day_whose_facts_moved_away(stocked):
     moved = frame(stocked.spark, LANDING_ROWS, [landed(1, agent=2, items=5)])
     upsert_landed_rows(stocked, moved, "move")
@@ -109,6 +200,27 @@ def test_catch_up_resumes_after_a_stop(stocked, tmp_path):
     assert rows_of(catch_up(stocked, read_days), "status") == [("Skipped",)] * 29
 
 
+def test_a_bad_row_is_quarantined_once_although_the_pending_dates_change(stocked, tmp_path):
+    root = deliver(tmp_path, [landed(1, on=2, items="x"), landed(2, on=3, agent=404), landed(3)])
+    read_days = partial(read_landing_files, stocked.spark, root)
+    with outage_at(TEAM_DAYS.name):
+        catch_up(stocked, read_days)
+    load_day(stocked, root, day(2))
+    catch_up(stocked, read_days)
+    assert rows_of(stocked.read(REJECTED_ROWS), "row_id") == [(1,), (2,)]
+
+
+def test_catch_up_and_the_night_leave_a_newer_event_alone(stocked, tmp_path):
+    write_tables(stocked.root, {EVENTS: [event(1, items=77, minute=5), event(2, 2, minute=-5)]})
+    ingest_events(stocked, stocked.read_stream(EVENTS)).awaitTermination()
+    rows = frame(stocked.spark, LANDING_ROWS, [landed(1, items=1), landed(2, 2, items=2)])
+    catch_up(stocked, lambda days: rows, BY_TIME)
+    assert totals(stocked)[0] == (day_id(1), 1, 79)
+    with outage_at(TEAM_DAYS.name):
+        run_night(stocked, rows, day(1), BY_TIME)
+    assert rows_of(stocked.read(FACTS), "items_handled") == [(2,), (10,), (77,)]
+
+
 def test_backfill_discards_what_was_stored_and_equals_the_daily_loads(stocked, tmp_path):
     rows = [landed(10 * on + agent, agent, on, items=on) for on in (2, 4) for agent in (3, 4)]
     root = deliver(tmp_path / "landing", [*rows, landed(99, on=5)])
@@ -137,6 +249,16 @@ def test_ids_stay_unique_when_the_note_of_the_last_one_is_lost(stocked):
     assert upsert.new_ids.start > greatest
 
 
+def test_new_ids_are_found_beside_one_near_the_64_bit_limit(warehouse):
+    facts = [fact(1, metric_id=2**63 - 1_000), fact(2, metric_id=5)]
+    warehouse.replace(FACTS, frame(warehouse.spark, FACTS, facts))
+    for agent in (1, 3, 4):
+        rows = frame(warehouse.spark, LANDING_ROWS, [landed(agent, agent)])
+        assert bool(upsert_landed_rows(warehouse, rows, "load").new_ids) == (agent != 1)
+    ids = [metric_id for _, metric_id in rows_of(warehouse.read(FACTS), "agent_id", "metric_id")]
+    assert ids[:2] == [2**63 - 1_000, 5] and len(set(ids)) == 4
+
+
 def test_insert_only_load_accounts_for_every_row(stocked):
     rows = [landed(1, items=99), landed(2, 3, items="x"), landed(3, 3, items=7), landed(4, 3)]
     batch = frame(stocked.spark, LANDING_ROWS, [*rows, landed(5, 4, file_path="stray.csv")])

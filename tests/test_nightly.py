@@ -1,9 +1,18 @@
 from shiftgauge.jobs.deployment import audit_warehouse
-from shiftgauge.jobs.nightly import run_night
+from shiftgauge.jobs.nightly import run_night, team_coverage
 from shiftgauge.queries.equivalent_sql import partial_sql
 from shiftgauge.queries.loads import nightly_refresh_job
-from shiftgauge.tables import ANOMALIES, LANDING_ROWS, PREDICTIONS, RUN_LOG, TEAM_DAYS
-from tests.support.builders import day, frame, landed
+from shiftgauge.tables import (
+    AGENT_RISK,
+    AGENTS,
+    ANOMALIES,
+    FACTS,
+    LANDING_ROWS,
+    PREDICTIONS,
+    RUN_LOG,
+    TEAM_DAYS,
+)
+from tests.support.builders import day, frame, landed, write_tables
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.faults import outage_at
 
@@ -35,6 +44,14 @@ def test_failures_stop_what_depends_on_them_and_a_restart_finishes_the_rest(ware
     assert audit_warehouse(warehouse).where("broken_rows > 0").isEmpty()
 
 
+def test_flagged_agents_count_for_their_current_team(warehouse):
+    moved = [{"agent_id": n, "team_id": 2} for n in (6, 7)]
+    risk = [{"agent_id": n, "risk_flag": n in (1, 2, 6)} for n in range(1, 8)]
+    write_tables(warehouse.root, {AGENTS: moved, AGENT_RISK: risk, FACTS: []})
+    counts = rows_of(team_coverage(warehouse), "team_id", "scored_agents", "flagged_agents")
+    assert counts == [(1, 5, 2), (2, 2, 1)]
+
+
 def test_a_night_covers_every_team(spark, sample_dir):
     coverage = nightly_refresh_job(spark, sample_dir)
     sql = partial_sql("team_coverage")

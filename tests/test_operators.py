@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shiftgauge.operators.constraints import apply_defaults
 from shiftgauge.operators.execution import broadcast_if_small, literal_frame, run_together
-from shiftgauge.operators.merge import merge, newest
+from shiftgauge.operators.merge import best_versions, merge, newest
 from shiftgauge.operators.ordering import (
     SLICE,
     assign_fresh_ids,
     even_block,
-    fresh_id_range,
+    ids_needed,
     number_rows,
     slice_in_order,
 )
@@ -50,7 +50,7 @@ def test_a_large_group_spans_many_slices(spark):
 
 
 def test_fresh_ids_are_distinct_reserved_and_repeatable(spark):
-    rows, ids = spark.range(200_000), fresh_id_range(77, 200_000)
+    rows, ids = spark.range(200_000), range(78, 78 + ids_needed(200_000))
     assigned = assign_fresh_ids(rows, ["id"], "fresh", ids)
     low, high = assigned.agg(F.min("fresh"), F.max("fresh")).first()
     assert 77 < low and high in ids and assigned.select("fresh").distinct().count() == 200_000
@@ -97,7 +97,7 @@ def test_scales_use_the_exact_median_and_the_population_deviation(spark):
     filled = np.array([1, 2, 3, 10, 2.5])
     varied = scales["varied"]
     assert (varied.median, varied.mean, varied.deviation) == pytest.approx((2.5, 3.7, filled.std()))
-    assert scales["constant"].z_score(5) == 0
+    assert rows_of(spark.sql(f"SELECT {scales['constant'].z_score_sql('constant')}")) == [(0,)]
     assert "absent" not in scales
 
 
@@ -109,12 +109,18 @@ def test_merge_replaces_whole_rows_and_is_repeatable(spark):
     assert rows_of(merge(once, source, ["k"]), "k", "v") == rows_of(once, "k", "v")
 
 
-def test_merge_with_precedence_keeps_newer_rows(spark):
-    schema = "k string, version int"
-    target = table(spark, schema, [("a", 5), ("b", 5), ("c", None)])
-    source = table(spark, schema, [("a", 4), ("b", 6), ("c", -9)])
-    merged = merge(target, source, ["k"], precedence=["version"])
-    assert rows_of(merged, "k", "version") == [("a", 5), ("b", 6), ("c", -9)]
+def test_only_a_newer_version_beats_a_stored_row(spark):
+    stored = [("a", 5, 1), ("b", 5, 2), ("c", None, 3), ("d", 5, 4)]
+    versions = [("a", 4), ("b", 6), ("b", 1), ("c", -9), ("d", 5), ("e", None)]
+    best = best_versions(
+        table(spark, "k string, version int, id int", stored),
+        table(spark, "k string, version int", versions),
+        ["k"],
+        precedence=["version"],
+        inherited=["id"],
+    )
+    newer = rows_of(best.where("is_newer"), "k", "version", "id")
+    assert best.count() == 5 and newer == [("b", 6, 2), ("c", -9, 3), ("e", None, None)]
 
 
 def test_newest_takes_one_whole_row(spark):

@@ -1,12 +1,17 @@
+from unittest.mock import Mock
+
+import pytest
+
 from shiftgauge.jobs.dashboards import publish_dashboards, read_page, stored_state
 from shiftgauge.jobs.deployment import create_warehouse
-from shiftgauge.jobs.exports import publish_team_days
+from shiftgauge.jobs.exports import MODEL_ROW_IDS, publish_model_tables, publish_team_days
+from shiftgauge.queries.catalog import all_queries
 from shiftgauge.queries.equivalent_sql import equivalent_sql, queries_with_sql
 from shiftgauge.queries.reports import agent_drilldown
-from shiftgauge.queries.warehouse import dashboard_refresh_job
+from shiftgauge.queries.warehouse import dashboard_refresh_job, model_tables_publish_job
 from shiftgauge.sources.database import Database, rehearsal_database
-from shiftgauge.tables import DASHBOARD_PAGES, FACTS, TEAM_DAYS
-from tests.support.builders import fact, frame
+from shiftgauge.tables import AGENT_RISK, ANOMALIES, DASHBOARD_PAGES, FACTS, PREDICTIONS, TEAM_DAYS
+from tests.support.builders import NOON, day, fact, frame, write_tables
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.faults import outage_at
 
@@ -35,6 +40,48 @@ def test_rows_doubled_by_a_repeated_task_are_noticed_and_replaced(spark, monkeyp
     assert rows_of(database.read_table("retried")) == rows_of(rows)
 
 
+@pytest.fixture
+def scored(warehouse):
+    """A warehouse with one row in each model table, and no facts to train on."""
+    values = {
+        ANOMALIES: (1, 20240101, "avg_csat", 0.7125, True, NOON),
+        AGENT_RISK: (1, day(1), 2**40, 0.9001, True, "csat_score", NOON),
+        PREDICTIONS: (1, "avg_csat", day(2), 4.1234, -1.5, 10**13, NOON),
+        TEAM_DAYS: (1, 20240101, 10),
+    }
+    write_tables(warehouse.root, {t: [dict(zip(t.columns, row))] for t, row in values.items()})
+    return warehouse
+
+
+def test_reports_over_stored_results_train_nothing(scored, monkeypatch):
+    for model in ("risk_forest.RiskForest.train", "anomalies.kpi_anomalies", "forecasts.forecast"):
+        monkeypatch.setattr(f"shiftgauge.models.{model}", Mock(side_effect=AssertionError))
+    for report in ("kpi_alerts", "risk_heatmap", "forecast_report"):
+        assert rows_of(all_queries()[report](scored.spark, scored.root), "team_id") == [(1,)]
+
+
+def test_model_tables_round_trip_and_no_anomalies_leave_the_old_ones(scored):
+    database = rehearsal_database(scored.spark)
+    expected = {table: rows_of(scored.read(table)) for table in MODEL_ROW_IDS}
+    publish_model_tables(scored, database, "trip_")
+    scored.replace(ANOMALIES, scored.empty(ANOMALIES))
+    publish_model_tables(scored, database, "trip_")
+    for table, (row,) in expected.items():
+        assert rows_of(database.read_table(f"trip_{table.name}")) == [(1, *row)]
+
+
+def test_all_model_results_come_back_from_the_database(spark, awkward_dir):
+    results = model_tables_publish_job(spark, awkward_dir)
+    jobs = {ANOMALIES: "kpi_anomaly_job", AGENT_RISK: "agent_risk_job"}
+    for (table, job), score in zip(jobs.items(), ("anomaly_score", "risk_score")):
+        published = rows_of(results.where(results.table_name == table.name), "entity_id", "score")
+        assert published == rows_of(all_queries()[job](spark, awkward_dir), table.id_column, score)
+    forecast = run_sql(equivalent_sql("team_forecast_job"), awkward_dir)
+    columns = ["entity_id", "measure", "result_date", *forecast.column_names[3:]]
+    predictions = results.where(results.table_name == PREDICTIONS.name).select(*columns)
+    assert_same_rows(predictions.toDF(*forecast.column_names), forecast)
+
+
 def test_all_ten_pages_are_published(spark, awkward_dir):
     sizes = dict(dashboard_refresh_job(spark, awkward_dir).collect())
     assert len(sizes) == 10 and min(sizes.values()) > 0

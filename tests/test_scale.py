@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftgauge.models.anomalies import kpi_anomalies
+from shiftgauge.operators.ordering import ids_needed
+from shiftgauge.operators.percentiles import rank_descending
 from shiftgauge.plans import reports
 from shiftgauge.plans.conform import conform_landing, winning_rows
+from shiftgauge.plans.reconciliation import insert_outcomes
 from shiftgauge.queries.catalog import all_queries
 from shiftgauge.sources.files import scratch_folder
 from shiftgauge.sources.warehouse import Warehouse
@@ -109,3 +112,18 @@ def test_a_hot_team_is_split_when_names_are_joined(warehouse):
     with settings(warehouse.spark, AS_IF_LARGE):
         drilldown = reports.agent_drilldown(facts, *warehouse.lookups(AGENTS, TEAMS, CHANNELS))
         assert re.search(r"skew=true\) \[team_id", final_plan(drilldown))
+
+
+def test_one_new_agent_day_sent_over_and_over_is_split_in_an_insert_only_load(warehouse):
+    resent = copies(warehouse.spark, LANDING_ROWS, landed(0), "row_id")
+    conformed = conform_landing(resent, warehouse.parents(FACTS))
+    with settings(warehouse.spark, AS_IF_LARGE):
+        outcomes = insert_outcomes(conformed, warehouse.empty(FACTS), range(ids_needed(1)))
+        assert "skew=true" in final_plan(outcomes)
+
+
+def test_a_value_that_most_rows_share_is_split_when_ranks_are_joined(spark):
+    facts = copies(spark, FACTS, fact(), "agent_id")
+    with settings(spark, AS_IF_LARGE):
+        ranked = rank_descending(facts, ["team_id"], {"items_handled": "place"})
+        assert "skew=true" in final_plan(ranked)

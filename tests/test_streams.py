@@ -5,13 +5,15 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from shiftgauge.jobs.team_days import rebuild_team_days
 from shiftgauge.models.risk_forest import RiskForest
 from shiftgauge.plans.conform import conform_events, winning_events
+from shiftgauge.plans.rollups import roll_up_team_days
 from shiftgauge.queries.equivalent_sql import equivalent_sql
 from shiftgauge.sources.files import matching_paths
 from shiftgauge.sources.landing import FILE_COLUMNS, stream_landing_files
 from shiftgauge.sources.warehouse import Warehouse
-from shiftgauge.streaming import alerts, ingest, monitors
+from shiftgauge.streaming import alerts, batches, ingest, monitors
 from shiftgauge.tables import (
     AGENT_BOARD,
     DIMENSIONS,
@@ -26,6 +28,7 @@ from shiftgauge.tables import (
     PREDICTIONS,
     REJECTED_EVENTS,
     REJECTED_ROWS,
+    RUN_LOG,
     SEEN_EVENTS,
     TEAM_DAYS,
 )
@@ -109,6 +112,59 @@ def test_csv_files_are_taken_up_as_they_appear(warehouse, tmp_path):
     assert rows_of(warehouse.read(REJECTED_ROWS), "reason") == [("bad_path",)]
 
 
+def test_no_header_stops_the_csv_stream_and_a_restart_loses_nothing(warehouse, tmp_path):
+    def take_up():
+        files = stream_landing_files(warehouse.spark, str(tmp_path / "landing"))
+        ingest.ingest_landing(warehouse, files).awaitTermination()
+
+    # These files are made up for the test.
+    header = ",".join(FILE_COLUMNS[:7])
+    deliveries = {
+        "call": [",".join(FILE_COLUMNS[6::-1]), "4,0.8,10,20240101,1,1,1"],
+        "chat": ["", f"note,{header}", '"two', 'lines",2,1,1,20240101,20,0.8,4'],
+        "email": [header.replace("team_id", "team"), "3,1,1,20240101,30,0.8,4"],
+    }
+    for folder, lines in deliveries.items():
+        write_file(tmp_path / f"landing/{folder}/2024-01-01.csv", *lines)
+    with outage_at(FACTS.name):
+        take_up()
+    take_up()
+    assert rows_of(warehouse.read(FACTS), "agent_id", "items_handled") == [(1, 10), (2, 20)]
+    refused = rows_of(warehouse.read(REJECTED_ROWS), "line_no", "sent_text", "reason")
+    assert refused == [(n, line, "bad_header") for n, line in enumerate(deliveries["email"], 1)]
+    assert set(rows_of(warehouse.read(RUN_LOG), "status")) == {("Failed",)}
+
+
+def test_a_batch_writes_as_many_rows_as_it_brings_and_not_whole_dates(warehouse):
+    facts = [fact(agent, on) for agent in range(1, 501) for on in range(1, 21)]
+    warehouse.replace(FACTS, frame(warehouse.spark, FACTS, facts))
+    rebuild_team_days(warehouse)
+    write_tables(warehouse.root, {EVENTS: [event(on, on=on, team_id=2) for on in range(1, 21)]})
+    before = set(Path(warehouse.root).rglob("part-*"))
+    feed(warehouse, ingest.ingest_events)
+
+    after = set(Path(warehouse.root).rglob("part-*"))
+    # Per event: its fact, and the totals of the former and the new team.
+    assert before < after and sum(pq.read_metadata(new).num_rows for new in after - before) == 60
+    assert warehouse.read(FACTS).count() == len(facts)
+    assert_same_rows(warehouse.read(TEAM_DAYS), roll_up_team_days(warehouse.read(FACTS)))
+
+
+def test_a_stream_folds_its_changes_in_now_and_then(warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    for number in (1, 2, 3):
+        feed(warehouse, monitors.keep_agent_board, [event(number, on=number)])
+    assert rows_of(warehouse.read(AGENT_BOARD), "reported_days") == [(3,)]
+    assert pq.read_table(warehouse.path(AGENT_BOARD))["reported_days"].to_pylist() == [2]
+
+
+def test_a_wild_sender_clock_makes_few_folders_and_loses_no_event(warehouse):
+    events = [event(n, minute=n * 100_000, received_at=NOON) for n in range(500)]
+    feed(warehouse, monitors.watch_feed_health, events)
+    assert rows_of(warehouse.read(FEED_HEALTH), "event_count") == [(1,)] * 500
+    assert len(list(Path(warehouse.root).glob("*/*=*"))) < 20
+
+
 def test_a_stream_with_an_interval_keeps_running_through_a_batch_of_bad_events(warehouse):
     write_tables(warehouse.root, {EVENTS: [event(1, payload="[]")]})
     stream = ingest.ingest_events(warehouse, warehouse.read_stream(EVENTS), "100 milliseconds")
@@ -156,6 +212,6 @@ def test_live_scores_come_from_one_forest_across_restarts(spark, awkward_dir):
 
     (marker,) = matching_paths(spark, sandbox.folder("models/risk_scoring/forest/*.complete"))
     winners = winning_events(conform_events(source.read(EVENTS), source.parents(FACTS)))
-    expected = RiskForest.load(marker.removesuffix(".complete")).score_table(winners)
+    expected = RiskForest.load(marker.removesuffix(".complete")).score(winners)
     stored = sandbox.read(LIVE_RISK_SCORES).drop("rule_label")
     assert_same_rows(stored, expected.select(*stored.columns))

@@ -85,10 +85,36 @@ def test_a_date_stranded_in_the_middle_of_a_swap_is_recovered(warehouse):
     # Day 1 is already gone from the table, and the new files of days 1 and 2 are still staged.
     new = frame(warehouse.spark, FACTS, [fact(on=1, items=2), fact(on=2, items=2)])
     new.write.partitionBy("date_id").parquet(f"{warehouse.path(FACTS)}/.spark-staging-1")
+    assert rows_of(warehouse.read(FACTS), "items_handled") == [(1,), (2,)]
     recovered = warehouse.read_partitions(FACTS, [20240101, 20240102])
     assert rows_of(recovered, "date_id", "items_handled") == [(20240101, 2), (20240102, 1)]
 
 
+def test_revisions_read_the_same_before_during_and_after_compaction(warehouse, monkeypatch):
+    def facts(*rows):
+        return frame(warehouse.spark, FACTS, rows)
+
+    def stored(read):
+        return rows_of(read, "date_id", "agent_id", "items_handled")
+
+    warehouse.replace(FACTS, facts(fact(1), fact(2), fact(on=2), fact(on=3)))
+    untouched = set(Path(warehouse.path(FACTS)).glob("date_id=20240103/*"))
+    warehouse.revise(FACTS, facts(fact(1, items=99), fact(on=4)))
+    warehouse.revise(FACTS, facts(fact(1, items=5)))
+    warehouse.mirror(FACTS, [20240102], facts())
+    expected = [(20240101, 1, 5), (20240101, 2, 10), (20240103, 1, 10), (20240104, 1, 10)]
+    assert stored(warehouse.read(FACTS)) == expected
+
+    with monkeypatch.context() as stopped, pytest.raises(OSError):
+        stopped.setattr(Warehouse, "_clear_changes", Mock(side_effect=OSError))
+        warehouse.compact(FACTS)
+    assert stored(warehouse.read(FACTS)) == expected
+    warehouse.compact(FACTS)
+    assert stored(warehouse.spark.read.parquet(warehouse.path(FACTS))) == expected
+    assert not any("_changes" in file for file in warehouse.read(FACTS).inputFiles())
+    assert all(file.exists() for file in untouched)
+
+
 def test_write_once_ignores_an_interrupted_attempt(spark, tmp_path):
     def interrupted(path):
         Path(path).write_text("half")
