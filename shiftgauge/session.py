@@ -1,5 +1,7 @@
 """Spark session settings and the folder that the cluster shares."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Mapping
 
@@ -35,7 +37,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a single-machine session may leave the setting unset; it then gets a temporary folder.
+    Only a single-machine session may leave the setting unset; it then gets a temporary folder,
+    which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -43,6 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shiftgauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

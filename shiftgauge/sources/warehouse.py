@@ -199,8 +199,8 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Folds the revisions into their partitions, where plain Parquet readers see them too.
 
-        The changes are cleared last. Until then they only repeat what is folded in, so a stop at
-        any point leaves the table's rows as they are.
+        The changes are cleared last. Until then they only repeat what is folded in, so a
+        compaction that is stopped leaves the table's rows as they are.
         """
         with self.turn_at(table):
             changed = list(map(_partition_value, self._changed_folders(table)))
