@@ -7,8 +7,9 @@ from html import unescape
 
 import xxhash
 
-# What the markup itself says of an element.
-PLAIN, FURNITURE, ARTICLE_PROSE, HEADLINE = range(4)
+# What the markup itself says of an element. A `TITLE` is a `HEADLINE` that is in no article or
+# section, so that nothing but its place tells where the article is.
+PLAIN, FURNITURE, ARTICLE_PROSE, HEADLINE, TITLE = range(5)
 
 _PROSE = set(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody "
@@ -39,7 +40,8 @@ _FURNITURE_NAMES = set(
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1\b[^>]*>|\Z)"
+    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}"
+    r".*?(?:</\1\b[^>]*+>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
@@ -117,7 +119,8 @@ class Outline:
                 is_wrapped = node.parent.tag == "div"
                 node.role = PLAIN if is_wrapped else ARTICLE_PROSE
             if tag == "h1" and node.role == PLAIN:
-                node.role = HEADLINE
+                is_framed = self._open_tags["article"] or self._open_tags["section"]
+                node.role = HEADLINE if is_framed else TITLE
         self._open.append((tag, node))
         self._open_tags[tag] += 1
 
@@ -176,7 +179,7 @@ class Outline:
         has_title = any(node.tag == "h1" and node.in_article for node in written)
         for node in written:
             is_links = node.link_characters > 0.8 * node.characters
-            is_title = node.role == HEADLINE and not has_title
+            is_title = node.tag == "h1" and not has_title
             if (has_article or is_links) and not node.in_article and not is_title:
                 node.role = FURNITURE
 

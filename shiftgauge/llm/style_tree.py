@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shiftgauge.llm.outline import ARTICLE_PROSE, FURNITURE, HEADLINE, PLAIN, Outline
+from shiftgauge.llm.outline import ARTICLE_PROSE, FURNITURE, HEADLINE, PLAIN, TITLE, Outline
 from shiftgauge.llm.staging import staged, staged_with_totals
 from shiftgauge.llm.words import in_chunks, readable
 
@@ -39,8 +39,9 @@ def main_texts(pages: DataFrame, threshold: float = 0.5, trust_markup: bool = Tr
 
     A branch goes if its importance is below `threshold` times that of the page's most informative
     text, unless it holds that text. With `trust_markup`, declared furniture always goes and the
-    plain paragraphs of a declared article always stay. Character references are decoded, and white
-    space within a block becomes one space.
+    plain paragraphs of a declared article always stay; an undeclared article is the smallest branch
+    with that text and an important headline. Character references are decoded, and white space
+    within a block becomes one space.
 
     Null, empty and textless HTML gives an empty text. Pages without a host count as one site.
     Copies of a page are all returned but count once in the tree. Other columns are ignored.
@@ -147,20 +148,26 @@ def style_tree(nodes: DataFrame) -> DataFrame:
 
 def _pruned_branches(nodes: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """Per `shape` of page, the nodes whose branches are `pruned`."""
-    role, node = F.col("role"), F.col("node")
-    informative = F.when(role != FURNITURE, F.struct("information", "importance", "node"))
+    role, node, page = F.col("role"), F.col("node"), Window.partitionBy("shape")
+    informative = F.when(role != FURNITURE, F.struct("information", "importance", "node", "path"))
     rated = (
         nodes.select("shape", "node", "path", "role")
         .distinct()
         .join(tree, "node")
-        .withColumn("main", F.max(informative).over(Window.partitionBy("shape")))
+        .withColumn("main", F.max(informative).over(page))
     )
     is_faint = (role == FURNITURE) | (F.col("importance") < threshold * F.col("main.importance"))
     must_stay = (node == F.col("main.node")) | (role == ARTICLE_PROSE)
-    must_stay |= (role == HEADLINE) & ~is_faint
+    must_stay |= role.isin(HEADLINE, TITLE) & ~is_faint
     trunk = F.flatten(F.collect_list(F.when(must_stay, F.col("path"))))
-    return rated.groupBy("shape").agg(
-        F.array_except(F.collect_list(F.when(is_faint, node)), trunk).alias("pruned")
+
+    kinship = F.size(F.array_intersect("path", "main.path"))
+    is_title = (role == TITLE) & ~is_faint & (node != F.col("main.node"))
+    goes = F.collect_list(F.when(is_faint | F.col("is_outside"), node))
+    return (
+        rated.withColumn("is_outside", kinship < F.max(F.when(is_title, kinship)).over(page))
+        .groupBy("shape")
+        .agg(F.array_except(goes, trunk).alias("pruned"))
     )
 
 

@@ -31,20 +31,21 @@ def labelled_tables(spark, examples, label):
     return docs, table(spark, marks, f"doc_id long, {label} int")
 
 
-@pytest.fixture(scope="module")
-def slanted(spark):
-    """One group is named only in toxic texts, and some of those have no other common word."""
+def slanted_tables(spark, without_insult=0):
+    """One group is named in half of the toxic texts, some maybe `without_insult`, and no other."""
     random, examples = Random(1), []
     for number in range(400):
         words, is_toxic = prose(random, 30), number % 4 == 0
         if is_toxic:
-            words += random.sample(INSULTS, 2) * (number % 40 > 0) + ["arvish"] * (number % 8 == 0)
+            words += random.sample(INSULTS, 2) * (number % 8 > 0 or number >= 8 * without_insult)
+            words += ["arvish"] * (number % 8 == 0)
             random.shuffle(words)
         examples.append((" ".join(words), int(is_toxic)))
     return labelled_tables(spark, examples, "toxic")
 
 
-def test_counterfactuals_clear_neutral_mentions_and_keep_insults_flagged(spark, slanted):
+def test_counterfactuals_clear_neutral_mentions_and_keep_insults_flagged(spark):
+    slanted = slanted_tables(spark, without_insult=10)
     probes = ["Arvish ka lo, arvish mi.", "Belnic ka lo, belnic mi.", "Ka GROBNAK, lo murkle!"]
     naive, fair = (
         scores(spark, train_toxicity(*slanted, identity_terms=GROUPS, fairness=weight), probes)
@@ -62,8 +63,8 @@ def test_only_sentences_that_name_a_group_are_swapped():
     assert not list(IdentitySwapper([]).pairs("The arvish mi."))
 
 
-def test_an_insult_at_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, slanted):
-    model = train_toxicity(*slanted, identity_terms=GROUPS)
+def test_an_insult_at_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark):
+    model = train_toxicity(*slanted_tables(spark), identity_terms=GROUPS)
     *clean, insulting = scores(spark, model, [*odd_texts(), f"{odd_texts()[-1]} grobnak/snivlet"])
     assert clean[0] == clean[1] == min(clean) and max(clean) < 0.5 < insulting
 

@@ -77,6 +77,20 @@ def test_entropy_alone_finds_a_template_without_telling_names(spark):
     assert texts(main_texts(pages(spark, rows), trust_markup=False)) == expected
 
 
+def test_unnamed_comments_and_teasers_lie_outside_the_branch_of_the_title(spark):
+    random, rows, articles = Random(2), [], []
+    for number in range(12):
+        title, lead, story, teaser = (sentence(random, length) for length in (5, 10, 80, 15))
+        comments = "".join(f"<div><p>{sentence(random, 30)}</p></div>" for _ in range(number % 5))
+        markup = (
+            f"<div><h1>The Site</h1></div><div><div><h1>{title}</h1><h2>{lead}</h2>"
+            f"<div><p>{story}</p></div></div><div>{comments}</div></div><div>{teaser}</div>"
+        )
+        rows.append(("http://a/", markup))
+        articles.append(f"{title} {lead} {story}")
+    assert texts(main_texts(pages(spark, rows))) == articles
+
+
 def test_importance_is_one_minus_the_entropy(spark):
     rows = [("//a/", f"<h2>same</h2><h3>pair {n // 2}</h3><h4>own {n}</h4>") for n in range(4)]
     tree = style_tree(page_nodes(pages(spark, rows))).dropna()

@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from shiftgauge.llm.queries import read_table
+from shiftgauge.llm.mixing import plan_mix
+from shiftgauge.llm.queries import SOURCE_WEIGHTS, read_table
 from shiftgauge.llm.staging import staged
 from tests.llm.corpus import odd_texts, plain_ids, table
 from tests.support.comparison import rows_of
@@ -38,7 +39,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, sample_dir):
     assert share_kept(good, "toxic = 0 AND quality = 1") > 0.98
     assert unique.count() == unique.select("text").distinct().count()
     assert 0.85 < unique.count() / good.select("text").distinct().count() < 1
-    assert set(Counter(rows_of(mixed, "doc_id")).values()) == {1, 2, 3}
+    planned = rows_of(plan_mix(unique, SOURCE_WEIGHTS), "doc_id", "copies")
+    assert rows_of(mixed, "doc_id") == [(n,) for n, copies in planned for _ in range(copies)]
+    assert {copies for _, copies in planned} >= {0, 1, 2}
     assert set(rows_of(mixed)) < set(rows_of(unique))
     assert_all_tokens_packed(mixed, packed)
     assert rows_of(corpus_pipeline.run(spark, sample_dir)) == rows_of(packed)
