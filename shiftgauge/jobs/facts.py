@@ -14,6 +14,7 @@ from shiftgauge.operators.execution import (
     broadcast_if_small,
     checkpointed,
     checkpointed_with_totals,
+    gathered_if_few,
     literal_frame,
 )
 from shiftgauge.operators.merge import INSERTED, best_versions, with_keys_of
@@ -116,8 +117,8 @@ def upsert_facts(warehouse: Warehouse, batch: Batch, precedence: Sequence[str] =
         changes = best.where("is_newer AND metric_id IS NOT NULL")
         if counts["new"]:
             ids = reserve_metric_ids(warehouse, counts["new"])
-            added = assign_fresh_ids(best.where("metric_id IS NULL"), AGENT_DAY, "metric_id", ids)
-            changes = changes.unionByName(added)
+            new = gathered_if_few(best, counts["given"]).where("metric_id IS NULL")
+            changes = changes.unionByName(assign_fresh_ids(new, AGENT_DAY, "metric_id", ids))
         warehouse.revise(FACTS, changes, counts["newer"])
     return Upsert(counts["given"], batch.date_ids, ids)
 

@@ -16,6 +16,8 @@ from shiftgauge.session import shared_folder
 
 # Rows of a few numbers each, so at most about a hundred megabytes.
 MAX_BROADCAST_ROWS = 2_000_000
+# One task is done with this many rows sooner than a shuffle could deal them out.
+FEW_ROWS = 10_000
 
 
 @contextmanager
@@ -76,6 +78,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def gathered_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Reads a few stored rows in one task, which spares the steps after it their shuffles."""
+    return rows.coalesce(1) if row_count <= FEW_ROWS else rows
+
+
 def in_fixed_order(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
     """Partitions and sorts rows by their unique key, and checkpoints them.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.operators.execution import broadcast_within
+from shiftgauge.operators.reshape import union_all
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -47,7 +48,7 @@ def best_versions(
     is_version = F.col("is_stored").isNull()
     winner = F.max(F.struct(*precedence, "is_stored"))
     return (
-        versions.unionByName(rivals, allowMissingColumns=True)
+        union_all([versions, rivals])
         .groupBy(*key)
         .agg(
             F.max(F.when(is_version, F.struct(*order))).alias("best"),
@@ -76,6 +77,6 @@ def merge(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame
 def side_by_side(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, both rows as the structs `stored` and `wanted`, which are null where absent."""
     values = F.struct(*wanted.drop(*key).columns)
-    return stored.select(*key, values.alias("stored")).join(
-        wanted.select(*key, values.alias("wanted")), list(key), "full"
-    )
+    sides = {"stored": stored, "wanted": wanted}
+    stacked = union_all(rows.select(*key, values.alias(side)) for side, rows in sides.items())
+    return stacked.groupBy(*key).agg(*[F.first(side, True).alias(side) for side in sides])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.operators.execution import (
+    FEW_ROWS,
     broadcast_within,
     checkpointed,
     literal_frame,
@@ -74,7 +75,8 @@ def csv_records(lines: DataFrame, columns: Sequence[str], required: Sequence[str
         placed = some.join(known, ["file", "split"]).withColumn("line_no", line_no)
         return placed.drop("split", "mark", "to_line_no")
 
-    records = numbered(spread(marked)).where("NOT has_odd_lines")
+    is_small = sum(split["lines"] for split in splits) <= FEW_ROWS
+    records = numbered(marked if is_small else spread(marked)).where("NOT has_odd_lines")
     if any(split["has_odd_lines"] for split in splits):
         records = records.unionByName(_join_lines(numbered(marked).where("has_odd_lines")))
 
@@ -107,17 +109,18 @@ def _survey(marked: DataFrame, columns: Sequence[str]) -> list[dict]:
     summaries = marked.groupBy("file", "split").agg(
         F.min("mark").alias("first_mark"),
         F.count("*").alias("lines"),
-        F.bool_or(_is_odd(line)).alias("has_odd_lines"),
+        F.collect_set(_is_odd(line)).alias("parities"),
         F.min(F.when(_is_filled(line), opening)).alias("opening"),
     )
     splits, lines_so_far = [], 0
     for file, parts in groupby(sorted(summaries.collect()), key=lambda summary: summary.file):
         about_file = {"file": file, "lines_before_file": lines_so_far, "has_odd_lines": False}
-        shifts = {}
+        own = []
         for part in parts:
             shift = lines_so_far - about_file["lines_before_file"] + 1 - part.first_mark
-            shifts[part.split], lines_so_far = shift, lines_so_far + part.lines
-            about_file["has_odd_lines"] |= part.has_odd_lines
+            own.append({"split": part.split, "to_line_no": shift, "lines": part.lines})
+            lines_so_far += part.lines
+            about_file["has_odd_lines"] |= any(part.parities)
             if part.opening and "header_no" not in about_file:
                 header = [name.strip("\ufeff ") for name in next(csv.reader([part.opening.line]))]
                 about_file |= {
@@ -125,7 +128,7 @@ def _survey(marked: DataFrame, columns: Sequence[str]) -> list[dict]:
                     "width": len(header),
                     "positions": [header.index(name) if name in header else -1 for name in columns],
                 }
-        splits += [about_file | {"split": at, "to_line_no": shift} for at, shift in shifts.items()]
+        splits += [about_file | split for split in own]
     return splits
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shiftgauge.operators.constraints import apply_defaults
 from shiftgauge.operators.execution import (
+    FEW_ROWS,
     checkpointed_with_totals,
     distinct_values,
     literal_frame,
@@ -178,7 +179,8 @@ class Warehouse:
             # Every revision adds a file, so counting those numbers them without a clock or a scan.
             revision = files.count_matches(self.spark, f"{path}/*=*/*.parquet")
             numbered = rows.withColumn(_REVISION, F.lit(revision))
-            self._writer(_changes(table), numbered, row_count).mode("append").parquet(path)
+            writer = self._writer(_changes(table), numbered, row_count, may_gather=True)
+            writer.mode("append").parquet(path)
 
     def mirror(self, table: Table, values: Collection, rows: DataFrame) -> None:
         """Makes some partitions hold exactly these rows, by revising just those that differ."""
@@ -237,9 +239,9 @@ class Warehouse:
         if not folders:
             return rows
         changes, key = self._read_folders(_changes(table), folders), list(table.revised_by)
-        kind = rows.schema[table.partition_by].dataType
-        values = [F.lit(_partition_value(folder)).cast(kind) for folder in folders]
-        is_changed = F.col(table.partition_by).isin(values)
+        kind = rows.schema[table.partition_by].dataType.simpleString()
+        values = ", ".join(f"{kind}('{_partition_value(folder)}')" for folder in folders)
+        is_changed = F.expr(f"{table.partition_by} IN ({values})")
         unrevised = rows.where(is_changed).join(changes.select(*key), key, "left_anti")
         revised = newest(changes, key, [_REVISION]).where(~F.col(IS_WITHDRAWN))
         return rows.where(~is_changed).unionByName(unrevised).union(revised.select(*rows.columns))
@@ -253,12 +255,12 @@ class Warehouse:
         return self.path(table)
 
     def _writer(
-        self, table: Table, rows: DataFrame, row_count: int | None = None
+        self, table: Table, rows: DataFrame, row_count: int | None = None, may_gather: bool = False
     ) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and splits a large one over many tasks.
 
         It would also leave a small write with many partitions to a single task, so a write that is
-        known to be small is hashed instead.
+        known to be small is hashed instead. With `may_gather`, a very small one is not shuffled.
         """
         rows = apply_defaults(rows, table.columns)
         lineage = {name: kind for name, kind in table.lineage.items() if name in rows.columns}
@@ -268,8 +270,12 @@ class Warehouse:
         column = table.partition_by
         if column is None:
             return typed.write
-        is_small = row_count is not None and row_count <= _SMALL_WRITE_ROWS
-        laid_out = spread_by(typed, column) if is_small else typed.hint("rebalance", column)
+        if row_count is None or row_count > _SMALL_WRITE_ROWS:
+            laid_out = typed.hint("rebalance", column)
+        elif may_gather and row_count <= FEW_ROWS:
+            laid_out = typed.coalesce(1)
+        else:
+            laid_out = spread_by(typed, column)
         return laid_out.write.partitionBy(column)
 
 
