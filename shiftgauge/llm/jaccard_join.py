@@ -23,6 +23,7 @@ from shiftgauge.llm.links import TILE_LINKS, copy_classes, summarize_tile, with_
 from shiftgauge.llm.part_enum import signatures
 from shiftgauge.llm.staging import lot, staged, staged_with_totals, with_pieces
 from shiftgauge.llm.words import Runs, distinct, in_chunks, ngrams, readable, split_words
+from shiftgauge.operators.constraints import repeated_keys
 from shiftgauge.operators.execution import broadcast_if_small, spread_by
 
 _SUMMARY = "doc_id long, n_shingles long, fingerprint struct<tag: long, check: long>"
@@ -69,11 +70,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Of rows that repeat both an id and its text, one stays.
     """
-    groups = jaccard_groups(docs, shingle_words, percent)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
-    kept = keyed.join(broadcast_if_small(surplus), "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "content"]).select("row.*")
+    groups = staged(jaccard_groups(docs, shingle_words, percent).dropna(subset="doc_id"))
+    is_first = F.col("doc_id") == F.col("component_id")
+    repeated = repeated_keys(groups.where(is_first), ["doc_id"]).select("doc_id")
+    special = groups.where(~is_first).select("doc_id").union(repeated)
+    keyed = docs.select("doc_id", F.struct("*").alias("row"))
+    once = keyed.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+    once = once.withColumn("text", F.col("row.text")).dropDuplicates(["doc_id", "text"])
+    ordinary = keyed.join(broadcast_if_small(special), "doc_id", "left_anti")
+    return ordinary.select("row.*").union(once.select("row.*"))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
