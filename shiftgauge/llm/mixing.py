@@ -34,7 +34,7 @@ def plan_mix(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    block_size: int = 16_384,
+    block_size: int = 4_096,
 ) -> DataFrame:
     """Decides how often each document enters a mix of `share` times the words of all documents.
 
@@ -82,9 +82,9 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as their `plan_mix` says."""
-    key = F.struct("doc_id", "row_key").alias("key")
+    key = F.concat_ws(":", "doc_id", "row_key").alias("key")
     wanted = plan.where(F.col("copies") > 0).groupBy(key).agg(F.sum("copies").alias("copies"))
-    keyed = docs.select(F.struct("doc_id", _row_key(docs)).alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select("doc_id", _row_key(docs), F.struct("*").alias("row")).select(key, "row")
     return (
         keyed.dropDuplicates(["key"])
         .join(wanted, "key")
