@@ -11,7 +11,7 @@ from shiftgauge.llm.packing import pack_pieces, pool_count
 from shiftgauge.llm.pivot_dedup import near_duplicate_vectors
 from shiftgauge.llm.quality import QualityModel, train_quality
 from shiftgauge.llm.sharding import hilbert_shards
-from shiftgauge.llm.staging import staged
+from shiftgauge.llm.staging import staged, use_small_batches
 from shiftgauge.llm.style_tree import main_texts
 from shiftgauge.llm.token_files import read_token_files, write_token_files
 from shiftgauge.llm.tokens import ID_TYPE, token_pieces, tokenizer_file
@@ -33,6 +33,8 @@ _QUALITY_TEST_FOLD = {"folds": 4, "fold": 2}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, in a session that is set up for handing texts to Python."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -2,12 +2,24 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.operators.execution import broadcast_if_small, observed
 from shiftgauge.sources.files import scratch_folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Sends rows to Python 4 MB at a time, unless the session has chosen a size.
+
+    Texts fill Spark's default of 64 MB, and both the executor and each of its Python workers keep
+    buffers of several times that for as long as they live.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 << 20))
+
 
 def staged(rows: DataFrame) -> DataFrame:
     """Writes the rows as Parquet to the cluster's shared folder and reads them back."""
