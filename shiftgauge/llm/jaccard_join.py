@@ -8,6 +8,11 @@
 
 Candidate pairs are never rows, and each is examined in exactly one tile. Shingles are compared by
 64-bit hashes and whole sets by 128-bit hashes.
+
+Counting the links of a group of near copies takes work that grows with its square. Where only the
+groups are wanted, a family that fills several blocks is first connected along a tree of its blocks.
+Sets that are then known to belong together do not visit each other, so such a group costs linear
+work, and the groups come out the same.
 """
 
 from collections.abc import Iterator
@@ -16,10 +21,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftgauge.llm.links import TILE_LINKS, copy_classes, summarize_tile, with_links
+from shiftgauge.llm.links import (
+    TILE_LINKS,
+    connected_components,
+    copy_classes,
+    summarize_tile,
+    with_links,
+)
 from shiftgauge.llm.part_enum import signatures
 from shiftgauge.llm.staging import lot, staged, staged_with_totals, with_pieces
 from shiftgauge.llm.words import Runs, distinct, in_chunks, ngrams, readable, split_words
@@ -31,16 +42,22 @@ _SHINGLES_PER_BUCKET = 2_000_000
 # A node weighs this much beyond its shingles, which also bounds the number of nodes in a block.
 _NODE_LOAD = 256
 _MATRIX_CELLS = 1 << 22
+_ENVOYS_PER_BLOCK = 4
 
 
 def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_load: int = 400_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_load: int = 400_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Links documents whose sets of shingles have a Jaccard similarity of `percent` or more.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text with too few words is
     one shingle. Returns a row for each input row: `doc_id`, `n_shingles`, `n_links` (the other rows
     that it links with) and `component_id` (the smallest id that its links reach, or its own).
+    Without `count_links` there is no `n_links`, and large groups of near copies are much cheaper.
 
     A row without words or without an id links with nothing. Repeated rows are copies of each other.
     Different texts with one id pool their links. Other columns are ignored.
@@ -60,9 +77,18 @@ def jaccard_groups(
         tile = tile.sort_by("node")
         return summarize_tile(tile, *_similar_pairs(tile, percent))
 
-    tiles = spread_by(_tiles(candidates, shared, block_load), "block", "turn")
-    found = tiles.groupBy("block", "turn").applyInArrow(verify, TILE_LINKS)
-    return with_links(members, "doc_id", classes, found)
+    def links_of(stays: DataFrame) -> DataFrame:
+        tiles = spread_by(_tiles(staged(stays), candidates, block_load), "block", "turn")
+        return tiles.groupBy("block", "turn").applyInArrow(verify, TILE_LINKS)
+
+    homes, most = staged_with_totals(_homes(candidates, shared, block_load), pieces=F.max("pieces"))
+    if count_links or (most["pieces"] or 1) == 1:
+        found = links_of(_stays(homes, shared.withColumn("is_settled", F.lit(False))))
+    else:
+        known = staged(links_of(_stays_along_trees(homes.where(F.col("pieces") > 1))))
+        found = known.union(links_of(_stays(homes, _with_settled(shared, candidates, known))))
+    groups = with_links(members, "doc_id", classes, found)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -70,7 +96,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Of rows that repeat both an id and its text, one stays.
     """
-    groups = staged(jaccard_groups(docs, shingle_words, percent).dropna(subset="doc_id"))
+    groups = jaccard_groups(docs, shingle_words, percent, count_links=False)
+    groups = staged(groups.dropna(subset="doc_id"))
     is_first = F.col("doc_id") == F.col("component_id")
     repeated = repeated_keys(groups.where(is_first), ["doc_id"]).select("doc_id")
     special = groups.where(~is_first).select("doc_id").union(repeated)
@@ -180,29 +207,77 @@ def _candidate_sets(
 
 
 def _homes(candidates: DataFrame, shared: DataFrame, block_load: int) -> DataFrame:
-    """A `home` block for each `tag`. Sets that follow the same smallest neighbour live together."""
+    """A `home` block for each `tag`, which is number `piece` of the `pieces` of its `family`.
+
+    Sets that follow the same smallest neighbour are a family.
+    """
     leaders = staged(shared.groupBy("signature").agg(F.min("tag").alias("leader")))
     follows = staged(
         shared.join(leaders, "signature").groupBy("tag").agg(F.min("leader").alias("leader"))
     )
     loads = candidates.groupBy("tag").agg(F.sum("load").alias("load"))
     families = staged(follows.join(follows.toDF("leader", "family"), "leader").join(loads, "tag"))
-    home = F.xxhash64("family", lot(F.col("pieces"), "tag"))
-    return with_pieces(families, "family", F.col("load"), block_load).select(
-        "tag", "load", home.alias("home")
+    return (
+        with_pieces(families, "family", F.col("load"), block_load)
+        .select("tag", "load", "family", "pieces", lot(F.col("pieces"), "tag").alias("piece"))
+        .withColumn("home", F.xxhash64("family", "piece"))
     )
 
 
-def _tiles(candidates: DataFrame, shared: DataFrame, block_load: int) -> DataFrame:
-    """The candidate sets by `block` and `turn`: all residents, and one share of the visitors."""
-    housed = shared.join(_homes(candidates, shared, block_load), "tag")
-    reached = staged(housed.select("signature", F.col("home").alias("block")).distinct())
-    stays = staged(
-        housed.join(reached, "signature")
-        .where(F.col("block") <= F.col("home"))
-        .select("tag", "load", "block", (F.col("block") == F.col("home")).alias("is_resident"))
-        .distinct()
+def _staying(sets: DataFrame, block: Column) -> DataFrame:
+    is_resident = (block == F.col("home")).alias("is_resident")
+    return sets.select("tag", "load", block.alias("block"), is_resident)
+
+
+def _stays_along_trees(homes: DataFrame) -> DataFrame:
+    """Every set at home, and a few of each block in its parent in a binary tree of the family."""
+    place = F.row_number().over(Window.partitionBy("home").orderBy("tag"))
+    envoys = homes.withColumn("place", place).where(
+        (F.col("piece") > 0) & (F.col("place") <= _ENVOYS_PER_BLOCK)
+    )
+    parent = F.xxhash64("family", F.shiftright("piece", 1))
+    return _staying(homes, F.col("home")).union(_staying(envoys, parent))
+
+
+def _with_settled(shared: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Adds `is_settled`: whether the set is in the largest known group that has the signature."""
+    smallest = connected_components(known.select("node", "root"))
+    grouped = candidates.join(smallest, "node", "left").select(
+        "tag", F.coalesce("component_id", "node").alias("group")
     )
+    holders = staged(shared.join(grouped, "tag"))
+    largest = (
+        holders.groupBy("signature", "group")
+        .count()
+        .groupBy("signature")
+        .agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    )
+    is_settled = (F.col("group") == F.col("largest")).alias("is_settled")
+    return staged(holders.join(staged(largest), "signature").select("signature", "tag", is_settled))
+
+
+def _stays(homes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Every set at home, and as a visitor in the other blocks where it has to meet a candidate.
+
+    A signature's settled sets are connected already and stay at home. The rest come to them.
+    """
+    block, home = F.col("block"), F.col("home")
+    housed = shared.join(homes, "tag")
+    reached = staged(
+        housed.groupBy("signature", home.alias("block")).agg(
+            F.bool_or("is_settled").alias("has_settled")
+        )
+    )
+    visits = (
+        housed.where(~F.col("is_settled"))
+        .join(reached, "signature")
+        .where((block < home) | ((block > home) & F.col("has_settled")))
+    )
+    return _staying(homes, home).union(_staying(visits, block).distinct())
+
+
+def _tiles(stays: DataFrame, candidates: DataFrame, block_load: int) -> DataFrame:
+    """The candidate sets by `block` and `turn`: all residents, and one share of the visitors."""
     visiting_load = F.when(~F.col("is_resident"), F.col("load"))
     turns = F.when(F.col("is_resident"), F.sequence(F.lit(0), F.col("pieces") - 1)).otherwise(
         F.array(lot(F.col("pieces"), "tag", "block"))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiftgauge.llm import queries, reference_sql
+from shiftgauge.llm import jaccard_join, queries, reference_sql
 from shiftgauge.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from shiftgauge.llm.links import connected_components
 from shiftgauge.llm.part_enum import signatures
@@ -20,6 +20,12 @@ def shingles(text, n):
     return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
 
 
+def brute_force(ids, sets, percent):
+    overlap = np.array([[len(a & b) for b in sets] for a in sets])
+    union = overlap.diagonal() + overlap.diagonal()[:, None] - overlap
+    return link_summary(ids, (100 * overlap >= percent * union) & (overlap > 0))
+
+
 def signed(sets, percent):
     runs = Runs.of_lengths(np.concatenate(sets), [len(some) for some in sets])
     owners, values = signatures(runs, percent)
@@ -60,12 +66,38 @@ def test_links_and_groups_equal_brute_force(spark, words, percent, block_load):
     ids = random.sample(range(-500, 500), len(texts))
 
     sets = [shingles(text, words) for text in texts]
-    overlap = np.array([[len(a & b) for b in sets] for a in sets])
-    union = overlap.diagonal() + overlap.diagonal()[:, None] - overlap
-    expected = link_summary(ids, (100 * overlap >= percent * union) & (overlap > 0))
-    groups = jaccard_groups(documents(spark, zip(ids, texts)), words, percent, block_load)
+    expected = brute_force(ids, sets, percent)
+    docs = documents(spark, zip(ids, texts))
+    groups = jaccard_groups(docs, words, percent, block_load)
     assert rows_of(groups, "doc_id", "n_links", "component_id") == expected
     assert rows_of(groups, "doc_id", "n_shingles") == sorted(zip(ids, map(len, sets)))
+    uncounted = jaccard_groups(docs, words, percent, block_load, count_links=False)
+    assert "n_links" not in uncounted.columns
+    assert rows_of(uncounted, "doc_id", "component_id") == [row[::2] for row in expected]
+
+
+def test_a_large_group_of_near_copies_is_dropped_with_linear_work(spark, monkeypatch):
+    random = Random(5)
+    original = prose(random, 104, vocabulary=10**9)
+    texts = [" ".join([*original, f"ending{n}"]) for n in range(600)]
+    # Each of these is just similar enough to the one copy that it continues, and to no other.
+    texts += [" ".join([texts[n], *(f"w{n}x{at}" for at in range(25))]) for n in range(3)]
+    texts.append(" ".join([*original, *(f"apart{at}" for at in range(27))]))
+    expected = brute_force(range(len(texts)), [shingles(text, 5) for text in texts], 80)
+    assert [row[1:] for row in expected[600:]] == [(1, 0), (1, 0), (1, 0), (0, 603)]
+
+    tiles, make_tiles = [], jaccard_join._tiles
+
+    def watched_tiles(*arguments):
+        tiles.append(make_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", watched_tiles)
+    docs = documents(spark, enumerate(texts))
+    groups = jaccard_groups(docs, block_load=6_000, count_links=False)
+    assert rows_of(groups, "doc_id", "component_id") == [row[::2] for row in expected]
+    # Counting the links would put each set in about 36 tiles.
+    assert sum(some.count() for some in tiles) < 3 * len(texts)
 
 
 def test_repeated_rows_and_missing_ids(spark):
