@@ -21,7 +21,7 @@ from shiftgauge.llm.words import Runs, in_chunks, readable, split_words
 ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 1_000_000
-_MAX_REMEMBERED_LENGTH = 40
+_KEY_BYTES = 20
 _WORDS_PER_CALL = 128
 _SEPARATOR = "^"
 _MARKS = ".,"
@@ -34,6 +34,49 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+class WordMemory:
+    """The ids of up to `capacity` short words, in flat arrays of some 45 bytes a word."""
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        # Sorted keys, and the place of each one's ids. The last key is beyond all UTF-8, and its
+        # null in place 0 answers for every unknown word.
+        self._keys = np.array([b"\xff" * _KEY_BYTES])
+        self._places = np.zeros(1, np.int32)
+        self._ids = pa.nulls(1, pa.large_binary())
+
+    def __len__(self) -> int:
+        return len(self._keys) - 1
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as one binary value, or null if it is not remembered."""
+        keys = _keys_of(words)
+        at = np.searchsorted(self._keys, keys)
+        return self._ids.take(np.where(self._keys[at] == keys, self._places[at], 0))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remembers distinct new words, except those that are too long for a key."""
+        is_short = pc.less(pc.binary_length(words), _KEY_BYTES)
+        keys = _keys_of(words.filter(is_short))
+        order = np.argsort(keys)
+        at = np.searchsorted(self._keys, keys[order])
+        self._keys = np.insert(self._keys, at, keys[order])
+        self._places = np.insert(self._places, at, len(self._ids) + order)
+        self._ids = pa.concat_arrays([self._ids, ids.filter(is_short)], pa.system_memory_pool())
+        if len(self) > self._capacity:
+            # Frequent words come early, so it is the latest ones that make room.
+            stays = self._places <= 0.8 * self._capacity
+            self._keys, self._places = self._keys[stays], self._places[stays]
+            self._ids = self._ids[: len(self._keys)]
+
+
+def _keys_of(words: pa.Array) -> np.ndarray:
+    """The words cut or filled to one width. No word has a space, so a filled key is unique."""
+    filled = pc.ascii_rpad(words, _KEY_BYTES, " ").cast(pa.binary())
+    keys = pc.binary_slice(filled, 0, _KEY_BYTES)
+    return np.frombuffer(keys.buffers()[2], f"S{_KEY_BYTES}", len(keys))
+
+
 class Encoder:
     """Encodes whole texts without the tokenizer's own special tokens, padding or truncation.
 
@@ -47,7 +90,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = WordMemory(_MAX_REMEMBERED_WORDS)
         self._reads_by_word = _reads_by_word(self._tokenizer)
         # Words of a-z need neither normalizing nor cutting, which is most of a tokenizer's work.
         self._bare = Tokenizer(self._tokenizer.model)
@@ -67,27 +110,18 @@ class Encoder:
         return Runs.of_lengths(np.insert(ids.values, ids.bounds[1:], end_id), ids.lengths + 1)
 
     def _look_up(self, vocabulary: pa.Array) -> Runs:
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self._remembered.get, words)), pa.large_binary())
+        packed = self._remembered.get(vocabulary)
+        is_new = packed.is_null()
         is_bare = pc.and_(pc.ascii_is_alpha(vocabulary), pc.ascii_is_lower(vocabulary))
         for tokenizer, is_suited in ((self._bare, is_bare), (self._tokenizer, True)):
-            is_new = pc.and_(packed.is_null(), is_suited)
-            new = words[np.asarray(is_new)].tolist()
-            ids = list(_encode_words(tokenizer, new))
-            self._remember(new, ids)
-            packed = pc.replace_with_mask(packed, is_new, pa.array(ids, packed.type))
+            is_due = pc.and_(packed.is_null(), is_suited)
+            words = vocabulary.filter(is_due).to_numpy(zero_copy_only=False).tolist()
+            ids = pa.array(list(_encode_words(tokenizer, words)), packed.type)
+            packed = pc.replace_with_mask(packed, is_due, ids)
+        self._remembered.add(vocabulary.filter(is_new), packed.filter(is_new))
         lengths = pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize
         return Runs.of_lengths(np.frombuffer(packed.buffers()[2], ID_TYPE, lengths.sum()), lengths)
 
-    def _remember(self, words: list[str], ids: list[bytes]) -> None:
-        self._remembered.update(
-            pair for pair in zip(words, ids) if len(pair[0]) <= _MAX_REMEMBERED_LENGTH
-        )
-        # Frequent words come early, so it is the latest ones that make room.
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            while len(self._remembered) > 0.8 * _MAX_REMEMBERED_WORDS:
-                self._remembered.popitem()
-
 
 def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> Runs:
     encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -34,6 +34,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
     for batch in batches:
         for part in chunk_slices(batch[column]):
             yield batch[part]
+    # A worker outlives its task, and would keep the freed buffers while it idles.
+    pa.default_memory_pool().release_unused()
 
 
 class Runs(NamedTuple):

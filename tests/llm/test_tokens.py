@@ -21,7 +21,7 @@ from shiftgauge.llm.token_files import (
     unpack_bits,
     write_token_files,
 )
-from shiftgauge.llm.tokens import Encoder, token_pieces, tokenizer_file
+from shiftgauge.llm.tokens import Encoder, WordMemory, token_pieces, tokenizer_file
 from tests.llm.corpus import documents, id_list, odd_texts, plain_ids, prose
 from tests.support.comparison import rows_of
 
@@ -52,12 +52,22 @@ def test_remembered_words_give_the_tokenizers_own_ids(encoders, texts):
         assert [ids.tolist() for ids in encoded] == [plain_ids(text, 2, name) for text in texts]
 
 
-def test_the_memory_of_words_is_bounded(encoders, monkeypatch):
+def test_the_memory_of_words_is_bounded(monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 50)
+    encoder = Encoder(Path(tokenizer_file(WORD_BPE)).read_text())
     for seed in range(20):
         text = " ".join(prose(Random(seed), 40))
-        assert encoders[WORD_BPE].encode(pa.array([text]), 2).values.tolist() == plain_ids(text, 2)
-        assert 0 < len(encoders[WORD_BPE]._remembered) <= 50
+        assert encoder.encode(pa.array([text]), 2).values.tolist() == plain_ids(text, 2)
+        assert 0 < len(encoder._remembered) <= 50
+
+
+def test_words_that_begin_alike_are_not_mistaken_for_each_other():
+    short = ["a", "a\x00", "a" * 19, "a" * 18 + "\x00", "é" * 9]
+    long = ["a" * 19 + "\x00", "a" * 20, "a" * 21, "a" + "é" * 10]
+    memory = WordMemory(capacity=50)
+    memory.add(pa.array(long + short), pa.array(long + short, pa.large_binary()))
+    assert memory.get(pa.array(short)).to_pylist() == [word.encode() for word in short]
+    assert set(memory.get(pa.array([*long, "aa", "\U0010ffff"])).to_pylist()) == {None}
 
 
 @given(st.integers(1, 32), st.data())
