@@ -48,6 +48,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight significant digits are already beyond Unicode, so further ones change nothing.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 # Deeper elements, and later ones among equal siblings, share a node. Their text is all kept.
 _MAX_DEPTH = 48
 _MAX_SIBLINGS = 12
@@ -84,14 +86,14 @@ class Outline:
         self.blocks: list[tuple[Node, str]] = []
 
         parts = _MARKUP.split(html)
-        self._text.append(unescape(parts[0]))
+        self._text.append(_decoded(parts[0]))
         for is_end, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
             if is_end:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
             if text:
-                self._text.append(unescape(text))
+                self._text.append(_decoded(text))
                 self._link_characters += len(text.strip()) if self._open_tags["a"] else 0
         self._end_block()
         self.nodes = list(self._by_key.values())
@@ -184,6 +186,14 @@ class Outline:
                 node.role = FURNITURE
 
 
+def _decoded(text: str) -> str:
+    """Decodes character references, even those with more digits than Python reads as a number."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def _key(parent: int, place: str) -> int:
     return xxhash.xxh3_64_intdigest(place.encode(), parent) >> 1
 
