@@ -30,7 +30,9 @@ from shiftgauge.operators.execution import literal_frame, run_together, spread_b
 
 # Covers the rounding of distances on the unit sphere, so that no bound is too tight.
 _SLACK = 1e-5
-_NO_SCORE = np.iinfo(np.int64).min
+_MAX_SCORE = 2**63 - 1
+_NO_SCORE = -_MAX_SCORE - 1
+_MAX_COMPONENT = math.nextafter(2.0**63, 0)
 _REFINEMENTS = 4
 _SAMPLE_PER_PIVOT = 16
 
@@ -52,14 +54,15 @@ class _Sphere(NamedTuple):
 def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """The usable `finite_vectors`, with each component `x` as `floor(scale * x)`.
 
-    A vector longer than 3e9 after scaling is left out too, as its products need not fit 64 bits.
+    A component that does not fit 64 bits becomes the nearest double that does.
     """
-    scaled = F.transform("vector", lambda x: x.cast("double") * scale)
-    return (
-        finite_vectors(embeddings)
-        .where(_norm(scaled) <= 3e9)
-        .select("vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
-    )
+
+    def whole(x: Column) -> Column:
+        scaled = F.least(x.cast("double") * scale, F.lit(_MAX_COMPONENT))
+        return F.floor(F.greatest(scaled, F.lit(-_MAX_COMPONENT)))
+
+    usable = finite_vectors(embeddings).dropna(subset="vector")
+    return usable.select("vec_id", F.transform("vector", whole).alias("vector"))
 
 
 def top_inner_products(
@@ -74,8 +77,8 @@ def top_inner_products(
 
     Both sides are `integer_vectors` and are read several times. A row with the query's own id is no
     candidate, ties go to the smaller id, and a short vector counts as continued with zeros. Returns
-    `query_id`, `rank` from 1, `vec_id` and `score`. The pivots are fitted on 16 sampled rows each;
-    they decide only how much work is done.
+    `query_id`, `rank` from 1, `vec_id` and `score`; a product beyond 64 bits counts as ±(2⁶³ - 1).
+    The pivots are fitted on 16 sampled rows each; they decide only how much work is done.
     """
     tiles = spread_by(
         voronoi_tiles(queries, data, k, max_pivots, tile_queries, tile_rows), "region", "tile"
@@ -93,9 +96,13 @@ def voronoi_tiles(
     """Rows of both sides by `region` and `tile`, so that a query meets each of its best once."""
     spark = data.sparkSession
     queries, data = queries.select("vec_id", "vector"), data.select("vec_id", "vector")
-    both = data.withColumn("norm", _norm("vector")).unionByName(queries, allowMissingColumns=True)
-    row_count, longest, width = both.agg(
-        F.count("norm"), F.max("norm"), F.max(F.size("vector"))
+    both = data.withColumn("norm", _norm("vector")).unionByName(
+        queries.withColumn("query_norm", _norm("vector")), allowMissingColumns=True
+    )
+    # Scores at the 64-bit limit tie however far apart their rows lie, so distances rule none out.
+    may_reach_limit = F.max("norm") * F.max("query_norm") > _MAX_SCORE / 2
+    row_count, longest, width, is_unbounded = both.agg(
+        F.count("norm"), F.max("norm"), F.max(F.size("vector")), may_reach_limit
     ).first()
     sphere = _Sphere(width or 1, longest or 1.0)
     pivots = _fit_pivots(data, row_count, sphere, min(math.isqrt(row_count) + 1, max_pivots))
@@ -113,7 +120,7 @@ def voronoi_tiles(
     )
     counts, radii = np.zeros(len(pivots), int), np.zeros(len(pivots))
     for cell, count, radius in cells:
-        counts[cell], radii[cell] = count, radius
+        counts[cell], radii[cell] = count, np.inf if is_unbounded else radius
     regions = _regions(pivots, counts, tile_queries)
     routed = staged(_route(data, sphere, pivots, _reach(pivots, radii, cores, k + 1), regions))
     replicas = routed.select("vec_id", "vector", F.explode("regions").alias("region"))
@@ -239,20 +246,35 @@ def _in_tiles(rows: DataFrame, is_query: bool) -> DataFrame:
     return repeated.select("region", tile, F.lit(is_query).alias("is_query"), "vec_id", "vector")
 
 
+def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The exact inner products of rows of whole numbers, cut off at `_MAX_SCORE` either way."""
+    rough = queries @ candidates.T
+    lengths = [np.linalg.norm(side, axis=1) for side in (queries, candidates)]
+    # Doubles multiply much faster, and are exact as long as no sum can exceed 53 bits.
+    if math.prod(side.max(initial=0) for side in lengths) < 2**52:
+        return rough.astype(np.int64)
+    # Integers wrap around on the way, but end up right wherever the product fits.
+    products = queries.astype(np.int64) @ candidates.T.astype(np.int64)
+    error = np.outer(*lengths) * queries.shape[1] * 2.0**-51
+    excess = np.abs(rough) - float(_MAX_SCORE)
+    products = np.where(excess > error, np.where(rough > 0, _MAX_SCORE, -_MAX_SCORE), products)
+    for row, column in np.argwhere(np.abs(excess) <= error):
+        exact = sum(int(a) * int(b) for a, b in zip(queries[row], candidates[column]))
+        products[row, column] = min(max(exact, -_MAX_SCORE), _MAX_SCORE)
+    return products
+
+
 def _solve(tile: pa.Table, k: int) -> pa.Table:
     """Each query's best `k` rows of the tile."""
     tile = tile.sort_by("vec_id")
     ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
     width = int(tile["vector"].combine_chunks().value_lengths().to_numpy().max())
     vectors = as_matrix(tile["vector"], width)
-    # Doubles multiply much faster, and are exact as long as no sum can exceed 53 bits.
-    if (vectors**2).sum(axis=1).max() >= 2**52:
-        vectors = vectors.astype(np.int64)
-    asking, offered, candidates = ids[is_query], ids[~is_query], vectors[~is_query].T
+    asking, offered, candidates = ids[is_query], ids[~is_query], vectors[~is_query]
     depth = min(k, len(offered))
     places, scores = np.empty((2, len(asking), depth), np.int64)
     for strip in strips(len(asking), len(offered)):
-        products = (vectors[is_query][strip] @ candidates).astype(np.int64)
+        products = _products(vectors[is_query][strip], candidates)
         products[asking[strip, None] == offered] = _NO_SCORE
         rows = np.arange(len(products))
         for rank in range(depth):

@@ -97,7 +97,23 @@ def test_odd_vectors_are_ranked_as_documented(spark):
     rows = [(0, [1.0, -0.001]), (1, [2.0]), (1, [2.0]), (2, []), (3, [1e30]), (None, [9.0])]
     data = integer_vectors(embeddings(spark, [*rows, *enumerate(UNUSABLE, start=4)]), 256)
     found = top_inner_products(data.where("vec_id = 0"), data, 5)
-    assert rows_of(found) == [(0, 1, 1, 256 * 512), (0, 2, 2, 0)]
+    assert rows_of(found) == [(0, 1, 3, 2**63 - 1), (0, 2, 1, 256 * 512), (0, 3, 2, 0)]
+
+
+def test_very_long_vectors_take_part_with_exact_scores(spark):
+    random = np.random.default_rng(4)
+    vectors = np.floor(random.normal(size=(120, 3)) * 10 ** random.uniform(0, 12, (120, 1)))
+    # The large terms of these two cancel, and doubles would lose what is left.
+    vectors[:2] = [[2.0**62, 3, 2.0**62], [2.0**62, 5, -(2.0**62)]]
+    whole = vectors.astype(np.int64).astype(object)
+    scores = np.clip(whole @ whole.T, 1 - 2**63, 2**63 - 1)
+    data = integer_vectors(embeddings(spark, enumerate(vectors.tolist())), 1)
+    for k in (3, 119):
+        expected = []
+        for query, own in enumerate(scores):
+            best = sorted((-score, n) for n, score in enumerate(own) if n != query)[:k]
+            expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(best, start=1)]
+        assert rows_of(top_inner_products(data, data, k, tile_queries=8, tile_rows=50)) == expected
 
 
 def test_the_sample_matches_sql(spark, sample_dir):
