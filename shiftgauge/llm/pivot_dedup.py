@@ -4,6 +4,9 @@ A vector is described by its nearest pivots, in order, and entered in the invert
 Close vectors see much the same pivots, so only those that share several are compared (Tellez,
 Chávez and Navarro, "Succinct nearest neighbor search", 2011). A long list is cut into blocks, and
 each pair of blocks is a tile of bounded size.
+
+The lists hold only four-bit sketches, whose error is known. A whole vector follows just to those
+tiles in which the sketches cannot rule out a link, so they save shuffling and lose no pair.
 """
 
 import math
@@ -13,13 +16,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from shiftgauge.llm.links import TILE_LINKS, copy_classes, summarize_tile, with_links
 from shiftgauge.llm.staging import bounded_sample, lot, staged, staged_with_totals, with_pieces
-from shiftgauge.llm.vectors import as_matrix, finite_vectors, strips, unit_rows
+from shiftgauge.llm.vectors import (
+    as_matrix,
+    finite_vectors,
+    sketched,
+    sketched_directions,
+    strips,
+    unit_rows,
+)
 from shiftgauge.operators.execution import spread_by
 
+_TILE = ("pivot", "low", "high")
+_PLACE = (*_TILE, "block", "node", "copies", "nearest")
+_DESCRIPTION = "node long, copies long, nearest array<int>, sketch binary, blur float"
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -53,22 +66,34 @@ def near_duplicate_vectors(
     sample = bounded_sample(usable, "vec_id", wanted, totals["usable"]).toArrow()["vector"]
     pivots = choose_pivots(as_matrix(sample, width), wanted, min_cosine)
     prefix_length = min(prefix_length, len(pivots))
+    min_shared = min(min_shared, prefix_length)
 
     classes = copy_classes(vectors, "vec_id")
-    nodes = classes.join(usable.select(F.col("vec_id").alias("node"), "vector"), "node")
-    described = staged(_describe(nodes.drop("fingerprint"), pivots, prefix_length))
+    whole = usable.select(F.col("vec_id").alias("node"), "vector")
+    nodes = classes.drop("fingerprint").join(whole, "node")
+    described = staged(_describe(nodes, pivots, prefix_length))
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        left, right, is_candidate = _candidates(tile, prefix_length, min_shared)
+        rough, blur = sketched_directions(tile["sketch"]), tile["blur"].to_numpy().astype(float)
+        reach = math.sqrt(2 - 2 * min_cosine) + blur[left, None] + blur[right]
+        may_link = is_candidate & (2 - 2 * rough[left] @ rough[right].T <= reach**2)
+        rows = np.union1d(left[may_link.any(axis=1)], right[may_link.any(axis=0)])
+        return tile.select(list(_PLACE)).take(rows)
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        left, right, is_candidate = _candidates(tile, prefix_length, min(min_shared, prefix_length))
+        left, right, is_candidate = _candidates(tile, prefix_length, min_shared)
         directions = unit_rows(as_matrix(tile["vector"], width))
         rows, columns = np.nonzero(
             is_candidate & (directions[left] @ directions[right].T >= min_cosine)
         )
         return summarize_tile(tile, left[rows], right[columns])
 
-    tiles = spread_by(_tiles(described, block_size), "pivot", "low", "high")
-    found = tiles.groupBy("pivot", "low", "high").applyInArrow(verify, TILE_LINKS)
+    lists = spread_by(_tiles(described, block_size), *_TILE)
+    places = lists.groupBy(*_TILE).applyInArrow(shortlist, lists.select(*_PLACE).schema)
+    tiles = spread_by(staged(places).join(whole, "node"), *_TILE)
+    found = tiles.groupBy(*_TILE).applyInArrow(verify, TILE_LINKS)
     linked = with_links(vectors.drop("vector"), "vec_id", classes, found)
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -89,20 +114,27 @@ def choose_pivots(sample: np.ndarray, count: int, min_cosine: float) -> np.ndarr
 
 
 def _describe(nodes: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
-    """Adds `nearest`: the numbers of the vector's nearest pivots, the nearest first."""
+    """Replaces each vector with its `nearest` pivots in order, its `sketch` and its `blur`."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         away = -pivots.T.astype(float)
         for batch in batches:
             for strip in strips(batch.num_rows, len(pivots)):
-                distance = unit_rows(as_matrix(batch["vector"][strip], len(away))) @ away
+                directions = unit_rows(as_matrix(batch["vector"][strip], len(away)))
+                distance = directions @ away
                 nearest = np.argpartition(distance, prefix_length - 1)[:, :prefix_length]
                 order = np.take_along_axis(distance, nearest, axis=1).argsort()
                 prefixes = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-                yield batch[strip].append_column("nearest", pa.array(list(prefixes)))
-
-    schema = StructType(list(nodes.schema)).add("nearest", ArrayType(IntegerType()))
-    return nodes.mapInArrow(describe, schema)
+                sketches, blur = sketched(directions)
+                yield (
+                    batch[strip]
+                    .select(["node", "copies"])
+                    .append_column("nearest", pa.array(list(prefixes)))
+                    .append_column("sketch", sketches)
+                    .append_column("blur", pa.array(blur))
+                )
+
+    return nodes.mapInArrow(describe, _DESCRIPTION)
 
 
 def _tiles(described: DataFrame, block_size: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading embeddings: which vectors are usable, and a batch of them as a matrix."""
+"""Reading embeddings: which vectors are usable, a batch of them as a matrix, and sketches."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sketched component is a whole number from -7 to 7, which takes four bits.
+_SKETCH_LEVELS = 7
+
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
     """One row per `vec_id`, with its `embedding` as `vector`, or null if that is unusable.
@@ -35,6 +38,23 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 0.5)
 
 
+def sketched(directions: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Unit rows in four bits a component, and for each a bound on how far that has moved it."""
+    even = np.pad(directions, ((0, 0), (0, directions.shape[1] % 2)))
+    levels = np.rint(_SKETCH_LEVELS * even / np.abs(even).max(axis=1, keepdims=True))
+    halves = (levels + _SKETCH_LEVELS).astype(np.uint8)
+    sketches = [row.tobytes() for row in halves[:, ::2] << 4 | halves[:, 1::2]]
+    blur = np.linalg.norm(unit_rows(levels) - even, axis=1) + 1e-6
+    return pa.array(sketches, pa.binary()), blur.astype(np.float32)
+
+
+def sketched_directions(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The unit rows that the sketches stand for, continued with a zero to an even width."""
+    packed = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8)
+    halves = np.column_stack([packed >> 4, packed & 15]).reshape(len(sketches), -1)
+    return unit_rows(halves.astype(float) - _SKETCH_LEVELS)
+
+
 def strips(row_count: int, row_cells: int, max_cells: int = 1 << 21) -> list[slice]:
     """Runs of rows for which a matrix with `row_cells` columns has a bounded size."""
     step = max(max_cells // max(row_cells, 1), 1)
