@@ -10,7 +10,7 @@ from shiftgauge.operators.ordering import ids_needed
 from shiftgauge.operators.percentiles import rank_descending
 from shiftgauge.plans import reports
 from shiftgauge.plans.conform import conform_landing, winning_rows
-from shiftgauge.plans.reconciliation import insert_outcomes
+from shiftgauge.plans.reconciliation import fact_origins, insert_outcomes
 from shiftgauge.queries.catalog import all_queries
 from shiftgauge.sources.files import scratch_folder
 from shiftgauge.sources.warehouse import Warehouse
@@ -36,6 +36,20 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"[ -]Exchange hashpartitioning", plan))
 
 
+def shuffled_rows(result) -> int:
+    """How many rows the shuffles of a result's plan write."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def copies(spark, table, row, numbered):
     """Eight files with many copies of one row that differ in one column only."""
     rows = frame(spark, table, [row]).withColumn(numbered, F.expr("explode(sequence(0, 29999))"))
@@ -127,3 +141,24 @@ def test_a_value_that_most_rows_share_is_split_when_ranks_are_joined(spark):
     with settings(spark, AS_IF_LARGE):
         ranked = rank_descending(facts, ["team_id"], {"items_handled": "place"})
         assert "skew=true" in final_plan(ranked)
+
+
+@pytest.mark.parametrize("small_bytes", [0, 2**20])
+def test_reading_revised_facts_does_not_shuffle_the_others(warehouse, monkeypatch, small_bytes):
+    monkeypatch.setattr("shiftgauge.sources.warehouse.MAX_LOOKUP_BYTES", small_bytes)
+    warehouse.replace(FACTS, copies(warehouse.spark, FACTS, fact(), "agent_id"))
+    warehouse.revise(FACTS, frame(warehouse.spark, FACTS, [fact(7, items=1), fact(-1, items=1)]))
+    with settings(warehouse.spark, AS_IF_LARGE):
+        counts = warehouse.read(FACTS).groupBy("items_handled").count()
+        assert shuffled_rows(counts) < 100
+    assert dict(counts.collect()) == {1: 2, 10: 29_999}
+
+
+def test_tracing_origins_shuffles_only_the_facts_from_events(warehouse):
+    lineage = {"event_id": F.when(F.col("agent_id") < 3, 1), "row_id": F.lit(None)}
+    facts = copies(warehouse.spark, FACTS, fact(), "agent_id").withColumns(lineage)
+    rows = frame(warehouse.spark, LANDING_ROWS, [landed(1), landed(2), landed(3, agent=4)])
+    with settings(warehouse.spark, AS_IF_LARGE):
+        origins = fact_origins(facts, conform_landing(rows, warehouse.parents(FACTS)))
+        assert shuffled_rows(origins) < 100
+    assert origins.collect() == [(1, 29_997, 0, 3, 1)]
