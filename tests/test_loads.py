@@ -241,6 +241,47 @@ def test_a_backfill_from_a_mistyped_folder_clears_nothing(stocked, tmp_path):
     assert log(stocked) == [(day(1), "Failed", 0)]
 
 
+@pytest.fixture
+def bulk_loads(monkeypatch):
+    """Treats a batch of more than two rows as large, and deals a date out to several tasks."""
+    monkeypatch.setattr("shiftgauge.jobs.facts.FEW_ROWS", 2)
+    monkeypatch.setattr("shiftgauge.jobs.facts._ROWS_PER_TASK", 4)
+
+
+@pytest.mark.usefixtures("bulk_loads")
+@pytest.mark.parametrize(("precedence", "contested"), [((), 22), (BY_TIME, 90)])
+def test_a_large_load_rewrites_full_dates_and_revises_the_others(warehouse, precedence, contested):
+    def load(*rows):
+        batch = frame(warehouse.spark, LANDING_ROWS, rows)
+        return upsert_landed_rows(warehouse, batch, "load", precedence)
+
+    facts = [fact(agent, metric_id=n) for n, agent in enumerate([1, 2, 5, 5, None], start=1)]
+    facts += [fact(agent, on=2, metric_id=100 + agent) for agent in range(2, 42)]
+    warehouse.replace(FACTS, frame(warehouse.spark, FACTS, facts))
+    load(landed(1, 1, items=11), landed(90, 2, items=90))
+    untouched = data_files(warehouse, FACTS, day_id(2))
+    rows = [landed(20 + agent, agent, items=20 + agent) for agent in (1, 2, 3, 4)]
+    upsert = load(*rows, landed(5, 3), landed(6, on=2))
+
+    stored = rows_of(warehouse.read(FACTS), "items_handled", "agent_id", "metric_id")
+    changed = {agent: (items, metric_id) for items, agent, metric_id in stored if items != 10}
+    assert (changed[1], changed[2]) == ((21, 1), (contested, 2))
+    assert all(changed[n][0] == 20 + n and changed[n][1] in upsert.new_ids for n in (3, 4))
+    assert len(stored) == len({row[2] for row in stored}) == 48 and upsert.row_count == 5
+    assert warehouse.spark.read.parquet(warehouse.path(FACTS)).count() == 47
+    assert untouched < data_files(warehouse, FACTS, day_id(2))
+
+
+@pytest.mark.usefixtures("bulk_loads")
+def test_a_backlog_of_events_fills_new_dates_without_revisions(warehouse):
+    events = [event(n, agent=n % 3 + 1, items=n, minute=n) for n in range(6)]
+    write_tables(warehouse.root, {EVENTS: events})
+    ingest_events(warehouse, warehouse.read_stream(EVENTS)).awaitTermination()
+    plain = warehouse.spark.read.parquet(warehouse.path(FACTS))
+    assert rows_of(plain, "agent_id", "items_handled") == [(1, 3), (2, 4), (3, 5)]
+    assert totals(warehouse) == [(day_id(1), 1, 12)]
+
+
 def test_ids_stay_unique_when_the_note_of_the_last_one_is_lost(stocked):
     upsert_landed_rows(stocked, frame(stocked.spark, LANDING_ROWS, [landed(1, 3)]), "first")
     greatest = stocked.read(FACTS).agg(F.max("metric_id")).first()[0]
