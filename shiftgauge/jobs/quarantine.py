@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftgauge.jobs.facts import Batch, upsert_facts
 from shiftgauge.jobs.team_days import refresh_team_days
 from shiftgauge.kpis import ITEMS
+from shiftgauge.operators.merge import sift
 from shiftgauge.plans.conform import BY_ROW_ID, FILE_DEFECTS, conform_landing, fact_versions
 from shiftgauge.sources.warehouse import IS_WITHDRAWN, Warehouse
 from shiftgauge.tables import AGENT_DAY, FACTS, LINE_ORDER, REJECTED_ROWS, TEAM_DAY, TEAM_DAYS
@@ -39,7 +40,7 @@ def replay_quarantine(warehouse: Warehouse, precedence: Sequence[str] = BY_ROW_I
 def _outcomes(warehouse: Warehouse, batch: Batch) -> DataFrame:
     released = fact_versions(batch.rows).drop(LINE_ORDER)
     version = F.struct(*released.columns)
-    facts = warehouse.read_partitions(FACTS, batch.date_ids)
+    facts, _ = sift(warehouse.read_partitions(FACTS, batch.date_ids), released, AGENT_DAY)
     team_days = warehouse.read_partitions(TEAM_DAYS, batch.date_ids)
     is_loaded = version == F.col("stored")
     judged = (

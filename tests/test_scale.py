@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shiftgauge.jobs.facts import upsert_landed_rows
+from shiftgauge.jobs.quarantine import replay_quarantine
 from shiftgauge.models.anomalies import kpi_anomalies
 from shiftgauge.operators.ordering import ids_needed
 from shiftgauge.operators.percentiles import rank_descending
@@ -15,7 +17,7 @@ from shiftgauge.queries.catalog import all_queries
 from shiftgauge.sources.files import scratch_folder
 from shiftgauge.sources.warehouse import Warehouse
 from shiftgauge.tables import AGENTS, CHANNELS, FACTS, LANDING_ROWS, TEAM_DAYS, TEAMS
-from tests.support.builders import day_id, fact, frame, landed
+from tests.support.builders import day_id, fact, frame, landed, write_tables
 from tests.support.session import settings
 
 # Spark broadcasts nothing by itself, and a few kilobytes count as a large partition.
@@ -162,3 +164,13 @@ def test_tracing_origins_shuffles_only_the_facts_from_events(warehouse):
         origins = fact_origins(facts, conform_landing(rows, warehouse.parents(FACTS)))
         assert shuffled_rows(origins) < 100
     assert origins.collect() == [(1, 29_997, 0, 3, 1)]
+
+
+def test_reporting_on_a_replay_shuffles_only_the_released_agent_days(warehouse):
+    warehouse.replace(FACTS, copies(warehouse.spark, FACTS, fact(), "agent_id"))
+    upsert_landed_rows(warehouse, frame(warehouse.spark, LANDING_ROWS, [landed(1, 6)]), "load")
+    write_tables(warehouse.root, {AGENTS: [{"agent_id": 6}]})
+    with settings(warehouse.spark, AS_IF_LARGE):
+        outcomes = replay_quarantine(warehouse).select("outcome", "team_items")
+        assert shuffled_rows(outcomes) < 100
+    assert outcomes.collect() == [("loaded", 300_000)]
