@@ -26,7 +26,7 @@ def replay_quarantine(warehouse: Warehouse, precedence: Sequence[str] = BY_ROW_I
     as_landed = quarantined.withColumns(
         {"defect": F.when(reason.isin(*FILE_DEFECTS), reason), LINE_ORDER: F.col("line_no")}
     ).withColumnRenamed("reason", "former_reason")
-    batch = Batch.of(conform_landing(as_landed, warehouse.parents(FACTS)))
+    batch = Batch.of(conform_landing(as_landed, warehouse.parents_for(FACTS, as_landed)))
     upsert_facts(warehouse, batch, precedence)
     refresh_team_days(warehouse, batch.date_ids)
 

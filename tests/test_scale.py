@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shiftgauge.jobs.facts import upsert_landed_rows
 from shiftgauge.jobs.quarantine import replay_quarantine
 from shiftgauge.models.anomalies import kpi_anomalies
+from shiftgauge.operators.constraints import look_up_parents
+from shiftgauge.operators.merge import with_keys_of
 from shiftgauge.operators.ordering import ids_needed
 from shiftgauge.operators.percentiles import rank_descending
 from shiftgauge.plans import reports
@@ -174,3 +176,22 @@ def test_reporting_on_a_replay_shuffles_only_the_released_agent_days(warehouse):
         outcomes = replay_quarantine(warehouse).select("outcome", "team_items")
         assert shuffled_rows(outcomes) < 100
     assert outcomes.collect() == [("loaded", 300_000)]
+
+
+@pytest.mark.usefixtures("large_dimensions")
+def test_rows_are_checked_against_large_dimensions_without_being_shuffled(warehouse):
+    rows = copies(warehouse.spark, LANDING_ROWS, landed(0, team_id=None), "agent_id")
+    with settings(warehouse.spark, AS_IF_LARGE):
+        looked_up, unknown = look_up_parents(rows, warehouse.parents_for(FACTS, rows))
+        counts = looked_up.agg(*map(F.count_if, unknown.values()))
+        assert shuffled_rows(counts) < 100
+    assert counts.collect() == [(29_995, 0, 0, 0)]
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_only_its_rivals(spark):
+    stored = copies(spark, FACTS, fact(), "agent_id")
+    batch = spark.range(-2, 3).select(F.col("id").cast("int").alias("agent_id"))
+    with settings(spark, AS_IF_LARGE):
+        rivals = with_keys_of(stored, batch, ["agent_id"], batch_rows=10**9)
+        assert shuffled_rows(rivals) < 100
+    assert sorted(row.agent_id for row in rivals.collect()) == [0, 1, 2]
