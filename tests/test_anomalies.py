@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftgauge.jobs.scoring import Summary, refresh_anomalies
 from shiftgauge.models.anomalies import flag_strangest, score_new_days, score_team_days
 from shiftgauge.operators.execution import literal_frame
-from shiftgauge.operators.isolation import isolation_scores
+from shiftgauge.operators.isolation import _forest_scores, isolation_scores
 from shiftgauge.queries import anomalies as queries
 from shiftgauge.queries.equivalent_sql import partial_sql
 from shiftgauge.tables import ANOMALIES, TEAM_DAYS
@@ -139,3 +139,9 @@ def test_anomaly_rows_cover_every_kept_kpi_and_alerts_agree_with_them(spark, dat
 def test_every_landed_day_of_a_team_with_history_is_scored(spark, data_dir):
     scored = queries.anomaly_score_new_days(spark, data_dir)
     assert_same_columns(scored, run_sql(partial_sql("new_team_days"), data_dir))
+
+
+def test_tied_features_give_the_scores_of_an_exhaustive_choice_of_splits():
+    points = np.random.default_rng(1).normal(size=(120, 10)).round(1)
+    scores = _forest_scores(points, np.arange(120), trees=100, seed=42)
+    assert scores[:3] == pytest.approx([0.401563617713, 0.384665266554, 0.464815246610], abs=1e-11)

@@ -5,11 +5,12 @@ from unittest.mock import Mock
 import pytest
 
 from shiftgauge.jobs.deployment import audit_warehouse, create_warehouse, register_tables
+from shiftgauge.operators.execution import distinct_values
 from shiftgauge.plans.integrity import IntegrityError
 from shiftgauge.queries.warehouse import warehouse_integrity_audit
 from shiftgauge.session import CHECKPOINT_SETTING, shared_folder
 from shiftgauge.sources.files import write_once
-from shiftgauge.sources.warehouse import Warehouse
+from shiftgauge.sources.warehouse import IS_WITHDRAWN, Warehouse
 from shiftgauge.tables import AGENTS, FACTS, STAR_SCHEMA, TEAMS
 from tests.support.builders import day, fact, frame, write_tables
 from tests.support.comparison import rows_of
@@ -115,6 +116,18 @@ def test_revisions_read_the_same_before_during_and_after_compaction(warehouse, m
     assert all(file.exists() for file in untouched)
 
 
+def test_compaction_merges_the_rows_once_when_none_was_withdrawn(warehouse, monkeypatch):
+    warehouse.revise(FACTS, frame(warehouse.spark, FACTS, [fact(items=5)]))
+    reads = Mock(wraps=warehouse.read_partitions)
+    monkeypatch.setattr(Warehouse, "read_partitions", reads)
+    scans = Mock(wraps=distinct_values)
+    monkeypatch.setattr("shiftgauge.sources.warehouse.distinct_values", scans)
+    warehouse.compact(FACTS)
+    assert reads.call_count == 1
+    assert all(IS_WITHDRAWN in scan.args[0].columns for scan in scans.call_args_list)
+    assert rows_of(warehouse.spark.read.parquet(warehouse.path(FACTS)), "items_handled") == [(5,)]
+
+
 def test_write_once_ignores_an_interrupted_attempt(spark, tmp_path):
     def interrupted(path):
         Path(path).write_text("half")
